@@ -28,5 +28,9 @@ def by_separator(separators: Sequence[str], options: Mapping, build: Callable[[d
     chosen = F
     for sep in separators:
         # In an option, a backslash would begin an escape sequence.
-        chosen = chosen.when(F.col("sep") == sep, build({**options, "sep": sep.replace("\\", "\\\\")}))
+        dialect = {**options, "sep": sep.replace("\\", "\\\\")}
+        if len(sep) > 1:
+            # Spark would leave a value that ends in part of the separator unquoted, and so ambiguous.
+            dialect["quoteAll"] = True
+        chosen = chosen.when(F.col("sep") == sep, build(dialect))
     return chosen.otherwise(F.raise_error(F.format_string("undeclared separator %s", "sep")))

@@ -1,11 +1,13 @@
 """Work out how an undocumented sender writes its files, in order to set up a feed for them.
 
-All lines of all data files in a folder vote, so a damaged file or a drifting header is outvoted.
+Every line is read, and every data file of a folder has one vote on encoding, header and types, so
+a wrongly encoded or reordered file is outvoted however long it is.
 """
 
 from __future__ import annotations
 
 import io
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from filedrop.trees import Trees
 ENCODINGS = ("UTF-8", "Shift_JIS")
 SEPARATORS = (",", "\t", "|", ";")
 
-# A column gets the first of these types that fits enough of its values, and is text otherwise.
+# In each file, a column has the first of these types that fits enough of its values, or is text.
 TYPE_PATTERNS = {
     "boolean": r"(?i:true|false)",
     "bigint": r"-?(?:0|[1-9][0-9]{0,17})",
@@ -80,16 +82,19 @@ def _decoded_lines(files: DataFrame) -> DataFrame:
     named = files.withColumns({"folder": parent("path"), "format": file_format("path")})
     data = named.where(F.col("format").isin(*TEXT_FORMATS) & F.expr("NOT is_dir AND content IS NOT NULL"))
     outputs = "encoding STRING, line_no BIGINT, line STRING"
-    return expand_files(data, Trees({}), decode, ["content"], outputs, _SENDER).where("line != ''")
+    return expand_files(data, Trees({}), decode, ["content"], outputs, [*_SENDER, "path"]).where("line != ''")
 
 
 def _describe_senders(lines: DataFrame) -> DataFrame:
     """Per folder: the encoding, the separator and width that most lines agree on, and the usual first line."""
-    totals = lines.groupBy(*_SENDER).agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(line_no = 1) AS n_files"),
-        # ASCII is valid in every encoding, so only other lines have a vote.
-        F.expr(f"coalesce(mode(encoding, true) FILTER (WHERE length(line) < octet_length(line)), '{ENCODINGS[0]}') AS encoding"),
+    # ASCII is valid in every encoding, so only files with other characters have a say in that.
+    files = lines.groupBy(*_SENDER, "path", "encoding").agg(
+        F.expr("count(*) AS n_lines"), F.expr("any(length(line) < octet_length(line)) AS is_telling")
+    )
+    totals = files.groupBy(*_SENDER).agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("count(*) AS n_files"),
+        _most_votes("IF(is_telling, encoding, NULL)", ENCODINGS).alias("encoding"),
     )
     csv = lines.where("format = 'csv'")
     unquoted = csv.withColumn("bare", F.regexp_replace("line", r'"[^"]*+"', ""))
@@ -115,26 +120,45 @@ def _count_cells(lines: DataFrame) -> DataFrame:
     """Per CSV position or JSON key: how many values there are, and which type they suggest."""
     fields = csv_fields("line", "sep")
     csv = lines.where("format = 'csv'").withColumn("fields", F.explode(F.array(fields))).where("size(fields) = width")
-    csv_cells = csv.select(*_SENDER, "line_no", F.posexplode("fields").alias("position", "value"))
+    csv_cells = csv.select(*_SENDER, "path", "line_no", F.posexplode("fields").alias("position", "value"))
     json_cells = lines.where("format = 'json'").select(
-        *_SENDER, "line_no", F.posexplode(F.from_json("line", "MAP<STRING, STRING>")).alias("position", "key", "value")
+        *_SENDER, "path", "line_no", F.posexplode(F.from_json("line", "MAP<STRING, STRING>")).alias("position", "key", "value")
     )
     kind = F
     for name, pattern in TYPE_PATTERNS.items():
         kind = kind.when(F.col("value").rlike(rf"\A(?:{pattern})\z"), name)
     cells = csv_cells.unionByName(json_cells, allowMissingColumns=True).withColumn("kind", kind.when(F.col("value") != "", "string"))
-    return cells.groupBy(*_SENDER, "key", F.expr("IF(key IS NULL, position, NULL) AS csv_position")).agg(
-        F.expr("int(round(avg(position))) AS position"),
+    column = [*_SENDER, "key", "csv_position"]
+    per_file = cells.withColumn("csv_position", F.expr("IF(key IS NULL, position, NULL)")).groupBy(*column, "path").agg(
+        F.expr("min(position) AS position"),
         F.expr("count(kind) AS n_values"),
         F.expr("count_if(line_no = 1 AND kind IS NOT NULL) AS first_values"),
         F.expr("count_if(line_no = 1 AND kind = 'string') AS first_untyped"),
-        _winning_type("line_no > 1").alias("body_type"),
-        _winning_type("true").alias("overall_type"),
+        _fitting_type("line_no > 1").alias("body_type"),
+        _fitting_type("true").alias("overall_type"),
+    )
+    return per_file.groupBy(*column).agg(
+        F.expr("int(round(avg(position))) AS position"),
+        *[F.sum(name).alias(name) for name in ("n_values", "first_values", "first_untyped")],
+        *[_most_votes(name, ["string", *reversed(TYPE_PATTERNS)]).alias(name) for name in ("body_type", "overall_type")],
     )
 
 
-def _winning_type(among: str) -> Column:
-    enough = f"greatest({MIN_FITTING_SHARE} * count_if({among} AND kind IS NOT NULL), 1)"
-    fitting = {name: f"kind IN ('{name}', 'bigint')" if name == "double" else f"kind = '{name}'" for name in TYPE_PATTERNS}
-    choices = " ".join(f"WHEN count_if({among} AND {fits}) >= {enough} THEN '{name}'" for name, fits in fitting.items())
-    return F.expr(f"CASE {choices} ELSE 'string' END")
+def _fitting_type(among: str) -> Column:
+    """The type of a file's values on some of its lines, or null if it has none there."""
+    n_values = f"count_if({among} AND kind IS NOT NULL)"
+    kinds = {name: f"'{name}', 'bigint'" if name == "double" else f"'{name}'" for name in TYPE_PATTERNS}
+    choices = " ".join(
+        f"WHEN count_if({among} AND kind IN ({fitting})) >= {MIN_FITTING_SHARE} * {n_values} THEN '{name}'"
+        for name, fitting in kinds.items()
+    )
+    return F.expr(f"CASE WHEN {n_values} = 0 THEN NULL {choices} ELSE 'string' END")
+
+
+def _most_votes(vote: str, candidates: Sequence[str]) -> Column:
+    """The candidate that most rows vote for; ties go to the earlier one."""
+    tallies = ", ".join(
+        f"struct(count_if({vote} = '{name}') AS votes, {-place} AS preference, '{name}' AS name)"
+        for place, name in enumerate(candidates)
+    )
+    return F.expr(f"greatest({tallies}).name")

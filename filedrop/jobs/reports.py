@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from filedrop.sources.tables import read_table
 def publish_report(report: DataFrame, path: str) -> DataFrame:
     """Export a report as CSV with a header, and return what the published file says."""
     options = {"header": True, **EXACT_TEXT}
-    return read_export(report.sparkSession, export(report, path, **options), report.schema, **options)
+    export(report, path, **options)
+    # With a null marker that no field equals, a missing value is null and "" stays an empty string.
+    return read_export(report.sparkSession, path, report.schema, nullValue=uuid.uuid4().hex, **options)
 
 
 def order_summary(orders: DataFrame) -> DataFrame:

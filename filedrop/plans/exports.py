@@ -35,7 +35,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     Those trim strings, cut times to milliseconds and make no difference between empty and null.
     """
     rows = outbound_rows(spark, data_dir, "*").drop("loaded_at", "tags", "device", "token")
-    return read_export(spark, export(rows, output_path(spark, "rows.csv")), rows.schema, nullValue="")
+    return read_export(spark, export(rows, output_path(spark, "rows.csv")), rows.schema)
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def export_shift_jis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish text in Shift_JIS, with a question mark for each character that it lacks."""
     rows = outbound_rows(spark, data_dir, "row_id", "segment", "note")
     rows = rows.withColumns({name: for_shift_jis(name) for name in ("segment", "note")})
-    options = {"header": True, "encoding": "Shift_JIS", "nullValue": "", **EXACT_TEXT}
+    options = {"header": True, "encoding": "Shift_JIS", **EXACT_TEXT}
     records = read_export(spark, export(rows, output_path(spark, "rows.csv"), **options), rows.schema, **options)
     return records.withColumn("note_bytes", shift_jis_length("note"))
 

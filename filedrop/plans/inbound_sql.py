@@ -10,7 +10,7 @@ checked AS (
            lower(decode(unhex(nullif(regexp_extract(hex(c.content), '^((?:3[0-9]|[46][1-6]){{32}})(20|09|0D|0A|$)', 1), '')))) AS claimed,
            md5(s.content) AS actual
     FROM files c LEFT JOIN files s ON s.tree = c.tree AND s.path || '.md5' = c.path
-    WHERE ends_with(c.name, '.md5'))
+    WHERE c.tree != 'store' AND ends_with(c.name, '.md5'))
 SELECT *, CASE WHEN claimed IS NULL THEN 'malformed' WHEN actual IS NULL THEN 'orphan'
                WHEN claimed = actual THEN 'match' ELSE 'mismatch' END AS verdict
 FROM checked"""

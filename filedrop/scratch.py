@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from filedrop.storage import Tree, has_scheme
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ARCHIVE = "filedrop.zip"
+_shipping = threading.Lock()
 _applications_with_package: set[str] = set()
 
 
@@ -93,14 +96,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     application = spark.sparkContext.applicationId
     package = Path(__file__).parent
-    if application in _applications_with_package or not package.is_dir():
-        return
+    with _shipping:
+        if application in _applications_with_package or not package.is_dir():
+            return
+        tree = working_tree(spark, "code")
+        with tree.connect() as storage, storage.publish(_ARCHIVE) as out:
+            out.write(_zipped(package))
+        spark.sparkContext.addPyFile(tree.locate(_ARCHIVE).removeprefix("file://"))
+        _applications_with_package.add(application)
+
+
+def _zipped(package: Path) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    tree = working_tree(spark, "code")
-    with tree.connect() as storage, storage.publish("filedrop.zip") as out:
-        out.write(packed.getvalue())
-    spark.sparkContext.addPyFile(tree.locate("filedrop.zip").removeprefix("file://"))
-    _applications_with_package.add(application)
+    return packed.getvalue()

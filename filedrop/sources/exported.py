@@ -7,7 +7,6 @@ consist of members that end where records do, so these readers can share one amo
 from __future__ import annotations
 
 import codecs
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -116,8 +115,7 @@ def _readable(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(schema: StructType, separators: Sequence[str], options: dict):
-    # With a null marker that no field equals, a missing value is null and "" stays an empty string.
-    options = {"nullvalue": uuid.uuid4().hex, **options, "mode": "FAILFAST"}
+    options = {**options, "mode": "FAILFAST"}
     from_json = F.from_json("line", schema, options)
     if not separators:
         return from_json

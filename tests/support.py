@@ -13,7 +13,28 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from filedrop import Tree
+from filedrop import Journal, Tree
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a run."""
+
+
+class StopsBefore(Journal):
+    """A journal whose run ends after a step has taken effect, but before that is recorded."""
+
+    def __init__(self, step: str, *arguments):
+        super().__init__(*arguments)
+        self._fatal_step = step
+
+    def once(self, step, compute):
+        if step == self._fatal_step:
+            compute().collect()
+            raise Stopped
+        return super().once(step, compute)
+
+    def section(self, name):
+        return StopsBefore(self._fatal_step, self.spark, self.tree.locate(name))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -85,6 +85,9 @@ PLANS_AND_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("plan", "sql"), PLANS_AND_SQL, ids=[plan.__name__ for plan, _ in PLANS_AND_SQL])
-def test_plan_matches_sql(spark, data_dir, plan, sql):
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize(
+    "sql", [pytest.param(sql, marks=pytest.mark.plan(run=plan), id=plan.__name__) for plan, sql in PLANS_AND_SQL]
+)
+def test_plan_matches_sql(result, sql, data_dir):
+    assert len(result) > 0
+    assert_matches_sql(result, sql, data_dir)
