@@ -1,16 +1,18 @@
 """Publish tables as exactly named files, and exchange files in bulk, as Spark jobs."""
 
 from filedrop.operators.contents import with_checksum
+from filedrop.operators.copying import RunPaused
 from filedrop.operators.export import export
 from filedrop.operators.export_many import export_files
 from filedrop.operators.listing import list_folders, walk, with_exists
 from filedrop.operators.removal import delete_files, delete_paths
 from filedrop.operators.rotation import rotate_files
-from filedrop.operators.transfers import RunPaused, copy_files, deliver_files, move_files
+from filedrop.operators.transfers import copy_files, deliver_files, move_files
 from filedrop.sources.exported import read_export, read_exports
 from filedrop.sources.remote_files import register_remote_files
 from filedrop.state import Journal, VersionedTable
 from filedrop.storage import Tree
+from filedrop.storage.hadoop import authorise_bucket
 from filedrop.trees import STORE, Trees
 
 __all__ = [
@@ -20,6 +22,7 @@ __all__ = [
     "Tree",
     "Trees",
     "VersionedTable",
+    "authorise_bucket",
     "copy_files",
     "delete_files",
     "delete_paths",

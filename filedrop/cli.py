@@ -19,6 +19,7 @@ from filedrop.operators.export import export
 from filedrop.operators.listing import walk_tree
 from filedrop.operators.transfers import copy_files, move_files
 from filedrop.plans import exchange, export_sets, exports, history, inbound, requests, streams, trees
+from filedrop.scratch import workspace
 from filedrop.session import build_session
 from filedrop.sources.tables import read_table, spread
 from filedrop.state import Journal, VersionedTable
@@ -37,7 +38,7 @@ OPTIONS = {
     "--store": {"required": True, "metavar": "URI", "help": "the root of the team's own files"},
     "--tree": {"action": "append", "default": [], "metavar": "NAME=URI", "help": "a tree that the manifest names"},
     "--stand-ins": {"metavar": "URI", "help": "use a subfolder of this in place of each endpoint"},
-    "--journal": {"metavar": "URI", "help": "where plans and receipts go; give it again to resume"},
+    "--journal": {"required": True, "metavar": "URI", "help": "where plans and receipts go; give it again to resume"},
     "--state": {"required": True, "metavar": "URI", "help": "where the job keeps its tables between runs"},
     "--columns": {"nargs": "+", "required": True, "metavar": "COLUMN"},
     "--day": {"required": True, "type": date.fromisoformat},
@@ -167,8 +168,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None and args.report:
-        print(export(result, args.report, header=True))
-    elif result is not None:
-        result.show(truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    with workspace(spark):
+        result = args.run(spark, args)
+        if result is not None and args.report:
+            print(export(result, args.report, header=True))
+        elif result is not None:
+            result.show(truncate=60)

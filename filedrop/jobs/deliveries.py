@@ -12,7 +12,7 @@ from filedrop.operators.contents import with_checksum
 from filedrop.operators.receipts import DONE, OUTCOME, failure
 from filedrop.operators.removal import require_working_trees
 from filedrop.operators.tasks import Connections, in_lanes, map_files
-from filedrop.operators.transfers import consume_sources, run_copies
+from filedrop.operators.copying import consume_sources, run_copies
 from filedrop.state import Journal
 from filedrop.trees import Trees
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filedrop.functions.times import epoch_micros
 from filedrop.jobs.feeds import copies_by_feed, inbound_data_files
 from filedrop.operators.removal import require_working_trees
-from filedrop.operators.transfers import consume_sources, run_copies
+from filedrop.operators.copying import consume_sources, run_copies
 from filedrop.state import Journal, VersionedTable
 from filedrop.trees import Trees
 

@@ -15,8 +15,8 @@ from filedrop.jobs.feeds import OUTBOUND, feed_settings, in_feed_folder
 from filedrop.operators.conflicts import contested_places, flag_places
 from filedrop.operators.export_many import export_files, with_empty_files
 from filedrop.operators.receipts import REJECTED
-from filedrop.operators.transfers import consume_sources, run_copies
-from filedrop.scratch import keep, staging_tree
+from filedrop.operators.copying import consume_sources, run_copies
+from filedrop.scratch import keep
 from filedrop.state import Journal
 from filedrop.trees import Trees
 
@@ -77,21 +77,21 @@ def export_and_upload(
 ) -> DataFrame:
     """Send each SFTP feed one file per day of ``loaded_at``; one receipt per feed and ``dest``.
 
-    Files are made in a staging tree by the whole cluster, and only then uploaded over the few
-    connections that each server allows. A target is rejected if it is ill-formed, has no known
-    format, or equals or lies above another target on its endpoint.
+    Files are made in an outbox inside the journal by the whole cluster, and only then uploaded over
+    the few connections that each server allows. Each leaves the outbox once its upload is confirmed.
+    A target is rejected if it is ill-formed, has no known format, or equals or lies above another
+    target on its endpoint.
     """
-    spark = rows.sparkSession
-    journal = journal or Journal(spark)
+    journal = journal or Journal(rows.sparkSession)
     sftp_feeds = feed_settings(feeds, OUTBOUND).join(endpoints.where("scheme = 'sftp'"), "endpoint_id", "semi")
     records = rows.select("feed_id", F.col("loaded_at").cast("date").alias("day"), F.struct(*columns).alias("record"))
     days = journal.once("targets", lambda: _daily_targets(sftp_feeds, records.select("feed_id", "day").distinct()))
     accepted = days.where("status IS NULL").selectExpr("feed_id", "day", "src_tree AS tree", "src AS path")
-    with staging_tree(spark) as outbox:
-        trees = trees.with_tree(_OUTBOX, outbox)
+    trees = trees.with_tree(_OUTBOX, journal.tree.new_working_tree(_OUTBOX))
+    if not journal.has_finished("receipts"):
         export_files(records.join(accepted, ["feed_id", "day"]).drop("feed_id", "day"), trees)
-        receipts = run_copies(days.drop("day").distinct(), trees, journal, ["dest_tree"])
-        consume_sources(receipts, trees, journal)
+    receipts = run_copies(days.drop("day").distinct(), trees, journal, ["dest_tree"])
+    consume_sources(receipts, trees, journal)
     return receipts
 
 

@@ -15,7 +15,7 @@ from filedrop.jobs.downloads import LANDING
 from filedrop.jobs.feeds import TEXT_FORMATS, copies_by_feed, inbound_data_files
 from filedrop.operators.export_many import export_files, with_empty_files
 from filedrop.operators.receipts import FAILED, MISSING, check
-from filedrop.operators.transfers import run_copies
+from filedrop.operators.copying import run_copies
 from filedrop.scratch import keep_table
 from filedrop.sources.lines import UNREADABLE_LINE, read_lines
 from filedrop.state import Journal, VersionedTable

@@ -11,7 +11,7 @@ from filedrop.operators.conflicts import contested_places
 from filedrop.operators.listing import list_folders
 from filedrop.operators.removal import remove_planned_files, require_working_trees
 from filedrop.operators.tasks import Connections, in_lanes, map_files
-from filedrop.operators.transfers import run_copies
+from filedrop.operators.copying import run_copies
 from filedrop.scratch import keep
 from filedrop.state import Journal
 from filedrop.storage import read_chunks

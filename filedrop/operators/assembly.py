@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from typing import BinaryIO
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from filedrop.operators.parquet_footer import joined_footer, read_footer
 from filedrop.operators.receipts import DONE, OUTCOME, failure
 from filedrop.operators.tasks import Connections, in_lanes, map_batches, map_files, reduce_runs, values_of
-from filedrop.scratch import execute, keep
+from filedrop.scratch import execute, first_row, keep
 from filedrop.storage import Storage, Tree, read_chunks
 from filedrop.trees import Trees
 
@@ -47,19 +47,16 @@ def with_offsets(pieces: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pieces.withColumns({"offset": F.coalesce(length.over(before), F.lit(0)), "file_bytes": length.over(whole)})
 
 
-def assemble(
-    layout: DataFrame, source: Tree, trees: Trees, *, parallel_fill_bytes: int | None = None
-) -> DataFrame:
-    """Publish the files of a stored layout, and return a stored receipt for each.
+def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[DataFrame], T] = keep) -> T:
+    """Publish the files of a stored layout. ``run`` computes their receipts, by default to store them.
 
     A file appears under its name only when it is complete, and replaces any earlier one.
     """
-    threshold = PARALLEL_FILL_BYTES if parallel_fill_bytes is None else parallel_fill_bytes
     trees = trees.with_tree(_SOURCE, source)
-    assembly = _Assembly(threshold)
-    large = layout.where(F.col("file_bytes") > threshold).select("tree", "path", *_PIECE)
-    if large.isEmpty():
-        return _finish_all(layout, trees, assembly)
+    assembly = _Assembly(PARALLEL_FILL_BYTES)
+    large = layout.where(f"file_bytes > {PARALLEL_FILL_BYTES}").select("tree", "path", *_PIECE)
+    if first_row(large, "path") is None:
+        return run(_finished(layout, trees, assembly))
 
     def for_each(rows: DataFrame, action) -> None:
         execute(map_files(in_lanes(rows, trees, by=rows.columns), trees, action, rows.columns, "acted BOOLEAN"))
@@ -68,13 +65,13 @@ def assemble(
     try:
         for_each(large_files, assembly.begin)
         for_each(large, assembly.fill)
-        return _finish_all(layout, trees, assembly)
+        return run(_finished(layout, trees, assembly))
     except Exception:
         for_each(large_files, assembly.abandon)
         raise
 
 
-def _finish_all(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFrame:
+def _finished(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFrame:
     carry = [name for name in layout.columns if name not in _PIECE]
 
     def work(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
@@ -82,7 +79,7 @@ def _finish_all(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFra
             yield from reduce_runs(batches, lambda *file: assembly.finish(connections, *file), carry, schema)
 
     ordered = in_lanes(layout, trees).sortWithinPartitions("tree", "path", "offset")
-    return keep(map_batches(ordered, work, carry, OUTCOME).drop("file_bytes", "needs_footer"))
+    return map_batches(ordered, work, carry, OUTCOME).drop("file_bytes", "needs_footer")
 
 
 class _Assembly:

@@ -7,14 +7,13 @@ import re
 import warnings
 from collections.abc import Sequence
 from itertools import accumulate
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 
 from filedrop.functions.names import format_of_name
 from filedrop.operators.assembly import assemble
-from filedrop.operators.receipts import FAILED, check
 from filedrop.operators.running import sorted_evenly
-from filedrop.operators.transfers import obstacle_at
 from filedrop.scratch import qualify, staging_tree
 from filedrop.session import session_settings, small_table
 from filedrop.storage import Tree, split_file_uri
@@ -50,7 +49,7 @@ def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Colum
     spark = df.sparkSession
     folder, name = split_file_uri(qualify(spark, path))
     with folder.connect() as storage:
-        if obstacle := obstacle_at(storage, name):
+        if obstacle := storage.obstacle_at(name):
             raise IsADirectoryError(f"{obstacle}: {path}")
 
     # Without this setting, Spark's writers know only Unicode, ASCII and Latin-1.
@@ -61,7 +60,9 @@ def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Colum
         offsets = list(accumulate((size for _, size in parts), initial=0))
         file = (_TARGET, name, offsets[-1], file_format == "parquet" and len(parts) > 1)
         layout = [(*file, part, 0, size, offset) for (part, size), offset in zip(parts, offsets)]
-        check(assemble(small_table(spark, layout, _LAYOUT), staging, Trees({_TARGET: folder})), "raise", FAILED)
+        [receipt] = assemble(small_table(spark, layout, _LAYOUT), staging, Trees({_TARGET: folder}), methodcaller("collect"))
+    if receipt.error:
+        raise OSError(f"cannot publish {path}: {receipt.error}")
     return path
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
 from filedrop.operators.tasks import BATCH_ROWS, Connections, expand_files, in_lanes, map_files, with_defaults
-from filedrop.scratch import keep_table
+from filedrop.scratch import first_row, keep_table
 from filedrop.session import small_table
 from filedrop.storage import Storage
 from filedrop.trees import STORE, Trees
@@ -71,7 +71,7 @@ def walk(roots: DataFrame, trees: Trees, *, entries_per_pass: int = ENTRIES_PER_
     frontier = frontier.where(F.col("path").isNotNull() & trees.knows("tree"))
     carry = [name for name in frontier.columns if name != "path"]
     passes = []
-    while not passes or not frontier.isEmpty():
+    while not passes or first_row(frontier, "path"):
         descent, outputs = _Descent(entries_per_pass), f"{LISTING}, unlisted BOOLEAN"
         found = keep_table(expand_files(in_lanes(frontier, trees), trees, descent, ["tree", "path"], outputs, carry))
         passes.append(found.where("NOT unlisted").drop("unlisted"))

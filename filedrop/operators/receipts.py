@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filedrop.operators.tasks import with_defaults
+from filedrop.scratch import first_row
+
 DONE = "done"
 REJECTED = "rejected"
 MISSING = "missing"
@@ -19,6 +22,11 @@ OUTCOME = "status STRING, bytes BIGINT, error STRING"
 _ERRORS = {REJECTED: ValueError, MISSING: FileNotFoundError, FAILED: OSError}
 
 
+def with_open_outcomes(plan: DataFrame) -> DataFrame:
+    """Add whichever outcome columns a plan lacks, as nulls."""
+    return with_defaults(plan, status=F.expr("string(NULL)"), bytes=F.expr("bigint(NULL)"), error=F.expr("string(NULL)"))
+
+
 def failure(error: OSError) -> tuple[str, None, str]:
     """The outcome of an action that the storage refused."""
     return FAILED, None, f"{type(error).__name__}: {error}"
@@ -29,6 +37,6 @@ def check(outcomes: DataFrame, on_error: str, *statuses: str) -> DataFrame:
     if on_error not in ("raise", "report"):
         raise ValueError(f'on_error must be "raise" or "report", not {on_error!r}')
     if on_error == "raise":
-        if example := outcomes.where(F.col("status").isin(*statuses)).first():
+        if example := first_row(outcomes.where(F.col("status").isin(*statuses)), "status"):
             raise _ERRORS[example.status](f"{example.error}: {example.asDict()}")
     return outcomes

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path, parent, self_and_above
 from filedrop.operators.listing import walk
-from filedrop.operators.receipts import DONE, FAILED, MISSING, OUTCOME, REJECTED, check, failure
+from filedrop.operators.receipts import DONE, FAILED, MISSING, OUTCOME, REJECTED, check, failure, with_open_outcomes
 from filedrop.operators.tasks import Connections, in_lanes, map_files, with_defaults
 from filedrop.scratch import keep
 from filedrop.state import Journal
@@ -76,8 +76,7 @@ def _remove_file(connections: Connections, tree: str, path: str, status: str | N
 
 def remove_planned_files(plan: DataFrame, trees: Trees, journal: Journal) -> DataFrame:
     """Remove the files ``(tree, path, bytes)`` that have no status yet, and store the receipts."""
-    undecided = F.lit(None).cast("string")
-    plan = with_defaults(plan, status=undecided, error=undecided)
+    plan = with_open_outcomes(plan)
     require_working_trees(plan.where("status IS NULL"), trees)
     spread, inputs = in_lanes(plan, trees, by=plan.columns), ["tree", "path", "status", "bytes", "error"]
     return journal.once("removed-files", lambda: map_files(spread, trees, _remove_file, inputs, OUTCOME))

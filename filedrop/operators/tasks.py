@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filedrop.functions.sql import sql_name, sql_text
 from filedrop.scratch import ship_package
 from filedrop.session import parse_schema, task_count
 from filedrop.storage import Storage
@@ -63,24 +64,24 @@ def with_defaults(rows: DataFrame, **defaults: Column | str | bool | None) -> Da
 def in_lanes(
     rows: DataFrame, trees: Trees, by: Sequence[str] = ("path",), on: Sequence[str] = ("tree",)
 ) -> DataFrame:
-    """Spread rows evenly over tasks by the columns ``by``, within the trees' connection limits.
+    """Spread rows evenly over tasks by the columns ``by``, within the limits of the trees ``on``.
 
     A task opens one connection per tree, so a tree that allows k connections gets rows in k
     tasks only. Different trees start at different tasks, unless rows tie two trees together.
+    If ``by`` has a column ``lane``, rows go by that number and not by their hash.
     """
-    tasks = task_count(rows.sparkSession)
-    limits = trees.connection_limits
-    lane = F.xxhash64(*on, *by)
+    tasks, limits = task_count(rows.sparkSession), trees.connection_limits
+    lane = "lane" if "lane" in by else f"xxhash64({', '.join(map(sql_name, [*on, *by]))})"
     if limits:
-        lane = F.pmod(lane, F.least(F.lit(tasks), *[_look_up(limits, column) for column in on]))
+        lane = f"pmod({lane}, least({tasks}, {', '.join(_look_up(limits, column) for column in on)}))"
         if len(on) == 1:
             first_lanes = dict(zip(limits, accumulate(limits.values(), initial=0)))
-            lane += F.coalesce(_look_up(first_lanes, on[0]), F.lit(0))
-    return rows.repartitionById(tasks, F.pmod(lane, F.lit(tasks)).cast("int"))
+            lane += f" + zeroifnull({_look_up(first_lanes, on[0])})"
+    return rows.repartitionById(tasks, F.expr(f"int(pmod({lane}, {tasks}))"))
 
 
-def _look_up(numbers: dict[str, int], column: str) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "MAP<STRING, INT>"), column)
+def _look_up(numbers: dict[str, int], column: str) -> str:
+    return f"from_json({sql_text(json.dumps(numbers))}, 'MAP<STRING, INT>')[{sql_name(column)}]"
 
 
 def map_batches(rows: DataFrame, work: Callable, carry: Sequence[str], outputs: str) -> DataFrame:

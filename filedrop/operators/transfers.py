@@ -16,38 +16,20 @@ same ``journal`` continues where the last one stopped.
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
 from filedrop.operators.conflicts import contested_places, flag_places
+from filedrop.operators.copying import BOTH_SIDES, PLANNED, ROUTE, consume_sources, run_copies
 from filedrop.operators.receipts import DONE, FAILED, MISSING, OUTCOME, REJECTED, check, failure
-from filedrop.operators.removal import remove_planned_files, require_working_trees
-from filedrop.operators.tasks import Connections, beside, in_lanes, map_batches, map_files, values_of, with_defaults
-from filedrop.scratch import execute
+from filedrop.operators.removal import require_working_trees
+from filedrop.operators.tasks import Connections, in_lanes, map_files, with_defaults
 from filedrop.state import Journal
-from filedrop.storage import Storage, Tree, read_chunks
 from filedrop.trees import STORE, Trees
 
-# A task records its confirmed copies at least this often.
-PROGRESS_SECONDS = 30
-
-BOTH_SIDES = ("src_tree", "dest_tree")
-
-_ROUTE = ["src_tree", "src", "dest_tree", "dest"]
-_PLANNED = [*_ROUTE, "status", "bytes", "error"]
-_CONFIRMED = "dest_tree STRING, dest STRING, confirmed_bytes BIGINT"
-
-
-class RunPaused(RuntimeError):
-    """Some requests were held back. Run again with the same journal to finish."""
-
 
 def move_files(
     manifest: DataFrame, trees: Trees, *, journal: Journal | None = None, on_error: str = "raise"
@@ -61,7 +43,7 @@ def move_files(
     moves = with_defaults(manifest, tree=STORE).withColumns(dict.fromkeys(BOTH_SIDES, F.col("tree")))
     plan = journal.once("plan", lambda: plan_transfers(moves, trees, ["tree"], exclusive_sources=True))
     spread = in_lanes(check(plan, on_error, REJECTED), trees, by=plan.columns, on=["tree"])
-    receipts = journal.once("receipts", lambda: map_files(spread, trees, _move, _PLANNED, OUTCOME).drop(*BOTH_SIDES))
+    receipts = journal.once("receipts", lambda: map_files(spread, trees, _move, PLANNED, OUTCOME).drop(*BOTH_SIDES))
     return check(receipts, on_error, MISSING, FAILED)
 
 
@@ -76,13 +58,10 @@ def copy_files(
     """Copy files between any two trees: a download, an upload or a relay. Sources stay.
 
     A copy is rejected if its target equals or lies above any other path of the manifest. One
-    source may go to several targets. ``hold`` is described at :func:`run_copies`.
+    source may go to several targets. ``hold`` is described at :func:`.copying.run_copies`.
     """
     journal = journal or Journal(manifest.sparkSession)
-    sides = _limited_sides(manifest, trees)
-    copies = with_defaults(manifest, src_tree=STORE, dest_tree=STORE)
-    plan = check(journal.once("plan", lambda: plan_transfers(copies, trees, sides)), on_error, REJECTED)
-    return check(run_copies(plan, trees, journal, sides, hold), on_error, MISSING, FAILED)
+    return check(_plan_and_copy(manifest, trees, journal, on_error, hold), on_error, MISSING, FAILED)
 
 
 def deliver_files(
@@ -101,18 +80,17 @@ def deliver_files(
     journal = journal or Journal(manifest.sparkSession)
     requests = with_defaults(manifest, remove_source=True).fillna({"remove_source": True})
     require_working_trees(with_defaults(requests, src_tree=STORE).where("remove_source"), trees, "src_tree")
-    sides = _limited_sides(requests, trees)
-    copies = with_defaults(requests, src_tree=STORE, dest_tree=STORE)
-    plan = check(journal.once("plan", lambda: plan_transfers(copies, trees, sides)), on_error, REJECTED)
-    receipts = run_copies(plan, trees, journal, sides, hold)
+    receipts = _plan_and_copy(requests, trees, journal, on_error, hold)
     check(consume_sources(receipts, trees, journal), on_error, FAILED)
     return check(receipts, on_error, MISSING, FAILED)
 
 
-def _limited_sides(manifest: DataFrame, trees: Trees) -> Sequence[str]:
-    """The tree columns whose connection limits can apply to a manifest."""
+def _plan_and_copy(manifest: DataFrame, trees: Trees, journal: Journal, on_error: str, hold: Column | None):
     named = [side for side in BOTH_SIDES if side in manifest.columns]
-    return named if named and STORE not in trees.connection_limits else BOTH_SIDES
+    limited_sides = named if named and STORE not in trees.connection_limits else BOTH_SIDES
+    copies = with_defaults(manifest, src_tree=STORE, dest_tree=STORE)
+    plan = journal.once("plan", lambda: plan_transfers(copies, trees, limited_sides))
+    return run_copies(check(plan, on_error, REJECTED), trees, journal, limited_sides, hold)
 
 
 def plan_transfers(
@@ -134,7 +112,7 @@ def plan_transfers(
     rows = rows.withColumns({"error": rejection, "src": F.coalesce("_src", "src"), "dest": F.coalesce("_dest", "dest")})
     rows = rows.select(*dict.fromkeys([*requests.columns, "error"]))
     spread = in_lanes(rows, trees, by=requests.columns, on=sides)
-    return map_files(spread, trees, assess_transfer, [*_ROUTE, "error"], OUTCOME)
+    return map_files(spread, trees, assess_transfer, [*ROUTE, "error"], OUTCOME)
 
 
 def assess_transfer(connections: Connections, src_tree: str, src: str, dest_tree: str, dest: str, rejection: str | None):
@@ -145,19 +123,12 @@ def assess_transfer(connections: Connections, src_tree: str, src: str, dest_tree
         source = connections[src_tree].stat(src)
         if source is None:
             return MISSING, None, "no such source"
-        obstacle = "the source is a folder" if source.is_dir else obstacle_at(connections[dest_tree], dest)
+        obstacle = "the source is a folder" if source.is_dir else connections[dest_tree].obstacle_at(dest)
     except OSError as error:
         return failure(error)
     return (FAILED, None, obstacle) if obstacle else (None, source.size, None)
 
 
-def obstacle_at(storage: Storage, path: str) -> str | None:
-    """Why no file can be put at ``path``, if that is so."""
-    if entry := storage.stat(path):
-        return "the target is a folder" if entry.is_dir else None
-    return "the target lies under a file" if storage.lies_under_file(path) else None
-
-
 def _move(connections: Connections, tree: str, src: str, _: str, dest: str, status: str | None, size: int, error: str):
     if status is not None:
         return status, size, error
@@ -171,105 +142,3 @@ def _move(connections: Connections, tree: str, src: str, _: str, dest: str, stat
     except OSError as refusal:
         return failure(refusal)
     return DONE, size, None
-
-
-def run_copies(
-    plan: DataFrame, trees: Trees, journal: Journal, sides: Sequence[str] = BOTH_SIDES, hold: Column | None = None
-) -> DataFrame:
-    """Make the copies of a stored plan whose targets are distinct, and store the receipts.
-
-    Tasks record confirmed copies in the journal as they go, and a rerun skips those. Requests
-    that match ``hold``, such as those for an endpoint under maintenance, are left for a later
-    run: the others are copied, and then :class:`RunPaused` is raised.
-    """
-    progress = journal.tree.subtree("progress")
-    undecided = F.lit(None).cast("string")
-
-    def copy_pending() -> DataFrame:
-        rows = with_defaults(plan, status=undecided, bytes=undecided.cast("long"), error=undecided)
-        rows = _with_confirmed(rows, progress)
-        if hold is not None:
-            held = F.col("status").isNull() & hold.eqNullSafe(True)
-            if not rows.where(held).isEmpty():
-                execute(_copied(rows.where(~held), trees, sides, progress))
-                raise RunPaused(f"some requests are held back; resume from {journal.tree.uri}")
-        return _copied(rows, trees, sides, progress)
-
-    return journal.once("receipts", copy_pending)
-
-
-def _with_confirmed(plan: DataFrame, progress: Tree) -> DataFrame:
-    with progress.connect() as storage:
-        if storage.stat("") is None:
-            return plan
-    recorded = plan.sparkSession.read.schema(_CONFIRMED).parquet(progress.uri)
-    confirmed = recorded.groupBy("dest_tree", "dest").agg(F.max("confirmed_bytes").alias("confirmed_bytes"))
-    arrived = F.expr("status IS NULL AND confirmed_bytes IS NOT NULL")
-    outcome = {
-        "status": F.when(arrived, DONE).otherwise(F.col("status")),
-        "bytes": F.when(arrived, F.col("confirmed_bytes")).otherwise(F.col("bytes")),
-    }
-    return plan.join(confirmed, ["dest_tree", "dest"], "left").withColumns(outcome).select(*plan.columns)
-
-
-def _copied(plan: DataFrame, trees: Trees, sides: Sequence[str], progress: Tree) -> DataFrame:
-    carry = [name for name in plan.columns if name not in ("status", "bytes", "error")]
-
-    def work(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
-        with Connections(trees) as connections, _Copier(connections, progress) as copy:
-            for batch in filter(len, batches):
-                yield beside(batch.select(carry), [copy(*row) for row in values_of(batch, _PLANNED)], schema)
-
-    return map_batches(in_lanes(plan, trees, by=carry, on=sides), work, carry, OUTCOME)
-
-
-class _Copier:
-    """Copies one task's files and records the confirmed ones."""
-
-    def __init__(self, connections: Connections, progress: Tree):
-        self._connections, self._progress = connections, progress
-        self._confirmed: list[dict] = []
-        self._recorded_at = time.monotonic()
-
-    def __enter__(self):
-        return self._copy
-
-    def __exit__(self, *_) -> None:
-        self._record()
-
-    def _copy(self, src_tree: str, src: str, dest_tree: str, dest: str, status: str | None, size: int, error: str):
-        if status is not None:
-            return status, size, error
-        try:
-            try:
-                source = self._connections[src_tree].open(src)
-            except FileNotFoundError:
-                return MISSING, None, "the source vanished"
-            with source, self._connections[dest_tree].publish(dest) as target:
-                for chunk in read_chunks(source):
-                    target.write(chunk)
-                size = source.tell()
-        except OSError as refusal:
-            return failure(refusal)
-        self._confirmed.append({"dest_tree": dest_tree, "dest": dest, "confirmed_bytes": size})
-        if time.monotonic() - self._recorded_at > PROGRESS_SECONDS:
-            self._record()
-        return DONE, size, None
-
-    def _record(self) -> None:
-        if self._confirmed:
-            encoded = pa.BufferOutputStream()
-            pq.write_table(pa.Table.from_pylist(self._confirmed), encoded)
-            with self._progress.connect() as storage, storage.publish(f"{uuid.uuid4().hex}.parquet") as out:
-                out.write(encoded.getvalue())
-        self._confirmed, self._recorded_at = [], time.monotonic()
-
-
-def consume_sources(receipts: DataFrame, trees: Trees, journal: Journal) -> DataFrame:
-    """Remove each source whose copies are all done, if any of them has ``remove_source``."""
-    sources = (
-        with_defaults(receipts, remove_source=True)
-        .groupBy(F.col("src_tree").alias("tree"), F.col("src").alias("path"))
-        .agg(F.min("bytes").alias("bytes"), F.expr(f"every(status = '{DONE}') AND any(remove_source)").alias("spent"))
-    )
-    return remove_planned_files(sources.where("spent").drop("spent"), trees, journal)

@@ -14,7 +14,7 @@ from filedrop.jobs.feeds import INBOUND, feed_settings, remote_entries
 from filedrop.jobs.mirroring import mirror_inboxes, reconcile_outboxes
 from filedrop.operators.contents import with_checksum, with_first_bytes
 from filedrop.operators.listing import walk_tree
-from filedrop.operators.transfers import RunPaused
+from filedrop.operators.copying import RunPaused
 from filedrop.plans.sandbox import files_by_feed, sandbox, walk_endpoints, with_source_left
 from filedrop.sources.tables import read_table
 from filedrop.state import Journal, VersionedTable

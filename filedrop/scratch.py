@@ -9,15 +9,16 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from filedrop.storage import Tree, has_scheme
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_ARCHIVE = "filedrop.zip"
+_workspace: ContextVar[Tree | None] = ContextVar("workspace", default=None)
 _shipping = threading.Lock()
 _applications_with_package: set[str] = set()
 
@@ -47,20 +48,24 @@ def qualify(spark: SparkSession, path: str) -> str:
     return f"{default.rstrip('/')}/{path.lstrip('/')}"
 
 
+def _library_folder(spark: SparkSession) -> Tree:
+    return Tree(shared_folder(spark)).subtree("filedrop")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/filedrop/{purpose}-{uuid.uuid4().hex}"
+    return (_workspace.get() or _library_folder(spark)).locate(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def working_tree(spark: SparkSession, purpose: str) -> Tree:
     """A new, empty file tree in the shared folder."""
-    return Tree(shared_folder(spark)).subtree("filedrop").new_working_tree(purpose)
+    return (_workspace.get() or _library_folder(spark)).new_working_tree(purpose)
 
 
 @contextmanager
-def staging_tree(spark: SparkSession) -> Iterator[Tree]:
+def staging_tree(spark: SparkSession, purpose: str = "staging") -> Iterator[Tree]:
     """A working tree that is removed when the block ends, however it ends."""
-    tree = working_tree(spark, "staging")
+    tree = working_tree(spark, purpose)
     try:
         yield tree
     finally:
@@ -68,6 +73,20 @@ def staging_tree(spark: SparkSession) -> Iterator[Tree]:
             storage.discard()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the listings, sandboxes and unnamed journals made in it.
+
+    Outside such a block they stay, as Spark's checkpoints do, since a lazy result may need them.
+    """
+    with staging_tree(spark, "workspace") as tree:
+        outer = _workspace.set(tree)
+        try:
+            yield
+        finally:
+            _workspace.reset(outer)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now. Reading the result repeats no work and no side effect."""
     context = df.sparkSession.sparkContext
@@ -87,6 +106,11 @@ def keep_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def first_row(df: DataFrame, by: str) -> Row | None:
+    """The least row by a column, in one job. Unordered, Spark takes several to find that there is none."""
+    return df.orderBy(by).first()
+
+
 def execute(df: DataFrame) -> None:
     """Run ``df`` for its side effects alone."""
     df.write.format("noop").mode("append").save()
@@ -99,10 +123,10 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if application in _applications_with_package or not package.is_dir():
             return
-        tree = working_tree(spark, "code")
-        with tree.connect() as storage, storage.publish(_ARCHIVE) as out:
+        tree, archive = _library_folder(spark), f"code-{uuid.uuid4().hex}.zip"
+        with tree.connect() as storage, storage.publish(archive) as out:
             out.write(_zipped(package))
-        spark.sparkContext.addPyFile(tree.locate(_ARCHIVE).removeprefix("file://"))
+        spark.sparkContext.addPyFile(tree.locate(archive).removeprefix("file://"))
         _applications_with_package.add(application)
 
 

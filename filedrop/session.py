@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+TASKS_SETTING = "spark.filedrop.tasks"
+ELASTIC_TASKS = 200
+
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,9 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share per-file work: one per core, or the configured shuffle width."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    """How many tasks share per-file work: ``spark.filedrop.tasks``, or else one per core."""
+    if configured := spark.conf.get(TASKS_SETTING, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster that grows on demand may have hardly any cores until tasks ask for them.
+    return max(cores, ELASTIC_TASKS) if spark.conf.get("spark.dynamicAllocation.enabled", None) == "true" else cores
 
 
 @contextmanager

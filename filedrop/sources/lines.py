@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.operators.tasks import Connections, expand_files, in_lanes, map_files, with_defaults
+from filedrop.scratch import first_row
 from filedrop.sources.text_ranges import TextFile
 from filedrop.storage.codecs import DamagedFile
 from filedrop.trees import STORE, Trees
@@ -58,7 +59,7 @@ def read_lines(
         "0L AS lines_before",
         "boolean(NULL) AS readable",
     )
-    if not files.where("is_split").isEmpty():
+    if first_row(files.where("is_split"), "path"):
         ranges = ranges.unionByName(_measured_ranges(files.where("is_split"), trees, range_bytes))
     spread = in_lanes(ranges.where("start = 0") if first_only else ranges, trees, by=[*carry, "path", "start"])
     return expand_files(spread, trees, _first_line if first_only else _read_range, [*_RANGE, *_FILE], _LINE, carry)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from filedrop.session import task_count
+from pyspark.sql import functions as F
 
 # Declared schemas save a job per read, and streams cannot start without one.
 SCHEMAS = {
@@ -37,6 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large tables are left as they are."""
-    spark = scan.sparkSession
-    too_few = 2 * scan.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
-    return scan.repartition(task_count(spark)) if too_few else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # A scan's row order is the same on every retry, so rows can be dealt out without sorting them first.
+    return scan.repartitionById(cores, F.expr(f"int(monotonically_increasing_id() % {cores})"))

@@ -20,6 +20,9 @@ class Journal(MarkedFolder):
             self._write_marker(step, stored)
         return self._read_rows(stored)
 
+    def has_finished(self, step: str) -> bool:
+        return self._read_marker(step) is not None
+
     def section(self, name: str) -> Journal:
         """A journal inside this one, for one operator of a larger job."""
         return Journal(self.spark, self.tree.locate(name))

@@ -47,12 +47,13 @@ class Version:
         self.tables[name]["folders"][:0] = earlier
         return added
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add or replace rows by key. Only the changed rows are written; reads merge them."""
-        self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("long")))
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add or replace rows by key, and return them as stored. Only they are written; reads merge."""
+        changed = self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("long")))
         if len(self.tables[name]["folders"]) > MAX_UNMERGED_UPSERTS:
             self.replace(name, _newest_per_key(self._owner._read_rows(self.tables[name]), keys))
         self.tables[name]["keys"] = list(keys)
+        return changed
 
 
 def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

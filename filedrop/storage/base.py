@@ -129,6 +129,12 @@ class Storage(ABC):
                 return not entry.is_dir
         return False
 
+    def obstacle_at(self, path: str) -> str | None:
+        """Why no file can be put at ``path``, if that is so."""
+        if entry := self.stat(path):
+            return "the target is a folder" if entry.is_dir else None
+        return "the target lies under a file" if self.lies_under_file(path) else None
+
     def is_empty(self, folder: str) -> bool:
         return next(self.entries(folder), None) is None
 

@@ -14,6 +14,7 @@ from filedrop.storage.credentials import private_key, secret
 
 DEFAULT_PORT = 22
 TIMEOUT_SECONDS = 60
+READ_AHEAD_BYTES = 4 * 1024 * 1024
 
 
 def _paramiko():
@@ -44,6 +45,35 @@ def _entry(name: str, attributes) -> Entry:
     return Entry(name, False, attributes.st_size, attributes.st_mtime)
 
 
+class _PipelinedReader(io.RawIOBase):
+    """Asks for a whole buffer at once; a plain read would wait for the server after every 32 kB."""
+
+    def __init__(self, file):
+        self._file, self._size, self._position = file, file.stat().st_size, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        known = min(len(buffer), (self._size or 0) - self._position)
+        self._file.seek(self._position)
+        data = b"".join(self._file.readv([(self._position, known)])) if known > 0 else self._file.read(len(buffer))
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 class SftpStorage(Storage):
     """One SSH connection. A server whose host key is not already known is refused."""
 
@@ -92,7 +122,7 @@ class SftpStorage(Storage):
         return sum(1 for _ in self.entries(folder)) == 0
 
     def open(self, path: str) -> BinaryIO:
-        return self._sftp.open(self._full(path), "rb")
+        return io.BufferedReader(_PipelinedReader(self._sftp.open(self._full(path), "rb")), READ_AHEAD_BYTES)
 
     def open_in_place(self, path: str) -> BinaryIO:
         return self._sftp.open(self._full(path), "r+b")

@@ -6,56 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import base_name, clean_path
+from filedrop.operators.copying import run_copies
 from filedrop.operators.listing import FILE, with_kind
 from filedrop.operators.receipts import FAILED, MISSING, check
-from filedrop.operators.transfers import run_copies
 from filedrop.state import Journal, VersionedTable
 from filedrop.streaming.job import StreamJob
 from filedrop.trees import STORE, Trees, endpoint_tree
 
-_REQUESTS = "requests"
-_TARGET = ["dest_tree", "name"]
+_CONTESTS = "contests"
+
+# Usable requests compete for a name on an endpoint. An unusable one stands alone, under its own id.
+_CONTEST = ["dest_tree", "name", "problem", "unusable_id"]
 
 
 def deliver_to_inboxes(requests: DataFrame, trees: Trees, tables: VersionedTable) -> StreamJob:
     """Upload each put's source under the last name of its ``dest``; the newest request for a name wins.
 
-    Every put is stored, with the ``problem`` that quarantines it if it is unusable. A batch uploads
-    only those of its requests that beat all stored ones, so a late request never undoes a newer one.
+    Spark's state holds the winner of each name, so a batch costs the same however long the job has
+    run. Only a winner that came in the current batch is uploaded, so a late request undoes nothing.
+    A failed upload stops the job, and is tried again when the job resumes.
     """
+    puts = _with_problems(requests.where("op = 'put'").dropDuplicates(["request_id"]), trees)
+    contests = puts.withColumn("arrived_at", F.current_timestamp()).groupBy(*_CONTEST).agg(
+        F.expr("max(struct(requested_at, request_id, src, dest, arrived_at)) AS winner"),
+        F.expr("count(*) AS n_requests"),
+        F.expr("max(arrived_at) AS last_arrival"),
+    )
 
-    def deliver(batch: DataFrame, number: int) -> None:
+    def deliver(changed: DataFrame, number: int) -> None:
         with tables.change(number) as version:
-            arrived = version.append(_REQUESTS, _with_problems(batch, trees)).where("problem IS NULL")
-            rivals = version.read(_REQUESTS).where("problem IS NULL").join(arrived.select(*_TARGET).distinct(), _TARGET, "semi")
-            uploads = _newest(rivals).join(arrived, "request_id", "semi")
-            plan = uploads.selectExpr(f"'{STORE}' AS src_tree", "source AS src", "dest_tree", "name AS dest")
-            check(run_copies(plan, trees, Journal(batch.sparkSession), ["dest_tree"]), "raise", MISSING, FAILED)
+            won = version.upsert(_CONTESTS, changed, _CONTEST).where("problem IS NULL AND winner.arrived_at = last_arrival")
+            plan = won.selectExpr(f"'{STORE}' AS src_tree", "rtrim('/', winner.src) AS src", "dest_tree", "name AS dest")
+            check(run_copies(plan, trees, Journal(changed.sparkSession), ["dest_tree"]), "raise", MISSING, FAILED)
 
-    return StreamJob(requests.where("op = 'put'"), deliver)
+    return StreamJob(contests, deliver, output_mode="update")
 
 
 def _with_problems(puts: DataFrame, trees: Trees) -> DataFrame:
-    named = puts.withColumns(
-        {"dest_tree": endpoint_tree("dest_endpoint_id"), "source": clean_path("src"), "name": base_name(clean_path("dest"))}
-    )
+    named = puts.withColumns({"dest_tree": endpoint_tree("dest_endpoint_id"), "name": base_name(clean_path("dest"))})
     problem = (
         F.when(~trees.knows("dest_tree"), "unknown endpoint")
         .when(F.col("name").isNull(), "ill-formed target")
         .when(~F.col("kind").eqNullSafe(FILE), "the source is not a file")
     )
-    return with_kind(named, trees, path="source").withColumn("problem", problem).drop("tree", "kind")
-
-
-def _newest(usable: DataFrame, *more) -> DataFrame:
-    newest = F.max(F.struct("requested_at", "request_id", "source")).alias("newest")
-    return usable.groupBy(*_TARGET).agg(newest, *more).select("*", "newest.request_id", "newest.source").drop("newest")
+    assessed = with_kind(named, trees, path="src").withColumn("problem", problem)
+    return assessed.withColumn("unusable_id", F.expr("IF(problem IS NULL, NULL, request_id)"))
 
 
 def inbox_winners(tables: VersionedTable) -> DataFrame:
     """Per ``dest_tree`` and ``name``: the winning ``request_id``, and ``n_requests`` that competed."""
-    return _newest(tables.read(_REQUESTS).where("problem IS NULL"), F.count_distinct("request_id").alias("n_requests"))
+    return tables.read(_CONTESTS).where("problem IS NULL").select("dest_tree", "name", "winner.request_id", "n_requests")
 
 
 def quarantined_requests(tables: VersionedTable) -> DataFrame:
-    return tables.read(_REQUESTS).where("problem IS NOT NULL").drop("dest_tree", "source", "name").distinct()
+    """The puts that could not be used, each with its ``problem``."""
+    return tables.read(_CONTESTS).where("problem IS NOT NULL").select("winner.*", "dest_tree", "problem")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from filedrop.scratch import workspace
 from filedrop.session import session_settings, task_count
 
 # No row is ever dropped as late, so state only grows, and must live on disk and not on the heap.
@@ -31,7 +32,11 @@ class StreamJob:
         wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", checkpoint)
         with session_settings(spark, {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}):
-            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.handle).start()
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._handle_tidily).start()
+
+    def _handle_tidily(self, batch: DataFrame, number: int) -> None:
+        with workspace(batch.sparkSession):
+            self.handle(batch, number)
 
     def drain(self, checkpoint: str) -> None:
         """Work through everything that has arrived so far, then return."""

@@ -6,11 +6,12 @@ endpoint, as text, for that endpoint.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filedrop.functions.sql import sql_name, sql_text
 from filedrop.storage import Tree
 
 STORE = "store"
@@ -24,6 +25,10 @@ def endpoint_tree(endpoint_id: str = "endpoint_id") -> Column:
     return F.col(endpoint_id).cast("string")
 
 
+def _is_one_of(column: str, names: Iterable[str]) -> Column:
+    return F.expr(f"({sql_name(column)} IN ({', '.join(map(sql_text, names)) or 'NULL'})) IS TRUE")
+
+
 class Trees:
     """Trees by name. With ``others``, any further name is the folder of that name in that tree."""
 
@@ -56,15 +61,14 @@ class Trees:
 
     def knows(self, column: str) -> Column:
         """Whether the column names one of these trees; never null."""
-        if self.others:
-            return F.col(column).isNotNull()
-        return F.coalesce(F.col(column).isin(*self.named), F.lit(False))
+        return F.col(column).isNotNull() if self.others else _is_one_of(column, self.named)
 
     def allows_removal(self, column: str) -> Column:
         """Whether the column names a working tree, the only kind that files are removed from."""
+        working = {name for name, tree in self.named.items() if tree.is_working_tree}
         if self.others and self.others.is_working_tree:
-            return ~F.col(column).isin([name for name, tree in self.named.items() if not tree.is_working_tree])
-        return F.col(column).isin([name for name, tree in self.named.items() if tree.is_working_tree])
+            return ~_is_one_of(column, self.named.keys() - working)
+        return _is_one_of(column, working)
 
     @property
     def all_working_trees(self) -> bool:
