@@ -5,26 +5,26 @@ Less one final ``.gz``, a name must end in ``.csv``, ``.json`` or ``.parquet``;
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PLACEHOLDER = "{date}"
 
-_FORMAT_SUFFIX = r"\.(csv|json|parquet)(?:\.gz)?"
+FORMATS = ("csv", "json", "parquet")
 
 
 def format_of_name(name: str) -> str:
     """``csv``, ``json`` or ``parquet``; any other name raises ``ValueError``."""
-    if found := re.search(_FORMAT_SUFFIX + r"\Z", name):
-        return found[1]
+    _, dot, suffix = name.removesuffix(".gz").rpartition(".")
+    if dot and suffix in FORMATS:
+        return suffix
     raise ValueError(f"cannot tell a format from {name!r}: end it in .csv, .json or .parquet, or that and .gz")
 
 
-def file_format(name: Column | str) -> Column:
-    """``csv``, ``json`` or ``parquet``, or null for any other name."""
-    return F.get(F.regexp_extract_all(name, F.lit(_FORMAT_SUFFIX + r"\z")), 0)
+def file_format(name: str) -> Column:
+    """``csv``, ``json`` or ``parquet`` by a column of names, or null for any other name."""
+    cases = [f"WHEN endswith({name}, '.{kind}') OR endswith({name}, '.{kind}.gz') THEN '{kind}'" for kind in FORMATS]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def is_gzip_name(name: Column | str) -> Column:

@@ -12,23 +12,18 @@ from pyspark.sql import functions as F
 
 MAX_NAME_BYTES = 255
 
-_BAD_NAME = rf"(?:\A|/)(?:\.{{0,2}}(?:/|\z)|[^/]{{{MAX_NAME_BYTES + 1}}})|\x00"
-
 
 def without_trailing_slashes(path: Column | str) -> Column:
     return F.rtrim(path, F.lit("/"))
 
 
-def clean_path(path: Column | str) -> Column:
-    """The path without trailing slashes, or null if it is ill-formed and so names nothing."""
-    trimmed = without_trailing_slashes(path)
-    one_character_per_byte = F.decode(trimmed.cast("binary"), "ISO-8859-1")
-    return F.when(~one_character_per_byte.rlike(_BAD_NAME), trimmed)
-
-
-def join_path(folder: Column | str, name: Column | str) -> Column:
-    """``folder/name``, where the empty folder is the root. Null if either is null."""
-    return F.when(F.length(folder) == 0, F.concat(name)).otherwise(F.concat(folder, F.lit("/"), name))
+def clean_path(path: str) -> Column:
+    """A column or SQL expression without trailing slashes, or null if it is ill-formed and names nothing."""
+    trimmed = f"rtrim('/', {path})"
+    bad_name = f"concat('/', {trimmed}, '/') LIKE ANY ('%//%', '%/./%', '%/../%', '%\\0%')"
+    # Read as Latin-1, a path has one character per byte.
+    long_name = f"decode(binary({path}), 'ISO-8859-1') RLIKE '(^|/)[^/]{{{MAX_NAME_BYTES + 1}}}'"
+    return F.expr(f"IF({bad_name} OR (octet_length({path}) > {MAX_NAME_BYTES} AND {long_name}), NULL, {trimmed})")
 
 
 def base_name(path: Column | str) -> Column:

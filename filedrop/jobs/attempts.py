@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from filedrop.functions.times import time_bucket
 from filedrop.operators.chains import follow_chains
-from filedrop.operators.running import in_ranges, with_next_event, with_running
-from filedrop.scratch import keep
+from filedrop.operators.running import with_next_event, with_place, with_running
+from filedrop.operators.skew import look_up
+from filedrop.scratch import keep, keep_table
 
 MAX_ATTEMPTS = 5
 MIN_OUTAGE_FAILURES = 5
 
+_ATTEMPTS_PER_BUCKET = 50_000
+
 
 def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt, with ``attempt_id`` and the given SQL columns.
@@ -55,16 +58,20 @@ def retry_manifest(unfinished: DataFrame) -> DataFrame:
 def _timeline(spans: DataFrame, key: str) -> DataFrame:
     """Per key and instant ``at``: the spans that start then, and how many have started and ended."""
     edges = spans.selectExpr(key, "stack(2, started_at, 1, ended_at, 0) AS (at, is_start)")
-    instants = edges.groupBy(key, "at").agg(F.expr("sum(is_start) AS n_starting"), F.expr("sum(1 - is_start) AS n_ending"))
+    instants = edges.groupBy(key, "at").agg(
+        F.expr("sum(is_start) AS n_starting"), F.expr("sum(1 - is_start) AS n_ending")
+    )
     totals = {"n_started": (F.sum, F.col("n_starting")), "n_ended": (F.sum, F.col("n_ending"))}
     return with_running(instants, [key], time_bucket("at"), ["at"], **totals)
 
 
 def daily_peak_load(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per endpoint and day: the most connections open at once, when, and the starts over the limit."""
-    spans = distinct_attempts(log.where("endpoint_id IS NOT NULL AND ended_at > started_at"), "endpoint_id", "started_at", "ended_at")
+    spans = distinct_attempts(
+        log.where("endpoint_id IS NOT NULL AND ended_at > started_at"), "endpoint_id", "started_at", "ended_at"
+    )
     loads = _timeline(spans, "endpoint_id").where("n_starting > 0").withColumn("load", F.expr("n_started - n_ended"))
-    return loads.join(endpoints, "endpoint_id").groupBy("endpoint_id", F.expr("date(at) AS log_day")).agg(
+    return look_up(loads, endpoints, ["endpoint_id"]).groupBy("endpoint_id", F.expr("date(at) AS log_day")).agg(
         F.expr("max(load) AS peak"),
         F.expr("min(struct(-load, at)).at AS peak_at"),
         F.expr("sum(IF(load > max_connections, n_starting, 0)) AS n_over_limit"),
@@ -82,13 +89,14 @@ def staging_collisions(log: DataFrame) -> DataFrame:
     timed = log.where("op IN ('get', 'put') AND ended_at > started_at")
     spans = distinct_attempts(timed, name, "started_at", "ended_at", "status")
     timeline = keep(_timeline(spans, "staging_name"))
-    at_start = timeline.selectExpr("staging_name", "at AS started_at", "n_ended")
-    at_end = timeline.selectExpr("staging_name", "at AS ended_at", "n_started - n_starting AS n_begun")
+    at_start = timeline.where("n_starting > 0").selectExpr("staging_name", "at AS started_at", "n_ended")
+    at_end = timeline.where("n_ending > 0").selectExpr(
+        "staging_name", "at AS ended_at", "n_started - n_starting AS n_begun"
+    )
+    done = look_up(spans.where("status = 'done'"), at_start, ["staging_name", "started_at"])
+    done = look_up(done, at_end, ["staging_name", "ended_at"])
     return (
-        spans.where("status = 'done'")
-        .join(at_start, ["staging_name", "started_at"])
-        .join(at_end, ["staging_name", "ended_at"])
-        .selectExpr("attempt_id", "staging_name", "n_begun - n_ended - 1 AS n_collisions")
+        done.selectExpr("attempt_id", "staging_name", "n_begun - n_ended - 1 AS n_collisions")
         .where("n_collisions > 0")
     )
 
@@ -100,9 +108,9 @@ def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFram
     """
     decided = log.where("endpoint_id IS NOT NULL AND status IN ('done', 'failed')")
     attempts = distinct_attempts(decided, "endpoint_id", "transfer_id", "started_at", "status = 'done' AS is_done")
-    order = ["started_at", "attempt_id"]
-    ranged = in_ranges(attempts, ["endpoint_id", *order])
-    counted = with_running(ranged, ["endpoint_id"], F.col("range_no"), order, n_done=(F.sum, F.expr("bigint(is_done)")))
+    placed = with_place(attempts, ["endpoint_id", "started_at", "attempt_id"])
+    stretch = F.expr(f"place DIV {_ATTEMPTS_PER_BUCKET}")
+    counted = with_running(placed, ["endpoint_id"], stretch, ["place"], n_done=(F.sum, F.expr("bigint(is_done)")))
     runs = counted.groupBy("endpoint_id", F.expr("n_done - int(is_done) AS run_no")).agg(
         F.expr("min(struct(started_at, attempt_id)).attempt_id AS first_attempt_id"),
         F.expr("min(started_at) AS began_at"),
@@ -119,14 +127,16 @@ def download_trails(log: DataFrame) -> DataFrame:
 
     A step leads to the earliest later move of the path that it wrote.
     """
-    steps = keep(distinct_attempts(log.where("status = 'done' AND op IN ('get', 'move')"), "op", "src", "dest", "started_at"))
-    arrivals = steps.selectExpr("attempt_id", "dest AS path", "started_at AS at")
-    departures = steps.where("op = 'move'").selectExpr(
+    done = log.where("status = 'done' AND op IN ('get', 'move')")
+    steps = distinct_attempts(done, "op", "dest AS path", "started_at AS at")
+    departures = done.where("op = 'move'").selectExpr(
         "src AS path", "started_at AS at", "struct(started_at, attempt_id) AS event"
     )
-    links = with_next_event(arrivals, departures, ["path"], same_time=False)
-    ends = follow_chains(links.selectExpr("attempt_id AS node", "event.attempt_id AS next"))
-    downloads = steps.where("op = 'get'").selectExpr("attempt_id AS node")
-    last_steps = steps.selectExpr("attempt_id AS last", "dest AS final_path", "IF(op = 'move', started_at, NULL) AS last_moved_at")
-    trails = ends.join(downloads, "node", "semi").join(last_steps, "last")
-    return trails.selectExpr("node AS attempt_id", "steps AS n_moves", "final_path", "last_moved_at")
+    links = with_next_event(steps, departures, ["path"], same_time=False)
+    links = keep_table(links.selectExpr("attempt_id", "op", "path", "at", "event.attempt_id AS next"))
+    moves = links.where("op = 'move'")
+    ends = follow_chains(moves.selectExpr("attempt_id AS node", "next")).withColumnRenamed("node", "next")
+    ends = look_up(ends, moves.selectExpr("attempt_id AS last", "path AS end_path", "at AS last_moved_at"), ["last"])
+    return look_up(links.where("op = 'get'"), ends, ["next"], "left").selectExpr(
+        "attempt_id", "zeroifnull(steps + 1) AS n_moves", "coalesce(end_path, path) AS final_path", "last_moved_at"
+    )

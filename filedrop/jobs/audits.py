@@ -27,7 +27,7 @@ def check_control_files(entries: DataFrame, trees: Trees) -> DataFrame:
     claims = with_first_bytes(controls, trees, _MD5_DIGITS + 1).withColumn(
         "claimed", F.lower(F.get(F.regexp_extract_all(opening, F.lit(_CLAIM)), 0))
     )
-    subject = F.expr(f"left(path, length(path) - {len(CONTROL_SUFFIX)})")
+    subject = f"left(path, length(path) - {len(CONTROL_SUFFIX)})"
     verdict = """CASE WHEN claimed IS NULL THEN 'malformed' WHEN actual IS NULL THEN 'orphan'
                       WHEN claimed = actual THEN 'match' ELSE 'mismatch' END"""
     checked = with_checksum(claims.drop("first_bytes"), trees, "md5", path=subject).withColumnRenamed("md5", "actual")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.jobs.listing_history import SCAN
+from filedrop.operators.skew import look_up
 from filedrop.state import VersionedTable
 
 _FILES = "files"
@@ -20,7 +21,7 @@ def merge_listings(listings: DataFrame, catalog: VersionedTable) -> None:
     """
     with catalog.change() as version:
         if _SCANS in version:
-            listings = listings.join(version.read(_SCANS), SCAN, "anti")
+            listings = look_up(listings, version.read(_SCANS), SCAN, "anti")
         new_scans = version.append(_SCANS, listings.select(*SCAN).distinct())
         if _FILES in version and new_scans.isEmpty():
             return
@@ -54,5 +55,8 @@ def read_catalog(catalog: VersionedTable) -> DataFrame:
     """Every file with its latest known size and time, and whether its feed's last scan showed it."""
     version = catalog.latest()
     last_scans = version.read(_SCANS).groupBy("feed_id").agg(F.max("listed_at").alias("last_scan"))
-    files = version.read(_FILES).join(last_scans, "feed_id")
-    return files.withColumn("present", F.col("last_seen") == F.col("last_scan")).drop("size_seen", "time_seen", "last_scan")
+    files = look_up(version.read(_FILES), last_scans, ["feed_id"])
+    return (
+        files.withColumn("present", F.col("last_seen") == F.col("last_scan"))
+        .drop("size_seen", "time_seen", "last_scan")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.jobs.attempts import distinct_attempts
+from filedrop.operators.skew import look_up
 
 MIN_ATTEMPTS_TO_FIT = 10
 
@@ -24,7 +25,10 @@ def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.max("ms").alias("max_ms"),
         F.percentile_approx("ms", [0.5, 0.95, 0.99], accuracy).alias("quantiles"),
     )
-    return summaries.selectExpr("*", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms").drop("quantiles")
+    return (
+        summaries.selectExpr("*", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+        .drop("quantiles")
+    )
 
 
 def fit_durations(log: DataFrame) -> DataFrame:
@@ -43,4 +47,4 @@ def fit_durations(log: DataFrame) -> DataFrame:
         F.expr(f"IF({can_fit}, regr_slope(seconds, gigabytes), NULL) AS seconds_per_gb"),
     )
     error = "sqrt(avg(pow(seconds - overhead_seconds - seconds_per_gb * gigabytes, 2))) AS rmse_seconds"
-    return attempts.join(lines, "endpoint_id").groupBy(*lines.columns).agg(F.expr(error))
+    return look_up(attempts, lines, ["endpoint_id"]).groupBy(*lines.columns).agg(F.expr(error))

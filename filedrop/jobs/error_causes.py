@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 
 # What varies between two messages of one cause, in the order in which it is masked.
@@ -45,7 +46,9 @@ def rank_error_causes(log: DataFrame) -> DataFrame:
     """
     messages = log.where("error IS NOT NULL").withColumn("message", message_of("error"))
     attempts = messages.select(
-        "attempt_id", "transfer_id", "endpoint_id", "started_at", "message", cause_of(F.col("message"), "src", "dest").alias("cause")
+        "attempt_id", "transfer_id", "endpoint_id", "started_at", "message", cause_of(
+            F.col("message"), "src", "dest"
+        ).alias("cause")
     ).distinct()
     causes = keep(
         attempts.groupBy("endpoint_id", "cause").agg(
@@ -62,5 +65,5 @@ def rank_error_causes(log: DataFrame) -> DataFrame:
         (F.sum("count").over(endpoint.orderBy(F.desc("n_attempts"))) - F.col("count") + 1).alias("rank"),
         (F.col("n_attempts") / F.sum(F.col("n_attempts") * F.col("count")).over(endpoint)).alias("share"),
     )
-    ranked = causes.select("*", tier).join(tiers, "tier")
+    ranked = look_up(causes.select("*", tier), tiers, ["tier"])
     return ranked.select("endpoint_id", "rank", "cause", "share", *causes.columns[2:])

@@ -29,7 +29,9 @@ MAX_ITERATIONS = 25
 def decided_attempts(log: DataFrame) -> DataFrame:
     """The attempts on an endpoint that ended as done or failed, with the label ``failed``."""
     decided = log.where("endpoint_id IS NOT NULL AND status IN ('done', 'failed')")
-    return distinct_attempts(decided, "endpoint_id", "op", "attempt_no", "size", "started_at", "status = 'failed' AS failed")
+    return distinct_attempts(
+        decided, "endpoint_id", "op", "attempt_no", "size", "started_at", "status = 'failed' AS failed"
+    )
 
 
 def _with_traits(attempts: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ a wrongly encoded or reordered file is outvoted however long it is.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,10 @@ from filedrop.functions.names import file_format
 from filedrop.functions.paths import parent
 from filedrop.functions.records import csv_fields
 from filedrop.jobs.feeds import TEXT_FORMATS
+from filedrop.operators.skew import look_up
 from filedrop.operators.tasks import expand_files
 from filedrop.scratch import keep, keep_table
-from filedrop.sources.lines import checked_lines
+from filedrop.sources.lines import PAGE, checked_pages, lines_of_pages, text_bytes
 from filedrop.sources.text_ranges import TextFile
 from filedrop.storage.codecs import GZIP_MAGIC
 from filedrop.trees import Trees
@@ -48,7 +48,7 @@ def infer_layouts(files: DataFrame) -> DataFrame:
     """
     lines = keep_table(_decoded_lines(files))
     senders = keep(_describe_senders(lines))
-    cells = keep(_count_cells(lines.join(senders.select(*_SENDER, "sep", "width"), _SENDER)))
+    cells = keep(_count_cells(look_up(lines, senders.select(*_SENDER, "sep", "width"), _SENDER)))
     # A first line is a header if it is text where later lines are typed, or is the same in most files.
     mismatches = cells.where("body_type != 'string'").groupBy(*_SENDER).agg(
         F.expr("2 * sum(first_untyped) > sum(first_values) AS first_is_text")
@@ -75,14 +75,16 @@ def _decoded_lines(files: DataFrame) -> DataFrame:
     def decode(_, content: bytes):
         codec = "gzip" if content.startswith(GZIP_MAGIC) else "none"
         for encoding in ENCODINGS:
-            if pages := checked_lines(TextFile(io.BytesIO(content), len(content), codec, encoding)):
-                return ([(encoding, *line) for line in page] for page in pages)
+            if pages := checked_pages(TextFile.of_bytes(content, codec, encoding)):
+                return ([(encoding, *page)] for page in pages)
         return ()
 
     named = files.withColumns({"folder": parent("path"), "format": file_format("path")})
     data = named.where(F.col("format").isin(*TEXT_FORMATS) & F.expr("NOT is_dir AND content IS NOT NULL"))
-    outputs = "encoding STRING, line_no BIGINT, line STRING"
-    return expand_files(data, Trees({}), decode, ["content"], outputs, [*_SENDER, "path"]).where("line != ''")
+    pages = expand_files(
+        data, Trees({}), decode, ["content"], f"encoding STRING, {PAGE}", [*_SENDER, "path"], text_bytes
+    )
+    return lines_of_pages(pages).where("line != ''")
 
 
 def _describe_senders(lines: DataFrame) -> DataFrame:
@@ -122,12 +124,16 @@ def _count_cells(lines: DataFrame) -> DataFrame:
     csv = lines.where("format = 'csv'").withColumn("fields", F.explode(F.array(fields))).where("size(fields) = width")
     csv_cells = csv.select(*_SENDER, "path", "line_no", F.posexplode("fields").alias("position", "value"))
     json_cells = lines.where("format = 'json'").select(
-        *_SENDER, "path", "line_no", F.posexplode(F.from_json("line", "MAP<STRING, STRING>")).alias("position", "key", "value")
+        *_SENDER, "path", "line_no", F.posexplode(
+            F.from_json("line", "MAP<STRING, STRING>")
+        ).alias("position", "key", "value")
     )
     kind = F
     for name, pattern in TYPE_PATTERNS.items():
         kind = kind.when(F.col("value").rlike(rf"\A(?:{pattern})\z"), name)
-    cells = csv_cells.unionByName(json_cells, allowMissingColumns=True).withColumn("kind", kind.when(F.col("value") != "", "string"))
+    cells = csv_cells.unionByName(json_cells, allowMissingColumns=True).withColumn(
+        "kind", kind.when(F.col("value") != "", "string")
+    )
     column = [*_SENDER, "key", "csv_position"]
     per_file = cells.withColumn("csv_position", F.expr("IF(key IS NULL, position, NULL)")).groupBy(*column, "path").agg(
         F.expr("min(position) AS position"),
@@ -140,7 +146,10 @@ def _count_cells(lines: DataFrame) -> DataFrame:
     return per_file.groupBy(*column).agg(
         F.expr("int(round(avg(position))) AS position"),
         *[F.sum(name).alias(name) for name in ("n_values", "first_values", "first_untyped")],
-        *[_most_votes(name, ["string", *reversed(TYPE_PATTERNS)]).alias(name) for name in ("body_type", "overall_type")],
+        *[
+            _most_votes(name, ["string", *reversed(TYPE_PATTERNS)]).alias(name)
+            for name in ("body_type", "overall_type")
+        ],
     )
 
 

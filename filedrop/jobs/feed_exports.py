@@ -13,9 +13,9 @@ from filedrop.functions.names import dated_name, default_codec, file_format
 from filedrop.functions.paths import clean_path, without_trailing_slashes
 from filedrop.jobs.feeds import OUTBOUND, feed_settings, in_feed_folder
 from filedrop.operators.conflicts import contested_places, flag_places
+from filedrop.operators.copying import consume_sources, run_copies
 from filedrop.operators.export_many import export_files, with_empty_files
 from filedrop.operators.receipts import REJECTED
-from filedrop.operators.copying import consume_sources, run_copies
 from filedrop.scratch import keep
 from filedrop.state import Journal
 from filedrop.trees import Trees
@@ -41,11 +41,15 @@ def export_feeds(feeds: DataFrame, rows: DataFrame, columns: Sequence[str], day:
         & (codec.isNull() | codec.isin("none", "gzip") | ((codec == "bzip2") & (kind != "parquet")))
     )
     files = named.where(usable).select(
-        "feed_id", "header", "sep", in_feed_folder().alias("path"), F.coalesce(codec, default_codec("name")).alias("codec")
+        "feed_id", "header", "sep", in_feed_folder().alias("path"), F.coalesce(
+            codec, default_codec("name")
+        ).alias("codec")
     )
     separators = [row.sep for row in files.select("sep").distinct().collect()] or [","]
     records = rows.select("feed_id", F.struct(*columns).alias("record")).join(files, "feed_id")
-    receipts = export_files(with_empty_files(records, files), trees, separators=separators, on_error="report", **EXACT_TEXT)
+    receipts = export_files(
+        with_empty_files(records, files), trees, separators=separators, on_error="report", **EXACT_TEXT
+    )
     return named.select("feed_id", "name").join(receipts, "feed_id", "left").fillna({"status": REJECTED})
 
 
@@ -55,7 +59,7 @@ def export_to_buckets(endpoints: DataFrame, feeds: DataFrame, rows: DataFrame, t
     Receipts show the object's ``uri``. Feeds with an ill-formed folder are left out.
     """
     buckets = endpoints.where(F.col("scheme").isin(*BUCKET_SCHEMES))
-    files = (
+    files = keep(
         feed_settings(feeds, OUTBOUND)
         .join(buckets, "endpoint_id")
         .withColumn("path", F.concat(clean_path("remote_dir"), F.format_string("/feed_%d.parquet", "feed_id")))
@@ -98,7 +102,9 @@ def export_and_upload(
 def _daily_targets(feeds: DataFrame, days: DataFrame) -> DataFrame:
     """Each feed's and day's remote path, its local stand-in, and a status if it is rejected."""
     dest = F.concat(without_trailing_slashes("remote_dir"), F.lit("/"), dated_name("file_name", "day"))
-    targets = days.join(feeds, "feed_id").select("feed_id", "day", F.col("remote_tree").alias("dest_tree"), dest.alias("dest"))
+    targets = days.join(feeds, "feed_id").select(
+        "feed_id", "day", F.col("remote_tree").alias("dest_tree"), dest.alias("dest")
+    )
     targets = keep(targets.withColumn("place", clean_path("dest")))
     place = ("dest_tree", "place")
     targets = flag_places(targets, contested_places(targets.drop("day").distinct(), [place]), place, "contested")

@@ -13,6 +13,7 @@ from filedrop.jobs.feeds import feed_settings, remote_entries
 from filedrop.operators.assembly import assemble, with_offsets
 from filedrop.operators.listing import walk_tree
 from filedrop.operators.removal import remove_emptied_folders, remove_planned_files, require_working_trees
+from filedrop.operators.skew import look_up
 from filedrop.operators.transfers import move_files
 from filedrop.scratch import keep
 from filedrop.state import Journal
@@ -87,7 +88,11 @@ def _prunable(entries: DataFrame, cutoff: int) -> DataFrame:
     )
     return (
         described.groupBy("tree", "path")
-        .agg(F.every("may_go").alias("goes"), (F.max("reach") - depth("path")).alias("height"), F.max("size").alias("size"))
+        .agg(
+            F.every("may_go").alias("goes"),
+            (F.max("reach") - depth("path")).alias("height"),
+            F.max("size").alias("size"),
+        )
         .where("goes")
         .selectExpr("tree", "path", "height > 0 AS is_dir", "IF(height > 0, 0, size) AS bytes", "height")
     )
@@ -106,17 +111,21 @@ def recover_staging_folders(spark: SparkSession, trees: Trees, journal: Journal
     folders = staged.groupBy("tree", "folder").agg(
         F.expr("count_if(is_piece) AS n_pieces"),
         F.expr("any(is_piece) AND any(is_marker) AS is_complete"),
-        F.expr("concat(left(folder, length(folder) - 4), IF(contains(min(name) FILTER (WHERE is_piece), '.gz'), '.gz', '')) AS target"),
+        F.expr(
+            "concat(left(folder, length(folder) - 4), IF(contains(min(name) FILTER (WHERE is_piece), '.gz'), '.gz', '')) AS target"
+        ),
     )
 
     def publish() -> DataFrame:
         joinable = folders.where("is_complete AND (n_pieces = 1 OR NOT endswith(folder, '.parquet_tmp'))")
-        pieces = staged.where("is_piece").join(joinable, ["tree", "folder"]).selectExpr(
+        pieces = look_up(staged.where("is_piece"), joinable, ["tree", "folder"]).selectExpr(
             "tree", "folder", "target AS path", "false AS needs_footer", "path AS piece", "0L AS start", "size AS length"
         )
         receipts = assemble(keep(with_offsets(pieces, ["piece"])), trees[STORE], trees).select("folder", "status")
         outcome = "CASE WHEN NOT is_complete THEN 'discarded' WHEN status = 'done' THEN 'published' ELSE 'kept' END"
-        return folders.join(receipts, "folder", "left").select("folder", "n_pieces", "target", F.expr(outcome).alias("outcome"))
+        return folders.join(receipts, "folder", "left").select(
+            "folder", "n_pieces", "target", F.expr(outcome).alias("outcome")
+        )
 
     outcomes = journal.once("outcomes", publish)
     spent = staged.join(outcomes.where("outcome != 'kept'"), "folder", "semi")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from filedrop.functions.records import FIELDS, with_record
 from filedrop.jobs.downloads import LANDING
 from filedrop.jobs.feeds import TEXT_FORMATS, copies_by_feed, inbound_data_files
+from filedrop.operators.copying import run_copies
 from filedrop.operators.export_many import export_files, with_empty_files
 from filedrop.operators.receipts import FAILED, MISSING, check
-from filedrop.operators.copying import run_copies
 from filedrop.scratch import keep_table
 from filedrop.sources.lines import UNREADABLE_LINE, read_lines
 from filedrop.state import Journal, VersionedTable
@@ -61,7 +61,9 @@ def quarantine_unreadable(files: DataFrame, parsed: DataFrame, trees: Trees, tab
     check(receipts, "raise", MISSING, FAILED)
 
 
-def ingest_feeds(feeds: DataFrame, trees: Trees, tables: VersionedTable, formats: tuple[str, ...] = TEXT_FORMATS) -> None:
+def ingest_feeds(
+    feeds: DataFrame, trees: Trees, tables: VersionedTable, formats: tuple[str, ...] = TEXT_FORMATS
+) -> None:
     """Download the data files that ``tables`` has not seen to the landing tree, and load them.
 
     A file counts as seen while its name, size and time stay the same. A file that could not be
@@ -73,7 +75,9 @@ def ingest_feeds(feeds: DataFrame, trees: Trees, tables: VersionedTable, formats
             seen = version.read(FILES).select(F.struct(*_FILE_VERSION).alias("seen"))
             files = files.join(seen, F.struct(*_FILE_VERSION) == F.col("seen"), "anti")
         settings = ["format", "header", "sep", "codec", "encoding", "modified_time"]
-        receipts = run_copies(copies_by_feed(files, F.lit(LANDING), *settings), trees, Journal(feeds.sparkSession), ["src_tree"])
+        receipts = run_copies(
+            copies_by_feed(files, F.lit(LANDING), *settings), trees, Journal(feeds.sparkSession), ["src_tree"]
+        )
         landed = receipts.where("status = 'done'").selectExpr(
             "feed_id", "name", *settings, "dest_tree AS tree", "dest AS path", "bytes AS size"
         )

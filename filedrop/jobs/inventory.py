@@ -11,6 +11,7 @@ from filedrop.functions.paths import depth, parent, self_and_above
 from filedrop.functions.text import folded
 from filedrop.operators.contents import with_checksum
 from filedrop.operators.listing import walk_tree
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 from filedrop.trees import Trees
 
@@ -58,7 +59,7 @@ def duplicate_files(files: DataFrame, within: Sequence[str]) -> DataFrame:
     groups = files.groupBy(*group).agg(
         F.expr("min(struct(modified_time, path)).path AS original_path"), F.count("*").alias("n_copies")
     )
-    copies = files.join(groups.where("n_copies > 1"), group).where("path != original_path")
+    copies = look_up(files, groups.where("n_copies > 1"), group).where("path != original_path")
     return copies.selectExpr(*within, "path", "original_path", "size AS bytes", "n_copies")
 
 
@@ -68,4 +69,5 @@ def colliding_names(files: DataFrame) -> DataFrame:
     groups = files.groupBy("folded_path").agg(
         F.count("*").alias("n_files"), (F.min("sha256") == F.max("sha256")).alias("same_bytes")
     )
-    return files.join(groups.where("n_files > 1"), "folded_path").select("path", "folded_path", "n_files", "same_bytes")
+    colliding = look_up(files, groups.where("n_files > 1"), ["folded_path"])
+    return colliding.select("path", "folded_path", "n_files", "same_bytes")

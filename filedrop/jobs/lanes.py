@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.operators.running import with_running
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 from filedrop.session import task_count
 
@@ -29,4 +30,4 @@ def assign_lanes(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     stretch = F.pmod(F.xxhash64("path"), F.lit(4 * task_count(files.sparkSession)))
     lined_up = with_running(costed, ["endpoint_id"], stretch, ["path"], cost_so_far=(F.sum, F.col("cost")))
     lane = "int(CAST(cost_so_far - cost AS DECIMAL(20)) * lanes DIV total) + 1 AS lane"
-    return lined_up.join(shares, "endpoint_id").selectExpr("endpoint_id", "path", "size AS bytes", lane)
+    return look_up(lined_up, shares, ["endpoint_id"]).selectExpr("endpoint_id", "path", "size AS bytes", lane)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 from filedrop.state import VersionedTable
 from filedrop.trees import STORE, Trees
@@ -48,11 +49,9 @@ def with_verdicts(requests: DataFrame, trees: Trees) -> DataFrame:
                       WHEN at_target.reads > 0 THEN 'dest_is_source'
                       WHEN op = 'move' AND at_source.reads > 1 THEN 'source_contested'
                       ELSE 'ok' END AS verdict"""
-    return (
-        rows.join(uses.toDF("src_tree", "source", "at_source"), ["src_tree", "source"], "left")
-        .join(uses.toDF("dest_tree", "target", "at_target"), ["dest_tree", "target"], "left")
-        .selectExpr(*requests.columns, verdict)
-    )
+    rows = look_up(rows, uses.toDF("src_tree", "source", "at_source"), ["src_tree", "source"], "left")
+    rows = look_up(rows, uses.toDF("dest_tree", "target", "at_target"), ["dest_tree", "target"], "left")
+    return rows.selectExpr(*requests.columns, verdict)
 
 
 def vet_manifest(requests: DataFrame, trees: Trees, tables: VersionedTable) -> DataFrame:

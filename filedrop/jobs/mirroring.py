@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from filedrop.functions.paths import clean_path
 from filedrop.jobs.feeds import INBOUND, OUTBOUND, feed_settings
 from filedrop.operators.conflicts import contested_places
+from filedrop.operators.copying import run_copies
 from filedrop.operators.listing import list_folders
 from filedrop.operators.removal import remove_planned_files, require_working_trees
 from filedrop.operators.tasks import Connections, in_lanes, map_files
-from filedrop.operators.copying import run_copies
 from filedrop.scratch import keep
 from filedrop.state import Journal
 from filedrop.storage import read_chunks
@@ -91,13 +91,17 @@ def _mirror_plan(feeds: DataFrame, trees: Trees) -> DataFrame:
         .dropna()
     )
     spread = in_lanes(candidates, trees, by=["feed_id"], on=["remote_tree"])
-    prepared = keep(map_files(spread, trees, _prepare_mirror, ["remote_tree", "remote_dir", "local_dir"], "ready BOOLEAN"))
+    prepared = keep(
+        map_files(spread, trees, _prepare_mirror, ["remote_tree", "remote_dir", "local_dir"], "ready BOOLEAN")
+    )
     outcome = """CASE WHEN local_is_folder THEN 'failed'
                       WHEN verdict = 'remote_only' THEN 'added'
                       WHEN verdict = 'local_only' THEN 'removed'
                       WHEN verdict = 'different' THEN 'replaced'
                       ELSE 'kept' END AS outcome"""
-    return compare_folders(prepared.where("ready"), trees).selectExpr("*", outcome, "concat(local_dir, '/', name) AS path")
+    return compare_folders(prepared.where("ready"), trees).selectExpr(
+        "*", outcome, "concat(local_dir, '/', name) AS path"
+    )
 
 
 def _prepare_mirror(connections: Connections, tree: str, remote_dir: str, local_dir: str) -> tuple[bool]:

@@ -29,7 +29,11 @@ def merge_records(profiles: DataFrame, records: DataFrame) -> DataFrame:
                       ELSE 'updated' END AS outcome"""
     values = [f"IF(outcome = 'unchanged', profile.{name}, record.{name}) AS {name}" for name in _VALUES]
     held = profiles.select("member_code", F.struct(*_VALUES).alias("profile"))
-    return held.join(newest, "member_code", "full").selectExpr("*", outcome).selectExpr("member_code", *values, "outcome")
+    return (
+        held.join(newest, "member_code", "full")
+        .selectExpr("*", outcome)
+        .selectExpr("member_code", *values, "outcome")
+    )
 
 
 def update_profiles(feeds: DataFrame, trees: Trees, master: VersionedTable) -> DataFrame:
@@ -42,5 +46,7 @@ def update_profiles(feeds: DataFrame, trees: Trees, master: VersionedTable) -> D
         files = inbound_data_files(feeds, trees)
         parsed = parse_files(files, trees)
         quarantine_unreadable(files, parsed, trees, master)
-        version.replace(QUARANTINE, parsed.where("status != 'good'").select("feed_id", "name", "line_no", "status", "line"))
+        version.replace(
+            QUARANTINE, parsed.where("status != 'good'").select("feed_id", "name", "line_no", "status", "line")
+        )
         return version.replace(PROFILES, merge_records(version.read(PROFILES), parsed.where("status = 'good'")))

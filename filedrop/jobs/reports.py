@@ -36,7 +36,9 @@ def publish_order_summary(spark: SparkSession, data_dir: str, path: str) -> Data
 def daily_transfer_volumes(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Uploads and downloads per endpoint and day. An attempt without a status counts as failed."""
     transfers = log.where("op IN ('get', 'put') AND endpoint_id IS NOT NULL")
-    attempts = distinct_attempts(transfers, "endpoint_id", "op", "date(started_at) AS log_day", "transfer_id", "status", "bytes")
+    attempts = distinct_attempts(
+        transfers, "endpoint_id", "op", "date(started_at) AS log_day", "transfer_id", "status", "bytes"
+    )
     totals = attempts.groupBy("endpoint_id", "op", "log_day").agg(
         F.expr("count(*) AS n_attempts"),
         F.expr("count(DISTINCT transfer_id) AS n_transfers"),

@@ -13,6 +13,7 @@ from filedrop.functions.times import wall_time
 from filedrop.operators.export import export
 from filedrop.operators.export_many import export_files
 from filedrop.operators.running import with_position
+from filedrop.operators.skew import look_up
 from filedrop.state import VersionedTable
 from filedrop.state.versioned import Version
 from filedrop.trees import Trees
@@ -31,10 +32,9 @@ def export_in_numbered_files(
     numbered = with_position(rows, order_by).select(
         F.format_string(name_pattern, F.expr(f"position DIV {rows_per_file} + 1")).alias("path"),
         F.lit(True).alias("header"),
-        "position",
         F.struct(*rows.columns).alias("record"),
     )
-    return export_files(numbered, trees, **options)
+    return export_files(numbered, trees, ordered=True, **options)
 
 
 def _not_yet_sent(rows: DataFrame, run: Version, load_time: str) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +94,7 @@ def refresh_daily_files(
     with progress.change() as run:
         seen, new = _not_yet_sent(rows, run, load_time)
         touched = new.select(path.alias("path")).distinct()
-        days = seen.select(path.alias("path"), *columns).join(touched, "path", "semi").distinct()
+        days = look_up(seen.select(path.alias("path"), *columns), touched, ["path"], "semi").distinct()
         return export_files(days.select("path", F.lit(True).alias("header"), F.struct(*columns).alias("record")), trees)
 
 

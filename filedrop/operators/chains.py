@@ -19,7 +19,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     extends it by that node's shortcut. The passes end when one brings no further node to an end.
     """
     shortcuts = keep_table(
-        links.selectExpr("node", "coalesce(next, node) AS last", "bigint(next IS NOT NULL) AS steps", "next IS NULL AS ended")
+        links.selectExpr(
+            "node", "coalesce(next, node) AS last", "bigint(next IS NOT NULL) AS steps", "next IS NULL AS ended"
+        )
     )
     ended, moving = shortcuts.where("ended"), shortcuts.where("NOT ended")
     n_moving, n_before = moving.count(), None

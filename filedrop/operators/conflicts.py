@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import self_and_above
+from filedrop.operators.skew import look_up
 
 Place = tuple[str, str]
 
@@ -29,4 +30,4 @@ def flag_places(requests: DataFrame, places: DataFrame, place: Place, flag: str)
     """Add ``flag``: whether the request's place is one of the distinct ``places``."""
     tree, path = place
     flagged = places.select(F.col("tree").alias(tree), F.col("path").alias(path), F.lit(True).alias(flag))
-    return requests.join(flagged, [tree, path], "left").fillna({flag: False})
+    return look_up(requests, flagged, [tree, path], "left").fillna({flag: False})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
@@ -18,7 +18,7 @@ from filedrop.trees import STORE, Trees
 _SMALLEST_PARQUET_BYTES = 12
 
 
-def _with_facts(files, trees, examine, outputs: str, tree: str, path: Column | str) -> DataFrame:
+def _with_facts(files, trees, examine, outputs: str, tree: str, path: str) -> DataFrame:
     """Add ``examine(stream, size)`` for each path that is a file, and nulls for all others."""
     nothing = (None,) * len(outputs.split(","))
 
@@ -35,7 +35,7 @@ def _with_facts(files, trees, examine, outputs: str, tree: str, path: Column | s
 
 
 def with_checksum(
-    files: DataFrame, trees: Trees, algorithm: str = "sha256", *, tree: str = "tree", path: Column | str = "path"
+    files: DataFrame, trees: Trees, algorithm: str = "sha256", *, tree: str = "tree", path: str = "path"
 ) -> DataFrame:
     """Add ``bytes``, and the hex digest of the stored bytes in a column named as the algorithm."""
 

@@ -60,7 +60,9 @@ def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Colum
         offsets = list(accumulate((size for _, size in parts), initial=0))
         file = (_TARGET, name, offsets[-1], file_format == "parquet" and len(parts) > 1)
         layout = [(*file, part, 0, size, offset) for (part, size), offset in zip(parts, offsets)]
-        [receipt] = assemble(small_table(spark, layout, _LAYOUT), staging, Trees({_TARGET: folder}), methodcaller("collect"))
+        [receipt] = assemble(
+            small_table(spark, layout, _LAYOUT), staging, Trees({_TARGET: folder}), methodcaller("collect")
+        )
     if receipt.error:
         raise OSError(f"cannot publish {path}: {receipt.error}")
     return path

@@ -8,7 +8,6 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +16,12 @@ from pyspark.sql import functions as F
 from filedrop.functions.dialects import by_separator
 from filedrop.functions.names import default_codec, file_format
 from filedrop.functions.paths import clean_path
+from filedrop.operators import skew
 from filedrop.operators.assembly import assemble, with_offsets
 from filedrop.operators.receipts import FAILED, check
-from filedrop.operators.running import sorted_evenly
 from filedrop.operators.tasks import map_batches, reduce_runs, with_defaults
 from filedrop.scratch import keep, staging_tree
+from filedrop.session import small_table, task_count
 from filedrop.storage import Tree
 from filedrop.storage.codecs import pack
 from filedrop.trees import STORE, Trees
@@ -33,12 +33,19 @@ _PIECE = "piece STRING, task INT, start BIGINT, length BIGINT, header_bytes BIGI
 
 
 def export_files(
-    rows: DataFrame, trees: Trees, *, separators: Sequence[str] = (",",), on_error: str = "raise", **options
+    rows: DataFrame,
+    trees: Trees,
+    *,
+    ordered: bool = False,
+    separators: Sequence[str] = (",",),
+    on_error: str = "raise",
+    **options,
 ) -> DataFrame:
     """Publish one file per distinct ``path``, and return a stored receipt for each.
 
-    Each row has a ``path``, a struct ``record`` and, if order matters, a ``position`` to sort the
-    file by. A null record adds nothing but makes sure that the file exists.
+    Each row has a ``path`` and a struct ``record``. A null record adds nothing but makes sure that
+    the file exists. ``ordered`` says that the rows are already sorted across partitions, file by
+    file; they then keep that order and are not shuffled.
 
     All other columns describe the file, must agree within it and come back in its receipt, beside
     ``format``, ``n_rows``, ``status``, ``bytes`` and ``error``. These have a meaning: ``tree``
@@ -49,10 +56,13 @@ def export_files(
     task writes pieces, which are then joined as bytes, so no file has to fit in one task.
     """
     rows = with_defaults(rows, tree=STORE, codec=default_codec("path"), header=False, sep=separators[0])
-    described = [name for name in rows.columns if name not in ("record", "position", "format")]
+    rows = rows.withColumn("format", file_format("path"))
+    described = [name for name in rows.columns if name != "record"]
+    headers = _header_lines(rows, separators, options)
+    rendered = _rendered(rows, separators, options)
+    grouped = (rendered if ordered else _grouped_by_file(rendered)).select(*described, "line", "record")
     with staging_tree(rows.sparkSession) as staging:
-        rendered = _rendered(_grouped_by_file(rows), described, separators, options)
-        layout = keep(_layout(_written_pieces(rendered, [*described, "format"], staging), trees))
+        layout = keep(_layout(_written_pieces(grouped, described, headers, staging), trees))
         return check(assemble(layout, staging, trees), on_error, FAILED)
 
 
@@ -61,32 +71,42 @@ def with_empty_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.unionByName(files, allowMissingColumns=True)
 
 
-def _grouped_by_file(rows: DataFrame) -> DataFrame:
-    if "position" in rows.columns:
-        return sorted_evenly(rows, ["tree", "path", "position"])
-    return rows.hint("rebalance", "tree", "path").sortWithinPartitions("tree", "path")
+def _as_csv(record: Column, separators: Sequence[str], options: dict) -> Column:
+    return by_separator(separators, options, lambda dialect: F.to_csv(record, dialect))
 
 
-def _rendered(rows: DataFrame, described: Sequence[str], separators: Sequence[str], options: dict) -> DataFrame:
-    """Text records become a finished ``line`` in the JVM; only Parquet records stay typed."""
+def _header_lines(rows: DataFrame, separators: Sequence[str], options: dict) -> dict[str, str]:
     names = F.struct(*[F.lit(name).alias(name) for name in rows.schema["record"].dataType.names])
+    dialects = small_table(rows.sparkSession, list(zip(separators)), "sep STRING")
+    return dict(dialects.select("sep", _as_csv(names, separators, options)).collect())
+
+
+def _rendered(rows: DataFrame, separators: Sequence[str], options: dict) -> DataFrame:
+    """Text records become a finished ``line`` before the shuffle; only Parquet records stay typed."""
     kind, record = F.col("format"), F.col("record")
+    line = F.when(kind == "csv", _as_csv(record, separators, options)).when(kind == "json", F.to_json(record, options))
+    return rows.withColumns({"line": F.concat(line, F.lit("\n")), "record": F.when(kind == "parquet", record)})
+
 
-    def csv(values: Column) -> Column:
-        return by_separator(separators, options, lambda dialect: F.to_csv(values, dialect))
+def _grouped_by_file(rows: DataFrame) -> DataFrame:
+    """Bring each file's rows together, in several runs if they would be too many for one task.
 
-    line = F.when(kind == "csv", csv(record)).when(kind == "json", F.to_json(record, options))
-    return rows.withColumn("format", file_format("path")).select(
-        *described,
-        "format",
-        F.when((kind == "csv") & F.col("header"), F.concat(csv(names), F.lit("\n"))).alias("header_line"),
-        F.concat(line, F.lit("\n")).alias("line"),
-        F.when(kind == "parquet", record).alias("record"),
+    The heaviest files are salted. Should a run still be too large, Spark splits it while rebalancing.
+    """
+    shares = f"least(ceil(heavy_count / {skew.MAX_LIGHT_ROWS}), {4 * task_count(rows.sparkSession)})"
+    salt = f"pmod(xxhash64(coalesce(line, string(record)), spark_partition_id()), {shares})"
+    salted = skew.with_heavy_count(rows, ["tree", "path"]).selectExpr(
+        "*", f"IF(heavy_count IS NULL, 0, {salt}) AS _salt"
     )
+    # Leading with a hash spares the sort from comparing long paths that begin alike.
+    return salted.hint("rebalance", "tree", "path", "_salt").sortWithinPartitions(F.xxhash64("path"), "tree", "path")
 
 
-def _written_pieces(rendered: DataFrame, carry: Sequence[str], staging: Tree) -> DataFrame:
-    """Each task writes all its pieces into one staging file and reports where they lie."""
+def _written_pieces(grouped: DataFrame, carry: Sequence[str], headers: dict[str, str], staging: Tree) -> DataFrame:
+    """Each task writes all its pieces into one staging file and reports where they lie.
+
+    Every piece gets the header as a member of its own, of which only the first piece's is used.
+    """
 
     def work(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
         name, task = uuid.uuid4().hex, TaskContext.get().partitionId()
@@ -94,34 +114,34 @@ def _written_pieces(rendered: DataFrame, carry: Sequence[str], staging: Tree) ->
 
             def write_piece(file: dict, slices: Iterator[pa.RecordBatch]):
                 start = out.tell()
-                write = _write_parquet if file["format"] == "parquet" else _write_text
-                header_bytes, n_rows = write(slices, file["codec"], out)
+                if file["header"] and file["format"] == "csv":
+                    out.writelines(pack([f"{headers[file['sep']]}\n".encode()], file["codec"]))
+                header_bytes = out.tell() - start
+                n_rows = (_write_parquet if file["format"] == "parquet" else _write_text)(slices, file["codec"], out)
                 return name, task, start, out.tell() - start, header_bytes, n_rows
 
             yield from reduce_runs(batches, write_piece, carry, schema)
 
-    return map_batches(rendered, work, carry, _PIECE)
+    return map_batches(grouped, work, carry, _PIECE)
 
 
-def _write_text(slices: Iterator[pa.RecordBatch], codec: str, out: BinaryIO) -> tuple[int, int]:
-    """Every piece gets the header as a member of its own; only the first piece's is used."""
-    first = next(slices)
-    header_line = first["header_line"][0].as_py()
-    header = b"".join(pack([header_line.encode()], codec)) if header_line else b""
+def _write_text(slices: Iterator[pa.RecordBatch], codec: str, out: BinaryIO) -> int:
     counts = []
 
     def texts():
-        for batch in chain([first], slices):
-            lines = batch["line"].drop_null()
-            counts.append(len(lines))
-            yield pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer()
+        for batch in slices:
+            # Arrow keeps the strings of a column end to end, so a run of lines is already the text.
+            lines = batch["line"]
+            _, offsets, text = lines.buffers()
+            bounds = memoryview(offsets).cast("q" if pa.types.is_large_string(lines.type) else "i")
+            counts.append(len(lines) - lines.null_count)
+            yield memoryview(text or b"")[bounds[lines.offset] : bounds[lines.offset + len(lines)]]
 
-    for chunk in chain([header], pack(texts(), codec)):
-        out.write(chunk)
-    return len(header), sum(counts)
+    out.writelines(pack(texts(), codec))
+    return sum(counts)
 
 
-def _write_parquet(slices: Iterator[pa.RecordBatch], codec: str, out: BinaryIO) -> tuple[int, int]:
+def _write_parquet(slices: Iterator[pa.RecordBatch], codec: str, out: BinaryIO) -> int:
     groups = _row_groups(pa.RecordBatch.from_struct_array(batch["record"].drop_null()) for batch in slices)
     first, n_rows = next(groups), 0
     # A fresh wrapper counts offsets from the start of this piece, not of the staging file.
@@ -129,7 +149,7 @@ def _write_parquet(slices: Iterator[pa.RecordBatch], codec: str, out: BinaryIO)
         for group in chain([first], groups):
             writer.write_table(group)
             n_rows += len(group)
-    return 0, n_rows
+    return n_rows
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
-from filedrop.operators.tasks import BATCH_ROWS, Connections, expand_files, in_lanes, map_files, with_defaults
+from filedrop.operators.tasks import PAGE_ROWS, Connections, expand_files, in_lanes, map_files, with_defaults
 from filedrop.scratch import first_row, keep_table
 from filedrop.session import small_table
 from filedrop.storage import Storage
@@ -49,7 +49,7 @@ def list_folders(paths: DataFrame, trees: Trees, *, files_list_themselves: bool
     def list_one(connections: Connections, tree: str, path: str):
         entry = connections[tree].stat(path)
         if entry and entry.is_dir:
-            yield from batched(_children(connections[tree], path), BATCH_ROWS)
+            yield from batched(_children(connections[tree], path), PAGE_ROWS)
         elif entry and files_list_themselves:
             yield [(path, *entry)]
 
@@ -92,7 +92,7 @@ class _Descent:
 
     def __call__(self, connections: Connections, tree: str, root: str):
         entry = connections[tree].stat(root)
-        return batched(self._entries(connections[tree], root), BATCH_ROWS) if entry and entry.is_dir else ()
+        return batched(self._entries(connections[tree], root), PAGE_ROWS) if entry and entry.is_dir else ()
 
     def _entries(self, storage: Storage, root: str) -> Iterator[tuple]:
         waiting = deque([root])

@@ -24,7 +24,9 @@ _ERRORS = {REJECTED: ValueError, MISSING: FileNotFoundError, FAILED: OSError}
 
 def with_open_outcomes(plan: DataFrame) -> DataFrame:
     """Add whichever outcome columns a plan lacks, as nulls."""
-    return with_defaults(plan, status=F.expr("string(NULL)"), bytes=F.expr("bigint(NULL)"), error=F.expr("string(NULL)"))
+    return with_defaults(
+        plan, status=F.expr("string(NULL)"), bytes=F.expr("bigint(NULL)"), error=F.expr("string(NULL)")
+    )
 
 
 def failure(error: OSError) -> tuple[str, None, str]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filedrop.functions.paths import clean_path, parent, self_and_above
 from filedrop.operators.listing import walk
 from filedrop.operators.receipts import DONE, FAILED, MISSING, OUTCOME, REJECTED, check, failure, with_open_outcomes
+from filedrop.operators.skew import look_up
 from filedrop.operators.tasks import Connections, in_lanes, map_files, with_defaults
 from filedrop.scratch import keep
 from filedrop.state import Journal
@@ -140,7 +141,7 @@ def _with_contents(chosen: DataFrame, trees: Trees) -> DataFrame:
     """Everything at or under the chosen paths, once, with the outermost of them as ``top``."""
     chosen = chosen.distinct()
     above = chosen.select("tree", "path", F.explode(self_and_above(parent("path"))).alias("top"))
-    nested = above.join(chosen.where("is_dir").select("tree", F.col("path").alias("top")), ["tree", "top"], "semi")
+    nested = look_up(above, chosen.where("is_dir").selectExpr("tree", "path AS top"), ["tree", "top"], "semi")
     tops = keep(chosen.join(nested, ["tree", "path"], "anti").withColumn("top", F.col("path")))
     under = walk(tops.where("is_dir").select("tree", "path", "top"), trees).withColumnRenamed("size", "bytes")
     return tops.unionByName(under.select(*tops.columns))
@@ -154,7 +155,7 @@ def _totals_per_request(plan: DataFrame, removed: DataFrame) -> DataFrame:
     )
     passed_on = [name for name in plan.columns if name not in ("is_dir", "status", "bytes", "error")]
     done = F.col("status").isNull() & F.col("refusal").isNull()
-    return plan.join(totals, ["tree", "path"], "left").select(
+    return look_up(plan, totals, ["tree", "path"], "left").select(
         *passed_on,
         F.when(done, DONE).otherwise(F.coalesce("status", F.lit(FAILED))).alias("status"),
         F.zeroifnull(F.when(done, F.col("n_files"))).alias("n_files"),

@@ -39,7 +39,9 @@ def _assessed(moves: DataFrame, trees: Trees) -> DataFrame:
     rows = flag_places(rows, sources.where("count > 1"), ("tree", "source"), "shares_source")
     rows = flag_places(rows, sources, ("tree", "target"), "waits")
     rows = flag_places(rows, contested_places(rows, [("tree", "target")]), ("tree", "target"), "shares_target")
-    rejection = F.when(~trees.knows("tree") | F.expr("source IS NULL OR target IS NULL"), "ill-formed path or unknown tree")
+    rejection = F.when(
+        ~trees.knows("tree") | F.expr("source IS NULL OR target IS NULL"), "ill-formed path or unknown tree"
+    )
     rejection = rejection.when(F.expr("shares_source OR shares_target"), "the move conflicts with another")
     rows = rows.withColumn("error", rejection).drop("shares_source", "shares_target")
 

@@ -1,7 +1,7 @@
 """Running totals, row numbers and next-event look-ups that never put a whole key in one task.
 
 A plain window sorts all rows of a key in one task, and one endpoint or feed can hold a third of a
-table. Here a key is cut into buckets along the order. Windows run within buckets, and each bucket
+table. Here such a key is cut into buckets along the order. Windows run within buckets, and each bucket
 starts from a single row that sums up all buckets before it.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.functions.times import time_bucket
+from filedrop.operators.skew import with_heavy_count
 from filedrop.scratch import keep
 
 Aggregate = tuple[Callable[[str], Column], Column]
@@ -30,11 +31,14 @@ def with_running(
     Each aggregate is ``name=(F.sum | F.min | F.max, value)``. ``bucket`` must never decrease
     along ``order``.
     """
-    rows = rows.withColumns({"_bucket": bucket, **{name: value for name, (_, value) in aggregates.items()}})
+    values = {name: value for name, (_, value) in aggregates.items()}
+    bucket = F.when(F.col("heavy_count").isNotNull(), bucket)
+    rows = with_heavy_count(rows, keys).withColumns({"_bucket": bucket, **values})
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        rows.groupBy(*keys, "_bucket")
+        rows.where("heavy_count IS NOT NULL")
+        .groupBy(*keys, "_bucket")
         .agg(*[value.alias(name) for name, value in combined.items()])
         .withColumns({"_opens": F.lit(True), **{name: value.over(earlier_buckets) for name, value in combined.items()}})
     )
@@ -47,7 +51,7 @@ def with_running(
         rows.unionByName(openings, allowMissingColumns=True)
         .withColumns({name: value.over(so_far) for name, value in combined.items()})
         .where("_opens IS NULL")
-        .drop("_opens", "_bucket")
+        .drop("_opens", "_bucket", "heavy_count")
     )
 
 
@@ -56,25 +60,21 @@ def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort and store the rows, adding ``range_no`` and ``place_in_range`` (both from 0).
+def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and store the rows, adding a distinct ``place`` that grows along the order, with gaps.
 
-    The ranges are about equally large whatever the data, so ``range_no`` is a bucket for
-    :func:`with_running` where the order offers no natural one.
+    A stretch of places is a bucket of bounded size for :func:`with_running`, whatever the data.
     """
-    placed = keep(sorted_evenly(rows, order).withColumn("_place", F.monotonically_increasing_id()))
-    place = F.col("_place")
-    split = {"range_no": F.shiftright(place, _ROW_BITS), "place_in_range": place.bitwiseAND((1 << _ROW_BITS) - 1)}
-    return placed.withColumns(split).drop("_place")
+    return keep(sorted_evenly(rows, order).withColumn("place", F.monotonically_increasing_id()))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, each row's place from 0 in the order of the whole table."""
-    placed = in_ranges(rows, order)
-    sizes = dict(placed.groupBy("range_no").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start_of_range = F.from_json(F.lit(str(list(starts))), "ARRAY<BIGINT>")[F.col("range_no")]
-    return placed.withColumn("position", start_of_range + F.col("place_in_range")).drop("range_no", "place_in_range")
+    """Sort the rows and add ``position``, counted from 0 without gaps. Only partition sizes are collected."""
+    placed, partition = with_place(rows, order), f"int(shiftright(place, {_ROW_BITS}))"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    position = f"from_json('{starts}', 'ARRAY<BIGINT>')[{partition}] + place % {1 << _ROW_BITS}"
+    return placed.withColumn("position", F.expr(position)).drop("place")
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, same_time: bool) -> DataFrame:

@@ -21,9 +21,9 @@ from filedrop.session import parse_schema, task_count
 from filedrop.storage import Storage
 from filedrop.trees import Trees
 
-# A task hands its output back once it holds this many rows, or this many pages of rows.
-BATCH_ROWS = 8192
-BATCH_PAGES = 256
+# Actions yield their rows in pages of this many, and a task hands back about this many bytes at a time.
+PAGE_ROWS = 8192
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 class Connections:
@@ -106,6 +106,10 @@ def values_of(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in columns))
 
 
+def _short_rows(page: Sequence[tuple]) -> int:
+    return len(page) * BATCH_BYTES // PAGE_ROWS
+
+
 def expand_files(
     rows: DataFrame,
     trees: Trees,
@@ -113,6 +117,7 @@ def expand_files(
     inputs: Sequence[str],
     outputs: str,
     carry: Sequence[str],
+    page_bytes: Callable[[Sequence[tuple]], int] = _short_rows,
 ) -> DataFrame:
     """Turn each row into any number of rows, which repeat its columns ``carry``.
 
@@ -123,15 +128,15 @@ def expand_files(
     def work(batches, schema):
         with Connections(trees) as connections:
             for batch in batches:
-                carried, owners, results, pages = batch.select(carry), [], [], 0
+                carried, owners, results, held = batch.select(carry), [], [], 0
                 for index, values in enumerate(values_of(batch, inputs)):
-                    for page in filter(None, action(connections, *values)):
+                    for page in action(connections, *values):
                         owners += [index] * len(page)
                         results += page
-                        pages += 1
-                        if len(results) >= BATCH_ROWS or pages >= BATCH_PAGES:
+                        held += page_bytes(page)
+                        if held >= BATCH_BYTES:
                             yield beside(carried.take(owners), results, schema)
-                            owners, results, pages = [], [], 0
+                            owners, results, held = [], [], 0
                 if results:
                     yield beside(carried.take(owners), results, schema)
 
@@ -153,34 +158,35 @@ def map_files(
     return map_batches(rows, work, carry, outputs)
 
 
-def runs_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Group batches that are sorted by ``tree`` and ``path`` into one stream of slices per file."""
-
-    def slices():
-        for batch in filter(len, batches):
-            tree, path = batch["tree"], batch["path"]
-            changes = pc.or_(pc.not_equal(tree[1:], tree[:-1]), pc.not_equal(path[1:], path[:-1]))
-            starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
-            for start, end in pairwise([*starts, len(batch)]):
-                yield (tree[start].as_py(), path[start].as_py()), batch.slice(start, end - start)
-
-    return (map(itemgetter(1), run) for _, run in groupby(slices(), key=itemgetter(0)))
-
-
 def reduce_runs(
     batches: Iterable[pa.RecordBatch],
     action: Callable[[dict, Iterator[pa.RecordBatch]], tuple],
     carry: Sequence[str],
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """One row per file: ``carry`` from its first row, then ``action(those values, its slices)``."""
+    """One row per file of batches that are sorted by ``tree`` and ``path``.
 
-    def rows():
-        for run in runs_by_file(batches):
-            first = next(run)
-            head = first.select(carry).take([0])
-            yield head, action(head.to_pylist()[0], chain([first], run))
-
-    for page in batched(rows(), BATCH_PAGES):
-        heads, results = zip(*page)
-        yield beside(pa.concat_batches(heads), results, schema)
+    It has the columns ``carry`` of the file's first row, then ``action(those values, slices)``.
+    The slices of the file's rows stream past the action, however many there are.
+    """
+    batches = filter(len, batches)
+    if (first := next(batches, None)) is None:
+        return
+
+    def reduced():
+        slices = chain.from_iterable(_slices_by_file(batch, carry) for batch in chain([first], batches))
+        for _, run in groupby(slices, key=lambda found: (found[0]["tree"], found[0]["path"])):
+            file, rows = next(run)
+            yield file, action(file, chain([rows], map(itemgetter(1), run)))
+
+    for page in batched(reduced(), PAGE_ROWS):
+        files, results = zip(*page)
+        yield beside(pa.RecordBatch.from_pylist(files, first.select(carry).schema), results, schema)
+
+
+def _slices_by_file(batch: pa.RecordBatch, carry: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    tree, path = batch["tree"], batch["path"]
+    changes = pc.or_(pc.not_equal(tree[1:], tree[:-1]), pc.not_equal(path[1:], path[:-1])).fill_null(True)
+    starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
+    files, rows = batch.select(carry).take(starts).to_pylist(), batch.drop_columns(carry)
+    return ((file, rows[start:end]) for file, (start, end) in zip(files, pairwise([*starts, len(batch)])))

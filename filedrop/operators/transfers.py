@@ -115,7 +115,9 @@ def plan_transfers(
     return map_files(spread, trees, assess_transfer, [*ROUTE, "error"], OUTCOME)
 
 
-def assess_transfer(connections: Connections, src_tree: str, src: str, dest_tree: str, dest: str, rejection: str | None):
+def assess_transfer(
+    connections: Connections, src_tree: str, src: str, dest_tree: str, dest: str, rejection: str | None
+):
     """The outcome of a request that cannot run, or a null status and the size of its source."""
     if rejection:
         return REJECTED, None, rejection

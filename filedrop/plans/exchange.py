@@ -13,8 +13,9 @@ from filedrop.jobs.downloads import LANDING, collect_files, fetch_unseen_files
 from filedrop.jobs.feeds import INBOUND, feed_settings, remote_entries
 from filedrop.jobs.mirroring import mirror_inboxes, reconcile_outboxes
 from filedrop.operators.contents import with_checksum, with_first_bytes
-from filedrop.operators.listing import walk_tree
 from filedrop.operators.copying import RunPaused
+from filedrop.operators.listing import walk_tree
+from filedrop.operators.skew import look_up
 from filedrop.plans.sandbox import files_by_feed, sandbox, walk_endpoints, with_source_left
 from filedrop.sources.tables import read_table
 from filedrop.state import Journal, VersionedTable
@@ -29,21 +30,29 @@ def deliver_with_control_files(spark: SparkSession, data_dir: str) -> DataFrame:
     controls = sent.withColumns({"tree": F.col("dest_tree"), "path": F.concat("dest", F.lit(CONTROL_SUFFIX))})
     # A digest and a name always fit, so this is the whole control file.
     read_back = with_first_bytes(controls, trees, 2 * MAX_NAME_BYTES)
-    return with_source_left(read_back, trees).selectExpr(*_FILE, "bytes", "string(first_bytes) AS control_text", "src_left")
+    return with_source_left(read_back, trees).selectExpr(
+        *_FILE, "bytes", "string(first_bytes) AS control_text", "src_left"
+    )
 
 
 def collect_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the senders' folders of their data files; show the copies and what is left behind."""
     feeds, trees = read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "remote_files")
     originals = with_source_left(collect_files(feeds, trees), trees, "remote_left").select(*_FILE, "remote_left")
-    remaining = remote_entries(feed_settings(feeds, INBOUND), trees).groupBy("feed_id").agg(F.count("*").alias("n_left"))
+    remaining = (
+        remote_entries(feed_settings(feeds, INBOUND), trees)
+        .groupBy("feed_id")
+        .agg(F.count("*").alias("n_left"))
+    )
     landed = files_by_feed(walk_tree(spark, trees, LANDING), trees)
-    return landed.join(originals, _FILE, "left").join(remaining, "feed_id", "left").fillna({"n_left": 0})
+    return look_up(landed.join(originals, _FILE, "left"), remaining, ["feed_id"], "left").fillna({"n_left": 0})
 
 
 def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a bulk upload about halfway, run it again from its journal, and show what has arrived."""
-    feeds, trees, journal = read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "store_files"), Journal(spark)
+    feeds, trees, journal = read_table(spark, data_dir, "feeds"), sandbox(
+        spark, data_dir, "store_files"
+    ), Journal(spark)
     turn = F.xxhash64("dest")
     halfway = plan_outbox_uploads(feeds, trees, journal).agg(F.percentile_approx(turn.cast("double"), 0.5)).first()[0]
     with suppress(RunPaused):
@@ -72,4 +81,6 @@ def mirror_inbound_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each outbound feed's local exports, byte for byte, with what its recipient holds."""
-    return reconcile_outboxes(read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "store_files", "remote_files"))
+    return reconcile_outboxes(
+        read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "store_files", "remote_files")
+    )

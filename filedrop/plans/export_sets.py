@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedrop.functions.dialects import EXACT_TEXT
+from filedrop.functions.times import wall_time
 from filedrop.jobs.feed_exports import export_and_upload, export_feeds, export_to_buckets
 from filedrop.jobs.table_exports import export_in_numbered_files, export_increment, json_export_sizes, refresh_daily_files
-from filedrop.functions.times import wall_time
 from filedrop.operators.contents import with_stored_codec
 from filedrop.operators.listing import walk_tree
 from filedrop.plans.exports import AMOUNT_COLUMNS, amount_totals
@@ -37,7 +37,9 @@ def export_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, rows = (read_table(spark, data_dir, name) for name in ("feeds", "outbound_rows"))
     trees = sandbox(spark, data_dir)
     receipts = keep(with_stored_codec(export_feeds(feeds, rows, FEED_COLUMNS, SNAPSHOT_TIME.date(), trees), trees))
-    records = read_exports(receipts.where("status = 'done'"), trees, rows.select(*FEED_COLUMNS).schema, ["feed_id"], **EXACT_TEXT)
+    records = read_exports(
+        receipts.where("status = 'done'"), trees, rows.select(*FEED_COLUMNS).schema, ["feed_id"], **EXACT_TEXT
+    )
     return receipts.drop("n_rows").join(amount_totals(records, "feed_id"), "feed_id", "left").selectExpr(
         "feed_id", "name", "status", "format", "codec", "IF(status = 'done', zeroifnull(n_rows), NULL) AS n_rows", "amount_sum"
     )
@@ -60,7 +62,9 @@ def export_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = sandbox(spark, data_dir, "endpoints")
     receipts = export_and_upload(endpoints, feeds, rows, FEED_COLUMNS, trees)
     files = receipts.selectExpr("feed_id", "dest AS path", "status", "dest_tree AS tree", "bytes")
-    records = read_exports(files.where("status = 'done'"), trees, rows.select(*FEED_COLUMNS).schema, ["feed_id", "path"])
+    records = read_exports(
+        files.where("status = 'done'"), trees, rows.select(*FEED_COLUMNS).schema, ["feed_id", "path"]
+    )
     return files.drop("tree", "bytes").join(amount_totals(records, "feed_id", "path"), ["feed_id", "path"], "left")
 
 
@@ -85,7 +89,9 @@ def export_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "outbound_rows")
     trees, progress, columns = sandbox(spark, data_dir), VersionedTable(spark), [*AMOUNT_COLUMNS, "event_time"]
     states = [*(_loaded_before(rows, moment) for moment in WEEKLY_RUNS), rows, rows]
-    paths = [export_increment(state, columns, trees[STORE].locate("delta_{run_no}.json.gz"), progress) for state in states]
+    paths = [
+        export_increment(state, columns, trees[STORE].locate("delta_{run_no}.json.gz"), progress) for state in states
+    ]
     previous = [None, *WEEKLY_RUNS, None]
     runs = small_table(
         spark,
@@ -94,7 +100,9 @@ def export_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files = keep(walk_tree(spark, trees).join(runs, "name"))
     totals = read_exports(files, trees, rows.select(*columns).schema, ["run_no", "previous_run"]).groupBy("run_no").agg(
-        F.expr("count(*) AS n_rows"), F.expr("count_if(event_time < previous_run) AS n_late"), F.expr("sum(amount) AS amount_sum")
+        F.expr("count(*) AS n_rows"), F.expr(
+            "count_if(event_time < previous_run) AS n_late"
+        ), F.expr("sum(amount) AS amount_sum")
     )
     return runs.select("run_no").join(totals, "run_no", "left").fillna({"n_rows": 0, "n_late": 0})
 

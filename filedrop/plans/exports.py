@@ -44,7 +44,9 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = """row_id BIGINT, note STRING, amount DECIMAL(12,2), event_time TIMESTAMP_NTZ, tags ARRAY<STRING>,
         device STRUCT<kind STRING>, token STRING"""
     lines = spark.read.text(path).select(
-        F.inline(F.array(F.from_json("value", fields, {"mode": "FAILFAST"}))), F.size(F.json_object_keys("value")).alias("n_keys")
+        F.inline(
+            F.array(F.from_json("value", fields, {"mode": "FAILFAST"}))
+        ), F.size(F.json_object_keys("value")).alias("n_keys")
     )
     return lines.selectExpr(
         "row_id", "note", "amount", "event_time", "tags", "device.kind AS device_kind", "token AS token_base64", "n_keys"
@@ -114,7 +116,9 @@ def export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one gzip file ordered by time from its first record to its last; show each position."""
     rows = read_table(spark, data_dir, "outbound_rows").select("row_id", "event_time", "amount")
     options = {"header": True, **MICROSECONDS}
-    path = export(rows, output_path(spark, "sorted.csv.gz"), order_by=[F.asc_nulls_last("event_time"), "row_id"], **options)
+    path = export(
+        rows, output_path(spark, "sorted.csv.gz"), order_by=[F.asc_nulls_last("event_time"), "row_id"], **options
+    )
     return read_export(spark, path, rows.schema, numbered=True, **options)
 
 

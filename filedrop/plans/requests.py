@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filedrop.functions.paths import clean_path
 from filedrop.jobs.manifests import vet_manifest, with_trees
 from filedrop.operators import removal, transfers
 from filedrop.operators.listing import list_folders, with_exists
@@ -12,7 +13,6 @@ from filedrop.operators.rotation import rotate_files
 from filedrop.plans.sandbox import sandbox, with_source_left, with_target_checksum
 from filedrop.sources.tables import read_table
 from filedrop.state import VersionedTable
-from filedrop.functions.paths import clean_path
 from filedrop.trees import endpoint_tree
 
 _ENTRY = ["size", "modified_time", "is_dir"]
@@ -60,7 +60,9 @@ def remote_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested single files on the endpoints, and look whether each is still there."""
     trees = sandbox(spark, data_dir, "endpoints", "remote_files")
-    requests = _path_requests(spark, data_dir, "remote_delete").select("request_id", endpoint_tree().alias("tree"), "path")
+    requests = _path_requests(spark, data_dir, "remote_delete").select(
+        "request_id", endpoint_tree().alias("tree"), "path"
+    )
     receipts = with_exists(removal.delete_files(requests.distinct(), trees, on_error="report"), trees)
     return receipts.selectExpr("request_id", "status", "bytes", "path_exists AS exists_after")
 
@@ -97,7 +99,9 @@ def deliver_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requested files from one endpoint to another, with no stop in between."""
     trees = sandbox(spark, data_dir, "endpoints", "remote_files")
-    receipts = transfers.copy_files(_manifest(spark, data_dir, "relay", "src_tree", "dest_tree"), trees, on_error="report")
+    receipts = transfers.copy_files(
+        _manifest(spark, data_dir, "relay", "src_tree", "dest_tree"), trees, on_error="report"
+    )
     return with_target_checksum(receipts, trees).select(*_RECEIPT)
 
 

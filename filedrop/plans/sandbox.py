@@ -49,13 +49,15 @@ def walk_endpoints(owners: DataFrame, trees: Trees) -> DataFrame:
 
 def files_by_feed(entries: DataFrame, trees: Trees) -> DataFrame:
     """``feed_id``, ``name``, ``bytes`` and ``sha256`` of the listed files ``<feed_id>/<name>``."""
-    files = entries.where("NOT is_dir").selectExpr("bigint(substring_index(path, '/', 1)) AS feed_id", "name", "tree", "path")
+    files = entries.where("NOT is_dir").selectExpr(
+        "bigint(substring_index(path, '/', 1)) AS feed_id", "name", "tree", "path"
+    )
     return with_checksum(files, trees).drop("tree", "path")
 
 
 def with_target_checksum(receipts: DataFrame, trees: Trees, tree: str = "dest_tree") -> DataFrame:
     """Replace ``bytes`` by, and add ``sha256`` of, what lies at the target of each done request."""
-    return with_checksum(receipts, trees, tree=tree, path=F.expr("IF(status = 'done', dest, NULL)"))
+    return with_checksum(receipts, trees, tree=tree, path="IF(status = 'done', dest, NULL)")
 
 
 def with_source_left(receipts: DataFrame, trees: Trees, into: str = "src_left") -> DataFrame:

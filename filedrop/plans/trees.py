@@ -31,7 +31,9 @@ def archive_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_remote_by_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the remote files that have outlived their feed's retention, and report the space freed."""
-    return purge_by_retention(read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "remote_files"), SNAPSHOT_TIME)
+    return purge_by_retention(
+        read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "remote_files"), SNAPSHOT_TIME
+    )
 
 
 def purge_and_prune_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,14 @@ consist of members that end where records do, so these readers can share one amo
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from filedrop.functions.dialects import by_separator
 from filedrop.functions.names import default_codec, file_format, format_of_name
@@ -22,13 +21,10 @@ from filedrop.operators.contents import stored_codec
 from filedrop.operators.tasks import Connections, in_lanes, map_batches, values_of, with_defaults
 from filedrop.scratch import qualify
 from filedrop.session import small_table, task_count
-from filedrop.sources.lines import RANGE_BYTES, UNREADABLE_LINE, read_lines
+from filedrop.sources.lines import UNREADABLE_LINE, fair_range_bytes, lines_of_pages, read_pages
 from filedrop.storage import split_file_uri
 from filedrop.trees import STORE, Trees
 
-# Below this size, sharing out a single file costs more than it saves.
-MIN_RANGE_BYTES = 4 * 1024 * 1024
-
 
 def read_export(spark: SparkSession, path: str, schema: StructType, *, numbered: bool = False, **options) -> DataFrame:
     """The records of one exported file, given the options that it was written with.
@@ -36,23 +32,23 @@ def read_export(spark: SparkSession, path: str, schema: StructType, *, numbered:
     ``numbered`` adds ``record_no``, the position from 1 in a CSV or JSON file.
     """
     format_of_name(path)
-    file, trees, range_bytes = _single_file(spark, path)
-    records = read_exports(file, trees, schema, ["path"], numbered=numbered, range_bytes=range_bytes, **options)
-    return records.toDF("_file", *records.columns[1:]).drop("_file")
+    file, trees = _single_file(spark, path)
+    return (
+        read_exports(file.selectExpr("*", "0 AS _file"), trees, schema, ["_file"], numbered=numbered, **options)
+        .drop("_file")
+    )
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and the exact text of each line of one exported UTF-8 file."""
-    file, trees, range_bytes = _single_file(spark, path)
-    return _readable(read_lines(file, trees, ["path"], range_bytes=range_bytes)).drop("path")
+    return lines_of_pages(_readable(read_pages(*_single_file(spark, path), ["path"]))).drop("path")
 
 
-def _single_file(spark: SparkSession, path: str) -> tuple[DataFrame, Trees, int]:
+def _single_file(spark: SparkSession, path: str) -> tuple[DataFrame, Trees]:
     folder, name = split_file_uri(qualify(spark, path))
     with folder.connect() as storage, storage.open(name) as stream:
         size, codec = storage.stat(name).size, stored_codec(stream)
-    file = small_table(spark, [(name, size, codec)], "path STRING, size BIGINT, codec STRING")
-    return file, Trees({STORE: folder}), min(max(size // task_count(spark) + 1, MIN_RANGE_BYTES), RANGE_BYTES)
+    return small_table(spark, [(name, size, codec)], "path STRING, size BIGINT, codec STRING"), Trees({STORE: folder})
 
 
 def read_exports(
@@ -62,7 +58,7 @@ def read_exports(
     carry: Sequence[str],
     *,
     numbered: bool = False,
-    range_bytes: int = RANGE_BYTES,
+    range_bytes: int | None = None,
     **options,
 ) -> DataFrame:
     """The columns ``carry`` and the fields of ``schema``, for every record of stored ``files``.
@@ -72,55 +68,69 @@ def read_exports(
     or a malformed record fails the read.
     """
     options = {key.lower(): value for key, value in options.items()}
-    encoding = codecs.lookup(options.pop("encoding", "utf-8")).name
     files = with_defaults(
         files,
         tree=STORE,
         size=F.col("bytes"),
+        format=file_format("path"),
         codec=default_codec("path"),
         header=str(options.pop("header", False)).lower() == "true",
         sep=options.pop("sep", options.pop("delimiter", ",")),
-    ).withColumn("format", file_format("path"))
-    dialects = files.select("format", "sep").distinct().collect()
-    formats = {dialect.format for dialect in dialects}
+    )
+    separators, parquet_bytes, has_text = files.selectExpr(
+        "collect_set(sep) FILTER (WHERE format = 'csv')",
+        "sum(size) FILTER (WHERE format = 'parquet')",
+        "any(format != 'parquet')",
+    ).first()
     parts = []
-    if "parquet" in formats:
-        parts.append(_parquet_records(files.where("format = 'parquet'"), trees, schema, carry, range_bytes))
-    if formats != {"parquet"}:
-        lines = _text_lines(files.where("format != 'parquet'"), trees, carry, encoding, range_bytes, options)
-        separators = sorted({dialect.sep for dialect in dialects if dialect.format == "csv"})
-        position = [F.expr("line_no - int(has_header) AS record_no")] if numbered else []
-        parts.append(lines.select(*carry, *position, F.inline(F.array(_parsed(schema, separators, options)))))
+    if parquet_bytes:
+        share_bytes = range_bytes or fair_range_bytes(parquet_bytes, task_count(files.sparkSession))
+        parts.append(_parquet_records(files.where("format = 'parquet'"), trees, schema, carry, share_bytes))
+    if has_text or not parts:
+        pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, options)
+        records = pages.select(*carry, "first_record_no", F.posexplode(_parsed(schema, separators, options)))
+        parts.append(records.selectExpr(*carry, *["first_record_no + pos AS record_no"] * numbered, "col.*"))
     return reduce(DataFrame.union, parts)
 
 
-def _text_lines(files: DataFrame, trees: Trees, carry: Sequence[str], encoding: str, range_bytes: int, options: dict):
-    is_csv = F.col("format") == "csv"
+def _text_pages(files: DataFrame, trees: Trees, carry: Sequence[str], range_bytes: int | None, options: dict):
+    """Pages of records, without headers. A CSV record goes on for as long as a quoted field does."""
+    is_csv, encoding = F.col("format") == "csv", options.get("encoding", "utf-8")
     described = files.withColumns(
         {
-            "has_header": is_csv & F.col("header"),
+            "n_headers": F.expr("int(format = 'csv' AND header)"),
             "encoding": F.lit(encoding),
             "quote": F.when(is_csv, options.get("quote", '"')),
             "escape": F.when(is_csv, options.get("escape", "\\")),
             "splittable": F.lit("\n".encode(encoding) == b"\n"),
         }
     )
-    needed = list(dict.fromkeys([*carry, "path", "format", "sep", "has_header"]))
-    return _readable(read_lines(described, trees, needed, range_bytes=range_bytes)).where("line_no > int(has_header)")
+    needed = list(dict.fromkeys([*carry, "path", "format", "sep", "n_headers"]))
+    return _readable(read_pages(described, trees, needed, range_bytes=range_bytes)).selectExpr(
+        *needed,
+        "greatest(first_line_no - n_headers, 1) AS first_record_no",
+        "IF(first_line_no = n_headers, slice(lines, 2, size(lines)), lines) AS lines",
+    )
 
 
-def _readable(lines: DataFrame) -> DataFrame:
-    damaged = F.raise_error(F.format_string("%s cannot be unpacked or decoded", "path"))
-    return lines.withColumn("line_no", F.when(F.col("line_no") == UNREADABLE_LINE, damaged).otherwise(F.col("line_no")))
+def _readable(pages: DataFrame) -> DataFrame:
+    damaged = "raise_error(concat(path, ' cannot be unpacked or decoded'))"
+    return pages.withColumn("lines", F.expr(f"IF(first_line_no = {UNREADABLE_LINE}, {damaged}, lines)"))
 
 
-def _parsed(schema: StructType, separators: Sequence[str], options: dict):
-    options = {**options, "mode": "FAILFAST"}
-    from_json = F.from_json("line", schema, options)
+def _parsed(schema: StructType, separators: Sequence[str], options: dict) -> Column:
+    """A page's records. JSON is parsed as one list, since starting the parser costs more than a line."""
+    options = {
+        key: value for key, value in options.items() if key not in ("encoding", "linesep")
+    } | {"mode": "FAILFAST"}
+    from_json = F.from_json(F.expr("concat('[', array_join(lines, ','), ']')"), ArrayType(schema), options)
     if not separators:
         return from_json
-    from_csv = by_separator(separators, options, lambda dialect: F.from_csv("line", schema.toDDL(), dialect))
-    return F.when(F.col("format") == "csv", from_csv).otherwise(from_json)
+
+    def from_csv(dialect: dict) -> Column:
+        return F.transform("lines", lambda line: F.from_csv(line, schema.toDDL(), dialect))
+
+    return F.when(F.col("format") == "csv", by_separator(separators, options, from_csv)).otherwise(from_json)
 
 
 def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry: Sequence[str], range_bytes: int):
@@ -141,5 +151,5 @@ def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry:
     inputs = ["tree", "path", "share", "shares"]
     shared = files.withColumn("shares", F.ceil(F.col("size") / range_bytes))
     shared = shared.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
-    shared = shared.select(*dict.fromkeys([*carry, *inputs]))
-    return map_batches(in_lanes(shared, trees, by=["path", "share"]), work, carry, schema.toNullable().toDDL())
+    shared = shared.selectExpr(*dict.fromkeys([*carry, *inputs]), "hash(path) + share AS lane")
+    return map_batches(in_lanes(shared, trees, by=["lane"]), work, carry, schema.toNullable().toDDL())

@@ -10,47 +10,87 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.operators.tasks import Connections, expand_files, in_lanes, map_files, with_defaults
-from filedrop.scratch import first_row
+from filedrop.session import task_count
 from filedrop.sources.text_ranges import TextFile
 from filedrop.storage.codecs import DamagedFile
 from filedrop.trees import STORE, Trees
 
-RANGE_BYTES = 64 * 1024 * 1024
+# Bounds on the text that one range holds. Compressed bytes are taken to unpack to several times as much.
+MIN_RANGE_BYTES = 2 * 1024 * 1024
+MAX_RANGE_BYTES = 128 * 1024 * 1024
+PACKING_RATIO = 4
 
 # Up to this many characters of a file are held while its end is checked; more are read twice.
 HELD_CHARACTERS = 32 * 1024 * 1024
 
 UNREADABLE_LINE = 0
 
-_LINE = "line_no BIGINT, line STRING"
+# Lines leave Python a page at a time, and become rows only in the JVM.
+PAGE = "first_line_no BIGINT, lines ARRAY<STRING>"
+Page = tuple[int, list[str | None]]
+
 _FILE = ["tree", "path", "size", "codec", "encoding", "quote", "escape"]
 _RANGE = ["start", "end", "starts_in_quotes", "ends_in_quotes", "lines_before", "readable"]
 _UNREADABLE = (DamagedFile, UnicodeError)
+_UNREADABLE_PAGE = (UNREADABLE_LINE, [None])
 
 
-def read_lines(
-    files: DataFrame, trees: Trees, carry: Sequence[str], *, range_bytes: int = RANGE_BYTES, first_only: bool = False
-) -> DataFrame:
+def read_lines(files: DataFrame, trees: Trees, carry: Sequence[str], **options) -> DataFrame:
     """The columns ``carry``, ``line_no`` (from 1) and ``line``, for every line of stored ``files``.
 
     ``files`` has ``path``, ``size`` and ``codec``, and optionally ``tree``, ``encoding``, and the
     ``quote`` and ``escape`` of a CSV file whose fields may span lines. A file that cannot be wholly
-    unpacked and decoded gives a single row, with line number 0 and no text. ``first_only`` still
-    checks the whole file but returns just its first line.
+    unpacked and decoded gives a single row, with line number 0 and no text.
 
-    A file over ``range_bytes`` is read by many tasks, unless its ``splittable`` is false. That is
-    the default for compressed files, whose members need not end where lines do.
+    A large file is read by many tasks, unless its ``splittable`` is false. That is the default for
+    compressed files, whose members need not end where lines do.
     """
-    no_character = F.lit(None).cast("string")
+    return lines_of_pages(read_pages(files, trees, carry, **options))
+
+
+def lines_of_contents(files: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Like :func:`read_lines`, for rows that hold a file's ``content``, ``codec`` and ``encoding``."""
+
+    def read(_, content: bytes | None, codec: str, encoding: str):
+        return zip(checked_pages(TextFile.of_bytes(content or b"", codec, encoding)) or [_UNREADABLE_PAGE])
+
+    return lines_of_pages(
+        expand_files(files, Trees({}), read, ["content", "codec", "encoding"], PAGE, carry, text_bytes)
+    )
+
+
+def lines_of_pages(pages: DataFrame) -> DataFrame:
+    lines = pages.selectExpr("*", "posexplode(lines) AS (line_no, line)")
+    return lines.withColumn("line_no", F.expr("first_line_no + line_no")).drop("first_line_no", "lines")
+
+
+def text_bytes(rows: Sequence[tuple]) -> int:
+    """About how much memory rows take whose last value is a list of lines."""
+    return sum(sum(map(len, filter(None, row[-1]))) + 50 * len(row[-1]) for row in rows)
+
+
+def read_pages(
+    files: DataFrame, trees: Trees, carry: Sequence[str], *, range_bytes: int | None = None, first_only: bool = False
+) -> DataFrame:
+    """:func:`read_lines` with one row per page. ``first_only`` checks whole files but gives one line each."""
+    no_character = F.expr("string(NULL)")
     files = with_defaults(
-        files, tree=STORE, encoding="utf-8", quote=no_character, escape=no_character, splittable=F.expr("codec = 'none'")
-    ).select(*dict.fromkeys([*carry, *_FILE]), F.expr(f"splittable AND size > {range_bytes} AS is_split"))
-    ranges = files.where("NOT is_split").selectExpr(
+        files, tree=STORE, encoding="utf-8", quote=no_character, escape=no_character, splittable=F.expr(
+            "codec = 'none'"
+        )
+    )
+    ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
+    total, largest = files.selectExpr(f"sum(size * {ratio})", f"max(IF(splittable, size * {ratio}, 0))").first()
+    range_bytes = range_bytes or fair_range_bytes(total or 0, task_count(files.sparkSession))
+    step = f"IF(splittable, least(size, {range_bytes} DIV {ratio}), size) AS step"
+    files = files.selectExpr(*dict.fromkeys([*carry, *_FILE]), step)
+    ranges = files.where("size <=> step").selectExpr(
         "*",
         "0L AS start",
         "size AS end",
@@ -59,87 +99,92 @@ def read_lines(
         "0L AS lines_before",
         "boolean(NULL) AS readable",
     )
-    if first_row(files.where("is_split"), "path"):
-        ranges = ranges.unionByName(_measured_ranges(files.where("is_split"), trees, range_bytes))
-    spread = in_lanes(ranges.where("start = 0") if first_only else ranges, trees, by=[*carry, "path", "start"])
-    return expand_files(spread, trees, _first_line if first_only else _read_range, [*_RANGE, *_FILE], _LINE, carry)
+    if (largest or 0) > range_bytes:
+        ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees))
+    spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry)
 
+    def read(connections: Connections, *arguments):
+        pages = _read_range(connections, *arguments)
+        return zip([(number, lines[:1]) for number, lines in islice(pages, 1)] if first_only else pages)
 
-def lines_of_contents(files: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Like :func:`read_lines`, for rows that hold a file's ``content``, ``codec`` and ``encoding``."""
+    return expand_files(spread, trees, read, [*_RANGE, *_FILE], PAGE, carry, text_bytes)
 
-    def read(_, content: bytes | None, codec: str, encoding: str):
-        return _whole_file(TextFile(io.BytesIO(content or b""), len(content or b""), codec, encoding))
 
-    return expand_files(files, Trees({}), read, ["content", "codec", "encoding"], _LINE, carry)
+def fair_range_bytes(total_bytes: int, tasks: int) -> int:
+    """A range size that gives every task a few ranges."""
+    return min(max(total_bytes // (4 * tasks) + 1, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+
+
+def _dealt_out(ranges: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
+    """Send the ranges of a file to one task after another, beginning at a task of the file's own."""
+    lane = F.expr(f"hash({', '.join(['path', *carry])}) + start DIV greatest(step, 1)")
+    return in_lanes(ranges.withColumn("lane", lane), trees, by=["lane"]).drop("lane")
 
 
 @contextmanager
-def _opened(connections: Connections, tree: str, path: str, *description) -> Iterator[TextFile]:
+def _opened(connections: Connections, tree: str, path: str, size: int | None, *description) -> Iterator[TextFile]:
     with connections[tree].open(path) as stream:
-        yield TextFile(stream, *description)
+        yield TextFile(stream, stream.seek(0, io.SEEK_END) if size is None else size, *description)
 
 
-def _measured_ranges(files: DataFrame, trees: Trees, range_bytes: int) -> DataFrame:
+def _measured_ranges(files: DataFrame, trees: Trees) -> DataFrame:
     """Cut files into ranges, and find out what each range must know about those before it."""
 
     def measure(connections: Connections, start: int, end: int, *described):
         with _opened(connections, *described) as file:
             try:
-                return file.count(file.cut_at(start), file.cut_at(end))
+                return file.count(*file.cuts(start, end))
             except _UNREADABLE:
                 return None, None, None
 
-    ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {range_bytes}L))"))
-    ranges = in_lanes(ranges.withColumn("end", F.col("start") + range_bytes), trees, by=["path", "start"])
-    counted = map_files(
-        ranges, trees, measure, ["start", "end", *_FILE], "lines_if_outside BIGINT, lines_if_inside BIGINT, flips BOOLEAN"
+    ranges = (
+        files.selectExpr("*", "explode(sequence(0L, size - 1, step)) AS start")
+        .selectExpr("*", "start + step AS end")
     )
+    counts = "lines_if_outside BIGINT, lines_if_inside BIGINT, flips BOOLEAN"
+    counted = map_files(_dealt_out(ranges, trees), trees, measure, ["start", "end", *_FILE], counts)
     file = Window.partitionBy(*files.columns)
     so_far = file.orderBy("start")
+    ends_in_quotes = F.expr("bit_xor(int(flips))").over(so_far) == 1
     lines = F.expr("IF(starts_in_quotes, lines_if_inside, lines_if_outside)")
     return (
-        counted.withColumn("ends_in_quotes", F.bit_xor(F.col("flips").cast("int")).over(so_far) == 1)
-        .withColumn("starts_in_quotes", F.col("ends_in_quotes") != F.col("flips"))
-        .withColumn("lines_before", F.sum(lines).over(so_far) - lines)
-        .withColumn("readable", F.every(F.col("flips").isNotNull()).over(file))
+        counted.withColumns({"ends_in_quotes": ends_in_quotes, "starts_in_quotes": ends_in_quotes != F.col("flips")})
+        .withColumns(
+            {
+                "lines_before": F.sum(lines).over(so_far) - lines,
+                "readable": F.expr("every(flips IS NOT NULL)").over(file),
+            }
+        )
         .drop("lines_if_outside", "lines_if_inside", "flips")
     )
 
 
-def _read_range(connections: Connections, start, end, starts_in_quotes, ends_in_quotes, lines_before, readable, *file):
-    with _opened(connections, *file) as text:
+def _read_range(
+    connections: Connections, start, end, starts_in_quotes, ends_in_quotes, lines_before, readable, *described
+) -> Iterator[Page]:
+    with _opened(connections, *described) as file:
         if readable is None:
-            yield from _whole_file(text)
+            yield from checked_pages(file) or [_UNREADABLE_PAGE]
         elif readable:
-            cuts = text.cut_at(start, starts_in_quotes), text.cut_at(end, ends_in_quotes)
-            yield from _numbered(text.pages(*cuts), lines_before)
+            yield from _numbered(file.pages(*file.cuts(start, end, starts_in_quotes, ends_in_quotes)), lines_before)
         elif start == 0:
-            yield [(UNREADABLE_LINE, None)]
-
-
-def _first_line(*arguments) -> list[list[tuple]]:
-    return [next(filter(None, _read_range(*arguments)), [])[:1]]
-
-
-def _whole_file(file: TextFile) -> Iterable[list[tuple]]:
-    return checked_lines(file) or [[(UNREADABLE_LINE, None)]]
+            yield _UNREADABLE_PAGE
 
 
-def checked_lines(file: TextFile) -> Iterator[list[tuple]] | None:
-    """Pages of ``(line_no, line)`` once the whole file has proved readable, or else None."""
+def checked_pages(file: TextFile) -> Iterator[Page] | None:
+    """The pages of a file once all of it has proved readable, or else None."""
     held, characters = [], 0
     try:
-        for page in file.pages(0, file.size):
-            characters += sum(map(len, page)) + len(page)
+        for lines in file.pages(0, file.size):
+            characters += sum(map(len, lines)) + len(lines)
             if characters <= HELD_CHARACTERS:
-                held.append(page)
+                held.append(lines)
     except _UNREADABLE:
         return None
     return _numbered(held if characters <= HELD_CHARACTERS else file.pages(0, file.size), 0)
 
 
-def _numbered(pages, lines_before: int) -> Iterator[list[tuple]]:
-    for page in pages:
-        yield list(enumerate(page, lines_before + 1))
-        lines_before += len(page)
+def _numbered(pages: Iterable[list[str]], lines_before: int) -> Iterator[Page]:
+    for lines in filter(None, pages):
+        yield lines_before + 1, lines
+        lines_before += len(lines)

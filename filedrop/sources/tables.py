@@ -34,10 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large tables are left as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    # A scan's row order is the same on every retry, so rows can be dealt out without sorting them first.
-    return scan.repartitionById(cores, F.expr(f"int(monotonically_increasing_id() % {cores})"))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that come in too few partitions. Large inputs are left alone.
+
+    Without ``keys``, the rows must be a plain scan: its order is the same on every retry, so its
+    rows can be dealt out in turn without the sort that ``repartition`` would need.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    turn = f"xxhash64({', '.join(keys)})" if keys else "monotonically_increasing_id()"
+    return rows.repartitionById(cores, F.expr(f"int(pmod({turn}, {cores}))"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import io
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,23 +31,34 @@ class TextFile:
     quote: str | None = None
     escape: str | None = None
 
-    def cut_at(self, position: int, in_quotes: bool = False) -> int:
-        """The first offset from ``position`` on at which a reader can start.
+    @classmethod
+    def of_bytes(cls, content: bytes, codec: str, encoding: str, **quoting: str) -> TextFile:
+        return cls(io.BytesIO(content), len(content), codec, encoding, **quoting)
 
-        Neighbouring ranges ask the same question about their shared edge, so every line belongs
-        to exactly one. ``in_quotes`` says that the next line feed lies inside a quoted field.
+    def cuts(
+        self, start: int, end: int, starts_in_quotes: bool = False, ends_in_quotes: bool = False
+    ) -> tuple[int, int]:
+        """Move both edges of a range forward to offsets at which a reader can start.
+
+        Neighbouring ranges move their shared edge alike, so every line belongs to exactly one.
+        The flags say whether the next line feed after each edge lies inside a quoted field.
         """
-        if position <= 0 or position >= self.size:
+        if start and self._next_mark(start, give_up_at=end) >= end:
+            return start, start
+        return self._cut_at(start, starts_in_quotes), self._cut_at(end, ends_in_quotes)
+
+    def _cut_at(self, position: int, in_quotes: bool) -> int:
+        if position == 0 or position >= self.size:
             return min(position, self.size)
-        cut = self._next_mark(position)
+        cut = self._next_mark(position, self.size)
         while in_quotes and cut < self.size:
-            line_end = self._next_mark(cut + 1)
+            line_end = self._next_mark(cut + 1, self.size)
             self.stream.seek(cut)
             in_quotes = not self.flips_quoting(self.stream.read(line_end - cut).decode(self.encoding))
             cut = line_end
         return cut
 
-    def _next_mark(self, position: int) -> int:
+    def _next_mark(self, position: int, give_up_at: int) -> int:
         mark, lead = _CUT_MARKS[self.codec]
         offset, window = position - lead, b""
         self.stream.seek(offset)
@@ -56,6 +68,8 @@ class TextFile:
                 return offset + found + lead
             searched = max(len(window) - len(mark), 0)
             offset, window = offset + searched, window[searched:]
+            if offset >= give_up_at:
+                break
         return self.size
 
     def flips_quoting(self, line: str) -> bool:

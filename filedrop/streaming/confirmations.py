@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from filedrop.functions.times import wall_time
 from filedrop.operators.running import with_next_event
+from filedrop.operators.skew import look_up
+from filedrop.scratch import keep
 from filedrop.state import VersionedTable
 from filedrop.streaming.job import StreamJob
 
@@ -17,7 +19,6 @@ VERDICTS = "verdicts"
 CONFIRMATION_PERIOD = timedelta(hours=48)
 
 _EVENTS = "events"
-_FILE = ["endpoint_id", "path"]
 
 
 def confirm_uploads(
@@ -32,39 +33,48 @@ def confirm_uploads(
     both are stored as events, and a batch settles again only the files and times that it touches.
     """
     uploads = log.where("op = 'put' AND status = 'done' AND ended_at IS NOT NULL").selectExpr(
-        "endpoint_id", "dest AS path", "bytes AS size", "ended_at AS at", "attempt_id"
+        "concat(coalesce(string(endpoint_id), 'nowhere'), ':', dest) AS file",
+        "bytes AS size",
+        "ended_at AS at",
+        "attempt_id",
+    )
+    sightings = listings.where("NOT is_dir").selectExpr(
+        "concat(endpoint_id, ':', path) AS file", "size", "listed_at AS at", "bigint(NULL) AS attempt_id"
     )
-    sightings = listings.where("NOT is_dir").selectExpr(*_FILE, "size", "listed_at AS at", "bigint(NULL) AS attempt_id")
 
     def settle(batch: DataFrame, number: int) -> None:
         with tables.change(number) as version:
             arrived = version.append(_EVENTS, batch)
-            version.upsert(VERDICTS, _verdicts(*_touched(version.read(_EVENTS), arrived, period), period), ["attempt_id"])
+            touched = _touched(version.read(_EVENTS), arrived, period)
+            version.upsert(VERDICTS, _verdicts(touched, period), ["attempt_id"])
 
     return StreamJob(uploads.unionByName(sightings), settle)
 
 
-def _touched(events: DataFrame, arrived: DataFrame, period: timedelta) -> tuple[DataFrame, DataFrame]:
+def _touched(events: DataFrame, arrived: DataFrame, period: timedelta) -> DataFrame:
     """The uploads whose verdict the arrivals could change, and every sighting that bears on them."""
     earliest, latest = arrived.agg(F.min("at"), F.max("at")).first()
     if earliest is None:
-        return arrived, arrived
-    file = F.struct(*_FILE)
+        return arrived
     nearby = events.where(F.col("at").between(wall_time(earliest - period), wall_time(latest + period)))
-    related = nearby.join(arrived.select(file.alias("file")).distinct(), file == F.col("file"), "semi")
-    is_upload = F.col("attempt_id").isNotNull()
-    return related.where(is_upload & (F.col("at") <= wall_time(latest))), related.where(~is_upload)
+    uploads = nearby.where(F.col("attempt_id").isNotNull() & (F.col("at") <= wall_time(latest)))
+    uploads = look_up(uploads, arrived.select("file").distinct(), ["file"], "semi")
+    sightings = look_up(nearby.where("attempt_id IS NULL"), uploads.select("file").distinct(), ["file"], "semi")
+    return keep(uploads.unionByName(sightings))
 
 
-def _verdicts(uploads: DataFrame, sightings: DataFrame, period: timedelta) -> DataFrame:
+def _verdicts(events: DataFrame, period: timedelta) -> DataFrame:
     """Each upload asks for its next sighting twice: of any size, and of its own size."""
     questions = "stack(2, false, bigint(NULL), true, size) AS (by_size, wanted_size)"
-    probes = uploads.selectExpr(*_FILE, "attempt_id", "at", questions)
-    answers = sightings.selectExpr(*_FILE, "at", "at AS event", questions).where("NOT by_size OR wanted_size IS NOT NULL")
-    answered = with_next_event(probes, answers, [*_FILE, "by_size", "wanted_size"], same_time=True)
+    probes = events.where("attempt_id IS NOT NULL").selectExpr("file", "attempt_id", "at", questions)
+    answers = events.where("attempt_id IS NULL").selectExpr("file", "at", "at AS event", questions)
+    answers = answers.where("NOT by_size OR wanted_size IS NOT NULL")
+    answered = with_next_event(probes, answers, ["file", "by_size", "wanted_size"], same_time=True)
     in_time = F.when(F.col("event") <= F.col("at") + F.lit(period), F.col("event"))
     seen = answered.groupBy("attempt_id").agg(
         F.min(in_time).alias("seen_at"), F.min(F.when(F.col("by_size"), in_time)).alias("confirmed_at")
     )
-    verdict = "CASE WHEN confirmed_at IS NOT NULL THEN 'confirmed' WHEN seen_at IS NOT NULL THEN 'unverified' ELSE 'unseen' END"
-    return seen.selectExpr("attempt_id", f"{verdict} AS verdict", "confirmed_at")
+    verdict = """CASE WHEN confirmed_at IS NOT NULL THEN 'confirmed'
+                      WHEN seen_at IS NOT NULL THEN 'unverified'
+                      ELSE 'unseen' END AS verdict"""
+    return seen.selectExpr("attempt_id", verdict, "confirmed_at")

@@ -35,8 +35,12 @@ def deliver_to_inboxes(requests: DataFrame, trees: Trees, tables: VersionedTable
 
     def deliver(changed: DataFrame, number: int) -> None:
         with tables.change(number) as version:
-            won = version.upsert(_CONTESTS, changed, _CONTEST).where("problem IS NULL AND winner.arrived_at = last_arrival")
-            plan = won.selectExpr(f"'{STORE}' AS src_tree", "rtrim('/', winner.src) AS src", "dest_tree", "name AS dest")
+            won = version.upsert(_CONTESTS, changed, _CONTEST).where(
+                "problem IS NULL AND winner.arrived_at = last_arrival"
+            )
+            plan = won.selectExpr(
+                f"'{STORE}' AS src_tree", "rtrim('/', winner.src) AS src", "dest_tree", "name AS dest"
+            )
             check(run_copies(plan, trees, Journal(changed.sparkSession), ["dest_tree"]), "raise", MISSING, FAILED)
 
     return StreamJob(contests, deliver, output_mode="update")
@@ -55,7 +59,9 @@ def _with_problems(puts: DataFrame, trees: Trees) -> DataFrame:
 
 def inbox_winners(tables: VersionedTable) -> DataFrame:
     """Per ``dest_tree`` and ``name``: the winning ``request_id``, and ``n_requests`` that competed."""
-    return tables.read(_CONTESTS).where("problem IS NULL").select("dest_tree", "name", "winner.request_id", "n_requests")
+    return tables.read(_CONTESTS).where("problem IS NULL").select(
+        "dest_tree", "name", "winner.request_id", "n_requests"
+    )
 
 
 def quarantined_requests(tables: VersionedTable) -> DataFrame:

@@ -9,6 +9,7 @@ from filedrop.jobs.feeds import INBOUND, feed_settings, only_data_files
 from filedrop.jobs.ingest import LINE_SETTINGS, parse_lines, store_parsed
 from filedrop.scratch import keep_table
 from filedrop.sources.lines import lines_of_contents
+from filedrop.sources.tables import spread
 from filedrop.state import VersionedTable
 from filedrop.streaming.job import StreamJob
 
@@ -27,7 +28,7 @@ def ingest_arrivals(files: DataFrame, feeds: DataFrame, tables: VersionedTable)
     placed = files.withColumns({"folder": parent("path"), "name": base_name("path")})
 
     def load(batch: DataFrame, number: int) -> None:
-        parsed = keep_table(parse_lines(lines_of_contents(batch, LINE_SETTINGS)))
+        parsed = keep_table(parse_lines(lines_of_contents(spread(batch, "feed_id", "name"), LINE_SETTINGS)))
         damaged = batch.join(parsed.where("status = 'unreadable'"), ["feed_id", "name"], "semi")
         with tables.change(number) as version:
             store_parsed(parsed, version)

@@ -25,18 +25,75 @@ from filedrop.sources.tables import SCHEMAS
 
 ALL_SCHEMAS = {**SCHEMAS, "orders": "o_orderkey BIGINT, o_totalprice DOUBLE, o_orderpriority STRING"}
 
-TEXT_PIECES = ["a", " ", ",", ";", "|", "\t", '"', "\\", "\r", "\n", "\r\n", "\\N", "#", "表", "ｱ", "①", "¥", "🙂", "e\u0301", "\x01"]
-FOLDERS = ["landing", "landing/in", "out box", "out box/[1]", "_deep/.er/%20", "日次", "x.csv", "a.csv_tmp", "b.parquet_tmp"]
-NAMES = ["x.csv", "X.csv", "_u.json", ".h.csv.gz", "y.json.gz", "z.parquet", "\u00e9", "e\u0301", "s *?:#", "in", "n" * 249 + ".csv"]
+TEXT_PIECES = [
+    "a",
+    " ",
+    ",",
+    ";",
+    "|",
+    "\t",
+    '"',
+    "\\",
+    "\r",
+    "\n",
+    "\r\n",
+    "\\N",
+    "#",
+    "表",
+    "ｱ",
+    "①",
+    "¥",
+    "🙂",
+    "e\u0301",
+    "\x01",
+]
+FOLDERS = [
+    "landing",
+    "landing/in",
+    "out box",
+    "out box/[1]",
+    "_deep/.er/%20",
+    "日次",
+    "x.csv",
+    "a.csv_tmp",
+    "b.parquet_tmp",
+]
+NAMES = [
+    "x.csv",
+    "X.csv",
+    "_u.json",
+    ".h.csv.gz",
+    "y.json.gz",
+    "z.parquet",
+    "\u00e9",
+    "e\u0301",
+    "s *?:#",
+    "in",
+    "n" * 249 + ".csv",
+]
 STAGED_NAMES = ["part-0.csv.gz", "part-1.csv", "part-10.csv", "_SUCCESS", "c.json_tmp/part-0", "c.json_tmp/_SUCCESS"]
 ILL_FORMED = ["", "/", "/landing", "landing//in", "landing/../x.csv", "./landing", "nul\0", "長" * 86]
-FILE_NAMES = ["d_{date}.csv", "d_{date}.csv.gz", "{date}{date}.json", "_same.json.gz", "d[{date}].parquet", "p.parquet.gz"]
+FILE_NAMES = [
+    "d_{date}.csv",
+    "d_{date}.csv.gz",
+    "{date}{date}.json",
+    "_same.json.gz",
+    "d[{date}].parquet",
+    "p.parquet.gz",
+]
 BAD_FILE_NAMES = ["d.CSV", "d.gz", "d.csv.gz.gz", "x.csv/{date}.csv", "x.csv", "d.csv/", ""]
 
 GOOD_TIME = "2025-03-01 10:00:00"
 TIME_TEXTS = ["2025-03-09 02:30:00", "2025-02-30 10:00:00", "2025-03-01T10:00:00", "2025-03-01 24:00:00", ""]
 POINT_TEXTS = ["5", "-0", "999999999", "", "", "007", "1000000000", "+1", "1.0", "１", " 1"]
-BAD_CSV_LINES = ["m1", " ", f'm1,a"b,1,{GOOD_TIME}', f'm1,"a"b,1,{GOOD_TIME}', f'm1,"a,1,{GOOD_TIME}', f"m1,a,1,{GOOD_TIME},"]
+BAD_CSV_LINES = [
+    "m1",
+    " ",
+    f'm1,a"b,1,{GOOD_TIME}',
+    f'm1,"a"b,1,{GOOD_TIME}',
+    f'm1,"a,1,{GOOD_TIME}',
+    f"m1,a,1,{GOOD_TIME},",
+]
 JSON_ENDINGS = [" ", "x", "{}", "]", ',{"points":1}]']
 
 
@@ -73,7 +130,9 @@ class _Maker:
 
     def feed(self, feed_id: int) -> tuple:
         def folder() -> str:
-            return self.pick(*FOLDERS, *FOLDERS, f"own/{feed_id}", f"own/{feed_id}", self.pick(*ILL_FORMED)) + self.pick("", "", "//")
+            return self.pick(
+                *FOLDERS, *FOLDERS, f"own/{feed_id}", f"own/{feed_id}", self.pick(*ILL_FORMED)
+            ) + self.pick("", "", "//")
 
         return (
             feed_id,
@@ -92,27 +151,39 @@ class _Maker:
         )
 
     def line(self, name: str, sep: str) -> str:
-        member, segment = self.pick("m1", "m2", "M1", " m1", "表", ""), self.pick("gold", "", "a,b", 'say "hi"', "ポ", "x\ry")
+        member, segment = self.pick("m1", "m2", "M1", " m1", "表", ""), self.pick(
+            "gold", "", "a,b", 'say "hi"', "ポ", "x\ry"
+        )
         points, time = self.pick("12", self.pick(*POINT_TEXTS)), self.pick(GOOD_TIME, self.pick(*TIME_TEXTS))
         if ".json" in name:
             points = self.pick(*[points or "null"] * 12, '"5"', "1e2", "true")
             segment = self.pick(*[json.dumps(segment), json.dumps(segment, ensure_ascii=False)] * 4, "null", "7", "[]")
             record = f'{{"member_code":"{member}","segment":{segment},"Points":[{{}}],"points":{points},"updated_at":"{time}"}}'
-            return self.pick(*[record] * 5, record + self.pick(*JSON_ENDINGS), self.pick(f"[{record}]", "null", record[:-1], ""))
+            return self.pick(
+                *[record] * 5, record + self.pick(*JSON_ENDINGS), self.pick(f"[{record}]", "null", record[:-1], "")
+            )
         fields = [member, segment, points, time]
         quoted = ['"' + field.replace('"', '""') + '"' if self.maybe(True, 0.4) else field for field in fields]
         return self.pick(*[sep.join(quoted)] * 6, self.pick(*BAD_CSV_LINES), "")
 
     def content(self, name: str) -> bytes | None:
         sep, ending = self.pick(",", ",", ",", "\t", "||"), self.pick("\n", "\r\n")
-        header = self.pick(["member_code", '"segment"', "points", "updated_at"], ["points", "segment", "member_code", "updated_at"], ['"', "x", "x"])
-        lines = [sep.join(header)] * self.pick(0, 1, 1) + [self.line(name, sep) for _ in range(self.random.randrange(14))]
+        header = self.pick(
+            ["member_code", '"segment"', "points", "updated_at"],
+            ["points", "segment", "member_code", "updated_at"],
+            ['"', "x", "x"],
+        )
+        lines = [sep.join(header)] * self.pick(0, 1, 1) + [
+            self.line(name, sep) for _ in range(self.random.randrange(14))
+        ]
         text = ending.join(lines) + self.pick(ending, ending, "", "\r")
         data = text.encode(self.pick("utf-8", "utf-8", "utf-8-sig", "shift_jis"))
         if name.endswith(".gz") == bool(self.maybe(True, 0.9)):
             cut = self.random.randrange(len(data) + 1)
             data = gzip.compress(data[:cut], mtime=0) + gzip.compress(data[cut:], mtime=0)
-        odd = self.pick(b"", None, b"same", b"sane", data[:-3], data + b"junk", b"PAR1", b"PAR1....PAR1", bz2.compress(data))
+        odd = self.pick(
+            b"", None, b"same", b"sane", data[:-3], data + b"junk", b"PAR1", b"PAR1....PAR1", bz2.compress(data)
+        )
         return self.pick(data, data, odd)
 
     def tree(self) -> dict[str, tuple]:
@@ -131,7 +202,11 @@ class _Maker:
             add(path, not self.maybe(True, 0.9), self.content(path))
             if path in rows and len(path) < 200 and self.maybe(True, 0.2):
                 digest = hashlib.md5(rows[path][2] or b"").hexdigest().encode()
-                add(path + ".md5", False, self.pick(digest, digest.upper() + b"\r\n", digest + b"0", b"0" * 32 + b" \xff", b""))
+                add(
+                    path + ".md5",
+                    False,
+                    self.pick(digest, digest.upper() + b"\r\n", digest + b"0", b"0" * 32 + b" \xff", b""),
+                )
         for index in range(8):
             target = f"staged/{index}.{self.pick('csv', 'json', 'parquet')}"
             add(target + self.pick("", ".gz", ".old"), self.pick(True, False), b"earlier")
@@ -168,9 +243,13 @@ class _Maker:
 
     def transfer_requests(self) -> list[tuple]:
         routes = [("move", None, f"log.{n}", None, f"log.{n + 1}") for n in range(8, 30)]
-        routes += [("move", None, f"log.{src}", None, f"log.{dest}") for src, dest in ((0, 1), (1, 2), (2, 0), (3, 3), (4, 5))]
+        routes += [
+            ("move", None, f"log.{src}", None, f"log.{dest}") for src, dest in ((0, 1), (1, 2), (2, 0), (3, 3), (4, 5))
+        ]
         for _ in range(260):
-            op, source, target = self.pick("move", "get", "put", "put", "relay", "copy"), self.endpoint(), self.endpoint()
+            op, source, target = self.pick(
+                "move", "get", "put", "put", "relay", "copy"
+            ), self.endpoint(), self.endpoint()
             src = self.path(self.remotes.get(source, self.store) if op in ("get", "relay") else self.store)
             dest = self.path(self.remotes.get(target, self.store) if op in ("put", "relay") else self.store)
             routes.append((op, self.maybe(source, 0.95), src, self.maybe(target, 0.95), dest))
@@ -182,13 +261,17 @@ class _Maker:
             for listed_at in (self.time() for _ in range(self.pick(1, 3, 12))):
                 for _ in range(self.pick(1, 8)):
                     name = self.pick(*NAMES[:6], *[file_name.replace("{date}", f"{listed_at:%Y%m%d}")] * 2)
-                    size, time = self.maybe(self.pick(0, 5, 5, 5, 6, 70_000, 2**40)), self.maybe(seconds_of(self.pick(listed_at, datetime(2025, 3, 1))))
+                    size, time = self.maybe(self.pick(0, 5, 5, 5, 6, 70_000, 2**40)), self.maybe(
+                        seconds_of(self.pick(listed_at, datetime(2025, 3, 1)))
+                    )
                     row = (feed_id, endpoint_id, listed_at, f"in/{name}", name, size, time, not self.maybe(True, 0.9))
                     rows[feed_id, listed_at, name] = row
         return list(rows.values())
 
     def attempt(self, attempt_id: int) -> tuple:
-        started_at, (src, dest) = self.time(), (self.pick("in/", "in/", "out box/", "") + self.pick(*NAMES[:4]) for _ in range(2))
+        started_at, (src, dest) = self.time(), (
+            self.pick("in/", "in/", "out box/", "") + self.pick(*NAMES[:4]) for _ in range(2)
+        )
         length = timedelta(seconds=self.pick(-1, 0, 0.0015, 1, 600, 86400 * 2))
         status = self.pick("done", "done", "done", "failed", "failed", "failed", "failed", "missing", "DONE", None)
         error = self.pick(f"denied: {dest}", f"timed out after {attempt_id} ms\n  at a.b:1", "", None)
@@ -212,17 +295,32 @@ class _Maker:
     def tables(self) -> dict[str, list[tuple]]:
         prices = (0.005, -0.125, 0.285, 1234.56, float("nan"), float("-inf"), None)
         return {
-            "endpoints": [(1, "sftp", "a.example", None, 2), (2, "s3a", "b.example", None, None), (3, "gs", "c.example", None, 0), (4, "sftp", "d.example", 2222, 50)],
+            "endpoints": [
+                (1, "sftp", "a.example", None, 2),
+                (2, "s3a", "b.example", None, None),
+                (3, "gs", "c.example", None, 0),
+                (4, "sftp", "d.example", 2222, 50),
+            ],
             "feeds": self.feeds,
             "outbound_rows": self.with_copies([self.outbound_row(row_id) for row_id in range(1500)]),
-            "member_profiles": [("m1", "old", 1, datetime(2025, 3, 9, 2, 30)), ("m2", None, None, None), ("M1", "x", 2, datetime(2020, 1, 1)), ("other", "", 3, None)],
+            "member_profiles": [
+                ("m1", "old", 1, datetime(2025, 3, 9, 2, 30)),
+                ("m2", None, None, None),
+                ("M1", "x", 2, datetime(2020, 1, 1)),
+                ("other", "", 3, None),
+            ],
             "store_files": [(path, *row) for path, row in self.store.items()],
-            "remote_files": [(endpoint_id, path, *row) for endpoint_id, tree in self.remotes.items() for path, row in tree.items()],
+            "remote_files": [
+                (endpoint_id, path, *row) for endpoint_id, tree in self.remotes.items() for path, row in tree.items()
+            ],
             "path_requests": self.with_copies([self.path_request(request_id) for request_id in range(250)]),
             "transfer_requests": self.with_copies(self.transfer_requests()),
             "remote_listings": self.with_copies(self.listings()),
             "transfer_log": self.with_copies([self.attempt(attempt_id) for attempt_id in range(900)]),
-            "orders": [(key, self.pick(*prices), self.pick("1-URGENT", " 1-urgent ", "", "\\N", 'a,"b"\n', None)) for key in range(60)],
+            "orders": [
+                (key, self.pick(*prices), self.pick("1-URGENT", " 1-urgent ", "", "\\N", 'a,"b"\n', None))
+                for key in range(60)
+            ],
         }
 
 

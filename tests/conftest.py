@@ -59,7 +59,9 @@ def plan_runs(request, spark, data_dirs):
         plan = test.get_closest_marker("plan").kwargs["run"]
         return plan(spark.newSession(), data_dirs[test.callspec.params["data_dir"]]).toArrow()
 
-    tests = [test for test in request.session.items if test.module is request.module and test.get_closest_marker("plan")]
+    tests = [
+        test for test in request.session.items if test.module is request.module and test.get_closest_marker("plan")
+    ]
     pool = ThreadPoolExecutor(CONCURRENT_PLANS)
     yield {test.nodeid: pool.submit(run, test) for test in tests}
     pool.shutdown(cancel_futures=True)

@@ -76,7 +76,9 @@ class _Sftp:
     def listdir_iter(self, folder: str):
         for item in list(self.scandir(folder)):
             info = item.stat()
-            yield SimpleNamespace(filename=item.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=int(info.st_mtime))
+            yield SimpleNamespace(
+                filename=item.name, st_mode=info.st_mode, st_size=info.st_size, st_mtime=int(info.st_mtime)
+            )
 
 
 class SSHClient:

@@ -69,7 +69,9 @@ def test_gz_suffix_gives_a_gzip_stream(numbers, tmp_path):
 def test_joined_parquet_is_readable_everywhere(spark, numbers, tmp_path, filled_by):
     wide = [F.lit(index).alias(f"c{index}") for index in range(20)]
     rows = numbers.select("id", F.expr("array(string(id % 3), NULL) AS list"), F.expr("map('k', id > 5) AS map"), *wide)
-    path = export(rows, str(tmp_path / "x.parquet.gz"), maxRecordsPerFile=40, **{"parquet.bloom.filter.enabled#id": "true"})
+    path = export(
+        rows, str(tmp_path / "x.parquet.gz"), maxRecordsPerFile=40, **{"parquet.bloom.filter.enabled#id": "true"}
+    )
     footer = pq.read_metadata(path)
     assert footer.num_row_groups > 15 and footer.row_group(0).column(0).compression == "GZIP"
     assert tuples(pq.ParquetFile(path).read()) == tuples(rows)
@@ -102,7 +104,9 @@ def test_utf_16_has_a_single_byte_order_mark(numbers, tmp_path, header):
 
 def test_order_holds_across_tasks_and_record_limits(numbers, tmp_path):
     shuffled = numbers.repartition(7).select((999 - F.col("id")).alias("id"))
-    assert Path(export(shuffled, str(tmp_path / "x.csv"), order_by="id", maxRecordsPerFile=30)).read_text() == NUMBER_LINES
+    assert Path(
+        export(shuffled, str(tmp_path / "x.csv"), order_by="id", maxRecordsPerFile=30)
+    ).read_text() == NUMBER_LINES
 
 
 def test_no_rows_still_give_a_file(numbers, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filedrop import STORE, export_files, read_exports
-from filedrop.operators import assembly
+from filedrop.operators import assembly, skew
 from filedrop.operators.export_many import with_empty_files
 from filedrop.session import session_settings
 from tests.support import files_in, fill, tuples
@@ -49,9 +49,10 @@ def test_files_without_rows_are_still_written(spark, table, trees):
 @pytest.mark.parametrize("parallel_fill_bytes", [0, 1 << 30])
 def test_hot_files_are_written_by_several_tasks(spark, trees, monkeypatch, parallel_fill_bytes):
     monkeypatch.setattr(assembly, "PARALLEL_FILL_BYTES", parallel_fill_bytes)
+    monkeypatch.setattr(skew, "MAX_LIGHT_ROWS", 2000)
     path = "CASE WHEN id < 10 THEN 'small.json' WHEN id % 2 = 0 THEN 'hot.parquet' ELSE 'hot.csv.gz' END AS path"
     rows = spark.range(40_000, numPartitions=8).selectExpr(path, "true AS header", "struct(id) AS record")
-    with session_settings(spark, TINY_PARTITIONS):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         receipts = export_files(with_empty_files(rows, rows.drop("record").distinct()), trees)
     written = files_in(trees[STORE])
     assert set(written) == {"small.json", "hot.parquet", "hot.csv.gz"}
@@ -63,10 +64,14 @@ def test_hot_files_are_written_by_several_tasks(spark, trees, monkeypatch, paral
     assert sorted(row_id for _, row_id in tuples(read_back)) == list(range(40_000))
 
 
-def test_position_orders_a_file_across_tasks(spark, trees):
-    rows = spark.range(20_000, numPartitions=8).selectExpr("'x.csv' AS path", "-id AS position", "struct(id) AS record")
+def test_sorted_rows_keep_their_order_across_tasks(spark, trees):
+    rows = (
+        spark.range(20_000, numPartitions=8)
+        .orderBy(F.desc("id"))
+        .selectExpr("'x.csv' AS path", "struct(id) AS record")
+    )
     with session_settings(spark, TINY_PARTITIONS):
-        export_files(rows, trees)
+        export_files(rows, trees, ordered=True)
     assert list(map(int, files_in(trees[STORE])["x.csv"].split())) == list(range(19_999, -1, -1))
 
 

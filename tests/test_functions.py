@@ -19,7 +19,10 @@ def evaluated(table, expression, values) -> dict:
 
 def parsed(table, file_format: str, sep: str, lines) -> dict:
     rows = table("line STRING", *zip(lines)).withColumns({"format": F.lit(file_format), "sep": F.lit(sep)})
-    return {line: tuple(fields) if good else None for line, good, *fields in tuples(with_record(rows).select("line", "is_good", *FIELDS))}
+    return {
+        line: tuple(fields) if good else None
+        for line, good, *fields in tuples(with_record(rows).select("line", "is_good", *FIELDS))
+    }
 
 
 def test_well_formed_paths(table):
@@ -67,7 +70,16 @@ def test_json_records(table):
         " " + line(',"segment":"\\u8868\\n","points":-0,"Points":"x"') + "\t": ("m", "表\n", 0, TIME),
         line(',"segment":"","points":null,"more":{"points":[1.5]}'): ("m", None, None, TIME),
     }
-    values = [',"points":"1"', ',"points":""', ',"points":1.0', ',"points":1e2', ',"segment":5', ',"x":NaN', ",'x':1", ","]
+    values = [
+        ',"points":"1"',
+        ',"points":""',
+        ',"points":1.0',
+        ',"points":1e2',
+        ',"segment":5',
+        ',"x":NaN',
+        ",'x':1",
+        ",",
+    ]
     bad = [*map(line, values), line("") * 2, line("") + "]", f"[{line('')}]", f"{line('')},{line('')}", "null", " "]
     expected = {**good, **dict.fromkeys(bad)}
     assert parsed(table, "json", ",", expected) == expected

@@ -1,7 +1,6 @@
 """Splitting files into numbered lines gives the same result wherever the cuts fall."""
 
 import gzip
-import io
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filedrop import STORE
 from filedrop.sources import lines
-from filedrop.sources.lines import checked_lines, read_lines
+from filedrop.sources.lines import checked_pages, read_lines
 from filedrop.sources.text_ranges import TextFile
 from filedrop.storage import base
 from tests.brute_force import lines_of
@@ -19,8 +18,8 @@ from tests.support import fill, tuples
 FILES = "path STRING, size BIGINT, codec STRING"
 
 
-def opened(data: bytes, codec: str = "none", **quoting) -> TextFile:
-    return TextFile(io.BytesIO(data), len(data), codec, "utf-8", **quoting)
+def opened(data: bytes) -> TextFile:
+    return TextFile.of_bytes(data, "none", "utf-8")
 
 
 @settings(deadline=None, database=None)
@@ -29,7 +28,7 @@ def test_ranges_and_chunks_of_any_size_give_the_same_lines(text, range_bytes, ch
     file = opened(text.encode())
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(base, "CHUNK_BYTES", chunk_bytes)
-        cuts = [(file.cut_at(start), file.cut_at(start + range_bytes)) for start in range(0, file.size, range_bytes)]
+        cuts = [file.cuts(start, start + range_bytes) for start in range(0, file.size, range_bytes)]
         found = [[line for page in file.pages(*cut) for line in page] for cut in cuts]
         assert [file.count(*cut)[0] for cut in cuts] == list(map(len, found))
     assert sum(found, []) == lines_of(text.encode(), None)
@@ -37,8 +36,8 @@ def test_ranges_and_chunks_of_any_size_give_the_same_lines(text, range_bytes, ch
 
 def test_a_file_too_large_to_hold_is_checked_and_then_read_again(monkeypatch):
     monkeypatch.setattr(lines, "HELD_CHARACTERS", 3)
-    assert list(checked_lines(opened(b"abc\ndef"))) == [[(1, "abc")], [(2, "def")]]
-    assert checked_lines(opened(b"abc\ndef\n\xff")) is None
+    assert list(checked_pages(opened(b"abc\ndef"))) == [(1, ["abc"]), (2, ["def"])]
+    assert checked_pages(opened(b"abc\ndef\n\xff")) is None
 
 
 @pytest.mark.parametrize("escape", ['"', "\\"])

@@ -9,7 +9,15 @@ from filedrop import STORE, Tree, Trees, list_folders, register_remote_files, wa
 from filedrop.operators.tasks import in_lanes
 from tests.support import fill, tuples
 
-AWKWARD = {"d/a.csv": b"ab", "d/zero": b"", "d/_u": b"ab", "d/.h": b"ab", "d/s p[1]%20": b"ab", "d/sub/b": b"a", "d/empty": None}
+AWKWARD = {
+    "d/a.csv": b"ab",
+    "d/zero": b"",
+    "d/_u": b"ab",
+    "d/.h": b"ab",
+    "d/s p[1]%20": b"ab",
+    "d/sub/b": b"a",
+    "d/empty": None,
+}
 LISTED = [
     ("d/.h", ".h", False, 2, 5),
     ("d/_u", "_u", False, 2, 5),

@@ -19,7 +19,11 @@ ATTEMPTS = "endpoint_id BIGINT, op STRING, attempt_no INT, size BIGINT, failed B
 def test_a_stored_failure_model_recovers_planted_risks(table, tmp_path):
     chance = random.Random(1)
     risks = {(1, 100): 0.05, (1, 10**9): 0.25, (2, 100): 0.25, (2, 10**9): 0.68}
-    history = [(endpoint, "put", 1, size, chance.random() < risk) for (endpoint, size), risk in risks.items() for _ in range(1500)]
+    history = [
+        (endpoint, "put", 1, size, chance.random() < risk)
+        for (endpoint, size), risk in risks.items()
+        for _ in range(1500)
+    ]
     train_failure_model(table(ATTEMPTS, *history)).save(str(tmp_path / "model"))
     asked = table(ATTEMPTS, *[(endpoint, "put", 1, size, None) for endpoint, size in [*risks, (99, None)]])
     scored = with_failure_risk(asked, PipelineModel.load(str(tmp_path / "model")))
@@ -45,7 +49,9 @@ def test_layouts_are_inferred_although_a_long_file_disagrees(table):
         "bare/1.csv": b'"a,b,c";1.5\n"d,e,f";2\n',
         "json/1.json": b'{"id":1,"at":"2025-03-01T10:00:00Z"}\n{"id":2}\n',
     }
-    found = infer_layouts(table(SCHEMAS["remote_files"], *[(1, path, False, 0, content) for path, content in files.items()]))
+    found = infer_layouts(
+        table(SCHEMAS["remote_files"], *[(1, path, False, 0, content) for path, content in files.items()])
+    )
     assert sorted(tuples(found.select("folder", "position", "encoding", "sep", "header", "column_name", "column_type"))) == [
         ("bare", 1, "UTF-8", ";", False, "column_1", "string"),
         ("bare", 2, "UTF-8", ";", False, "column_2", "double"),

@@ -2,25 +2,48 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from filedrop.operators import skew
 from filedrop.operators.chains import follow_chains
 from filedrop.operators.medians import middle_values
-from filedrop.operators.running import in_ranges, with_next_event, with_position, with_running
+from filedrop.operators.running import sorted_evenly, with_next_event, with_position, with_running
 from filedrop.session import session_settings
 from tests.support import assert_same_rows, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_running_totals_carry_over_buckets(table):
+@pytest.fixture
+def small_keys_count_as_heavy(monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LIGHT_ROWS", 52)
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    with session_settings(spark, settings):
+        regrouped = skew.look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "id").max("count")
+        assert Counter(row[-1] for row in regrouped.collect()) == {20_000: 20_000, 1: 40_000}
+    assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_running_totals_carry_over_buckets(table, small_keys_count_as_heavy):
     draw = random.Random(1).choice
-    rows = [(draw(["hot", "hot", "cold", None]), place, draw([None, -2, 5])) for place in range(300)]
+    rows = [(draw(["hot"] * 5 + [None] * 3 + ["cold"]), place, draw([None, -2, 5])) for place in range(300)]
     found = with_running(
-        table("key STRING, place INT, value BIGINT", *rows), ["key"], F.expr("place DIV 7"), ["place"], total=(F.sum, F.col("value"))
+        table(
+            "key STRING, place INT, value BIGINT", *rows
+        ), ["key"], F.expr("place DIV 7"), ["place"], total=(F.sum, F.col("value"))
     )
 
     def total(key, place):
@@ -33,15 +56,18 @@ def test_running_totals_carry_over_buckets(table):
 def test_positions_have_no_gaps_and_copies_are_split_over_ranges(spark):
     rows = spark.range(6000, numPartitions=8).selectExpr("IF(id % 2 = 0, 3000, id) AS key")
     with session_settings(spark, MANY_PARTITIONS):
-        assert in_ranges(rows, ["key"]).where("key = 3000").select("range_no").distinct().count() > 2
+        placed = sorted_evenly(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+        assert len({row.task for row in placed if row.key == 3000}) > 2
         numbered = sorted(tuples(with_position(rows, ["key"]).select("position", "key")))
     assert numbered == list(enumerate(sorted(row.key for row in rows.collect())))
 
 
 @pytest.mark.parametrize("same_time", [True, False])
-def test_next_event(table, same_time):
+def test_next_event(table, same_time, small_keys_count_as_heavy):
     chance = random.Random(2)
-    points = [(chance.randrange(3), datetime(2025, 3, 9) + timedelta(minutes=5 * chance.randrange(60))) for _ in range(160)]
+    points = [
+        (chance.randrange(3), datetime(2025, 3, 9) + timedelta(minutes=5 * chance.randrange(60))) for _ in range(160)
+    ]
     probes, events = points[:100], points[100:]
     columns = "key INT, at TIMESTAMP_NTZ"
     found = with_next_event(
@@ -49,7 +75,9 @@ def test_next_event(table, same_time):
     )
 
     def next_event(key, at):
-        return min((time for other, time in events if other == key and (time > at or (same_time and time == at))), default=None)
+        return min(
+            (time for other, time in events if other == key and (time > at or (same_time and time == at))), default=None
+        )
 
     assert_same_rows(tuples(found), [(*probe, next_event(*probe)) for probe in probes])
 
@@ -57,8 +85,12 @@ def test_next_event(table, same_time):
 def test_middle_values(table):
     chance = random.Random(3)
     groups = {key: chance.choices([-70_000, -1, 0, 1, 65_535, 65_536, 2**40], k=key % 13 + 1) for key in range(80)}
-    found = middle_values(table("key INT, size BIGINT", *[(key, size) for key in groups for size in groups[key]]), ["key"], "size")
-    expected = [(key, len(sizes), statistics.median_low(sizes), statistics.median_high(sizes)) for key, sizes in groups.items()]
+    found = middle_values(
+        table("key INT, size BIGINT", *[(key, size) for key in groups for size in groups[key]]), ["key"], "size"
+    )
+    expected = [
+        (key, len(sizes), statistics.median_low(sizes), statistics.median_high(sizes)) for key, sizes in groups.items()
+    ]
     assert_same_rows(tuples(found), expected)
 
 

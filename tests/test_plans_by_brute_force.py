@@ -152,7 +152,9 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(result, data_dir)
     durations = defaultdict(list)
     for row in distinct_attempts(data_dir):
         if row["status"] == "done" and row["endpoint_id"] and row["ended_at"] and row["ended_at"] >= row["started_at"]:
-            durations[row["endpoint_id"], row["op"]].append((row["ended_at"] - row["started_at"]) // timedelta(milliseconds=1))
+            durations[row["endpoint_id"], row["op"]].append(
+                (row["ended_at"] - row["started_at"]) // timedelta(milliseconds=1)
+            )
     assert_same_rows([row[:4] for row in tuples(result)], [(*key, len(ms), max(ms)) for key, ms in durations.items()])
     for endpoint_id, op, n, _, *estimates in tuples(result):
         ordered = sorted(durations[endpoint_id, op])
@@ -164,7 +166,9 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(result, data_dir)
 
 def area_under_curve(scored: list[tuple[bool, float]]) -> float:
     successes = sorted(score for failed, score in scored if not failed)
-    beaten = [(bisect_left(successes, score) + bisect_right(successes, score)) / 2 for failed, score in scored if failed]
+    beaten = [
+        (bisect_left(successes, score) + bisect_right(successes, score)) / 2 for failed, score in scored if failed
+    ]
     return sum(beaten) / len(beaten) / len(successes)
 
 
@@ -183,7 +187,9 @@ def test_failure_risk_holds_up_against_plain_rates_on_held_out_attempts(result,
         known = outcomes.get((row["endpoint_id"], row["attempt_no"]), outcomes["all"])
         return sum(known) / len(known)
 
-    assert_same_rows([row[:2] for row in tuples(result)], [(row["attempt_id"], row["status"] == "failed") for row in later])
+    assert_same_rows(
+        [row[:2] for row in tuples(result)], [(row["attempt_id"], row["status"] == "failed") for row in later]
+    )
     assert all(0 < risk < 1 for *_, risk in tuples(result))
     baseline = area_under_curve([(row["status"] == "failed", plain_rate(row)) for row in later])
     assert area_under_curve([row[1:] for row in tuples(result)]) >= baseline - 0.05
@@ -209,7 +215,10 @@ def test_inferred_layouts_agree_with_the_feeds_table_that_they_never_saw(result,
     for row in sorted(result.to_pylist(), key=lambda row: row["position"]):
         layouts[row["endpoint_id"], row["folder"], row["format"]].append(row)
     agreed = {"member_code": "string", "segment": "string", "points": "bigint", "updated_at": "timestamp"}
-    senders = {(feed["feed_id"], name.removesuffix(".gz").rpartition(".")[2]): feed for feed, name, _ in brute_force.data_files(data_dir)}
+    senders = {
+        (feed["feed_id"], name.removesuffix(".gz").rpartition(".")[2]): feed
+        for feed, name, _ in brute_force.data_files(data_dir)
+    }
     right = []
     for (_, kind), feed in senders.items():
         columns = layouts[feed["endpoint_id"], feed["remote_dir"].rstrip("/"), kind]

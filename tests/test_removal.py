@@ -10,7 +10,10 @@ from tests.support import StopsBefore, Stopped, files_in, fill, tuples
 
 
 def test_a_wide_and_deep_folder_goes_whole_and_its_parent_stays(table, trees):
-    fill(trees[STORE], {f"top/doomed/{a}/{b}/{'d/' * b}f": b"xy" for a in range(8) for b in range(8)} | {"top/doomed2": b""})
+    fill(
+        trees[STORE],
+        {f"top/doomed/{a}/{b}/{'d/' * b}f": b"xy" for a in range(8) for b in range(8)} | {"top/doomed2": b""},
+    )
     receipts = delete_paths(table("path STRING", ("top/doomed/",), ("top/doomed/3",), ("absent",)), trees)
     assert sorted(tuples(receipts.select("path", "status", "n_files", "bytes"))) == [
         ("absent", "missing", 0, 0),

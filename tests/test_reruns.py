@@ -40,8 +40,13 @@ def test_ingest_loads_each_file_once_and_quarantines_the_rest(spark, feeds, tree
     ingest.ingest_feeds(feeds, trees, tables)
     fill(trees["1"], {"out/c.csv": RECORD})
     ingest.ingest_feeds(feeds, trees, tables)
-    assert sorted(tuples(tables.read(ingest.RECORDS))) == [(7, name, 1, "m1", "gold", 5, DAY_2) for name in ("a.csv", "c.csv")]
-    assert sorted(tuples(tables.read(ingest.QUARANTINE))) == [(7, "a.csv", 2, "bad", "bad line"), (7, "b.csv.gz", 0, "unreadable", None)]
+    assert sorted(tuples(tables.read(ingest.RECORDS))) == [
+        (7, name, 1, "m1", "gold", 5, DAY_2) for name in ("a.csv", "c.csv")
+    ]
+    assert sorted(tuples(tables.read(ingest.QUARANTINE))) == [
+        (7, "a.csv", 2, "bad", "bad line"),
+        (7, "b.csv.gz", 0, "unreadable", None),
+    ]
     assert files_in(tables.tree.subtree("unreadable")) == {"7/b.csv.gz": b"not gzip"}
 
 
@@ -71,24 +76,37 @@ def test_a_collection_stopped_while_deleting_still_accounts_for_its_files(spark,
     fill(trees["1"], {"out/a.csv": b"1", "out/notes.txt": b"2"})
     with pytest.raises(Stopped):
         collect_files(feeds, trees, StopsBefore("removed-files", spark, str(tmp_path)))
-    assert tuples(collect_files(feeds, trees, Journal(spark, str(tmp_path))).select("name", "status")) == [("a.csv", "done")]
+    assert tuples(
+        collect_files(feeds, trees, Journal(spark, str(tmp_path))).select("name", "status")
+    ) == [("a.csv", "done")]
     assert (files_in(trees[LANDING]), files_in(trees["1"])) == ({"7/a.csv": b"1"}, {"out/notes.txt": b"2"})
 
 
 def test_a_second_mirror_run_writes_nothing(feeds, trees):
     fill(trees["1"], {"out/new": b"1", "out/same": b"2", "out/other": b"3"})
-    fill(trees[STORE], {"mirror/same": b"2", "mirror/other": b"4", "mirror/old": b"5", "mirror/sub/f": b"6"}, modified_time=9)
+    fill(
+        trees[STORE],
+        {"mirror/same": b"2", "mirror/other": b"4", "mirror/old": b"5", "mirror/sub/f": b"6"},
+        modified_time=9,
+    )
     outcomes = dict(tuples(mirror_inboxes(feeds, trees).select("name", "outcome")))
     assert outcomes == {"new": "added", "same": "kept", "other": "replaced", "old": "removed"}
     assert {row.outcome for row in mirror_inboxes(feeds, trees).collect()} == {"kept"}
-    assert files_in(trees[STORE]) == {"mirror/new": b"1", "mirror/same": b"2", "mirror/other": b"3", "mirror/sub/f": b"6"}
+    assert files_in(trees[STORE]) == {
+        "mirror/new": b"1",
+        "mirror/same": b"2",
+        "mirror/other": b"3",
+        "mirror/sub/f": b"6",
+    }
     assert Path(trees[STORE].root, "mirror/same").stat().st_mtime == 9
 
 
 def test_no_control_file_vouches_for_a_failed_upload(feeds, trees):
     fill(trees[STORE], {"outbox/a.csv": b"", "outbox/b.csv": b""})
     fill(trees["2"], {"8/b.csv": None})
-    assert dict(tuples(upload_with_control_files(feeds, trees).select("name", "status"))) == {"a.csv": "done", "b.csv": "failed"}
+    assert dict(
+        tuples(upload_with_control_files(feeds, trees).select("name", "status"))
+    ) == {"a.csv": "done", "b.csv": "failed"}
     assert files_in(trees["2"]) == {"8/a.csv": b"", "8/a.csv.md5": b"d41d8cd98f00b204e9800998ecf8427e  a.csv\n"}
 
 
@@ -97,7 +115,9 @@ def test_a_stopped_archive_run_is_finished_by_the_next(spark, trees, tmp_path):
     arguments = (spark, trees, "landing", "archive", DAY_1)
     with pytest.raises(Stopped):
         archive_files(*arguments, StopsBefore("receipts", spark, str(tmp_path)))
-    assert tuples(archive_files(*arguments, Journal(spark, str(tmp_path)))) == [("landing/7/a", "archive/2023/11/14/7/a", "archived")]
+    assert tuples(archive_files(*arguments, Journal(spark, str(tmp_path)))) == [
+        ("landing/7/a", "archive/2023/11/14/7/a", "archived")
+    ]
     assert files_in(trees[STORE]) == {"archive/2023/11/14/7/a": b"1"}
 
 
@@ -139,7 +159,9 @@ def test_untouched_days_are_not_written_again(spark, table, trees):
     progress, first = VersionedTable(spark), [(1, DAY_1, DAY_2), (2, DAY_2, DAY_2)]
     table_exports.refresh_daily_files(table(ROWS, *first), ["row_id"], trees, "{date}.csv.gz", progress)
     fill(trees[STORE], {"20250302.csv.gz": b"left alone"})
-    table_exports.refresh_daily_files(table(ROWS, *first, (3, DAY_1, DAY_3)), ["row_id"], trees, "{date}.csv.gz", progress)
+    table_exports.refresh_daily_files(
+        table(ROWS, *first, (3, DAY_1, DAY_3)), ["row_id"], trees, "{date}.csv.gz", progress
+    )
     files = files_in(trees[STORE])
     assert files["20250302.csv.gz"] == b"left alone"
     assert sorted(gzip.decompress(files["20250301.csv.gz"]).split()) == [b"1", b"3", b"row_id"]
@@ -148,5 +170,8 @@ def test_untouched_days_are_not_written_again(spark, table, trees):
 def test_a_late_scan_is_counted_but_does_not_undo_a_newer_one(spark, table):
     catalog = VersionedTable(spark)
     for scans in ([(DAY_1, 1), (DAY_3, None)], [(DAY_2, 2), (DAY_3, None)]):
-        merge_listings(table(SCHEMAS["remote_listings"], *[(7, 1, at, "d/a", "a", size, at.day, False) for at, size in scans]), catalog)
+        merge_listings(
+            table(SCHEMAS["remote_listings"], *[(7, 1, at, "d/a", "a", size, at.day, False) for at, size in scans]),
+            catalog,
+        )
     assert tuples(read_catalog(catalog)) == [(7, "a", DAY_1, DAY_3, 3, 2, 3, True)]

@@ -50,7 +50,10 @@ def test_an_older_request_that_comes_late_overwrites_nothing(spark, trees, tmp_p
     newer = {"request_id": 1, "op": "put", "src": "new", "dest_endpoint_id": 1, "dest": "a/x", "requested_at": NOON}
     requests.add(newer)
     job.drain(checkpoint)
-    requests.add(newer | {"request_id": 2, "src": "old", "requested_at": NOON - timedelta(1)}, newer | {"request_id": 3, "src": "absent"})
+    requests.add(
+        newer | {"request_id": 2, "src": "old", "requested_at": NOON - timedelta(1)},
+        newer | {"request_id": 3, "src": "absent"},
+    )
     job.drain(checkpoint)
     assert files_in(trees["1"]) == {"x": b"new"}
     assert tuples(inbox_winners(tables).select("request_id", "n_requests")) == [(1, 2)]
@@ -70,7 +73,9 @@ def test_a_verdict_improves_as_sightings_come_in(spark, tmp_path, checkpoint):
     log, listings = (Source(spark, tmp_path, name) for name in ("transfer_log", "remote_listings"))
     tables = VersionedTable(spark)
     job = confirm_uploads(log.stream, listings.stream, tables)
-    log.add({"attempt_id": 1, "op": "put", "status": "done", "endpoint_id": 1, "dest": "x", "bytes": 5, "ended_at": NOON})
+    log.add(
+        {"attempt_id": 1, "op": "put", "status": "done", "endpoint_id": 1, "dest": "x", "bytes": 5, "ended_at": NOON}
+    )
     last_moment = NOON + timedelta(hours=48)
     for listed_at, size, expected in (
         (last_moment + timedelta(microseconds=1), 5, ("unseen", None)),

@@ -79,7 +79,9 @@ def test_a_broken_copy_leaves_the_earlier_target_and_no_debris(table, trees):
     fill(trees[STORE], {"flaky": b"whole", "sound": b"whole"})
     fill(trees["1"], {"flaky": b"earlier"})
     unreliable = trees.with_tree(STORE, BreaksWhileReading(trees[STORE].uri))
-    receipts = copy_files(table(UPLOADS, ("flaky", "1", "flaky"), ("sound", "1", "sound")), unreliable, on_error="report")
+    receipts = copy_files(
+        table(UPLOADS, ("flaky", "1", "flaky"), ("sound", "1", "sound")), unreliable, on_error="report"
+    )
     assert statuses(receipts) == {"flaky": "failed", "sound": "done"}
     assert files_in(trees["1"]) == {"flaky": b"earlier", "sound": b"whole"}
 
