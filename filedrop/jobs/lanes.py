@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filedrop.operators.copying import run_copies
 from filedrop.operators.running import with_running
 from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 from filedrop.session import task_count
+from filedrop.state import Journal
+from filedrop.trees import STORE, Trees
 
 DEFAULT_LANES = 4
 OPENING_COST_BYTES = 1024
@@ -20,7 +23,7 @@ def assign_lanes(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     An endpoint's files are laid along a line by cost, and the line is cut into equal lengths. A
     file goes to the lane in which it starts, so no lane exceeds its share by more than one file.
     """
-    costed = keep(files.selectExpr("endpoint_id", "path", "size", f"size + {OPENING_COST_BYTES} AS cost"))
+    costed = keep(files.selectExpr("endpoint_id", "path", "size", f"zeroifnull(size) + {OPENING_COST_BYTES} AS cost"))
     shares = (
         costed.groupBy("endpoint_id")
         .agg(F.sum("cost").alias("total"))
@@ -31,3 +34,20 @@ def assign_lanes(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     lined_up = with_running(costed, ["endpoint_id"], stretch, ["path"], cost_so_far=(F.sum, F.col("cost")))
     lane = "int(CAST(cost_so_far - cost AS DECIMAL(20)) * lanes DIV total) + 1 AS lane"
     return look_up(lined_up, shares, ["endpoint_id"]).selectExpr("endpoint_id", "path", "size AS bytes", lane)
+
+
+def back_up_files(entries: DataFrame, endpoints: DataFrame, trees: Trees, journal: Journal | None = None) -> DataFrame:
+    """Copy the files of a listing of endpoints to ``<endpoint_id>/<path>`` in the store, lane by lane.
+
+    Spreading files by name would leave one connection with several of the largest by chance.
+    """
+    journal = journal or Journal(entries.sparkSession)
+    plan = journal.once("plan", lambda: assign_lanes(entries.where("NOT is_dir"), endpoints))
+    routes = plan.selectExpr(
+        "*",
+        "string(endpoint_id) AS src_tree",
+        "path AS src",
+        f"'{STORE}' AS dest_tree",
+        "concat(endpoint_id, '/', path) AS dest",
+    )
+    return run_copies(routes, trees, journal, ["src_tree"])

@@ -13,10 +13,9 @@ Further columns describe the file and are passed on to its receipt.
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO
 
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 
 from filedrop.operators.parquet_footer import joined_footer, read_footer
 from filedrop.operators.receipts import DONE, OUTCOME, failure
-from filedrop.operators.tasks import Connections, in_lanes, map_batches, map_files, reduce_runs, values_of
-from filedrop.scratch import execute, first_row, keep
+from filedrop.operators.tasks import Connections, for_each_row, in_lanes, map_batches, reduce_runs, values_of
+from filedrop.scratch import first_row, keep
 from filedrop.storage import Storage, Tree, read_chunks
 from filedrop.trees import Trees
 
@@ -59,7 +58,7 @@ def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[Da
         return run(_finished(layout, trees, assembly))
 
     def for_each(rows: DataFrame, action) -> None:
-        execute(map_files(in_lanes(rows, trees, by=rows.columns), trees, action, rows.columns, "acted BOOLEAN"))
+        for_each_row(in_lanes(rows, trees, by=rows.columns), trees, action)
 
     large_files = large.select("tree", "path").distinct()
     try:
@@ -89,37 +88,30 @@ class _Assembly:
         self._parallel_fill_bytes = parallel_fill_bytes
         self._token = uuid.uuid4().hex
 
-    def _partial(self, path: str) -> str:
-        name = hashlib.sha256(f"{self._token}/{path}".encode()).hexdigest()
-        return posixpath.join(posixpath.dirname(path), f".{name}.partial")
-
     def begin(self, connections: Connections, tree: str, path: str):
         """Make the empty file that tasks fill. If that is refused, ``finish`` reports why."""
-        try:
-            if connections[tree].writes_in_place:
-                connections[tree].create(self._partial(path)).close()
-        except OSError:
-            return (False,)
-        return (True,)
+        with suppress(OSError):
+            target = connections[tree]
+            if target.writes_in_place:
+                target.create(target.partial_name(path, self._token)).close()
 
     def fill(self, connections: Connections, tree: str, path: str, piece: str, start: int, length: int, offset: int):
-        begun = connections[tree].stat(self._partial(path)) is not None
-        if begun:
-            with connections[tree].open_in_place(self._partial(path)) as out:
+        target = connections[tree]
+        if target.stat(partial := target.partial_name(path, self._token)):
+            with target.open_in_place(partial) as out:
                 out.seek(offset)
                 _write_pieces(connections[_SOURCE], [(piece, start, length, offset)], out, with_footer=False)
-        return (begun,)
 
     def abandon(self, connections: Connections, tree: str, path: str):
-        connections[tree].abandon(self._partial(path))
-        return (True,)
+        connections[tree].abandon(connections[tree].partial_name(path, self._token))
 
     def finish(self, connections: Connections, file: dict, slices: Iterator[pa.RecordBatch]):
+        """Close and name a file that tasks have filled, or else write all of it now."""
         pieces = chain.from_iterable(values_of(batch, _PIECE) for batch in slices)
-        path, size, partial = file["path"], file["file_bytes"], self._partial(file["path"])
+        path, size = file["path"], file["file_bytes"]
         try:
             source, target = connections[_SOURCE], connections[file["tree"]]
-            if size > self._parallel_fill_bytes and target.stat(partial):
+            if size > self._parallel_fill_bytes and target.stat(partial := target.partial_name(path, self._token)):
                 footer = _footer(source, pieces) if file["needs_footer"] else b""
                 return DONE, _close_filled(target, partial, path, size, footer), None
             with target.publish(path) as out:

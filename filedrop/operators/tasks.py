@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filedrop.functions.sql import sql_name, sql_text
-from filedrop.scratch import ship_package
+from filedrop.scratch import execute, ship_package
 from filedrop.session import parse_schema, task_count
 from filedrop.storage import Storage
 from filedrop.trees import Trees
@@ -71,7 +71,8 @@ def in_lanes(
     If ``by`` has a column ``lane``, rows go by that number and not by their hash.
     """
     tasks, limits = task_count(rows.sparkSession), trees.connection_limits
-    lane = "lane" if "lane" in by else f"xxhash64({', '.join(map(sql_name, [*on, *by]))})"
+    hashed = on if "lane" in by else [*on, *by]
+    lane = f"bigint(hash({', '.join(map(sql_name, hashed))})){' + lane' if 'lane' in by else ''}"
     if limits:
         lane = f"pmod({lane}, least({tasks}, {', '.join(_look_up(limits, column) for column in on)}))"
         if len(on) == 1:
@@ -158,6 +159,11 @@ def map_files(
     return map_batches(rows, work, carry, outputs)
 
 
+def for_each_row(rows: DataFrame, trees: Trees, action: Callable[..., None]) -> None:
+    """Run ``action(connections, *columns)`` for every row, now."""
+    execute(expand_files(rows, trees, lambda *values: action(*values) or (), rows.columns, "nothing INT", carry=[]))
+
+
 def reduce_runs(
     batches: Iterable[pa.RecordBatch],
     action: Callable[[dict, Iterator[pa.RecordBatch]], tuple],

@@ -134,6 +134,15 @@ def export_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_totals(records, "file_name", "feed_id").withColumn("n_entries", F.lit(entries.count()))
 
 
+def export_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the line items as one gzip CSV file; give the control totals that its recipient should find."""
+    items = spread(read_table(spark, data_dir, "lineitem"))
+    records = read_export(spark, export(items, output_path(spark, "line_items.csv.gz")), items.schema)
+    return records.groupBy(F.expr("trunc(date(l_shipdate), 'month') AS ship_month")).agg(
+        F.expr("count(*) AS n_items"), F.expr("sum(bigint(round(l_extendedprice * 100))) AS total_cents")
+    )
+
+
 def export_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver orders and revenue by priority as ``order_summary.csv.gz``."""
     return publish_order_summary(spark, data_dir, output_path(spark, "order_summary.csv.gz"))

@@ -55,6 +55,11 @@ FROM outbound_rows WHERE opted_in GROUP BY feed_id
 UNION ALL
 SELECT 'audience.csv.gz', feed_id, {AMOUNT_TOTALS}, 2 FROM outbound_rows GROUP BY feed_id"""
 
+LINE_ITEM_TOTALS = """
+SELECT date_trunc('month', l_shipdate)::DATE AS ship_month, count(*) AS n_items,
+       sum(round(l_extendedprice * 100)::BIGINT)::BIGINT AS total_cents
+FROM lineitem GROUP BY ship_month"""
+
 ORDER_SUMMARY = """
 SELECT o_orderpriority, count(*) AS n_orders,
        sum(CASE WHEN isfinite(o_totalprice) THEN round(o_totalprice * 100)::BIGINT END)::BIGINT AS total_cents

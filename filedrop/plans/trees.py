@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from filedrop.functions.paths import depth, parent
 from filedrop.jobs.housekeeping import archive_files, purge_and_prune, purge_by_retention, recover_staging_folders
 from filedrop.jobs.inventory import colliding_names, describe_snapshot, duplicate_files, take_inventory, usage_by_folder
-from filedrop.jobs.lanes import assign_lanes
+from filedrop.jobs.lanes import assign_lanes, back_up_files
 from filedrop.operators.contents import with_checksum
 from filedrop.operators.export import export
 from filedrop.operators.listing import with_exists
-from filedrop.plans.sandbox import SNAPSHOT_TIME, output_path, sandbox, walk_endpoints
+from filedrop.plans.sandbox import SNAPSHOT_TIME, output_path, sandbox, walk_endpoints, with_target_checksum
 from filedrop.sources.exported import read_export
 from filedrop.sources.tables import read_table
 
@@ -98,3 +98,10 @@ def find_colliding_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_transfer_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the download of all remote files evenly among each endpoint's connections."""
     return assign_lanes(_snapshot_files(spark, data_dir, "remote_files"), read_table(spark, data_dir, "endpoints"))
+
+
+def back_up_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every file of every endpoint into the store over balanced lanes; show each copy's checksum."""
+    endpoints, trees = read_table(spark, data_dir, "endpoints"), sandbox(spark, data_dir, "endpoints", "remote_files")
+    receipts = back_up_files(walk_endpoints(endpoints, trees), endpoints, trees)
+    return with_target_checksum(receipts, trees).select("endpoint_id", "path", "status", "bytes", "sha256")

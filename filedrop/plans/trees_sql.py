@@ -63,6 +63,11 @@ SELECT tree::BIGINT AS endpoint_id, path, len(string_split(path, '/'))::INT AS d
        if(is_dir, (SELECT count(*) FROM entries c WHERE c.tree = e.tree AND c.folder = e.path), NULL) AS n_entries
 FROM entries e WHERE {known("try_cast(tree AS BIGINT)")}"""
 
+BACKUP_COPIES = f"""
+WITH {TREES}
+SELECT endpoint_id, path, 'done' AS status, size AS bytes, sha256
+FROM files JOIN endpoints ON tree = endpoint_id::VARCHAR"""
+
 FOLDER_USAGE = f"""
 WITH {_STORE}
 SELECT f.path AS folder, len(string_split(f.path, '/'))::INT AS depth, count(*) FILTER (e.folder = f.path) AS n_entries,

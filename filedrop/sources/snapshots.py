@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from filedrop.functions.paths import clean_path
-from filedrop.operators.tasks import Connections, expand_files
-from filedrop.scratch import execute
+from filedrop.operators.tasks import Connections, for_each_row
 from filedrop.sources.tables import spread
 from filedrop.trees import Trees
 
@@ -28,8 +27,6 @@ def restore_snapshot(snapshot: DataFrame, trees: Trees) -> None:
             with storage.create(path) as out:
                 out.write(content or b"")
             storage.set_modified_time(path, modified_time)
-        return ()
 
-    inputs = ["tree", "path", "is_dir", "modified_time", "content"]
-    rows = snapshot.select(*inputs).where(trees.knows("tree") & clean_path("path").isNotNull())
-    execute(expand_files(spread(rows), trees, restore, inputs, "restored BOOLEAN", carry=["tree"]))
+    rows = snapshot.where(trees.knows("tree") & clean_path("path").isNotNull())
+    for_each_row(spread(rows.select("tree", "path", "is_dir", "modified_time", "content")), trees, restore)

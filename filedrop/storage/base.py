@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from typing import BinaryIO, NamedTuple, Self
+from itertools import count, takewhile
+from typing import TYPE_CHECKING, BinaryIO, NamedTuple, Self
+
+if TYPE_CHECKING:
+    from filedrop.storage.tree import Tree
 
 CHUNK_BYTES = 256 * 1024
 
@@ -42,9 +46,9 @@ class Storage(ABC):
 
     writes_in_place = False
 
-    def __init__(self, root: str, is_working_tree: bool):
-        self._root = root
-        self._is_working_tree = is_working_tree
+    def __init__(self, tree: Tree, root: str | None = None):
+        self._tree = tree
+        self._root = root or tree.root
 
     def __enter__(self) -> Self:
         return self
@@ -97,9 +101,11 @@ class Storage(ABC):
     def publish(self, path: str) -> Iterator[BinaryIO]:
         """Write a file that appears under its name only once it is complete.
 
-        Each attempt has a hidden name of its own, so retries and namesakes never mix.
+        Each attempt takes the next free one of this run's hidden names for the path. So attempts
+        and namesakes never mix, and a retry finds and removes what a lost executor left behind.
         """
-        partial = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial")
+        leftovers = list(takewhile(self.stat, (self.partial_name(path, str(attempt)) for attempt in count())))
+        partial = self.partial_name(path, str(len(leftovers)))
         try:
             with self.create(partial) as out:
                 yield out
@@ -109,6 +115,14 @@ class Storage(ABC):
         except BaseException:
             self.abandon(partial)
             raise
+        finally:
+            for leftover in reversed(leftovers):
+                self.abandon(leftover)
+
+    def partial_name(self, path: str, attempt: str) -> str:
+        """A hidden name beside ``path`` that no other path, attempt or run uses."""
+        name = hashlib.sha256(f"{self._tree.run_token}/{attempt}/{path}".encode()).hexdigest()[:32]
+        return posixpath.join(posixpath.dirname(path), f".{name}.partial")
 
     def complete(self, partial: str, path: str, size: int) -> None:
         """Give a partial file its final name, after checking that all its bytes were stored."""
@@ -157,7 +171,7 @@ class Storage(ABC):
         self._remove_all("")
 
     def _require_working_tree(self) -> None:
-        if not self._is_working_tree:
+        if not self._tree.is_working_tree:
             raise PermissionError("files are removed only from working trees that this run made")
 
     def _full(self, path: str) -> str:

@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import TYPE_CHECKING, BinaryIO
 
 from pyarrow import fs
 
 from filedrop.storage.base import Entry, Storage
 from filedrop.storage.credentials import secret
 
-SCHEMES = ("s3", "s3a", "gs", "hdfs")
+if TYPE_CHECKING:
+    from filedrop.storage.tree import Tree
 
 
-def connect(scheme: str, host: str, root: str, credentials: str, is_working_tree: bool) -> Storage:
-    """Open a bucket or cluster. Without configured keys, the provider's default login applies."""
-    if scheme == "hdfs":
-        system = fs.HadoopFileSystem.from_uri(f"hdfs://{host or 'default'}")
-        return ArrowStorage(system, root, is_working_tree)
-    if scheme == "gs":
-        system = fs.GcsFileSystem(project_id=secret(credentials, "project_id"))
-    else:
-        system = fs.S3FileSystem(
-            access_key=secret(credentials, "access_key"),
-            secret_key=secret(credentials, "secret_key"),
-            region=secret(credentials, "region"),
-        )
-    return ArrowStorage(system, f"{host}{root}".rstrip("/"), is_working_tree)
+def _file_system(tree: Tree) -> fs.FileSystem:
+    """Without configured keys, the provider's default login applies."""
+    if tree.scheme == "hdfs":
+        return fs.HadoopFileSystem(f"hdfs://{tree.host}" if tree.host else "default", port=0)
+    if tree.scheme == "gs":
+        return fs.GcsFileSystem(project_id=secret(tree.credentials, "project_id"))
+    return fs.S3FileSystem(
+        access_key=secret(tree.credentials, "access_key"),
+        secret_key=secret(tree.credentials, "secret_key"),
+        region=secret(tree.credentials, "region"),
+    )
 
 
 def _entry(info: fs.FileInfo) -> Entry | None:
@@ -41,9 +39,10 @@ def _entry(info: fs.FileInfo) -> Entry | None:
 class ArrowStorage(Storage):
     """A tree on any Arrow file system. Bytes pass unchanged, whatever a name ends in."""
 
-    def __init__(self, system: fs.FileSystem, root: str, is_working_tree: bool):
-        super().__init__(root, is_working_tree)
-        self._system = system
+    def __init__(self, tree: Tree):
+        # Arrow takes a bucket as the first name of a path.
+        super().__init__(tree, tree.root if tree.scheme == "hdfs" else f"{tree.host}{tree.root}".rstrip("/"))
+        self._system = _file_system(tree)
 
     def stat(self, path: str) -> Entry | None:
         return _entry(self._system.get_file_info(self._full(path)))

@@ -7,11 +7,14 @@ import posixpath
 import stat
 from collections.abc import Iterator
 from contextlib import suppress
-from typing import BinaryIO
+from typing import TYPE_CHECKING, BinaryIO
 
 from filedrop.storage.base import Entry, Storage
 from filedrop.storage.credentials import private_key, secret
 
+if TYPE_CHECKING:
+    from filedrop.storage.tree import Tree
+
 DEFAULT_PORT = 22
 TIMEOUT_SECONDS = 60
 READ_AHEAD_BYTES = 4 * 1024 * 1024
@@ -79,12 +82,12 @@ class SftpStorage(Storage):
 
     writes_in_place = True
 
-    def __init__(self, address: str, root: str, credentials: str, is_working_tree: bool):
-        super().__init__(root, is_working_tree)
+    def __init__(self, tree: Tree):
+        super().__init__(tree)
         ssh = _paramiko()
-        host, _, port = address.partition(":")
+        host, _, port = tree.host.partition(":")
         self._client = ssh.SSHClient()
-        self._client.load_system_host_keys(secret(credentials, "known_hosts_file"))
+        self._client.load_system_host_keys(secret(tree.credentials, "known_hosts_file"))
         self._client.set_missing_host_key_policy(ssh.RejectPolicy())
         try:
             self._client.connect(
@@ -93,7 +96,7 @@ class SftpStorage(Storage):
                 timeout=TIMEOUT_SECONDS,
                 allow_agent=False,
                 look_for_keys=False,
-                **_login(credentials),
+                **_login(tree.credentials),
             )
             self._sftp = self._client.open_sftp()
         except (ssh.SSHException, OSError) as error:

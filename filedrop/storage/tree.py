@@ -7,14 +7,21 @@ import posixpath
 import re
 import uuid
 
-from filedrop.storage import buckets
 from filedrop.storage.base import Storage
+from filedrop.storage.buckets import ArrowStorage
 from filedrop.storage.mounted import MountedStorage
 from filedrop.storage.sftp import SftpStorage
 
 # URIs are literal, as in Hadoop: "%", "?" and "#" are ordinary characters of a name.
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?=/)(?://(?P<host>[^/]*))?(?P<root>.*)", re.DOTALL)
-_SCHEMES = ("file", "sftp", *buckets.SCHEMES)
+_STORAGES = {
+    "file": MountedStorage,
+    "sftp": SftpStorage,
+    "s3": ArrowStorage,
+    "s3a": ArrowStorage,
+    "gs": ArrowStorage,
+    "hdfs": ArrowStorage,
+}
 
 
 def has_scheme(path: str) -> bool:
@@ -31,13 +38,14 @@ class Tree:
     def __init__(self, uri: str, max_connections: int | None = None, credentials: str | None = None):
         parts = _URI.fullmatch(uri if has_scheme(uri) else f"file://{os.path.abspath(uri)}")
         self.scheme, self.host = parts["scheme"], parts["host"] or ""
-        if self.scheme not in _SCHEMES:
-            raise ValueError(f"unsupported scheme {self.scheme!r}; use one of {', '.join(_SCHEMES)}")
+        if self.scheme not in _STORAGES:
+            raise ValueError(f"unsupported scheme {self.scheme!r}; use one of {', '.join(_STORAGES)}")
         if "@" in self.host:
             raise ValueError("a URI must not hold a login; configure credentials instead")
         self.root = parts["root"].rstrip("/") or "/"
         self.max_connections = max_connections
         self.credentials = credentials or self.host.partition(":")[0]
+        self.run_token = uuid.uuid4().hex
         self._is_working_tree = False
 
     def __repr__(self) -> str:
@@ -62,7 +70,7 @@ class Tree:
             raise ValueError(f"not a folder name: {name!r}")
         limit = self.max_connections if max_connections is None else max_connections
         tree = Tree(self.locate(name), limit, self.credentials)
-        tree._is_working_tree = self._is_working_tree
+        tree.run_token, tree._is_working_tree = self.run_token, self._is_working_tree
         return tree
 
     def new_working_tree(self, purpose: str) -> Tree:
@@ -74,11 +82,7 @@ class Tree:
         return tree
 
     def connect(self) -> Storage:
-        if self.scheme == "file":
-            return MountedStorage(self.root, self._is_working_tree)
-        if self.scheme == "sftp":
-            return SftpStorage(self.host, self.root, self.credentials, self._is_working_tree)
-        return buckets.connect(self.scheme, self.host, self.root, self.credentials, self._is_working_tree)
+        return _STORAGES[self.scheme](self)
 
 
 def split_file_uri(uri: str) -> tuple[Tree, str]:

@@ -23,7 +23,11 @@ from filedrop.functions.times import seconds_of
 from filedrop.session import parse_schema
 from filedrop.sources.tables import SCHEMAS
 
-ALL_SCHEMAS = {**SCHEMAS, "orders": "o_orderkey BIGINT, o_totalprice DOUBLE, o_orderpriority STRING"}
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    "orders": "o_orderkey BIGINT, o_totalprice DOUBLE, o_orderpriority STRING",
+    "lineitem": "l_orderkey BIGINT, l_extendedprice DOUBLE, l_shipdate TIMESTAMP_NTZ",
+}
 
 TEXT_PIECES = [
     "a",
@@ -317,6 +321,7 @@ class _Maker:
             "transfer_requests": self.with_copies(self.transfer_requests()),
             "remote_listings": self.with_copies(self.listings()),
             "transfer_log": self.with_copies([self.attempt(attempt_id) for attempt_id in range(900)]),
+            "lineitem": [(key, self.maybe(key / 8), self.maybe(self.time())) for key in range(60)],
             "orders": [
                 (key, self.pick(*prices), self.pick("1-URGENT", " 1-urgent ", "", "\\N", 'a,"b"\n', None))
                 for key in range(60)

@@ -31,6 +31,7 @@ PLANS_AND_SQL = [
     (exports.export_csv_dialect, exports_sql.DIALECT_LINES),
     (exports.export_sorted, exports_sql.RECORDS_IN_TIME_ORDER),
     (exports.export_overwrite, exports_sql.TOTALS_AFTER_OVERWRITE),
+    (exports.export_line_items, exports_sql.LINE_ITEM_TOTALS),
     (exports.export_order_summary, exports_sql.ORDER_SUMMARY),
     (export_sets.export_feed_files, export_sets_sql.FEED_FILE_TOTALS),
     (export_sets.export_to_object_stores, export_sets_sql.BUCKET_OBJECT_TOTALS),
@@ -63,6 +64,7 @@ PLANS_AND_SQL = [
     (trees.recover_staged_exports, trees_sql.RECOVERY_OUTCOMES),
     (trees.export_store_inventory, trees_sql.STORE_INVENTORY),
     (trees.walk_remote_trees, trees_sql.REMOTE_ENTRIES),
+    (trees.back_up_endpoints, trees_sql.BACKUP_COPIES),
     (trees.folder_usage, trees_sql.FOLDER_USAGE),
     (trees.find_duplicate_files, trees_sql.DUPLICATE_FILES),
     (trees.find_colliding_names, trees_sql.COLLIDING_NAMES),

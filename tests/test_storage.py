@@ -55,6 +55,14 @@ def test_an_unfinished_file_never_has_its_name(tree):
     assert not files_in(tree)
 
 
+def test_a_retry_removes_what_a_lost_attempt_left_but_not_another_runs_file(tree):
+    with tree.connect() as storage, Tree(tree.uri).connect() as other_run:
+        for owner in (storage, other_run):
+            owner.create(owner.partial_name("x", "0")).close()
+        put(storage, "x", b"whole")
+        assert files_in(tree) == {"x": b"whole", other_run.partial_name("x", "0"): b""}
+
+
 def test_describing_and_listing(tree):
     with tree.connect() as storage:
         put(storage, "d/_f", b"abc")

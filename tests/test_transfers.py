@@ -1,12 +1,15 @@
 """Moves and copies: guards, partial failure, repetition and resumption."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filedrop import STORE, Journal, RunPaused, Tree, copy_files, deliver_files, move_files, rotate_files
+from filedrop.operators import copying
 from tests.support import StopsBefore, Stopped, files_in, fill, tuples
 
 MOVES = "src STRING, dest STRING"
@@ -35,6 +38,34 @@ class BreaksWhileReading(Tree):
         return storage
 
 
+class LosesItsWorker(Tree):
+    """A tree whose first worker dies just before its third file would appear. Arrivals are logged."""
+
+    def connect(self):
+        copying.PROGRESS_SECONDS = 0
+        storage, arrivals = super().connect(), count(1)
+        complete = storage.complete
+
+        def complete_or_die(partial, path, size):
+            if next(arrivals) == 3 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            complete(partial, path, size)
+            with open(f"{self.root}.log", "a") as log:
+                print(path, file=log)
+
+        storage.complete = complete_or_die
+        return storage
+
+
+def test_a_lost_worker_leaves_no_debris_and_no_file_is_sent_twice(table, trees, tmp_path):
+    contents = files_in(fill(trees[STORE], {name: name.encode() for name in "abcde"}))
+    trees = trees.with_tree("1", LosesItsWorker(str(tmp_path / "inbox"), max_connections=1))
+    receipts = copy_files(table(UPLOADS, *[(name, "1", name) for name in contents]), trees)
+    assert statuses(receipts) == dict.fromkeys(contents, "done")
+    assert files_in(trees["1"]) == contents
+    assert sorted((tmp_path / "inbox.log").read_text().split()) == sorted(contents)
+
+
 def test_conflicts_raise_before_any_file_changes(table, trees):
     before = files_in(fill(trees[STORE], {"a": b"1", "b": b"2", "c": b"3"}))
     with pytest.raises(ValueError, match="conflicts"):
