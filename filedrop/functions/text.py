@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ def folded(text: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def fold(values: pd.Series) -> pd.Series:
-        return values.astype("string").str.normalize("NFC").str.lower()
+        return values.map(lambda value: unicodedata.normalize("NFC", value).lower(), na_action="ignore")
 
     is_ascii = F.length(text) == F.octet_length(text)
     return F.coalesce(fold(F.when(~is_ascii, F.concat(text))), F.lower(text))

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from filedrop.functions.times import time_bucket
 from filedrop.operators.chains import follow_chains
-from filedrop.operators.running import with_next_event, with_place, with_running
+from filedrop.operators.running import with_next_event, with_running, with_running_in_order
 from filedrop.operators.skew import look_up
 from filedrop.scratch import keep, keep_table
 
 MAX_ATTEMPTS = 5
 MIN_OUTAGE_FAILURES = 5
 
-_ATTEMPTS_PER_BUCKET = 50_000
-
 
 def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt, with ``attempt_id`` and the given SQL columns.
@@ -108,9 +106,8 @@ def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFram
     """
     decided = log.where("endpoint_id IS NOT NULL AND status IN ('done', 'failed')")
     attempts = distinct_attempts(decided, "endpoint_id", "transfer_id", "started_at", "status = 'done' AS is_done")
-    placed = with_place(attempts, ["endpoint_id", "started_at", "attempt_id"])
-    stretch = F.expr(f"place DIV {_ATTEMPTS_PER_BUCKET}")
-    counted = with_running(placed, ["endpoint_id"], stretch, ["place"], n_done=(F.sum, F.expr("bigint(is_done)")))
+    successes = F.sum, F.expr("bigint(is_done)")
+    counted = with_running_in_order(attempts, ["endpoint_id"], ["started_at", "attempt_id"], n_done=successes)
     runs = counted.groupBy("endpoint_id", F.expr("n_done - int(is_done) AS run_no")).agg(
         F.expr("min(struct(started_at, attempt_id)).attempt_id AS first_attempt_id"),
         F.expr("min(started_at) AS began_at"),

@@ -52,7 +52,7 @@ def upload_with_control_files(feeds: DataFrame, trees: Trees, journal: Journal |
     leaves_room = F.octet_length("name") <= MAX_NAME_BYTES - len(CONTROL_SUFFIX)
     plan = plan_outbox_uploads(feeds, trees, journal, file_format("name").isNotNull() & leaves_room)
     uploads = run_copies(plan, trees, journal, ["dest_tree"])
-    summed = in_lanes(with_checksum(uploads, trees, "md5", tree="src_tree", path="src"), trees, ["dest"], ["dest_tree"])
+    summed = in_lanes(with_checksum(uploads, trees, "md5", tree="src_tree", path="src"), trees, on=["dest_tree"])
     inputs = ["dest_tree", "dest", "name", "md5", "status", "bytes", "error"]
     return journal.once("control-files", lambda: map_files(summed, trees, _write_control_file, inputs, OUTCOME))
 

@@ -65,7 +65,7 @@ def infer_layouts(files: DataFrame) -> DataFrame:
         "position + 1 AS position",
         "coalesce(key, IF(header, get(names, position), NULL), concat('column_', position + 1)) AS column_name",
         "IF(header, body_type, overall_type) AS column_type",
-        "coalesce(try_divide(n_values - IF(header, first_values, 0), n_lines - IF(header, n_files, 0)), 0) AS filled_share",
+        "(n_values - IF(header, first_values, 0)) / greatest(n_lines - IF(header, n_files, 0), 1) AS filled_share",
     )
 
 

@@ -1,4 +1,4 @@
-"""Keep the store and the remote folders tidy: archive, purge, prune and recover."""
+"""Keep the store and the remote folders tidy: archive, purge and prune."""
 
 from __future__ import annotations
 
@@ -7,20 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedrop.functions.paths import depth, parent, self_and_above
+from filedrop.functions.paths import depth, self_and_above
 from filedrop.functions.times import SECONDS_PER_DAY, seconds_of, utc_day
 from filedrop.jobs.feeds import feed_settings, remote_entries
-from filedrop.operators.assembly import assemble, with_offsets
 from filedrop.operators.listing import walk_tree
-from filedrop.operators.removal import remove_emptied_folders, remove_planned_files, require_working_trees
-from filedrop.operators.skew import look_up
+from filedrop.operators.removal import remove_emptied_folders, remove_planned_files
 from filedrop.operators.transfers import move_files
-from filedrop.scratch import keep
 from filedrop.state import Journal
-from filedrop.trees import STORE, Trees
-
-# What a stopped single-file export leaves beside its target: the outermost such folder of a path.
-_STAGING_FOLDER = r"(?s)\A(.*?\.(?:csv|json|parquet)_tmp)/"
+from filedrop.trees import Trees
 
 
 def archive_files(
@@ -38,7 +32,9 @@ def archive_files(
     dest = F.concat_ws("/", F.lit(archive), day, F.expr(f"substr(path, {len(landing.rstrip('/')) + 2})"))
     manifest = files.where(is_due).select(F.col("path").alias("src"), dest.alias("dest"))
     moved = move_files(manifest, trees, journal=journal.section("moves"), on_error="report").selectExpr(
-        "src AS old_path", "IF(status = 'done', dest, src) AS path", "IF(status = 'done', 'archived', 'blocked') AS outcome"
+        "src AS old_path",
+        "IF(status = 'done', dest, src) AS path",
+        "IF(status = 'done', 'archived', 'blocked') AS outcome",
     )
     return moved.unionByName(files.where(~is_due).selectExpr("path AS old_path", "path", "'recent' AS outcome"))
 
@@ -96,51 +92,3 @@ def _prunable(entries: DataFrame, cutoff: int) -> DataFrame:
         .where("goes")
         .selectExpr("tree", "path", "height > 0 AS is_dir", "IF(height > 0, 0, size) AS bytes", "height")
     )
-
-
-def recover_staging_folders(spark: SparkSession, trees: Trees, journal: Journal | None = None) -> DataFrame:
-    """Finish or discard the ``<name>_tmp`` folders that stopped exports left in the store.
-
-    Returns each ``folder``, its ``n_pieces``, ``target`` and ``outcome``. A folder without pieces
-    or ``_SUCCESS`` is discarded. One whose target cannot be written, or that holds several Parquet
-    pieces, is kept. The pieces of any other are joined and published, and only then is it removed.
-    """
-    journal = journal or Journal(spark)
-    staged = journal.once("listing", lambda: _staged_entries(walk_tree(spark, trees)))
-    require_working_trees(staged, trees)
-    folders = staged.groupBy("tree", "folder").agg(
-        F.expr("count_if(is_piece) AS n_pieces"),
-        F.expr("any(is_piece) AND any(is_marker) AS is_complete"),
-        F.expr(
-            "concat(left(folder, length(folder) - 4), IF(contains(min(name) FILTER (WHERE is_piece), '.gz'), '.gz', '')) AS target"
-        ),
-    )
-
-    def publish() -> DataFrame:
-        joinable = folders.where("is_complete AND (n_pieces = 1 OR NOT endswith(folder, '.parquet_tmp'))")
-        pieces = look_up(staged.where("is_piece"), joinable, ["tree", "folder"]).selectExpr(
-            "tree", "folder", "target AS path", "false AS needs_footer", "path AS piece", "0L AS start", "size AS length"
-        )
-        receipts = assemble(keep(with_offsets(pieces, ["piece"])), trees[STORE], trees).select("folder", "status")
-        outcome = "CASE WHEN NOT is_complete THEN 'discarded' WHEN status = 'done' THEN 'published' ELSE 'kept' END"
-        return folders.join(receipts, "folder", "left").select(
-            "folder", "n_pieces", "target", F.expr(outcome).alias("outcome")
-        )
-
-    outcomes = journal.once("outcomes", publish)
-    spent = staged.join(outcomes.where("outcome != 'kept'"), "folder", "semi")
-    remove_planned_files(spent.where("NOT is_dir").selectExpr("tree", "path", "size AS bytes"), trees, journal)
-    remove_emptied_folders(spent.where("is_dir").selectExpr("tree", "path", "folder AS top"), trees, journal)
-    return outcomes
-
-
-def _staged_entries(entries: DataFrame) -> DataFrame:
-    """The entries at or under a staging ``folder``, with its pieces and its marker flagged."""
-    folder = F.regexp_extract(F.expr("IF(is_dir, concat(path, '/'), path)"), _STAGING_FOLDER, 1)
-    directly_inside = ~F.col("is_dir") & (parent("path") == F.col("folder"))
-    return entries.withColumn("folder", folder).where("folder != ''").withColumns(
-        {
-            "is_piece": directly_inside & F.col("name").startswith("part"),
-            "is_marker": directly_inside & (F.col("name") == "_SUCCESS"),
-        }
-    )

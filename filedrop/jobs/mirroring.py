@@ -17,6 +17,8 @@ from filedrop.state import Journal
 from filedrop.storage import read_chunks
 from filedrop.trees import STORE, Trees
 
+_OUTCOME = ["feed_id", "name", "path", "outcome"]
+
 
 def compare_folders(feeds: DataFrame, trees: Trees) -> DataFrame:
     """One row per feed and ``name`` that is a file on either side, with a ``verdict``.
@@ -24,7 +26,7 @@ def compare_folders(feeds: DataFrame, trees: Trees) -> DataFrame:
     The verdict is local_only, remote_only, same or different. Bytes are read only where the sizes
     leave it open, and only up to the first difference.
     """
-    sides = f"inline(array(struct('{STORE}' AS tree, local_dir AS path), struct(remote_tree AS tree, remote_dir AS path)))"
+    sides = f"stack(2, '{STORE}', local_dir, remote_tree, remote_dir) AS (tree, path)"
     entries = list_folders(feeds.selectExpr("feed_id", "remote_tree", "local_dir", sides), trees)
     local, remote = f"tree = '{STORE}' AND NOT is_dir", f"tree != '{STORE}' AND NOT is_dir"
     pairs = (
@@ -68,17 +70,15 @@ def mirror_inboxes(feeds: DataFrame, trees: Trees, journal: Journal | None = Non
     """
     journal = journal or Journal(feeds.sparkSession)
     plan = journal.once("plan", lambda: _mirror_plan(feeds, trees))
-    surplus = plan.where("outcome = 'removed'").selectExpr(
-        "feed_id", "name", "outcome", f"'{STORE}' AS tree", "path", "local_bytes AS bytes"
-    )
+    surplus = plan.where("outcome = 'removed'").selectExpr(*_OUTCOME, f"'{STORE}' AS tree", "local_bytes AS bytes")
     require_working_trees(surplus, trees)
     wanted = plan.where("outcome IN ('added', 'replaced')").selectExpr(
-        "feed_id", "name", "outcome", "path", "remote_tree AS src_tree", "remote_path AS src", f"'{STORE}' AS dest_tree", "path AS dest"
+        *_OUTCOME, "remote_tree AS src_tree", "remote_path AS src", f"'{STORE}' AS dest_tree", "path AS dest"
     )
     copied = run_copies(wanted, trees, journal, ["src_tree"])
     acted = copied.unionByName(remove_planned_files(surplus, trees, journal), allowMissingColumns=True)
-    outcomes = acted.selectExpr("feed_id", "name", "path", "IF(status = 'done', outcome, 'failed') AS outcome")
-    return outcomes.unionByName(plan.where("outcome IN ('kept', 'failed')").select(*outcomes.columns))
+    outcomes = acted.withColumn("outcome", F.expr("IF(status = 'done', outcome, 'failed')")).select(*_OUTCOME)
+    return outcomes.unionByName(plan.where("outcome IN ('kept', 'failed')").select(*_OUTCOME))
 
 
 def _mirror_plan(feeds: DataFrame, trees: Trees) -> DataFrame:

@@ -14,14 +14,13 @@ Further columns describe the file and are passed on to its receipt.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from filedrop.operators.parquet_footer import joined_footer, read_footer
 from filedrop.operators.receipts import DONE, OUTCOME, failure
@@ -37,15 +36,6 @@ _SOURCE = "pieces"
 _PIECE = ["piece", "start", "length", "offset"]
 
 
-def with_offsets(pieces: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``offset`` and ``file_bytes``. The window holds one small row per piece, not its data."""
-    file = Window.partitionBy("tree", "path").orderBy(*order)
-    before = file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    length = F.sum("length")
-    return pieces.withColumns({"offset": F.coalesce(length.over(before), F.lit(0)), "file_bytes": length.over(whole)})
-
-
 def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[DataFrame], T] = keep) -> T:
     """Publish the files of a stored layout. ``run`` computes their receipts, by default to store them.
 
@@ -58,7 +48,7 @@ def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[Da
         return run(_finished(layout, trees, assembly))
 
     def for_each(rows: DataFrame, action) -> None:
-        for_each_row(in_lanes(rows, trees, by=rows.columns), trees, action)
+        for_each_row(in_lanes(rows, trees), trees, action)
 
     large_files = large.select("tree", "path").distinct()
     try:
@@ -77,7 +67,7 @@ def _finished(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFrame
         with Connections(trees) as connections:
             yield from reduce_runs(batches, lambda *file: assembly.finish(connections, *file), carry, schema)
 
-    ordered = in_lanes(layout, trees).sortWithinPartitions("tree", "path", "offset")
+    ordered = in_lanes(layout, trees, by=["path"]).sortWithinPartitions("tree", "path", "offset")
     return map_batches(ordered, work, carry, OUTCOME).drop("file_bytes", "needs_footer")
 
 

@@ -30,7 +30,7 @@ def _with_facts(files, trees, examine, outputs: str, tree: str, path: str) -> Da
             return examine(stream, entry.size)
 
     rows = with_defaults(files, **{tree: STORE}).withColumn("_checked", F.when(trees.knows(tree), clean_path(path)))
-    spread = in_lanes(rows, trees, by=rows.columns, on=[tree])
+    spread = in_lanes(rows, trees, on=[tree])
     return map_files(spread, trees, read_one, [tree, "_checked"], outputs).drop("_checked")
 
 

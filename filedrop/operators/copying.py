@@ -93,7 +93,7 @@ def _copied(plan: DataFrame, trees: Trees, sides: Sequence[str], progress: Tree)
                 outcomes = [_copy(connections, own_progress, *row) for row in values_of(batch, PLANNED)]
                 yield beside(batch.select(carry), outcomes, schema)
 
-    return map_batches(in_lanes(plan, trees, by=carry, on=sides), work, carry, OUTCOME)
+    return map_batches(in_lanes(plan, trees, on=sides), work, carry, OUTCOME)
 
 
 def _copy(connections: Connections, progress: _TaskProgress, src_tree, src, dest_tree, dest, status, size, error):

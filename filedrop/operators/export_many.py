@@ -17,7 +17,7 @@ from filedrop.functions.dialects import by_separator
 from filedrop.functions.names import default_codec, file_format
 from filedrop.functions.paths import clean_path
 from filedrop.operators import skew
-from filedrop.operators.assembly import assemble, with_offsets
+from filedrop.operators.assembly import assemble
 from filedrop.operators.receipts import FAILED, check
 from filedrop.operators.tasks import map_batches, reduce_runs, with_defaults
 from filedrop.scratch import keep, staging_tree
@@ -164,17 +164,22 @@ def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _layout(pieces: DataFrame, trees: Trees) -> DataFrame:
-    """Place the pieces. A bad target fails the job here, before any file is published."""
-    order = [F.col("n_rows") == 0, "task"]
-    file = Window.partitionBy("tree", "path")
+    """Place the pieces, keeping only the first one's header. A bad target fails the job here.
+
+    A file's window holds one small row for each task that wrote some of it, and none of its data.
+    """
+    in_order = Window.partitionBy("tree", "path").orderBy(F.col("n_rows") == 0, "task", "start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    used = pieces.withColumn("is_first", F.row_number().over(in_order) == 1).where("is_first OR n_rows > 0")
+    skipped = "IF(is_first, 0, header_bytes)"
+    used = used.withColumns({"start": F.expr(f"start + {skipped}"), "length": F.expr(f"length - {skipped}")})
     valid = trees.knows("tree") & F.col("format").isNotNull() & (clean_path("path") == F.col("path"))
     refusal = F.raise_error(F.format_string("cannot export to %s in tree %s", "path", "tree"))
-    skipped = F.expr("IF(is_first, 0, header_bytes)")
-    used = pieces.withColumn("is_first", F.row_number().over(file.orderBy(*order)) == 1).where("is_first OR n_rows > 0")
-    used = used.withColumns({"start": F.col("start") + skipped, "length": F.col("length") - skipped})
-    totals = {
+    placement = {
         "format": F.when(valid, F.col("format")).otherwise(refusal),
-        "n_rows": F.sum("n_rows").over(file),
-        "needs_footer": F.expr("format = 'parquet' AND file_bytes > length"),
+        "offset": F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"),
+        "file_bytes": F.sum("length").over(whole_file),
+        "n_rows": F.sum("n_rows").over(whole_file),
+        "needs_footer": (F.col("format") == "parquet") & (F.count("*").over(whole_file) > 1),
     }
-    return with_offsets(used, order).withColumns(totals).drop("task", "header_bytes", "is_first")
+    return used.withColumns(placement).drop("task", "header_bytes", "is_first")

@@ -128,7 +128,7 @@ def with_kind(
         return (entry and (FOLDER if entry.is_dir else FILE),)
 
     rows = with_defaults(rows, **{tree: STORE}).withColumn("_checked", F.when(trees.knows(tree), clean_path(path)))
-    spread = in_lanes(rows, trees, by=rows.columns, on=[tree])
+    spread = in_lanes(rows, trees, on=[tree])
     return map_files(spread, trees, look_up, [tree, "_checked"], f"{into} STRING").drop("_checked")
 
 

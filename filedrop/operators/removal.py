@@ -56,7 +56,7 @@ def plan_deletions(requests: DataFrame, trees: Trees, *, folders: bool) -> DataF
     rows = with_defaults(requests, tree=STORE, recurse=True).withColumns(
         {"valid": cleaned.isNotNull() & trees.knows("tree"), "path": F.coalesce(cleaned, "path")}
     )
-    spread = in_lanes(rows, trees, by=rows.columns)
+    spread = in_lanes(rows, trees)
     assessed = map_files(spread, trees, assess, ["tree", "path", "valid", "recurse"], f"is_dir BOOLEAN, {OUTCOME}")
     return assessed.drop("valid", "recurse")
 
@@ -79,7 +79,7 @@ def remove_planned_files(plan: DataFrame, trees: Trees, journal: Journal) -> Dat
     """Remove the files ``(tree, path, bytes)`` that have no status yet, and store the receipts."""
     plan = with_open_outcomes(plan)
     require_working_trees(plan.where("status IS NULL"), trees)
-    spread, inputs = in_lanes(plan, trees, by=plan.columns), ["tree", "path", "status", "bytes", "error"]
+    spread, inputs = in_lanes(plan, trees), ["tree", "path", "status", "bytes", "error"]
     return journal.once("removed-files", lambda: map_files(spread, trees, _remove_file, inputs, OUTCOME))
 
 

@@ -50,7 +50,7 @@ def _assessed(moves: DataFrame, trees: Trees) -> DataFrame:
         return status, size, error, None if status else connections[tree].stat(source).modified_time
 
     inputs, outputs = ["tree", "source", "target", "error"], f"{OUTCOME}, modified_time BIGINT"
-    return map_files(in_lanes(rows, trees, by=moves.columns), trees, assess, inputs, outputs)
+    return map_files(in_lanes(rows, trees), trees, assess, inputs, outputs)
 
 
 def _with_waves(assessed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.functions.times import time_bucket
-from filedrop.operators.skew import with_heavy_count
+from filedrop.operators import skew
 from filedrop.scratch import keep
 
 Aggregate = tuple[Callable[[str], Column], Column]
@@ -33,7 +33,7 @@ def with_running(
     """
     values = {name: value for name, (_, value) in aggregates.items()}
     bucket = F.when(F.col("heavy_count").isNotNull(), bucket)
-    rows = with_heavy_count(rows, keys).withColumns({"_bucket": bucket, **values})
+    rows = skew.with_heavy_count(rows, keys).withColumns({"_bucket": bucket, **values})
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
@@ -60,21 +60,26 @@ def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort and store the rows, adding a distinct ``place`` that grows along the order, with gaps.
+def _with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and store the rows, adding a distinct ``_place`` that grows along the order, with gaps."""
+    return keep(sorted_evenly(rows, order).withColumn("_place", F.monotonically_increasing_id()))
 
-    A stretch of places is a bucket of bounded size for :func:`with_running`, whatever the data.
-    """
-    return keep(sorted_evenly(rows, order).withColumn("place", F.monotonically_increasing_id()))
+
+def with_running_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Aggregate
+) -> DataFrame:
+    """:func:`with_running` for an order without natural buckets. A sort makes ones of bounded size."""
+    stretch = F.expr(f"_place DIV {skew.MAX_LIGHT_ROWS}")
+    return with_running(_with_place(rows, [*keys, *order]), keys, stretch, ["_place"], **aggregates).drop("_place")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and add ``position``, counted from 0 without gaps. Only partition sizes are collected."""
-    placed, partition = with_place(rows, order), f"int(shiftright(place, {_ROW_BITS}))"
+    placed, partition = _with_place(rows, order), f"int(shiftright(_place, {_ROW_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    position = f"from_json('{starts}', 'ARRAY<BIGINT>')[{partition}] + place % {1 << _ROW_BITS}"
-    return placed.withColumn("position", F.expr(position)).drop("place")
+    position = f"from_json('{starts}', 'ARRAY<BIGINT>')[{partition}] + _place % {1 << _ROW_BITS}"
+    return placed.withColumn("position", F.expr(position)).drop("_place")
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, same_time: bool) -> DataFrame:

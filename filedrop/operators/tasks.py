@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from filedrop.functions.sql import sql_name, sql_text
 from filedrop.scratch import execute, ship_package
@@ -62,17 +62,20 @@ def with_defaults(rows: DataFrame, **defaults: Column | str | bool | None) -> Da
 
 
 def in_lanes(
-    rows: DataFrame, trees: Trees, by: Sequence[str] = ("path",), on: Sequence[str] = ("tree",)
+    rows: DataFrame, trees: Trees, *, on: Sequence[str] = ("tree",), by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Spread rows evenly over tasks by the columns ``by``, within the limits of the trees ``on``.
+    """Spread rows evenly over tasks, within the connection limits of the trees in the columns ``on``.
+
+    Rows that are equal in the columns ``by`` stay together. Without ``by``, rows go by their number
+    in a column ``lane``, or else by all their plain values, so even one path asked for a million
+    times is shared out.
 
     A task opens one connection per tree, so a tree that allows k connections gets rows in k
     tasks only. Different trees start at different tasks, unless rows tie two trees together.
-    If ``by`` has a column ``lane``, rows go by that number and not by their hash.
     """
     tasks, limits = task_count(rows.sparkSession), trees.connection_limits
-    hashed = on if "lane" in by else [*on, *by]
-    lane = f"bigint(hash({', '.join(map(sql_name, hashed))})){' + lane' if 'lane' in by else ''}"
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, NumericType))]
+    lane = f"{_hash(on)} + lane" if by is None and "lane" in plain else _hash([*on, *(by or plain)])
     if limits:
         lane = f"pmod({lane}, least({tasks}, {', '.join(_look_up(limits, column) for column in on)}))"
         if len(on) == 1:
@@ -81,6 +84,10 @@ def in_lanes(
     return rows.repartitionById(tasks, F.expr(f"int(pmod({lane}, {tasks}))"))
 
 
+def _hash(columns: Sequence[str]) -> str:
+    return f"bigint(hash({', '.join(map(sql_name, columns))}))"
+
+
 def _look_up(numbers: dict[str, int], column: str) -> str:
     return f"from_json({sql_text(json.dumps(numbers))}, 'MAP<STRING, INT>')[{sql_name(column)}]"
 

@@ -42,7 +42,7 @@ def move_files(
     journal = journal or Journal(manifest.sparkSession)
     moves = with_defaults(manifest, tree=STORE).withColumns(dict.fromkeys(BOTH_SIDES, F.col("tree")))
     plan = journal.once("plan", lambda: plan_transfers(moves, trees, ["tree"], exclusive_sources=True))
-    spread = in_lanes(check(plan, on_error, REJECTED), trees, by=plan.columns, on=["tree"])
+    spread = in_lanes(check(plan, on_error, REJECTED), trees, on=["tree"])
     receipts = journal.once("receipts", lambda: map_files(spread, trees, _move, PLANNED, OUTCOME).drop(*BOTH_SIDES))
     return check(receipts, on_error, MISSING, FAILED)
 
@@ -111,7 +111,7 @@ def plan_transfers(
         rejection = rejection.when(F.col("_src_contested"), "the source conflicts with another path of the manifest")
     rows = rows.withColumns({"error": rejection, "src": F.coalesce("_src", "src"), "dest": F.coalesce("_dest", "dest")})
     rows = rows.select(*dict.fromkeys([*requests.columns, "error"]))
-    spread = in_lanes(rows, trees, by=requests.columns, on=sides)
+    spread = in_lanes(rows, trees, on=sides)
     return map_files(spread, trees, assess_transfer, [*ROUTE, "error"], OUTCOME)
 
 

@@ -3,7 +3,8 @@
 from filedrop.plans.sandbox_sql import FEED_FOLDERS, clean, covers, named_as
 
 _DATA_FILES = f"""{FEED_FOLDERS},
-data_files AS (SELECT * FROM remote_entries WHERE direction = 'inbound' AND NOT is_dir AND {named_as("name", "csv|json")})"""
+data_files AS (
+    SELECT * FROM remote_entries WHERE direction = 'inbound' AND NOT is_dir AND {named_as("name", "csv|json")})"""
 
 _FILE_PAIRS = f"""{FEED_FOLDERS},
 pairs AS (
@@ -20,7 +21,8 @@ FROM local_entries WHERE direction = 'outbound' AND NOT is_dir AND {named_as("na
 
 COLLECTED_FILES = f"""
 WITH {_DATA_FILES},
-remaining AS (SELECT feed_id, count(*) AS n FROM remote_entries ANTI JOIN data_files USING (tree, path) GROUP BY feed_id)
+remaining AS (
+    SELECT feed_id, count(*) AS n FROM remote_entries ANTI JOIN data_files USING (tree, path) GROUP BY feed_id)
 SELECT feed_id, name, size AS bytes, sha256, false AS remote_left, coalesce(n, 0) AS n_left
 FROM data_files LEFT JOIN remaining USING (feed_id)"""
 
@@ -32,7 +34,8 @@ FROM local_entries WHERE direction = 'outbound' AND NOT is_dir"""
 UNSEEN_FILES = f"""
 WITH {_DATA_FILES},
 downloads AS (
-    SELECT endpoint_id::VARCHAR AS tree, src AS path, bytes, started_at FROM transfer_log WHERE op = 'get' AND status = 'done')
+    SELECT endpoint_id::VARCHAR AS tree, src AS path, bytes, started_at FROM transfer_log
+    WHERE op = 'get' AND status = 'done')
 SELECT feed_id, name, if(count(started_at) = 0, 'new', 'changed') AS reason, size AS bytes, sha256
 FROM data_files LEFT JOIN downloads d USING (tree, path)
 GROUP BY feed_id, name, size, sha256
@@ -41,14 +44,16 @@ HAVING count(*) FILTER (d.bytes = size AND epoch_us(started_at) >= modified_time
 MIRROR_OUTCOMES = f"""
 WITH {_FILE_PAIRS},
 places AS (
-    SELECT feed_id, direction, endpoint_id::VARCHAR AS remote_tree, {clean("remote_dir")} AS there, {clean("local_dir")} AS here
+    SELECT feed_id, direction, endpoint_id::VARCHAR AS remote_tree, {clean("remote_dir")} AS there,
+           {clean("local_dir")} AS here
     FROM feeds),
 mirrored AS (
     SELECT feed_id FROM places p JOIN folders f ON f.tree = remote_tree AND f.path = there
     WHERE direction = 'inbound' AND (SELECT count(*) FROM places o WHERE {covers("p.here", "o.here")}) = 1
       AND NOT EXISTS (FROM files s WHERE s.tree = 'store' AND {covers("s.path", "p.here")}))
 SELECT feed_id, name,
-       CASE WHEN is_dir THEN 'failed' WHEN verdict = 'remote_only' THEN 'added' WHEN verdict = 'local_only' THEN 'removed'
+       CASE WHEN is_dir THEN 'failed' WHEN verdict = 'remote_only' THEN 'added'
+            WHEN verdict = 'local_only' THEN 'removed'
             WHEN verdict = 'different' THEN 'replaced' ELSE 'kept' END AS outcome,
        if(is_dir, NULL, pairs.sha256) AS sha256
 FROM pairs JOIN mirrored USING (feed_id) LEFT JOIN local_entries USING (feed_id, name)"""

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from filedrop.functions.dialects import EXACT_TEXT
 from filedrop.functions.times import wall_time
 from filedrop.jobs.feed_exports import export_and_upload, export_feeds, export_to_buckets
-from filedrop.jobs.table_exports import export_in_numbered_files, export_increment, json_export_sizes, refresh_daily_files
+from filedrop.jobs.table_exports import (
+    export_in_numbered_files,
+    export_increment,
+    json_export_sizes,
+    refresh_daily_files,
+)
 from filedrop.operators.contents import with_stored_codec
 from filedrop.operators.listing import walk_tree
 from filedrop.plans.exports import AMOUNT_COLUMNS, amount_totals
@@ -40,9 +45,9 @@ def export_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_exports(
         receipts.where("status = 'done'"), trees, rows.select(*FEED_COLUMNS).schema, ["feed_id"], **EXACT_TEXT
     )
-    return receipts.drop("n_rows").join(amount_totals(records, "feed_id"), "feed_id", "left").selectExpr(
-        "feed_id", "name", "status", "format", "codec", "IF(status = 'done', zeroifnull(n_rows), NULL) AS n_rows", "amount_sum"
-    )
+    totals = receipts.drop("n_rows").join(amount_totals(records, "feed_id"), "feed_id", "left")
+    n_rows = "IF(status = 'done', zeroifnull(n_rows), NULL) AS n_rows"
+    return totals.selectExpr("feed_id", "name", "status", "format", "codec", n_rows, "amount_sum")
 
 
 def export_to_object_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +55,8 @@ def export_to_object_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoints, feeds, rows = (read_table(spark, data_dir, name) for name in ("endpoints", "feeds", "outbound_rows"))
     trees = sandbox(spark, data_dir, "endpoints")
     receipts = keep(export_to_buckets(endpoints, feeds, rows, trees))
-    totals = read_exports(receipts, trees, rows.select("amount", "event_time").schema, ["feed_id"]).groupBy("feed_id").agg(
+    records = read_exports(receipts, trees, rows.select("amount", "event_time").schema, ["feed_id"])
+    totals = records.groupBy("feed_id").agg(
         F.count("*").alias("n_rows"), F.sum("amount").alias("amount_sum"), F.max("event_time").alias("last_event_time")
     )
     return receipts.select("feed_id", "uri").join(totals, "feed_id", "left").fillna({"n_rows": 0})
@@ -73,7 +79,8 @@ def export_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "outbound_rows").select(*AMOUNT_COLUMNS)
     trees = sandbox(spark, data_dir)
     receipts = export_in_numbered_files(rows, trees, "rows_%06d.csv.gz", ROWS_PER_FILE, ["row_id"])
-    return read_exports(receipts, trees, rows.schema, ["path"], numbered=True).groupBy(F.col("path").alias("file_name")).agg(
+    records = read_exports(receipts, trees, rows.schema, ["path"], numbered=True)
+    return records.groupBy(F.col("path").alias("file_name")).agg(
         F.count("*").alias("n_rows"),
         F.min_by("row_id", "record_no").alias("first_row_id"),
         F.max_by("row_id", "record_no").alias("last_row_id"),

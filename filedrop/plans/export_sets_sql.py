@@ -10,7 +10,8 @@ WITH named AS (
     FROM feeds WHERE direction = 'outbound'),
 written AS (
     SELECT feed_id, format,
-           coalesce(compression, CASE WHEN name LIKE '%.gz' THEN 'gzip' WHEN format = 'parquet' THEN 'snappy' ELSE 'none' END) AS codec,
+           CASE WHEN compression IS NOT NULL THEN compression WHEN name LIKE '%.gz' THEN 'gzip'
+                WHEN format = 'parquet' THEN 'snappy' ELSE 'none' END AS codec,
            {AMOUNT_TOTALS}
     FROM named LEFT JOIN outbound_rows USING (feed_id)
     WHERE format != '' AND {clean("name")} IS NOT NULL AND NOT contains(name, '/')

@@ -49,7 +49,7 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
         ), F.size(F.json_object_keys("value")).alias("n_keys")
     )
     return lines.selectExpr(
-        "row_id", "note", "amount", "event_time", "tags", "device.kind AS device_kind", "token AS token_base64", "n_keys"
+        "* EXCEPT (device, token, n_keys)", "device.kind AS device_kind", "token AS token_base64", "n_keys"
     )
 
 

@@ -6,12 +6,14 @@ _ATTEMPTS = "attempts AS (SELECT DISTINCT * FROM transfer_log)"
 _SIGHTINGS = "sightings AS (SELECT DISTINCT * FROM remote_listings WHERE NOT is_dir)"
 _SCANS = """scans AS (
     SELECT *, lag(listed_at) OVER polls AS previous_at, lead(listed_at) OVER polls IS NULL AS is_last
-    FROM (SELECT DISTINCT feed_id, listed_at FROM remote_listings) WINDOW polls AS (PARTITION BY feed_id ORDER BY listed_at))"""
+    FROM (SELECT DISTINCT feed_id, listed_at FROM remote_listings)
+    WINDOW polls AS (PARTITION BY feed_id ORDER BY listed_at))"""
 
 ARRIVAL_VERDICTS = f"""
 WITH {_SIGHTINGS},
 days AS (
-    SELECT *, unnest(generate_series(greatest(starts_on, DATE '2025-02-15'), DATE '2025-03-14', INTERVAL 1 DAY))::DATE AS due_day
+    SELECT *, greatest(starts_on, DATE '2025-02-15') AS first_day,
+           unnest(generate_series(first_day, DATE '2025-03-14', INTERVAL 1 DAY))::DATE AS due_day
     FROM feeds WHERE direction = 'inbound' AND contains(file_name, '{{date}}')),
 owed AS (
     SELECT feed_id, due_day, replace(file_name, '{{date}}', strftime(due_day, '%Y%m%d')) AS name,
@@ -25,8 +27,12 @@ FROM owed LEFT JOIN sightings USING (feed_id, name) GROUP BY feed_id, due_day, n
 
 CHANGES_BETWEEN_SCANS = f"""
 WITH {_SIGHTINGS}, {_SCANS},
-later AS (SELECT s.*, name, size, modified_time FROM scans s JOIN sightings USING (feed_id, listed_at) WHERE previous_at IS NOT NULL),
-earlier AS (SELECT s.*, name, size, modified_time FROM scans s JOIN sightings f ON f.feed_id = s.feed_id AND f.listed_at = previous_at)
+later AS (
+    SELECT s.*, name, size, modified_time FROM scans s JOIN sightings USING (feed_id, listed_at)
+    WHERE previous_at IS NOT NULL),
+earlier AS (
+    SELECT s.*, name, size, modified_time
+    FROM scans s JOIN sightings f ON f.feed_id = s.feed_id AND f.listed_at = previous_at)
 SELECT feed_id, listed_at, name, previous_at,
        CASE WHEN e.name IS NULL THEN 'added' WHEN l.name IS NULL THEN 'removed'
             WHEN e.size != l.size OR e.modified_time != l.modified_time THEN 'changed' END AS kind,
@@ -51,10 +57,12 @@ WHERE is_last AND direction = 'inbound'"""
 
 SIZE_VERDICTS = f"""
 WITH sized AS (
-    SELECT feed_id, name, arg_max(size, listed_at) AS last_size, arg_max(size, listed_at) FILTER (listed_at < '2025-03-08') AS known
+    SELECT feed_id, name, arg_max(size, listed_at) AS last_size,
+           arg_max(size, listed_at) FILTER (listed_at < '2025-03-08') AS known
     FROM remote_listings WHERE NOT is_dir AND size IS NOT NULL AND {named_as("name")} GROUP BY ALL),
 norms AS (
-    SELECT feed_id, median(known::DOUBLE) AS median_size, mad(known::DOUBLE) AS mad FROM sized GROUP BY feed_id HAVING count(known) >= 5)
+    SELECT feed_id, median(known::DOUBLE) AS median_size, mad(known::DOUBLE) AS mad FROM sized
+    GROUP BY feed_id HAVING count(known) >= 5)
 SELECT feed_id, name, last_size AS size, median_size, mad,
        CASE WHEN median_size IS NULL THEN 'unknown'
             WHEN abs(last_size - median_size) <= greatest(5 * mad, median_size / 4) THEN 'usual'
@@ -63,9 +71,11 @@ FROM sized LEFT JOIN norms USING (feed_id) WHERE known IS NULL"""
 
 DAILY_TRANSFER_VOLUMES = f"""
 WITH {_ATTEMPTS}
-SELECT endpoint_id, op, started_at::DATE AS log_day, scheme, count(*) AS n_attempts, count(DISTINCT transfer_id) AS n_transfers,
+SELECT endpoint_id, op, started_at::DATE AS log_day, scheme, count(*) AS n_attempts,
+       count(DISTINCT transfer_id) AS n_transfers,
        count(*) FILTER (status = 'done') AS n_done, count(*) FILTER (status = 'missing') AS n_missing,
-       n_attempts - n_done - n_missing AS n_failed, coalesce(sum(bytes) FILTER (status = 'done'), 0)::BIGINT AS bytes_done,
+       n_attempts - n_done - n_missing AS n_failed,
+       coalesce(sum(bytes) FILTER (status = 'done'), 0)::BIGINT AS bytes_done,
        coalesce(sum(bytes), 0)::BIGINT - bytes_done AS bytes_wasted
 FROM attempts LEFT JOIN endpoints USING (endpoint_id)
 WHERE op IN ('get', 'put') AND endpoint_id IS NOT NULL GROUP BY endpoint_id, op, log_day, scheme"""
@@ -83,10 +93,12 @@ WITH {_ATTEMPTS},
 spans AS (SELECT * FROM attempts JOIN endpoints USING (endpoint_id) WHERE ended_at > started_at),
 loads AS (
     SELECT a.attempt_id, a.endpoint_id, a.started_at, a.max_connections, count(*) AS n_open
-    FROM spans a JOIN spans b ON a.endpoint_id = b.endpoint_id AND b.started_at <= a.started_at AND a.started_at < b.ended_at
+    FROM spans a JOIN spans b
+      ON a.endpoint_id = b.endpoint_id AND b.started_at <= a.started_at AND a.started_at < b.ended_at
     GROUP BY ALL)
 SELECT endpoint_id, started_at::DATE AS log_day, max(n_open) AS peak,
-       first(started_at ORDER BY n_open DESC, started_at) AS peak_at, count(*) FILTER (n_open > max_connections) AS n_over_limit
+       first(started_at ORDER BY n_open DESC, started_at) AS peak_at,
+       count(*) FILTER (n_open > max_connections) AS n_over_limit
 FROM loads GROUP BY ALL"""
 
 OUTAGES = f"""
@@ -96,7 +108,8 @@ numbered AS (
            row_number() OVER (PARTITION BY endpoint_id, status ORDER BY started_at, attempt_id) AS place_among_alike
     FROM attempts WHERE endpoint_id IS NOT NULL AND status IN ('done', 'failed')
     WINDOW every AS (PARTITION BY endpoint_id ORDER BY started_at, attempt_id))
-SELECT endpoint_id, arg_min(attempt_id, place) AS first_attempt_id, min(started_at) AS began_at, max(started_at) AS last_failed_at,
+SELECT endpoint_id, arg_min(attempt_id, place) AS first_attempt_id, min(started_at) AS began_at,
+       max(started_at) AS last_failed_at,
        count(*) AS n_attempts, count(DISTINCT transfer_id) AS n_transfers, arg_max_null(next_at, place) AS recovered_at
 FROM numbered WHERE status = 'failed' GROUP BY endpoint_id, place - place_among_alike HAVING count(*) >= 5"""
 

@@ -3,11 +3,13 @@
 from filedrop.plans.sandbox_sql import TREES
 
 # Control files need not be text, so the digits and what may follow them are matched in hex.
+_CLAIM = "^((?:3[0-9]|[46][1-6]){32})(20|09|0D|0A|$)"
+
 CHECKSUM_VERDICTS = f"""
 WITH {TREES},
 checked AS (
     SELECT c.tree::BIGINT AS endpoint_id, c.path,
-           lower(decode(unhex(nullif(regexp_extract(hex(c.content), '^((?:3[0-9]|[46][1-6]){{32}})(20|09|0D|0A|$)', 1), '')))) AS claimed,
+           lower(decode(unhex(nullif(regexp_extract(hex(c.content), '{_CLAIM}', 1), '')))) AS claimed,
            md5(s.content) AS actual
     FROM files c LEFT JOIN files s ON s.tree = c.tree AND s.path || '.md5' = c.path
     WHERE c.tree != 'store' AND ends_with(c.name, '.md5'))

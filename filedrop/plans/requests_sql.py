@@ -5,7 +5,8 @@ from filedrop.plans.sandbox_sql import TREES, clean, covers, known
 
 def _path_requests(op: str) -> str:
     tree = "endpoint_id::VARCHAR" if op.startswith("remote") else "'store'"
-    return f"requests AS (SELECT DISTINCT *, {tree} AS tree, {clean('path')} AS place FROM path_requests WHERE op = '{op}')"
+    return f"""requests AS (
+    SELECT DISTINCT *, {tree} AS tree, {clean("path")} AS place FROM path_requests WHERE op = '{op}')"""
 
 
 _TRANSFERS = f"""
@@ -18,7 +19,8 @@ transfers AS (
     FROM transfer_requests)"""
 
 _TARGET_IS_BLOCKED = """EXISTS (
-    FROM entries e WHERE e.tree = r.dest_tree AND if(e.is_dir, e.path = r.target, starts_with(r.target, e.path || '/')))"""
+    FROM entries e
+    WHERE e.tree = r.dest_tree AND if(e.is_dir, e.path = r.target, starts_with(r.target, e.path || '/')))"""
 
 
 def _receipts(op: str) -> str:
@@ -37,7 +39,8 @@ assessed AS (
                 ELSE 'done' END AS status
     FROM requests r LEFT JOIN entries s ON s.tree = src_tree AND s.path = source),
 receipts AS (
-    SELECT *, if(status = 'done', size, NULL) AS bytes, if(status = 'done', source_sha256, NULL) AS sha256 FROM assessed)"""
+    SELECT *, if(status = 'done', size, NULL) AS bytes, if(status = 'done', source_sha256, NULL) AS sha256
+    FROM assessed)"""
 
 
 STORE_LISTINGS = f"""
@@ -63,7 +66,8 @@ counted AS (
     FROM assessed LEFT JOIN (FROM files WHERE tree = 'store') ON status = 'done' AND {covers("place", "path")}
     GROUP BY ALL)
 SELECT request_id, status, n_files, bytes,
-       status = 'failed' AND NOT EXISTS (FROM assessed d WHERE d.status = 'done' AND {covers("d.place", "c.place")}) AS exists_after
+       status = 'failed'
+       AND NOT EXISTS (FROM assessed d WHERE d.status = 'done' AND {covers("d.place", "c.place")}) AS exists_after
 FROM counted c"""
 
 REMOTE_LISTINGS = f"""
@@ -91,7 +95,8 @@ RELAY_RECEIPTS = f"WITH {_receipts('relay')} SELECT request_id, status, bytes, s
 UPLOAD_RECEIPTS = f"""
 WITH {_receipts("put")}
 SELECT request_id, status, bytes, sha256,
-       source_is_file AND NOT (bool_and(status = 'done') OVER same AND bool_or(coalesce(remove_source, true)) OVER same) AS src_left
+       source_is_file
+       AND NOT (bool_and(status = 'done') OVER same AND bool_or(coalesce(remove_source, true)) OVER same) AS src_left
 FROM receipts WINDOW same AS (PARTITION BY source)"""
 
 ROTATION_WAVES = f"""
@@ -119,9 +124,11 @@ screened AS (
 passed AS (SELECT * FROM screened WHERE fault IS NULL)
 SELECT request_id, op,
        CASE WHEN fault IS NOT NULL THEN fault
-            WHEN (SELECT count(*) FROM passed o WHERE o.dest_tree = r.dest_tree AND o.target = r.target) > 1 THEN 'dest_repeated'
+            WHEN (SELECT count(*) FROM passed o WHERE o.dest_tree = r.dest_tree AND o.target = r.target) > 1
+                 THEN 'dest_repeated'
             WHEN EXISTS (FROM passed o WHERE o.src_tree = r.dest_tree AND o.source = r.target) THEN 'dest_is_source'
-            WHEN op = 'move' AND (SELECT count(*) FROM passed o WHERE o.src_tree = r.src_tree AND o.source = r.source) > 1
+            WHEN op = 'move'
+                 AND (SELECT count(*) FROM passed o WHERE o.src_tree = r.src_tree AND o.source = r.source) > 1
                  THEN 'source_contested'
             ELSE 'ok' END AS verdict
 FROM screened r"""

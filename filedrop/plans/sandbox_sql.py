@@ -4,7 +4,8 @@
 def clean(path: str) -> str:
     """The path without trailing slashes, or null if it is ill-formed."""
     good_name = "n NOT IN ('', '.', '..') AND NOT contains(n, chr(0)) AND strlen(n) <= 255"
-    return f"CASE WHEN list_bool_and([{good_name} FOR n IN string_split(rtrim({path}, '/'), '/')]) THEN rtrim({path}, '/') END"
+    trimmed = f"rtrim({path}, '/')"
+    return f"CASE WHEN list_bool_and([{good_name} FOR n IN string_split({trimmed}, '/')]) THEN {trimmed} END"
 
 
 def covers(upper: str, lower: str) -> str:
@@ -28,7 +29,8 @@ snapshot AS (
     SELECT endpoint_id::VARCHAR, path, is_dir, modified_time, coalesce(content, ''::BLOB) FROM remote_files),
 folders AS (
     SELECT DISTINCT tree, array_to_string(names[:n], '/') AS path
-    FROM (SELECT tree, string_split(path, '/') AS names, unnest(range(1, len(names) + is_dir::INT)) AS n FROM snapshot)),
+    FROM (SELECT tree, string_split(path, '/') AS names, unnest(range(1, len(names) + is_dir::INT)) AS n
+          FROM snapshot)),
 entries AS (
     SELECT *, string_split(path, '/')[-1] AS name, array_to_string(string_split(path, '/')[:-2], '/') AS folder
     FROM (SELECT tree, path, is_dir, octet_length(content) AS size, modified_time, content, sha256(content) AS sha256

@@ -20,12 +20,14 @@ QUALIFY row_number() OVER (rivals ORDER BY requested_at DESC, request_id DESC) =
 HOURLY_HEALTH = """
 SELECT endpoint_id, date_trunc('hour', started_at) AS hour_start, count(*) AS n_attempts,
        count(*) FILTER (coalesce(status, '') NOT IN ('done', 'missing')) AS n_failed,
-       coalesce(sum(bytes) FILTER (status = 'done'), 0)::BIGINT AS bytes_done, n_failed >= 3 AND n_failed >= n_attempts / 2 AS alert
+       coalesce(sum(bytes) FILTER (status = 'done'), 0)::BIGINT AS bytes_done,
+       n_failed >= 3 AND n_failed >= n_attempts / 2 AS alert
 FROM (SELECT DISTINCT * FROM transfer_log WHERE endpoint_id IS NOT NULL) GROUP BY endpoint_id, hour_start"""
 
 UPLOAD_VERDICTS = """
 SELECT attempt_id,
-       CASE WHEN bool_or(s.size = u.bytes) THEN 'confirmed' WHEN count(listed_at) > 0 THEN 'unverified' ELSE 'unseen' END AS verdict,
+       CASE WHEN bool_or(s.size = u.bytes) THEN 'confirmed'
+            WHEN count(listed_at) > 0 THEN 'unverified' ELSE 'unseen' END AS verdict,
        min(listed_at) FILTER (s.size = u.bytes) AS confirmed_at
 FROM transfer_log u LEFT JOIN (FROM remote_listings WHERE NOT is_dir) s
   ON s.endpoint_id = u.endpoint_id AND s.path = u.dest AND listed_at BETWEEN ended_at AND ended_at + INTERVAL 48 HOUR

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import depth, parent
-from filedrop.jobs.housekeeping import archive_files, purge_and_prune, purge_by_retention, recover_staging_folders
+from filedrop.jobs.housekeeping import archive_files, purge_and_prune, purge_by_retention
 from filedrop.jobs.inventory import colliding_names, describe_snapshot, duplicate_files, take_inventory, usage_by_folder
 from filedrop.jobs.lanes import assign_lanes, back_up_files
+from filedrop.jobs.recovery import recover_staging_folders
 from filedrop.operators.contents import with_checksum
 from filedrop.operators.export import export
 from filedrop.operators.listing import with_exists
@@ -104,4 +105,4 @@ def back_up_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every file of every endpoint into the store over balanced lanes; show each copy's checksum."""
     endpoints, trees = read_table(spark, data_dir, "endpoints"), sandbox(spark, data_dir, "endpoints", "remote_files")
     receipts = back_up_files(walk_endpoints(endpoints, trees), endpoints, trees)
-    return with_target_checksum(receipts, trees).select("endpoint_id", "path", "status", "bytes", "sha256")
+    return with_target_checksum(receipts.drop("lane"), trees).select("endpoint_id", "path", "status", "bytes", "sha256")

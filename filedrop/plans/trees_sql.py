@@ -11,7 +11,8 @@ landed AS (
     FROM store WHERE NOT is_dir AND starts_with(path, 'landing/')),
 decided AS (
     SELECT *, CASE WHEN modified_time >= epoch(DATE '2025-03-12') THEN 'recent'
-                   WHEN EXISTS (FROM store e WHERE if(e.is_dir, e.path = target, starts_with(target, e.path || '/'))) THEN 'blocked'
+                   WHEN EXISTS (FROM store e WHERE if(e.is_dir, e.path = target, starts_with(target, e.path || '/')))
+                        THEN 'blocked'
                    ELSE 'archived' END AS outcome
     FROM landed)
 SELECT path AS old_path, if(outcome = 'archived', target, path) AS path, outcome, size AS bytes, sha256 FROM decided"""
@@ -19,8 +20,8 @@ SELECT path AS old_path, if(outcome = 'archived', target, path) AS path, outcome
 RETENTION_REPORT = f"""
 WITH {FEED_FOLDERS},
 fates AS (
-    SELECT *, count(*) FILTER (retention_days >= 0 AND modified_time < epoch(DATE '2025-03-15') - retention_days::BIGINT * 86400)
-              OVER (PARTITION BY tree, path) > 0 AS gone
+    SELECT *, epoch(DATE '2025-03-15') - retention_days::BIGINT * 86400 AS cutoff,
+           count(*) FILTER (retention_days >= 0 AND modified_time < cutoff) OVER (PARTITION BY tree, path) > 0 AS gone
     FROM remote_entries WHERE NOT is_dir)
 SELECT feed_id, count(gone) AS n_before, count(*) FILTER (NOT gone) AS n_left,
        coalesce(sum(size) FILTER (gone), 0)::BIGINT AS bytes_freed, min(modified_time) FILTER (NOT gone) AS oldest_left
@@ -38,14 +39,18 @@ FROM climbed JOIN store USING (path) GROUP BY ALL HAVING bool_and(may_go)"""
 RECOVERY_OUTCOMES = rf"""
 WITH {_STORE},
 candidates AS (SELECT path FROM store WHERE is_dir AND regexp_matches(name, '\.(csv|json|parquet)_tmp$')),
-staging AS (SELECT path AS folder FROM candidates c WHERE NOT EXISTS (FROM candidates o WHERE starts_with(c.path, o.path || '/'))),
+staging AS (
+    SELECT path AS folder FROM candidates c
+    WHERE NOT EXISTS (FROM candidates o WHERE starts_with(c.path, o.path || '/'))),
 joined AS (
     SELECT folder, count(name) AS n_pieces, folder[:-5] || if(contains(min(name), '.gz'), '.gz', '') AS place,
            unhex(string_agg(hex(content), '' ORDER BY name)) AS content
     FROM staging LEFT JOIN (FROM store WHERE NOT is_dir AND starts_with(name, 'part')) USING (folder) GROUP BY folder),
 decided AS (
-    SELECT *, CASE WHEN n_pieces = 0 OR folder || '/_SUCCESS' NOT IN (SELECT path FROM store WHERE NOT is_dir) THEN 'discarded'
-                   WHEN place IN (SELECT path FROM store WHERE is_dir) OR (ends_with(folder, '.parquet_tmp') AND n_pieces > 1) THEN 'kept'
+    SELECT *, CASE WHEN n_pieces = 0 OR folder || '/_SUCCESS' NOT IN (SELECT path FROM store WHERE NOT is_dir)
+                        THEN 'discarded'
+                   WHEN place IN (SELECT path FROM store WHERE is_dir)
+                        OR (ends_with(folder, '.parquet_tmp') AND n_pieces > 1) THEN 'kept'
                    ELSE 'published' END AS outcome
     FROM joined)
 SELECT folder, n_pieces, outcome, if(outcome = 'published', place, NULL) AS target,

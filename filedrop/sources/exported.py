@@ -152,4 +152,4 @@ def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry:
     shared = files.withColumn("shares", F.ceil(F.col("size") / range_bytes))
     shared = shared.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
     shared = shared.selectExpr(*dict.fromkeys([*carry, *inputs]), "hash(path) + share AS lane")
-    return map_batches(in_lanes(shared, trees, by=["lane"]), work, carry, schema.toNullable().toDDL())
+    return map_batches(in_lanes(shared, trees), work, carry, schema.toNullable().toDDL())

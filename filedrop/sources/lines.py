@@ -118,7 +118,7 @@ def fair_range_bytes(total_bytes: int, tasks: int) -> int:
 def _dealt_out(ranges: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
     """Send the ranges of a file to one task after another, beginning at a task of the file's own."""
     lane = F.expr(f"hash({', '.join(['path', *carry])}) + start DIV greatest(step, 1)")
-    return in_lanes(ranges.withColumn("lane", lane), trees, by=["lane"]).drop("lane")
+    return in_lanes(ranges.withColumn("lane", lane), trees).drop("lane")
 
 
 @contextmanager

@@ -39,7 +39,9 @@ class MountedStorage(Storage):
         with os.scandir(self._full(folder)) as found:
             for item in found:
                 with suppress(FileNotFoundError):
-                    yield _entry(item.name, item.stat(follow_symlinks=item.is_file()))
+                    # A name that is not UTF-8 cannot be a Spark string, but must not fail the listing.
+                    name = item.name if item.name.isascii() else os.fsencode(item.name).decode(errors="replace")
+                    yield _entry(name, item.stat(follow_symlinks=item.is_file()))
 
     def open(self, path: str) -> BinaryIO:
         return open(self._full(path), "rb")

@@ -162,7 +162,8 @@ class _Maker:
         if ".json" in name:
             points = self.pick(*[points or "null"] * 12, '"5"', "1e2", "true")
             segment = self.pick(*[json.dumps(segment), json.dumps(segment, ensure_ascii=False)] * 4, "null", "7", "[]")
-            record = f'{{"member_code":"{member}","segment":{segment},"Points":[{{}}],"points":{points},"updated_at":"{time}"}}'
+            known = f'"member_code":"{member}","segment":{segment},"points":{points},"updated_at":"{time}"'
+            record = '{"Points":[{}],' + known + "}"
             return self.pick(
                 *[record] * 5, record + self.pick(*JSON_ENDINGS), self.pick(f"[{record}]", "null", record[:-1], "")
             )

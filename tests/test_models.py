@@ -35,7 +35,8 @@ def test_a_stored_failure_model_recovers_planted_risks(table, tmp_path):
 def test_an_exact_line_is_fitted_with_no_error(table):
     start = datetime(2025, 3, 9, 1, 59)
     log = [(n, 1, "done", n * 10**9, start, start + timedelta(seconds=2.5 + 80 * n)) for n in range(10)]
-    columns = "attempt_id INT, endpoint_id INT, status STRING, bytes BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ"
+    columns = """attempt_id INT, endpoint_id INT, status STRING, bytes BIGINT,
+        started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ"""
     assert tuples(fit_durations(table(columns, *log))) == [pytest.approx((1, 10, 2.5, 80, 0), abs=1e-10)]
 
 
@@ -52,7 +53,8 @@ def test_layouts_are_inferred_although_a_long_file_disagrees(table):
     found = infer_layouts(
         table(SCHEMAS["remote_files"], *[(1, path, False, 0, content) for path, content in files.items()])
     )
-    assert sorted(tuples(found.select("folder", "position", "encoding", "sep", "header", "column_name", "column_type"))) == [
+    columns = found.select("folder", "position", "encoding", "sep", "header", "column_name", "column_type")
+    assert sorted(tuples(columns)) == [
         ("bare", 1, "UTF-8", ";", False, "column_1", "string"),
         ("bare", 2, "UTF-8", ";", False, "column_2", "double"),
         ("jp", 1, "Shift_JIS", "|", True, "会員", "string"),

@@ -12,9 +12,10 @@ from filedrop.jobs import ingest, table_exports
 from filedrop.jobs.catalog import merge_listings, read_catalog
 from filedrop.jobs.deliveries import upload_with_control_files
 from filedrop.jobs.downloads import LANDING, collect_files, fetch_unseen_files
-from filedrop.jobs.housekeeping import archive_files, purge_by_retention, recover_staging_folders
+from filedrop.jobs.housekeeping import archive_files, purge_by_retention
 from filedrop.jobs.mirroring import mirror_inboxes
 from filedrop.jobs.profiles import PROFILES, update_profiles
+from filedrop.jobs.recovery import recover_staging_folders
 from filedrop.sources.tables import SCHEMAS
 from tests.support import StopsBefore, Stopped, files_in, fill, tuples
 
