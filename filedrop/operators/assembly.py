@@ -93,7 +93,7 @@ class _Assembly:
                 _write_pieces(connections[_SOURCE], [(piece, start, length, offset)], out, with_footer=False)
 
     def abandon(self, connections: Connections, tree: str, path: str):
-        connections[tree].abandon(connections[tree].partial_name(path, self._token))
+        connections[tree].abandon(path, self._token)
 
     def finish(self, connections: Connections, file: dict, slices: Iterator[pa.RecordBatch]):
         """Close and name a file that tasks have filled, or else write all of it now."""
@@ -101,26 +101,26 @@ class _Assembly:
         path, size = file["path"], file["file_bytes"]
         try:
             source, target = connections[_SOURCE], connections[file["tree"]]
-            if size > self._parallel_fill_bytes and target.stat(partial := target.partial_name(path, self._token)):
+            if size > self._parallel_fill_bytes and target.stat(target.partial_name(path, self._token)):
                 footer = _footer(source, pieces) if file["needs_footer"] else b""
-                return DONE, _close_filled(target, partial, path, size, footer), None
+                return DONE, self._close_filled(target, path, size, footer), None
             with target.publish(path) as out:
                 size += _write_pieces(source, pieces, out, file["needs_footer"])
         except OSError as error:
             return failure(error)
         return DONE, size, None
 
-
-def _close_filled(target: Storage, partial: str, path: str, size: int, footer: bytes) -> int:
-    try:
-        with target.open_in_place(partial) as out:
-            out.seek(size)
-            out.write(footer)
-        target.complete(partial, path, size + len(footer))
-    except OSError:
-        target.abandon(partial)
-        raise
-    return size + len(footer)
+    def _close_filled(self, target: Storage, path: str, size: int, footer: bytes) -> int:
+        partial = target.partial_name(path, self._token)
+        try:
+            with target.open_in_place(partial) as out:
+                out.seek(size)
+                out.write(footer)
+            target.complete(partial, path, size + len(footer))
+        except OSError:
+            target.abandon(path, self._token)
+            raise
+        return size + len(footer)
 
 
 def _write_pieces(source: Storage, pieces: Iterable[tuple], out: BinaryIO, with_footer: bool) -> int:

@@ -26,6 +26,8 @@ from filedrop.streaming.job import StreamJob
 from filedrop.streaming.monitoring import ANNOUNCEMENTS, HEALTH, announce_versions, track_hourly_health
 from filedrop.trees import STORE
 
+_OUTCOME = ["attempt_id", "endpoint_id", "status", "bytes"]
+
 
 def drain_with_restart(job: StreamJob, stop_at_batch: int = 0) -> None:
     """Stop the job at the worst moment, then let it finish from its checkpoint.
@@ -80,20 +82,23 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each version of each remote file once, however often listings show it."""
     tables = VersionedTable(spark)
-    drain_with_restart(announce_versions(replay(read_table(spark, data_dir, "remote_listings")), tables))
+    listings = read_table(spark, data_dir, "remote_listings").drop("feed_id", "name")
+    drain_with_restart(announce_versions(replay(listings), tables))
     return tables.read(ANNOUNCEMENTS)
 
 
 def stream_transfer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly failure counts and alerts per endpoint up to date as attempts are logged."""
     tables = VersionedTable(spark)
-    drain_with_restart(track_hourly_health(replay(read_table(spark, data_dir, "transfer_log")), tables))
+    log = read_table(spark, data_dir, "transfer_log").select(*_OUTCOME, "started_at")
+    drain_with_restart(track_hourly_health(replay(log), tables))
     return tables.read(HEALTH)
 
 
 def stream_confirm_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match finished uploads with remote listings, whichever of the two arrives first."""
-    log, listings = (replay(read_table(spark, data_dir, name)) for name in ("transfer_log", "remote_listings"))
+    log = read_table(spark, data_dir, "transfer_log").select(*_OUTCOME, "op", "dest", "ended_at")
+    listings = read_table(spark, data_dir, "remote_listings").drop("feed_id", "name", "modified_time")
     tables = VersionedTable(spark)
-    drain_with_restart(confirm_uploads(log, listings, tables))
+    drain_with_restart(confirm_uploads(replay(log), replay(listings), tables))
     return tables.read(VERDICTS)

@@ -25,21 +25,21 @@ class MarkedFolder:
         self.spark = spark
         self.tree = Tree(qualify(spark, folder) if folder else new_folder(spark, type(self).__name__.lower()))
 
-    def _write_rows(self, name: str, df: DataFrame) -> dict:
+    def write_rows(self, name: str, df: DataFrame) -> dict:
         folder = f"{name}-{uuid.uuid4().hex}"
         df.write.parquet(self.tree.locate(folder))
         return {"folders": [folder], "schema": df.schema.jsonValue()}
 
-    def _read_rows(self, stored: dict) -> DataFrame:
+    def read_rows(self, stored: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
         return reader.parquet(*map(self.tree.locate, stored["folders"]))
 
-    def _marker_names(self) -> list[str]:
+    def marker_names(self) -> list[str]:
         with self.tree.connect() as storage:
             found = storage.entries(_MARKERS) if storage.stat(_MARKERS) else ()
             return [entry.name.removesuffix(".json") for entry in found if entry.name.endswith(".json")]
 
-    def _read_marker(self, name: str) -> dict | None:
+    def read_marker(self, name: str) -> dict | None:
         path = f"{_MARKERS}/{name}.json"
         with self.tree.connect() as storage:
             if storage.stat(path) is None:
@@ -47,6 +47,6 @@ class MarkedFolder:
             with storage.open(path) as marker:
                 return json.loads(marker.read())
 
-    def _write_marker(self, name: str, content: dict) -> None:
+    def write_marker(self, name: str, content: dict) -> None:
         with self.tree.connect() as storage, storage.publish(f"{_MARKERS}/{name}.json") as marker:
             marker.write(json.dumps(content).encode())

@@ -14,14 +14,14 @@ class Journal(MarkedFolder):
 
     def once(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step, which is computed only if no run has finished it."""
-        stored = self._read_marker(step)
+        stored = self.read_marker(step)
         if stored is None:
-            stored = self._write_rows(step, compute())
-            self._write_marker(step, stored)
-        return self._read_rows(stored)
+            stored = self.write_rows(step, compute())
+            self.write_marker(step, stored)
+        return self.read_rows(stored)
 
     def has_finished(self, step: str) -> bool:
-        return self._read_marker(step) is not None
+        return self.read_marker(step) is not None
 
     def section(self, name: str) -> Journal:
         """A journal inside this one, for one operator of a larger job."""

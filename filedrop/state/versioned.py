@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from filedrop.state.folder import MarkedFolder
 
-# After this many upserts, the next one folds them all into a single folder.
-MAX_UNMERGED_UPSERTS = 32
+# This many additions are folded into one folder, this many of those into one, and so on. A table
+# that a stream has added to a million times then has few folders, and each row was rewritten thrice.
+FOLD_AFTER = 32
 
 _VERSION = "stored_version"
 
@@ -19,8 +20,8 @@ _VERSION = "stored_version"
 class Version:
     """A consistent state of several named tables, and a few notes such as a job's progress."""
 
-    def __init__(self, owner: VersionedTable, number: int, marker: dict | None):
-        self._owner = owner
+    def __init__(self, folder: MarkedFolder, number: int, marker: dict | None):
+        self._folder = folder
         self.number = number
         self.tables: dict = marker["tables"] if marker else {}
         self.notes: dict = marker["notes"] if marker else {}
@@ -29,47 +30,53 @@ class Version:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        stored = self.tables[name]
-        rows = self._owner._read_rows(stored)
-        if "keys" in stored and len(stored["folders"]) > 1:
-            rows = _newest_per_key(rows, stored["keys"])
-        return rows.drop(_VERSION)
+        return self._merged(self.tables[name]).drop(_VERSION)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[name] = self._owner._write_rows(name, rows)
+        self.tables[name] = self._folder.write_rows(name, rows)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just them as stored."""
-        earlier = self.tables.get(name, {}).get("folders", [])
-        added = self.replace(name, rows)
-        self.tables[name]["folders"][:0] = earlier
-        return added
+        return self._add(name, rows, keys=[])
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add or replace rows by key, and return them as stored. Only they are written; reads merge."""
-        changed = self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("long")))
-        if len(self.tables[name]["folders"]) > MAX_UNMERGED_UPSERTS:
-            self.replace(name, _newest_per_key(self._owner._read_rows(self.tables[name]), keys))
-        self.tables[name]["keys"] = list(keys)
-        return changed
-
-
-def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    newest = rows.groupBy(*keys).agg(F.max_by(values, _VERSION).alias("newest"))
-    return newest.select(*keys, "newest.*").select(*rows.columns)
+        return self._add(name, rows.withColumn(_VERSION, F.lit(self.number).cast("long")), list(keys))
+
+    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        earlier, added = self.tables.get(name, {}), self._folder.write_rows(name, rows)
+        additions = earlier.get("additions", 0) + 1
+        folders = [*earlier.get("folders", []), *added["folders"]]
+        table = self.tables[name] = {**added, "folders": folders, "keys": keys, "additions": additions}
+        while additions % FOLD_AFTER == 0:
+            newest = self._merged({**table, "folders": folders[-FOLD_AFTER:]})
+            folders[-FOLD_AFTER:] = self._folder.write_rows(name, newest)["folders"]
+            additions //= FOLD_AFTER
+        return self._folder.read_rows(added).drop(_VERSION)
+
+    def _merged(self, table: dict) -> DataFrame:
+        rows, keys = self._folder.read_rows(table), table.get("keys")
+        if not keys or len(table["folders"]) == 1:
+            return rows
+        values = F.struct(*[name for name in rows.columns if name not in keys])
+        newest = rows.groupBy(*keys).agg(F.max_by(values, _VERSION).alias("newest"))
+        return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
 class VersionedTable(MarkedFolder):
-    """Related tables that one writer changes together, a numbered version at a time."""
+    """Related tables that one writer changes together, a numbered version at a time.
+
+    Earlier versions are never removed, so a reader of one is never disturbed.
+    """
 
     def latest(self, before: int | None = None) -> Version:
         """The newest version, or an empty one numbered -1."""
-        numbers = [int(name) for name in self._marker_names()]
-        number = max((n for n in numbers if before is None or n < before), default=-1)
-        return Version(self, number, self._read_marker(str(number)))
+        if before and (previous := self.read_marker(str(before - 1))):
+            return Version(self, before - 1, previous)
+        number = max((n for n in map(int, self.marker_names()) if before is None or n < before), default=-1)
+        return Version(self, number, self.read_marker(str(number)))
 
     def read(self, name: str) -> DataFrame:
         return self.latest().read(name)
@@ -83,4 +90,4 @@ class VersionedTable(MarkedFolder):
         version = self.latest(before=number)
         version.number = version.number + 1 if number is None else number
         yield version
-        self._write_marker(str(version.number), {"tables": version.tables, "notes": version.notes})
+        self.write_marker(str(version.number), {"tables": version.tables, "notes": version.notes})

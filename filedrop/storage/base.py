@@ -7,7 +7,7 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from itertools import count, takewhile
+from itertools import count
 from typing import TYPE_CHECKING, BinaryIO, NamedTuple, Self
 
 if TYPE_CHECKING:
@@ -104,8 +104,8 @@ class Storage(ABC):
         Each attempt takes the next free one of this run's hidden names for the path. So attempts
         and namesakes never mix, and a retry finds and removes what a lost executor left behind.
         """
-        leftovers = list(takewhile(self.stat, (self.partial_name(path, str(attempt)) for attempt in count())))
-        partial = self.partial_name(path, str(len(leftovers)))
+        attempt = next(number for number in count() if not self.stat(self.partial_name(path, number)))
+        partial = self.partial_name(path, attempt)
         try:
             with self.create(partial) as out:
                 yield out
@@ -113,13 +113,13 @@ class Storage(ABC):
                 written = out.tell()
             self.complete(partial, path, written)
         except BaseException:
-            self.abandon(partial)
+            self.abandon(path, attempt)
             raise
         finally:
-            for leftover in reversed(leftovers):
-                self.abandon(leftover)
+            for lost in reversed(range(attempt)):
+                self.abandon(path, lost)
 
-    def partial_name(self, path: str, attempt: str) -> str:
+    def partial_name(self, path: str, attempt: int | str) -> str:
         """A hidden name beside ``path`` that no other path, attempt or run uses."""
         name = hashlib.sha256(f"{self._tree.run_token}/{attempt}/{path}".encode()).hexdigest()[:32]
         return posixpath.join(posixpath.dirname(path), f".{name}.partial")
@@ -131,10 +131,10 @@ class Storage(ABC):
             raise OSError(f"size check failed for {path}: {size} bytes were sent")
         self.rename(partial, path)
 
-    def abandon(self, partial: str) -> None:
-        """Drop a partial file that this run began and cannot finish."""
+    def abandon(self, path: str, attempt: int | str) -> None:
+        """Drop the partial file that an attempt of this run began for ``path``."""
         with suppress(OSError):
-            self._remove_file(partial)
+            self._remove_file(self.partial_name(path, attempt))
 
     def lies_under_file(self, path: str) -> bool:
         """Whether a file is in the way of the folders that ``path`` needs."""

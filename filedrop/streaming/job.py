@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from filedrop.scratch import workspace
+from filedrop.scratch import ship_package, workspace
 from filedrop.session import session_settings, task_count
 
 # No row is ever dropped as late, so state only grows, and must live on disk and not on the heap.
@@ -31,6 +31,8 @@ class StreamJob:
     def start(self, checkpoint: str, **trigger) -> StreamingQuery:
         """Start or resume the job. Settings that the session already has are left alone."""
         spark = self.rows.sparkSession
+        # Files that are added from inside a batch would reach that one run of the query alone.
+        ship_package(spark)
         wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", checkpoint)
         with session_settings(spark, {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}):

@@ -16,7 +16,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filedrop import Tree, export, read_export
-from filedrop.functions.dialects import LOSSLESS_CSV
+from filedrop.functions.dialects import EXACT_TEXT, LOSSLESS_CSV
+from filedrop.functions.text import for_shift_jis
 from filedrop.operators import assembly
 from filedrop.scratch import shared_folder
 from filedrop.session import small_table
@@ -102,6 +103,15 @@ def test_utf_16_has_a_single_byte_order_mark(numbers, tmp_path, header):
     assert gzip.decompress(Path(path).read_bytes()).decode("utf-16") == "id\n" * header + NUMBER_LINES
 
 
+def test_shift_jis_has_one_character_for_every_code_point(table, tmp_path):
+    characters = "".join(map(chr, (*range(0x20, 0xD800), *range(0xE000, 0x10400))))
+    rows = table("text STRING", (characters,)).select(for_shift_jis("text"))
+    path = export(rows, str(tmp_path / "x.csv"), encoding="Shift_JIS", **EXACT_TEXT)
+    [[written]] = csv.reader([Path(path).read_text("shift_jis")])
+    survives = [character.encode("shift_jis", "ignore").decode("shift_jis") == character for character in characters]
+    assert list(written) == [character if kept else "?" for character, kept in zip(characters, survives)]
+
+
 def test_order_holds_across_tasks_and_record_limits(numbers, tmp_path):
     shuffled = numbers.repartition(7).select((999 - F.col("id")).alias("id"))
     assert Path(

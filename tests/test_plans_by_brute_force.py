@@ -219,13 +219,16 @@ def test_inferred_layouts_agree_with_the_feeds_table_that_they_never_saw(result,
         (feed["feed_id"], name.removesuffix(".gz").rpartition(".")[2]): feed
         for feed, name, _ in brute_force.data_files(data_dir)
     }
-    right = []
-    for (_, kind), feed in senders.items():
+
+    def is_right(feed: dict, kind: str) -> bool:
         columns = layouts[feed["endpoint_id"], feed["remote_dir"].rstrip("/"), kind]
         types = {column["column_name"]: column["column_type"] for column in columns}
-        fits = columns[0]["encoding"] == (feed["encoding"] or "UTF-8")
-        if kind == "csv":
-            fits &= (columns[0]["sep"], columns[0]["header"]) == (feed["sep"] or ",", bool(feed["header"]))
-            fits &= list(types.values()) == list(agreed.values())
-        right.append(fits and (agreed.items() <= types.items() or (kind == "csv" and not feed["header"])))
-    assert sum(right) >= 0.95 * len(right) > 0
+        if not columns or columns[0]["encoding"] != (feed["encoding"] or "UTF-8"):
+            return False
+        if kind == "json":
+            return agreed.items() <= types.items()
+        dialect = (columns[0]["sep"], columns[0]["header"]) == (feed["sep"] or ",", bool(feed["header"]))
+        return dialect and (types == agreed if feed["header"] else list(types.values()) == list(agreed.values()))
+
+    right = sum(is_right(feed, kind) for (_, kind), feed in senders.items())
+    assert right >= 0.95 * len(senders) > 0, f"{right} of {len(senders)}"

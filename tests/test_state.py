@@ -28,16 +28,19 @@ def test_a_stopped_change_leaves_all_tables_as_they_were(spark, table):
     assert tuples(tables.read("a")) == [(1, "kept")] and "b" not in tables.latest()
 
 
-def test_a_replayed_number_counts_once(spark, table):
-    tables = VersionedTable(spark)
-    for number in (0, 1, 1, 2):
+def test_a_replayed_number_counts_once_even_if_it_folds(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_AFTER", 2)
+    tables, n_folders = VersionedTable(spark), []
+    for number in (0, 1, 1, 2, 3):
         with tables.change(number) as version:
             version.append("rows", table(PAIRS, (number, "x")))
-    assert sorted(tuples(tables.read("rows"))) == [(0, "x"), (1, "x"), (2, "x")]
+        n_folders.append(len(version.tables["rows"]["folders"]))
+    assert sorted(tuples(tables.read("rows"))) == [(number, "x") for number in range(4)]
+    assert n_folders == [1, 1, 1, 2, 1]
 
 
-def test_upserts_keep_the_newest_row_and_get_folded(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_UNMERGED_UPSERTS", 2)
+def test_upserts_keep_the_newest_row_across_folds(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_AFTER", 3)
     tables = VersionedTable(spark)
     for rows in ([(1, "a"), (2, "a"), (None, "a")], [(2, None)], [(3, "c")], [(3, "d"), (None, "d")]):
         with tables.change() as version:
