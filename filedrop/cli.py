@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -16,7 +17,7 @@ from filedrop.jobs.ingest import ingest_feeds, loaded_lines
 from filedrop.jobs.mirroring import reconcile_outboxes
 from filedrop.jobs.reports import publish_order_summary
 from filedrop.operators.export import export
-from filedrop.operators.listing import walk_tree
+from filedrop.operators.listing import unreachable_trees, walk_tree
 from filedrop.operators.transfers import copy_files, move_files
 from filedrop.plans import exchange, export_sets, exports, history, inbound, requests, streams, trees
 from filedrop.scratch import workspace
@@ -38,6 +39,7 @@ OPTIONS = {
     "--store": {"required": True, "metavar": "URI", "help": "the root of the team's own files"},
     "--tree": {"action": "append", "default": [], "metavar": "NAME=URI", "help": "a tree that the manifest names"},
     "--stand-ins": {"metavar": "URI", "help": "use a subfolder of this in place of each endpoint"},
+    "--skip-unreachable": {"action": "store_true", "help": "leave endpoints that are down for the next run"},
     "--journal": {"required": True, "metavar": "URI", "help": "where plans and receipts go; give it again to resume"},
     "--state": {"required": True, "metavar": "URI", "help": "where the job keeps its tables between runs"},
     "--columns": {"nargs": "+", "required": True, "metavar": "COLUMN"},
@@ -67,7 +69,10 @@ def _tables(spark: SparkSession, args: Arguments, *names: str) -> list[DataFrame
 def _live_trees(spark: SparkSession, args: Arguments) -> Trees:
     store = Tree(args.store)
     endpoints = Trees.of_endpoints(*_tables(spark, args, "endpoints"), args.stand_ins and Tree(args.stand_ins))
-    return endpoints.with_tree(STORE, store).with_tree(LANDING, store.subtree(LANDING))
+    down = unreachable_trees(spark, endpoints) if getattr(args, "skip_unreachable", False) else {}
+    for endpoint_id, error in down.items():
+        print(f"skipping endpoint {endpoint_id}: {error}", file=sys.stderr)
+    return endpoints.without(down).with_tree(STORE, store).with_tree(LANDING, store.subtree(LANDING))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -145,8 +150,8 @@ COMMANDS = {
     "copy": (_copy, "table --store --tree --journal"),
     "export-feeds": (_export_feeds, "data_dir --store --day --columns"),
     "send-feeds": (_send_feeds, "data_dir --store --stand-ins --columns --journal"),
-    "fetch-feeds": (_fetch_feeds, "data_dir --store --stand-ins --state"),
-    "ingest": (_ingest, "data_dir --store --stand-ins --state"),
+    "fetch-feeds": (_fetch_feeds, "data_dir --store --stand-ins --skip-unreachable --state"),
+    "ingest": (_ingest, "data_dir --store --stand-ins --skip-unreachable --state"),
     "reconcile": (_reconcile, "data_dir --store --stand-ins"),
     "archive": (_archive, "--store --before --journal"),
     "plan": (_plan, "name data_dir"),

@@ -30,10 +30,5 @@ def utc_day(epoch_seconds: str) -> Column:
     return F.date_from_unix_date(F.floor(F.col(epoch_seconds) / SECONDS_PER_DAY).cast("int"))
 
 
-def time_bucket(column: str, seconds: int = 600) -> Column:
-    """A number that grows with the time and changes every ``seconds``."""
-    return F.floor(epoch_micros(column) / (seconds * 1_000_000))
-
-
 def hour_start(column: str) -> Column:
     return F.expr(f"CAST(CAST(`{column}` AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(`{column}`))")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedrop.functions.times import time_bucket
 from filedrop.operators.chains import follow_chains
-from filedrop.operators.running import with_next_event, with_running, with_running_in_order
+from filedrop.operators.running import with_next_event, with_running
 from filedrop.operators.skew import look_up
-from filedrop.scratch import keep, keep_table
+from filedrop.scratch import keep_table
 
 MAX_ATTEMPTS = 5
 MIN_OUTAGE_FAILURES = 5
 
+_EDGES = "stack(2, started_at, true, ended_at, false) AS (at, is_start)"
+
 
 def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt, with ``attempt_id`` and the given SQL columns.
@@ -53,23 +54,16 @@ def retry_manifest(unfinished: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(spans: DataFrame, key: str) -> DataFrame:
-    """Per key and instant ``at``: the spans that start then, and how many have started and ended."""
-    edges = spans.selectExpr(key, "stack(2, started_at, 1, ended_at, 0) AS (at, is_start)")
-    instants = edges.groupBy(key, "at").agg(
-        F.expr("sum(is_start) AS n_starting"), F.expr("sum(1 - is_start) AS n_ending")
-    )
-    totals = {"n_started": (F.sum, F.col("n_starting")), "n_ended": (F.sum, F.col("n_ending"))}
-    return with_running(instants, [key], time_bucket("at"), ["at"], **totals)
-
-
 def daily_peak_load(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per endpoint and day: the most connections open at once, when, and the starts over the limit."""
-    spans = distinct_attempts(
-        log.where("endpoint_id IS NOT NULL AND ended_at > started_at"), "endpoint_id", "started_at", "ended_at"
+    timed = log.where("endpoint_id IS NOT NULL AND ended_at > started_at")
+    edges = distinct_attempts(timed, "endpoint_id", "started_at", "ended_at").selectExpr("endpoint_id", _EDGES)
+    instants = edges.groupBy("endpoint_id", "at").agg(
+        F.expr("count_if(is_start) AS n_starting"), F.expr("count_if(NOT is_start) AS n_ending")
     )
-    loads = _timeline(spans, "endpoint_id").where("n_starting > 0").withColumn("load", F.expr("n_started - n_ended"))
-    return look_up(loads, endpoints, ["endpoint_id"]).groupBy("endpoint_id", F.expr("date(at) AS log_day")).agg(
+    loads = with_running(instants, ["endpoint_id"], ["at"], load=(F.sum, F.expr("n_starting - n_ending")))
+    starts = look_up(loads.where("n_starting > 0"), endpoints, ["endpoint_id"])
+    return starts.groupBy("endpoint_id", F.expr("date(at) AS log_day")).agg(
         F.expr("max(load) AS peak"),
         F.expr("min(struct(-load, at)).at AS peak_at"),
         F.expr("sum(IF(load > max_connections, n_starting, 0)) AS n_over_limit"),
@@ -85,18 +79,13 @@ def staging_collisions(log: DataFrame) -> DataFrame:
     """
     name = "substring_index(IF(op = 'get', src, dest), '/', -1) AS staging_name"
     timed = log.where("op IN ('get', 'put') AND ended_at > started_at")
-    spans = distinct_attempts(timed, name, "started_at", "ended_at", "status")
-    timeline = keep(_timeline(spans, "staging_name"))
-    at_start = timeline.where("n_starting > 0").selectExpr("staging_name", "at AS started_at", "n_ended")
-    at_end = timeline.where("n_ending > 0").selectExpr(
-        "staging_name", "at AS ended_at", "n_started - n_starting AS n_begun"
-    )
-    done = look_up(spans.where("status = 'done'"), at_start, ["staging_name", "started_at"])
-    done = look_up(done, at_end, ["staging_name", "ended_at"])
-    return (
-        done.selectExpr("attempt_id", "staging_name", "n_begun - n_ended - 1 AS n_collisions")
-        .where("n_collisions > 0")
-    )
+    spans = distinct_attempts(timed, name, "started_at", "ended_at", "status = 'done' AS is_done")
+    edges = spans.selectExpr("attempt_id", "staging_name", "is_done", _EDGES)
+    counts = {"n_started": (F.sum, F.expr("int(is_start)")), "n_ended": (F.sum, F.expr("int(NOT is_start)"))}
+    # Ends sort before starts of the same instant, so spans that merely touch do not overlap.
+    counted = with_running(edges, ["staging_name"], ["at", "is_start"], **counts).where("is_done")
+    others = F.expr("sum(IF(is_start, -n_ended, n_started)) - 1 AS n_collisions")
+    return counted.groupBy("attempt_id", "staging_name").agg(others).where("n_collisions > 0")
 
 
 def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFrame:
@@ -107,7 +96,7 @@ def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFram
     decided = log.where("endpoint_id IS NOT NULL AND status IN ('done', 'failed')")
     attempts = distinct_attempts(decided, "endpoint_id", "transfer_id", "started_at", "status = 'done' AS is_done")
     successes = F.sum, F.expr("bigint(is_done)")
-    counted = with_running_in_order(attempts, ["endpoint_id"], ["started_at", "attempt_id"], n_done=successes)
+    counted = with_running(attempts, ["endpoint_id"], ["started_at", "attempt_id"], n_done=successes)
     runs = counted.groupBy("endpoint_id", F.expr("n_done - int(is_done) AS run_no")).agg(
         F.expr("min(struct(started_at, attempt_id)).attempt_id AS first_attempt_id"),
         F.expr("min(started_at) AS began_at"),

@@ -34,23 +34,22 @@ def export_feeds(feeds: DataFrame, rows: DataFrame, columns: Sequence[str], day:
     """
     named = feed_settings(feeds, OUTBOUND).withColumn("name", dated_name("file_name", F.lit(day)))
     kind, codec = file_format("name"), F.col("compression")
-    usable = (
-        kind.isNotNull()
-        & clean_path("name").isNotNull()
-        & ~F.col("name").contains("/")
-        & (codec.isNull() | codec.isin("none", "gzip") | ((codec == "bzip2") & (kind != "parquet")))
+    fault = (
+        F.when(kind.isNull(), "the name has no known format")
+        .when(clean_path("name").isNull() | F.col("name").contains("/"), "ill-formed name")
+        .when(~codec.isin("none", "gzip") & ((codec != "bzip2") | (kind == "parquet")), "unsupported codec")
     )
-    files = named.where(usable).select(
-        "feed_id", "header", "sep", in_feed_folder().alias("path"), F.coalesce(
-            codec, default_codec("name")
-        ).alias("codec")
+    named = named.withColumns({"fault": fault, "codec": F.coalesce(codec, default_codec("name"))})
+    files = keep(
+        named.where("fault IS NULL").select("feed_id", "header", "sep", "codec", in_feed_folder().alias("path"))
     )
     separators = [row.sep for row in files.select("sep").distinct().collect()] or [","]
     records = rows.select("feed_id", F.struct(*columns).alias("record")).join(files, "feed_id")
     receipts = export_files(
         with_empty_files(records, files), trees, separators=separators, on_error="report", **EXACT_TEXT
     )
-    return named.select("feed_id", "name").join(receipts, "feed_id", "left").fillna({"status": REJECTED})
+    outcomes = named.select("feed_id", "name", "fault").join(receipts, "feed_id", "left")
+    return outcomes.fillna({"status": REJECTED}).withColumn("error", F.coalesce("fault", "error")).drop("fault")
 
 
 def export_to_buckets(endpoints: DataFrame, feeds: DataFrame, rows: DataFrame, trees: Trees) -> DataFrame:

@@ -9,7 +9,6 @@ from filedrop.operators.copying import run_copies
 from filedrop.operators.running import with_running
 from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
-from filedrop.session import task_count
 from filedrop.state import Journal
 from filedrop.trees import STORE, Trees
 
@@ -30,8 +29,7 @@ def assign_lanes(files: DataFrame, endpoints: DataFrame) -> DataFrame:
         .join(endpoints, "endpoint_id")
         .selectExpr("endpoint_id", "total", f"greatest(coalesce(max_connections, {DEFAULT_LANES}), 1) AS lanes")
     )
-    stretch = F.pmod(F.xxhash64("path"), F.lit(4 * task_count(files.sparkSession)))
-    lined_up = with_running(costed, ["endpoint_id"], stretch, ["path"], cost_so_far=(F.sum, F.col("cost")))
+    lined_up = with_running(costed, ["endpoint_id"], ["path"], cost_so_far=(F.sum, F.col("cost")))
     lane = "int(CAST(cost_so_far - cost AS DECIMAL(20)) * lanes DIV total) + 1 AS lane"
     return look_up(lined_up, shares, ["endpoint_id"]).selectExpr("endpoint_id", "path", "size AS bytes", lane)
 

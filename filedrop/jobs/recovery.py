@@ -9,7 +9,7 @@ from filedrop.functions.paths import parent
 from filedrop.operators.assembly import assemble
 from filedrop.operators.listing import walk_tree
 from filedrop.operators.removal import remove_emptied_folders, remove_planned_files, require_working_trees
-from filedrop.operators.running import with_running_in_order
+from filedrop.operators.running import with_running
 from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 from filedrop.state import Journal
@@ -63,7 +63,7 @@ def _publish_complete_folders(staged: DataFrame, trees: Trees) -> DataFrame:
 
 
 def _layout(pieces: DataFrame, folders: DataFrame) -> DataFrame:
-    placed = with_running_in_order(pieces, ["folder"], ["name"], end=(F.sum, F.col("size")))
+    placed = with_running(pieces, ["folder"], ["name"], end=(F.sum, F.col("size")))
     return keep(
         look_up(placed, folders, ["folder"]).selectExpr(
             "folder",

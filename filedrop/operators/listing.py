@@ -136,3 +136,17 @@ def with_exists(paths: DataFrame, trees: Trees) -> DataFrame:
     """Add ``path_exists``, which is true for files and folders and never null."""
     found = with_kind(paths, trees, into="path_exists")
     return found.withColumn("path_exists", F.col("path_exists").isNotNull())
+
+
+def unreachable_trees(spark: SparkSession, trees: Trees) -> dict[str, str]:
+    """Log in to every named tree from the executors, and return the error of each that fails."""
+
+    def try_one(connections: Connections, tree: str):
+        try:
+            connections[tree].stat("")
+        except OSError as error:
+            return (str(error),)
+        return (None,)
+
+    names = small_table(spark, list(zip(trees.named)), "tree STRING")
+    return dict(map_files(names, trees, try_one, ["tree"], "error STRING").dropna().collect())

@@ -1,8 +1,8 @@
 """Running totals, row numbers and next-event look-ups that never put a whole key in one task.
 
-A plain window sorts all rows of a key in one task, and one endpoint or feed can hold a third of a
-table. Here such a key is cut into buckets along the order. Windows run within buckets, and each bucket
-starts from a single row that sums up all buckets before it.
+A plain window sorts all rows of a key in one task, and one endpoint, path or minute can hold a
+third of a table. Here the table is sorted across tasks and cut into stretches of bounded length.
+Windows run within stretches, and each starts from a single row that sums up those before it.
 """
 
 from __future__ import annotations
@@ -13,66 +13,27 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filedrop.functions.times import time_bucket
-from filedrop.operators import skew
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
 
+STRETCH_ROWS = 2**16
+
 Aggregate = tuple[Callable[[str], Column], Column]
 
 # monotonically_increasing_id puts the partition above this many bits of row count.
 _ROW_BITS = 33
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column | str], **aggregates: Aggregate
-) -> DataFrame:
-    """Add running aggregates over each key's rows up to and including the current one.
-
-    Each aggregate is ``name=(F.sum | F.min | F.max, value)``. ``bucket`` must never decrease
-    along ``order``.
-    """
-    values = {name: value for name, (_, value) in aggregates.items()}
-    bucket = F.when(F.col("heavy_count").isNotNull(), bucket)
-    rows = skew.with_heavy_count(rows, keys).withColumns({"_bucket": bucket, **values})
-    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        rows.where("heavy_count IS NOT NULL")
-        .groupBy(*keys, "_bucket")
-        .agg(*[value.alias(name) for name, value in combined.items()])
-        .withColumns({"_opens": F.lit(True), **{name: value.over(earlier_buckets) for name, value in combined.items()}})
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.asc_nulls_last("_opens"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: value.over(so_far) for name, value in combined.items()})
-        .where("_opens IS NULL")
-        .drop("_opens", "_bucket", "heavy_count")
-    )
-
-
 def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort across partitions. Ties from different input partitions may part, so a hot key is split."""
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
 def _with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort and store the rows, adding a distinct ``_place`` that grows along the order, with gaps."""
+    """Sort and store the rows, adding a ``_place`` that counts up within and across partitions."""
     return keep(sorted_evenly(rows, order).withColumn("_place", F.monotonically_increasing_id()))
 
 
-def with_running_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Aggregate
-) -> DataFrame:
-    """:func:`with_running` for an order without natural buckets. A sort makes ones of bounded size."""
-    stretch = F.expr(f"_place DIV {skew.MAX_LIGHT_ROWS}")
-    return with_running(_with_place(rows, [*keys, *order]), keys, stretch, ["_place"], **aggregates).drop("_place")
-
-
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and add ``position``, counted from 0 without gaps. Only partition sizes are collected."""
     placed, partition = _with_place(rows, order), f"int(shiftright(_place, {_ROW_BITS}))"
@@ -82,6 +43,37 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.withColumn("position", F.expr(position)).drop("_place")
 
 
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Aggregate
+) -> DataFrame:
+    """Add aggregates over each key's rows up to and including the current one.
+
+    Each is given as ``name=(F.sum | F.min | F.max, value)``.
+    """
+    values = {name: value for name, (_, value) in aggregates.items()}
+    placed = _with_place(rows.withColumns(values), [*keys, *order]).selectExpr(
+        "*", f"_place DIV {STRETCH_ROWS} AS _stretch", f"xxhash64({', '.join(keys)}) AS _key"
+    )
+    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
+    # Only a key that some stretch begins with can have rows in more than one.
+    long_keys = placed.where(f"_place % {STRETCH_ROWS} = 0").select("_key").distinct()
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        look_up(placed, long_keys, ["_key"], "semi")
+        .groupBy(*keys, "_stretch")
+        .agg(*[value.alias(name) for name, value in combined.items()])
+        .withColumns({name: value.over(earlier) for name, value in combined.items()})
+    )
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(F.asc_nulls_first("_place"))
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        placed.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: value.over(so_far) for name, value in combined.items()})
+        .where("_place IS NOT NULL")
+        .drop("_place", "_stretch", "_key")
+    )
+
+
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, same_time: bool) -> DataFrame:
     """Add to each probe the ``event`` of the earliest later event with its keys, or null.
 
@@ -91,5 +83,5 @@ def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], *
     """
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(events, allowMissingColumns=True)
     tie = F.asc_nulls_first("_is_probe") if same_time else F.asc_nulls_last("_is_probe")
-    scanned = with_running(timeline, keys, -time_bucket("at"), [F.desc("at"), tie], event=(F.min, F.col("event")))
+    scanned = with_running(timeline, keys, [F.desc("at"), tie], event=(F.min, F.col("event")))
     return scanned.where("_is_probe").drop("_is_probe")

@@ -92,6 +92,7 @@ def read_pages(
     files = files.selectExpr(*dict.fromkeys([*carry, *_FILE]), step)
     ranges = files.where("size <=> step").selectExpr(
         "*",
+        "0L AS range_no",
         "0L AS start",
         "size AS end",
         "false AS starts_in_quotes",
@@ -117,7 +118,7 @@ def fair_range_bytes(total_bytes: int, tasks: int) -> int:
 
 def _dealt_out(ranges: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
     """Send the ranges of a file to one task after another, beginning at a task of the file's own."""
-    lane = F.expr(f"hash({', '.join(['path', *carry])}) + start DIV greatest(step, 1)")
+    lane = F.expr(f"hash({', '.join(['path', *carry])}) + range_no")
     return in_lanes(ranges.withColumn("lane", lane), trees).drop("lane")
 
 
@@ -137,26 +138,22 @@ def _measured_ranges(files: DataFrame, trees: Trees) -> DataFrame:
             except _UNREADABLE:
                 return None, None, None
 
-    ranges = (
-        files.selectExpr("*", "explode(sequence(0L, size - 1, step)) AS start")
-        .selectExpr("*", "start + step AS end")
-    )
+    ranges = files.selectExpr("*", "explode(sequence(0L, (size - 1) DIV step)) AS range_no")
+    ranges = ranges.selectExpr("*", "range_no * step AS start", "(range_no + 1) * step AS end")
     counts = "lines_if_outside BIGINT, lines_if_inside BIGINT, flips BOOLEAN"
     counted = map_files(_dealt_out(ranges, trees), trees, measure, ["start", "end", *_FILE], counts)
     file = Window.partitionBy(*files.columns)
     so_far = file.orderBy("start")
     ends_in_quotes = F.expr("bit_xor(int(flips))").over(so_far) == 1
+    quoting = {"ends_in_quotes": ends_in_quotes, "starts_in_quotes": ends_in_quotes != F.col("flips")}
     lines = F.expr("IF(starts_in_quotes, lines_if_inside, lines_if_outside)")
-    return (
-        counted.withColumns({"ends_in_quotes": ends_in_quotes, "starts_in_quotes": ends_in_quotes != F.col("flips")})
-        .withColumns(
-            {
-                "lines_before": F.sum(lines).over(so_far) - lines,
-                "readable": F.expr("every(flips IS NOT NULL)").over(file),
-            }
-        )
-        .drop("lines_if_outside", "lines_if_inside", "flips")
-    )
+    placement = {
+        "lines_before": F.sum(lines).over(so_far) - lines,
+        "readable": F.expr("every(flips IS NOT NULL)").over(file),
+        # Ranges in which no line or member begins have nothing to read, and so take no turn.
+        "range_no": F.count_if(lines > 0).over(so_far),
+    }
+    return counted.withColumns(quoting).withColumns(placement).drop("lines_if_outside", "lines_if_inside", "flips")
 
 
 def _read_range(

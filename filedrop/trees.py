@@ -6,7 +6,7 @@ endpoint, as text, for that endpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,9 @@ class Trees:
     def with_tree(self, name: str, tree: Tree | str) -> Trees:
         return Trees({**self.named, name: tree}, self.others)
 
+    def without(self, names: Container[str]) -> Trees:
+        return Trees({name: tree for name, tree in self.named.items() if name not in names}, self.others)
+
     def knows(self, column: str) -> Column:
         """Whether the column names one of these trees; never null."""
         return F.col(column).isNotNull() if self.others else _is_one_of(column, self.named)

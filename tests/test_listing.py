@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filedrop import STORE, Tree, Trees, list_folders, register_remote_files, walk, with_exists
+from filedrop.operators.listing import unreachable_trees
 from filedrop.operators.tasks import in_lanes
 from tests.support import fill, tuples
 
@@ -67,6 +68,18 @@ def test_walk_does_not_follow_links_to_folders(table, trees):
     assert sorted(row.path for row in walk(table("path STRING", ("",)), trees).collect()) == ["d", "d/file", "d/loop"]
 
 
+class Down(Tree):
+    def connect(self):
+        raise ConnectionError("no route to host")
+
+
+def test_an_unreachable_tree_is_an_error_and_not_an_absence(spark, table, trees):
+    trees = trees.with_tree("2", Down("/unused"))
+    assert unreachable_trees(spark, trees) == {"2": "no route to host"}
+    with pytest.raises(Exception, match="no route to host"):
+        with_exists(table("tree STRING, path STRING", ("2", "x")), trees).collect()
+
+
 @pytest.mark.parametrize("sides", [["a"], ["a", "b"]])
 def test_no_tree_is_used_by_more_tasks_than_it_allows(spark, sides):
     limits = {"0": 1, "1": 2, "2": 5, "3": None}

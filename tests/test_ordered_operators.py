@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from filedrop.operators import skew
+from filedrop.operators import running, skew
 from filedrop.operators.chains import follow_chains
 from filedrop.operators.medians import middle_values
 from filedrop.operators.running import sorted_evenly, with_next_event, with_position, with_running
@@ -19,8 +19,10 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
-def small_keys_count_as_heavy(monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LIGHT_ROWS", 52)
+def short_stretches(spark, monkeypatch):
+    monkeypatch.setattr(running, "STRETCH_ROWS", 8)
+    with session_settings(spark, MANY_PARTITIONS):
+        yield
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(spark):
@@ -37,13 +39,15 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(spark):
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
-def test_running_totals_carry_over_buckets(table, small_keys_count_as_heavy):
+def test_running_totals_carry_over_stretches(table, short_stretches):
     draw = random.Random(1).choice
-    rows = [(draw(["hot"] * 5 + [None] * 3 + ["cold"]), place, draw([None, -2, 5])) for place in range(300)]
+    rows = [
+        (draw(["hot"] * 5 + [None] * 3 + [f"cold {place % 20}"]), place, draw([None, -2, 5])) for place in range(300)
+    ]
     found = with_running(
         table(
             "key STRING, place INT, value BIGINT", *rows
-        ), ["key"], F.expr("place DIV 7"), ["place"], total=(F.sum, F.col("value"))
+        ), ["key"], ["place"], total=(F.sum, F.col("value"))
     )
 
     def total(key, place):
@@ -63,7 +67,7 @@ def test_positions_have_no_gaps_and_copies_are_split_over_ranges(spark):
 
 
 @pytest.mark.parametrize("same_time", [True, False])
-def test_next_event(table, same_time, small_keys_count_as_heavy):
+def test_next_event(table, same_time, short_stretches):
     chance = random.Random(2)
     points = [
         (chance.randrange(3), datetime(2025, 3, 9) + timedelta(minutes=5 * chance.randrange(60))) for _ in range(160)

@@ -6,7 +6,7 @@ import sys
 import pytest
 from pyarrow import fs
 
-from filedrop import Tree, Trees
+from filedrop import Tree, Trees, authorise_bucket
 from filedrop.operators.tasks import Connections
 from filedrop.storage import Entry, buckets, read_chunks, split_file_uri
 from filedrop.storage.credentials import secret
@@ -132,6 +132,17 @@ def test_secrets_can_be_mounted_files(tmp_path, monkeypatch):
     assert (secret("partner", "password"), secret("partner", "username")) == (PASSWORD, None)
 
 
+def test_bucket_keys_reach_hadoop_but_not_the_sql_settings(spark, monkeypatch):
+    bucket, setting = Tree("s3a://test-bucket/"), "fs.s3a.bucket.test-bucket.secret.key"
+    monkeypatch.setenv("FILEDROP_TEST_BUCKET_ACCESS_KEY", USER)
+    with pytest.raises(LookupError, match="secret_key"):
+        authorise_bucket(spark, bucket)
+    monkeypatch.setenv("FILEDROP_TEST_BUCKET_SECRET_KEY", PASSWORD)
+    authorise_bucket(spark, bucket)
+    assert spark.sparkContext._jsc.hadoopConfiguration().get(setting) == PASSWORD
+    assert PASSWORD not in spark.conf.getAll.values()
+
+
 def test_uris_are_literal():
     folder, name = split_file_uri("s3a://bucket/a b/x%20#?.csv")
     assert (folder.uri, name) == ("s3a://bucket/a b", "x%20#?.csv")
