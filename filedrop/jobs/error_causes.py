@@ -45,11 +45,8 @@ def rank_error_causes(log: DataFrame) -> DataFrame:
     count, so an endpoint with millions of odd messages is never sorted in one task.
     """
     messages = log.where("error IS NOT NULL").withColumn("message", message_of("error"))
-    attempts = messages.select(
-        "attempt_id", "transfer_id", "endpoint_id", "started_at", "message", cause_of(
-            F.col("message"), "src", "dest"
-        ).alias("cause")
-    ).distinct()
+    cause = cause_of(F.col("message"), "src", "dest").alias("cause")
+    attempts = messages.select("attempt_id", "transfer_id", "endpoint_id", "started_at", "message", cause).distinct()
     causes = keep(
         attempts.groupBy("endpoint_id", "cause").agg(
             F.expr("count(*) AS n_attempts"),

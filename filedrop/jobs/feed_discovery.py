@@ -118,24 +118,25 @@ def _describe_senders(lines: DataFrame) -> DataFrame:
     return totals.join(dialects, _SENDER, "left").join(first_lines, _SENDER, "left")
 
 
-def _count_cells(lines: DataFrame) -> DataFrame:
-    """Per CSV position or JSON key: how many values there are, and which type they suggest."""
-    fields = csv_fields("line", "sep")
-    csv = lines.where("format = 'csv'").withColumn("fields", F.explode(F.array(fields))).where("size(fields) = width")
-    csv_cells = csv.select(*_SENDER, "path", "line_no", F.posexplode("fields").alias("position", "value"))
-    json_cells = lines.where("format = 'json'").select(
-        *_SENDER, "path", "line_no", F.posexplode(
-            F.from_json("line", "MAP<STRING, STRING>")
-        ).alias("position", "key", "value")
-    )
-    kind = F
+def _typed_cells(lines: DataFrame) -> DataFrame:
+    """One row per value, with its ``position``, its JSON ``key`` or ``csv_position``, and its ``kind``."""
+    origin = [*_SENDER, "path", "line_no"]
+    fields = F.explode(F.array(csv_fields("line", "sep")))
+    csv = lines.where("format = 'csv'").withColumn("fields", fields).where("size(fields) = width")
+    csv_cells = csv.selectExpr(*origin, "posexplode(fields) AS (position, value)")
+    members = "posexplode(from_json(line, 'MAP<STRING, STRING>')) AS (position, key, value)"
+    json_cells = lines.where("format = 'json'").selectExpr(*origin, members)
+    kind = F.when(F.expr("value IS NULL OR value = ''"), None)
     for name, pattern in TYPE_PATTERNS.items():
         kind = kind.when(F.col("value").rlike(rf"\A(?:{pattern})\z"), name)
-    cells = csv_cells.unionByName(json_cells, allowMissingColumns=True).withColumn(
-        "kind", kind.when(F.col("value") != "", "string")
-    )
-    column = [*_SENDER, "key", "csv_position"]
-    per_file = cells.withColumn("csv_position", F.expr("IF(key IS NULL, position, NULL)")).groupBy(*column, "path").agg(
+    cells = csv_cells.withColumn("csv_position", F.col("position")).unionByName(json_cells, allowMissingColumns=True)
+    return cells.withColumn("kind", kind.otherwise("string"))
+
+
+def _count_cells(lines: DataFrame) -> DataFrame:
+    """Per CSV position or JSON key: how many values there are, and which type they suggest."""
+    column, widest_first = [*_SENDER, "key", "csv_position"], ["string", *reversed(TYPE_PATTERNS)]
+    per_file = _typed_cells(lines).groupBy(*column, "path").agg(
         F.expr("min(position) AS position"),
         F.expr("count(kind) AS n_values"),
         F.expr("count_if(line_no = 1 AND kind IS NOT NULL) AS first_values"),
@@ -146,10 +147,7 @@ def _count_cells(lines: DataFrame) -> DataFrame:
     return per_file.groupBy(*column).agg(
         F.expr("int(round(avg(position))) AS position"),
         *[F.sum(name).alias(name) for name in ("n_values", "first_values", "first_untyped")],
-        *[
-            _most_votes(name, ["string", *reversed(TYPE_PATTERNS)]).alias(name)
-            for name in ("body_type", "overall_type")
-        ],
+        *[_most_votes(name, widest_first).alias(name) for name in ("body_type", "overall_type")],
     )
 
 

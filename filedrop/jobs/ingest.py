@@ -75,9 +75,8 @@ def ingest_feeds(
             seen = version.read(FILES).select(F.struct(*_FILE_VERSION).alias("seen"))
             files = files.join(seen, F.struct(*_FILE_VERSION) == F.col("seen"), "anti")
         settings = ["format", "header", "sep", "codec", "encoding", "modified_time"]
-        receipts = run_copies(
-            copies_by_feed(files, F.lit(LANDING), *settings), trees, Journal(feeds.sparkSession), ["src_tree"]
-        )
+        downloads = copies_by_feed(files, F.lit(LANDING), *settings)
+        receipts = run_copies(downloads, trees, Journal(feeds.sparkSession), ["src_tree"])
         landed = receipts.where("status = 'done'").selectExpr(
             "feed_id", "name", *settings, "dest_tree AS tree", "dest AS path", "bytes AS size"
         )

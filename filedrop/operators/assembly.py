@@ -14,38 +14,63 @@ Further columns describe the file and are passed on to its receipt.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from itertools import accumulate, chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from filedrop.operators.parquet_footer import joined_footer, read_footer
 from filedrop.operators.receipts import DONE, OUTCOME, failure
 from filedrop.operators.tasks import Connections, for_each_row, in_lanes, map_batches, reduce_runs, values_of
 from filedrop.scratch import first_row, keep
+from filedrop.session import small_table
 from filedrop.storage import Storage, Tree, read_chunks
-from filedrop.trees import Trees
+from filedrop.trees import STORE, Trees
 
 # Larger files are filled by many tasks at once, where the storage can write at an offset.
 PARALLEL_FILL_BYTES = 128 * 1024 * 1024
 
+_LAYOUT = """tree STRING, path STRING, file_bytes BIGINT, needs_footer BOOLEAN,
+    piece STRING, start BIGINT, length BIGINT, offset BIGINT"""
 _SOURCE = "pieces"
 _PIECE = ["piece", "start", "length", "offset"]
 
 
-def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[DataFrame], T] = keep) -> T:
-    """Publish the files of a stored layout. ``run`` computes their receipts, by default to store them.
+def assemble(layout: DataFrame, source: Tree, trees: Trees) -> DataFrame:
+    """Publish the files of a stored layout, and return a stored receipt for each.
 
     A file appears under its name only when it is complete, and replaces any earlier one.
     """
     trees = trees.with_tree(_SOURCE, source)
+    with _large_files_filled(layout, trees) as assembly:
+        return keep(_finished(in_lanes(layout, trees, by=["path"]), trees, assembly))
+
+
+def assemble_one(
+    spark: SparkSession, parts: Sequence[tuple[str, int]], source: Tree, folder: Tree, name: str, is_parquet: bool
+) -> None:
+    """Publish one file from whole files of ``source``, given in order as their paths and sizes."""
+    offsets = list(accumulate((size for _, size in parts), initial=0))
+    file = (STORE, name, offsets[-1], is_parquet and len(parts) > 1)
+    pieces = [(*file, part, 0, size, offset) for (part, size), offset in zip(parts, offsets)]
+    layout, trees = small_table(spark, pieces, _LAYOUT), Trees({STORE: folder, _SOURCE: source})
+    with _large_files_filled(layout, trees) as assembly:
+        [receipt] = _finished(in_lanes(layout, trees, max_tasks=1), trees, assembly).collect()
+    if receipt.error:
+        raise OSError(f"cannot publish {folder.locate(name)}: {receipt.error}")
+
+
+@contextmanager
+def _large_files_filled(layout: DataFrame, trees: Trees) -> Iterator[_Assembly]:
+    """Have all tasks write the pieces of large files into place, so that only naming them is left."""
     assembly = _Assembly(PARALLEL_FILL_BYTES)
     large = layout.where(f"file_bytes > {PARALLEL_FILL_BYTES}").select("tree", "path", *_PIECE)
     if first_row(large, "path") is None:
-        return run(_finished(layout, trees, assembly))
+        yield assembly
+        return
 
     def for_each(rows: DataFrame, action) -> None:
         for_each_row(in_lanes(rows, trees), trees, action)
@@ -54,7 +79,7 @@ def assemble[T](layout: DataFrame, source: Tree, trees: Trees, run: Callable[[Da
     try:
         for_each(large_files, assembly.begin)
         for_each(large, assembly.fill)
-        return run(_finished(layout, trees, assembly))
+        yield assembly
     except Exception:
         for_each(large_files, assembly.abandon)
         raise
@@ -67,7 +92,7 @@ def _finished(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFrame
         with Connections(trees) as connections:
             yield from reduce_runs(batches, lambda *file: assembly.finish(connections, *file), carry, schema)
 
-    ordered = in_lanes(layout, trees, by=["path"]).sortWithinPartitions("tree", "path", "offset")
+    ordered = layout.sortWithinPartitions("tree", "path", "offset")
     return map_batches(ordered, work, carry, OUTCOME).drop("file_bytes", "needs_footer")
 
 

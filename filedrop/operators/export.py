@@ -6,25 +6,17 @@ import codecs
 import re
 import warnings
 from collections.abc import Sequence
-from itertools import accumulate
-from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 
 from filedrop.functions.names import format_of_name
-from filedrop.operators.assembly import assemble
+from filedrop.operators.assembly import assemble_one
 from filedrop.operators.running import sorted_evenly
 from filedrop.scratch import qualify, staging_tree
 from filedrop.session import session_settings, small_table
 from filedrop.storage import Tree, split_file_uri
-from filedrop.trees import Trees
 
-_LAYOUT = (
-    "tree STRING, path STRING, file_bytes BIGINT, needs_footer BOOLEAN, "
-    "piece STRING, start BIGINT, length BIGINT, offset BIGINT"
-)
 _PART_NAME = re.compile(r"part-(?P<task>\d+)-.*[-.]c(?P<count>\d+)\..*")
-_TARGET = "target"
 
 # These codecs write an empty part as a block of length zero, where readers would stop.
 _BLOCK_CODECS = ("lz4", "snappy")
@@ -57,14 +49,7 @@ def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Colum
     with staging_tree(spark) as staging:
         with session_settings(spark, charsets):
             parts = _write_parts(_ordered(df, order_by), staging, file_format, options)
-        offsets = list(accumulate((size for _, size in parts), initial=0))
-        file = (_TARGET, name, offsets[-1], file_format == "parquet" and len(parts) > 1)
-        layout = [(*file, part, 0, size, offset) for (part, size), offset in zip(parts, offsets)]
-        [receipt] = assemble(
-            small_table(spark, layout, _LAYOUT), staging, Trees({_TARGET: folder}), methodcaller("collect")
-        )
-    if receipt.error:
-        raise OSError(f"cannot publish {path}: {receipt.error}")
+        assemble_one(spark, parts, staging, folder, name, is_parquet=file_format == "parquet")
     return path
 
 

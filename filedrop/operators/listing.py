@@ -6,7 +6,7 @@ A listing is taken once, when it is asked for, so everything derived from it see
 
 from __future__ import annotations
 
-import posixpath
+import time
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
@@ -27,14 +27,16 @@ LISTING = "path STRING, name STRING, is_dir BOOLEAN, size BIGINT, modified_time
 FILE = "file"
 FOLDER = "folder"
 
-# A walking task hands its unlisted folders back to Spark after finding this many entries.
+# A walking task hands its unlisted folders back to Spark after this many entries, or on slow storage seconds.
 ENTRIES_PER_PASS = 20_000
+SECONDS_PER_PASS = 10
 
 
 def _children(storage: Storage, folder: str) -> Iterator[tuple]:
+    prefix = folder and f"{folder}/"
     try:
         for entry in storage.entries(folder):
-            yield posixpath.join(folder, entry.name), *entry
+            yield prefix + entry.name, *entry
     except FileNotFoundError:
         return
 
@@ -89,8 +91,10 @@ class _Descent:
 
     def __init__(self, budget: int):
         self._budget = budget
+        self._deadline: float | None = None
 
     def __call__(self, connections: Connections, tree: str, root: str):
+        self._deadline = self._deadline or time.monotonic() + SECONDS_PER_PASS
         entry = connections[tree].stat(root)
         return batched(self._entries(connections[tree], root), PAGE_ROWS) if entry and entry.is_dir else ()
 
@@ -98,7 +102,7 @@ class _Descent:
         waiting = deque([root])
         while waiting:
             folder = waiting.popleft()
-            if self._budget <= 0 and folder != root:
+            if folder != root and (self._budget <= 0 or time.monotonic() > self._deadline):
                 yield _unlisted(folder)
                 continue
             for path, name, is_dir, size, modified_time in _children(storage, folder):

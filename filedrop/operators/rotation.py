@@ -36,13 +36,15 @@ def rotate_files(moves: DataFrame, trees: Trees, *, journal: Journal | None = No
 def _assessed(moves: DataFrame, trees: Trees) -> DataFrame:
     rows = moves.withColumns({"source": clean_path("src"), "target": clean_path("dest")})
     sources = rows.groupBy("tree", F.col("source").alias("path")).count()
+    contested = contested_places(rows, [("tree", "target")])
     rows = flag_places(rows, sources.where("count > 1"), ("tree", "source"), "shares_source")
     rows = flag_places(rows, sources, ("tree", "target"), "waits")
-    rows = flag_places(rows, contested_places(rows, [("tree", "target")]), ("tree", "target"), "shares_target")
-    rejection = F.when(
-        ~trees.knows("tree") | F.expr("source IS NULL OR target IS NULL"), "ill-formed path or unknown tree"
+    rows = flag_places(rows, contested, ("tree", "target"), "shares_target")
+    rejection = (
+        F.when(~trees.knows("tree"), "unknown tree")
+        .when(F.expr("source IS NULL OR target IS NULL"), "ill-formed path")
+        .when(F.expr("shares_source OR shares_target"), "the move conflicts with another")
     )
-    rejection = rejection.when(F.expr("shares_source OR shares_target"), "the move conflicts with another")
     rows = rows.withColumn("error", rejection).drop("shares_source", "shares_target")
 
     def assess(connections: Connections, tree: str, source: str, target: str, error: str | None):

@@ -62,7 +62,12 @@ def with_defaults(rows: DataFrame, **defaults: Column | str | bool | None) -> Da
 
 
 def in_lanes(
-    rows: DataFrame, trees: Trees, *, on: Sequence[str] = ("tree",), by: Sequence[str] | None = None
+    rows: DataFrame,
+    trees: Trees,
+    *,
+    on: Sequence[str] = ("tree",),
+    by: Sequence[str] | None = None,
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Spread rows evenly over tasks, within the connection limits of the trees in the columns ``on``.
 
@@ -74,6 +79,7 @@ def in_lanes(
     tasks only. Different trees start at different tasks, unless rows tie two trees together.
     """
     tasks, limits = task_count(rows.sparkSession), trees.connection_limits
+    tasks = tasks if max_tasks is None else max(min(tasks, max_tasks), 1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, NumericType))]
     lane = f"{_hash(on)} + lane" if by is None and "lane" in plain else _hash([*on, *(by or plain)])
     if limits:

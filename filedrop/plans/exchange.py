@@ -50,10 +50,8 @@ def collect_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a bulk upload about halfway, run it again from its journal, and show what has arrived."""
-    feeds, trees, journal = read_table(spark, data_dir, "feeds"), sandbox(
-        spark, data_dir, "store_files"
-    ), Journal(spark)
-    turn = F.xxhash64("dest")
+    feeds, trees = read_table(spark, data_dir, "feeds"), sandbox(spark, data_dir, "store_files")
+    journal, turn = Journal(spark), F.xxhash64("dest")
     halfway = plan_outbox_uploads(feeds, trees, journal).agg(F.percentile_approx(turn.cast("double"), 0.5)).first()[0]
     with suppress(RunPaused):
         empty_outboxes(feeds, trees, journal, hold=turn > F.lit(halfway))

@@ -107,9 +107,9 @@ def export_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files = keep(walk_tree(spark, trees).join(runs, "name"))
     totals = read_exports(files, trees, rows.select(*columns).schema, ["run_no", "previous_run"]).groupBy("run_no").agg(
-        F.expr("count(*) AS n_rows"), F.expr(
-            "count_if(event_time < previous_run) AS n_late"
-        ), F.expr("sum(amount) AS amount_sum")
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(event_time < previous_run) AS n_late"),
+        F.expr("sum(amount) AS amount_sum"),
     )
     return runs.select("run_no").join(totals, "run_no", "left").fillna({"n_rows": 0, "n_late": 0})
 

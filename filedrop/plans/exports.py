@@ -44,9 +44,8 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = """row_id BIGINT, note STRING, amount DECIMAL(12,2), event_time TIMESTAMP_NTZ, tags ARRAY<STRING>,
         device STRUCT<kind STRING>, token STRING"""
     lines = spark.read.text(path).select(
-        F.inline(
-            F.array(F.from_json("value", fields, {"mode": "FAILFAST"}))
-        ), F.size(F.json_object_keys("value")).alias("n_keys")
+        F.inline(F.array(F.from_json("value", fields, {"mode": "FAILFAST"}))),
+        F.size(F.json_object_keys("value")).alias("n_keys"),
     )
     return lines.selectExpr(
         "* EXCEPT (device, token, n_keys)", "device.kind AS device_kind", "token AS token_base64", "n_keys"

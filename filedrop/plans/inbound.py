@@ -47,9 +47,9 @@ def compact_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = keep(compact_feeds(read_table(spark, data_dir, "feeds"), trees))
     records = read_exports(receipts, trees, parse_schema("member_code STRING, points INT"), ["feed_id"])
     totals = records.groupBy("feed_id").agg(
-        F.count("*").alias("n_records"), F.count_distinct(
-            "member_code"
-        ).alias("n_members"), F.sum("points").alias("points_sum")
+        F.count("*").alias("n_records"),
+        F.count_distinct("member_code").alias("n_members"),
+        F.sum("points").alias("points_sum"),
     )
     counts = receipts.select("feed_id", "n_files", "n_unreadable", "n_bad")
     return counts.join(totals, "feed_id", "left").fillna({"n_records": 0, "n_members": 0})

@@ -55,9 +55,9 @@ def stream_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, trees = read_table(spark, data_dir, "outbound_rows").select(*AMOUNT_COLUMNS), sandbox(spark, data_dir)
     drain_with_restart(export_batches(replay(rows), trees[STORE].locate("batch_{batch}.csv.gz"), header=True))
     return read_exports(walk_tree(spark, trees), trees, rows.schema, ["name"], header=True).groupBy("feed_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("row_id").alias(
-            "n_distinct"
-        ), F.sum("amount").alias("amount_sum")
+        F.count("*").alias("n_rows"),
+        F.count_distinct("row_id").alias("n_distinct"),
+        F.sum("amount").alias("amount_sum"),
     )
 
 

@@ -26,7 +26,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for command-line use. The library itself works with any session."""
+    """Start a session for command-line use. The library works with any session that has a SparkContext."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("filedrop").config(map=options).getOrCreate()
 

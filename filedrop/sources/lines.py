@@ -86,8 +86,10 @@ def read_pages(
         )
     )
     ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
-    total, largest = files.selectExpr(f"sum(size * {ratio})", f"max(IF(splittable, size * {ratio}, 0))").first()
-    range_bytes = range_bytes or fair_range_bytes(total or 0, task_count(files.sparkSession))
+    n_files, total, largest = files.selectExpr(
+        "count(*)", f"zeroifnull(sum(size * {ratio}))", f"zeroifnull(max(size * {ratio}) FILTER (WHERE splittable))"
+    ).first()
+    range_bytes = range_bytes or fair_range_bytes(total, task_count(files.sparkSession))
     step = f"IF(splittable, least(size, {range_bytes} DIV {ratio}), size) AS step"
     files = files.selectExpr(*dict.fromkeys([*carry, *_FILE]), step)
     ranges = files.where("size <=> step").selectExpr(
@@ -100,9 +102,10 @@ def read_pages(
         "0L AS lines_before",
         "boolean(NULL) AS readable",
     )
-    if (largest or 0) > range_bytes:
+    if largest > range_bytes:
         ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees))
-    spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry)
+    max_tasks = n_files + total // range_bytes
+    spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry, max_tasks)
 
     def read(connections: Connections, *arguments):
         pages = _read_range(connections, *arguments)
@@ -116,10 +119,10 @@ def fair_range_bytes(total_bytes: int, tasks: int) -> int:
     return min(max(total_bytes // (4 * tasks) + 1, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
 
 
-def _dealt_out(ranges: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
+def _dealt_out(ranges: DataFrame, trees: Trees, carry: Sequence[str] = (), max_tasks: int | None = None) -> DataFrame:
     """Send the ranges of a file to one task after another, beginning at a task of the file's own."""
     lane = F.expr(f"hash({', '.join(['path', *carry])}) + range_no")
-    return in_lanes(ranges.withColumn("lane", lane), trees).drop("lane")
+    return in_lanes(ranges.withColumn("lane", lane), trees, max_tasks=max_tasks).drop("lane")
 
 
 @contextmanager

@@ -7,7 +7,6 @@ import os
 import shutil
 import stat
 from collections.abc import Iterator
-from contextlib import suppress
 from typing import BinaryIO
 
 from filedrop.storage.base import Entry, Storage
@@ -38,10 +37,13 @@ class MountedStorage(Storage):
     def entries(self, folder: str) -> Iterator[Entry]:
         with os.scandir(self._full(folder)) as found:
             for item in found:
-                with suppress(FileNotFoundError):
-                    # A name that is not UTF-8 cannot be a Spark string, but must not fail the listing.
-                    name = item.name if item.name.isascii() else os.fsencode(item.name).decode(errors="replace")
-                    yield _entry(name, item.stat(follow_symlinks=item.is_file()))
+                try:
+                    info = item.stat(follow_symlinks=item.is_file())
+                except FileNotFoundError:
+                    continue
+                # A name that is not UTF-8 cannot be a Spark string, but must not fail the listing.
+                name = item.name if item.name.isascii() else os.fsencode(item.name).decode(errors="replace")
+                yield _entry(name, info)
 
     def open(self, path: str) -> BinaryIO:
         return open(self._full(path), "rb")

@@ -134,9 +134,8 @@ class _Maker:
 
     def feed(self, feed_id: int) -> tuple:
         def folder() -> str:
-            return self.pick(
-                *FOLDERS, *FOLDERS, f"own/{feed_id}", f"own/{feed_id}", self.pick(*ILL_FORMED)
-            ) + self.pick("", "", "//")
+            path = self.pick(*FOLDERS, *FOLDERS, f"own/{feed_id}", f"own/{feed_id}", self.pick(*ILL_FORMED))
+            return path + self.pick("", "", "//")
 
         return (
             feed_id,
@@ -252,9 +251,8 @@ class _Maker:
             ("move", None, f"log.{src}", None, f"log.{dest}") for src, dest in ((0, 1), (1, 2), (2, 0), (3, 3), (4, 5))
         ]
         for _ in range(260):
-            op, source, target = self.pick(
-                "move", "get", "put", "put", "relay", "copy"
-            ), self.endpoint(), self.endpoint()
+            op = self.pick("move", "get", "put", "put", "relay", "copy")
+            source, target = self.endpoint(), self.endpoint()
             src = self.path(self.remotes.get(source, self.store) if op in ("get", "relay") else self.store)
             dest = self.path(self.remotes.get(target, self.store) if op in ("put", "relay") else self.store)
             routes.append((op, self.maybe(source, 0.95), src, self.maybe(target, 0.95), dest))

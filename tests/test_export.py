@@ -114,9 +114,8 @@ def test_shift_jis_has_one_character_for_every_code_point(table, tmp_path):
 
 def test_order_holds_across_tasks_and_record_limits(numbers, tmp_path):
     shuffled = numbers.repartition(7).select((999 - F.col("id")).alias("id"))
-    assert Path(
-        export(shuffled, str(tmp_path / "x.csv"), order_by="id", maxRecordsPerFile=30)
-    ).read_text() == NUMBER_LINES
+    path = export(shuffled, str(tmp_path / "x.csv"), order_by="id", maxRecordsPerFile=30)
+    assert Path(path).read_text() == NUMBER_LINES
 
 
 def test_no_rows_still_give_a_file(numbers, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filedrop import STORE, export_files, read_exports
+from filedrop.functions.dialects import EXACT_TEXT
 from filedrop.operators import assembly, skew
 from filedrop.operators.export_many import with_empty_files
 from filedrop.session import session_settings
@@ -36,6 +37,16 @@ def test_each_file_has_its_own_dialect_and_codec(table, trees):
     assert dict(tuples(receipts.select("path", "bytes"))) == {path: len(data) for path, data in written.items()}
 
 
+def test_any_separator_reads_back(table, trees):
+    separators, texts = [" ", "1", "ab", "\\t", "表", "'"], [" a b ", "1", "ba", "\\t", "表", 'it\'s "x"\n']
+    records = table("n INT, text STRING", *enumerate(texts, 10))
+    files = [(f"{index}.csv", sep, record) for index, sep in enumerate(separators) for record in tuples(records)]
+    rows = table("path STRING, sep STRING, record STRUCT<n INT, text STRING>", *files)
+    receipts = export_files(rows, trees, separators=separators, **EXACT_TEXT)
+    found = read_exports(receipts, trees, records.schema, ["sep"], **EXACT_TEXT)
+    assert sorted(tuples(found)) == sorted((sep, *record) for _, sep, record in files)
+
+
 def test_files_without_rows_are_still_written(spark, table, trees):
     no_rows = table("path STRING, header BOOLEAN, record STRUCT<n INT>")
     wanted = table("path STRING, header BOOLEAN", ("a.csv", True), ("b.json.gz", True), ("c.parquet", False))

@@ -44,11 +44,8 @@ def test_running_totals_carry_over_stretches(table, short_stretches):
     rows = [
         (draw(["hot"] * 5 + [None] * 3 + [f"cold {place % 20}"]), place, draw([None, -2, 5])) for place in range(300)
     ]
-    found = with_running(
-        table(
-            "key STRING, place INT, value BIGINT", *rows
-        ), ["key"], ["place"], total=(F.sum, F.col("value"))
-    )
+    values = table("key STRING, place INT, value BIGINT", *rows)
+    found = with_running(values, ["key"], ["place"], total=(F.sum, F.col("value")))
 
     def total(key, place):
         values = [value for other, at, value in rows if other == key and at <= place and value is not None]

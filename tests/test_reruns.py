@@ -77,9 +77,8 @@ def test_a_collection_stopped_while_deleting_still_accounts_for_its_files(spark,
     fill(trees["1"], {"out/a.csv": b"1", "out/notes.txt": b"2"})
     with pytest.raises(Stopped):
         collect_files(feeds, trees, StopsBefore("removed-files", spark, str(tmp_path)))
-    assert tuples(
-        collect_files(feeds, trees, Journal(spark, str(tmp_path))).select("name", "status")
-    ) == [("a.csv", "done")]
+    receipts = collect_files(feeds, trees, Journal(spark, str(tmp_path)))
+    assert tuples(receipts.select("name", "status")) == [("a.csv", "done")]
     assert (files_in(trees[LANDING]), files_in(trees["1"])) == ({"7/a.csv": b"1"}, {"out/notes.txt": b"2"})
 
 
@@ -105,9 +104,8 @@ def test_a_second_mirror_run_writes_nothing(feeds, trees):
 def test_no_control_file_vouches_for_a_failed_upload(feeds, trees):
     fill(trees[STORE], {"outbox/a.csv": b"", "outbox/b.csv": b""})
     fill(trees["2"], {"8/b.csv": None})
-    assert dict(
-        tuples(upload_with_control_files(feeds, trees).select("name", "status"))
-    ) == {"a.csv": "done", "b.csv": "failed"}
+    receipts = upload_with_control_files(feeds, trees)
+    assert dict(tuples(receipts.select("name", "status"))) == {"a.csv": "done", "b.csv": "failed"}
     assert files_in(trees["2"]) == {"8/a.csv": b"", "8/a.csv.md5": b"d41d8cd98f00b204e9800998ecf8427e  a.csv\n"}
 
 
