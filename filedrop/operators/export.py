@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import re
 import warnings
 from collections.abc import Sequence
@@ -80,9 +79,8 @@ def _write_parts(df: DataFrame, staging: Tree, file_format: str, options: dict)
     if file_format != "parquet" and _is_utf_16(options.get("encoding") or options.get("charset")):
         # Each task would begin its part with a byte-order mark, but the file must have just one.
         options = {**options, "encoding": "UTF-16BE"}
-        mark = small_table(df.sparkSession, [(codecs.BOM_UTF16_BE[:1],)], "value BINARY")
-        ending = codecs.BOM_UTF16_BE[1:].decode("latin-1")
-        parts += write(mark.selectExpr("string(value)"), "mark", "text", encoding="ISO-8859-1", linesep=ending)
+        empty_line = small_table(df.sparkSession, [("",)], "value STRING")
+        parts += write(empty_line, "mark", "text", linesep="\N{BYTE ORDER MARK}")
     if file_format == "csv" and str(options.get("header")).lower() == "true":
         parts += write(df.limit(0), "header")
     parts += write(df, "rows", header=False)

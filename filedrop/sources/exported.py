@@ -33,10 +33,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType, *, numbered:
     """
     format_of_name(path)
     file, trees = _single_file(spark, path)
-    return (
-        read_exports(file.selectExpr("*", "0 AS _file"), trees, schema, ["_file"], numbered=numbered, **options)
-        .drop("_file")
-    )
+    tagged = file.withColumn("_file", F.lit(0))
+    return read_exports(tagged, trees, schema, ["_file"], numbered=numbered, **options).drop("_file")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +87,8 @@ def read_exports(
     if has_text or not parts:
         pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, options)
         records = pages.select(*carry, "first_record_no", F.posexplode(_parsed(schema, separators, options)))
-        parts.append(records.selectExpr(*carry, *["first_record_no + pos AS record_no"] * numbered, "col.*"))
+        position = ["first_record_no + pos AS record_no"] if numbered else []
+        parts.append(records.selectExpr(*carry, *position, "col.*"))
     return reduce(DataFrame.union, parts)
 
 
@@ -120,9 +119,8 @@ def _readable(pages: DataFrame) -> DataFrame:
 
 def _parsed(schema: StructType, separators: Sequence[str], options: dict) -> Column:
     """A page's records. JSON is parsed as one list, since starting the parser costs more than a line."""
-    options = {
-        key: value for key, value in options.items() if key not in ("encoding", "linesep")
-    } | {"mode": "FAILFAST"}
+    options = {key: value for key, value in options.items() if key not in ("encoding", "linesep")}
+    options["mode"] = "FAILFAST"
     from_json = F.from_json(F.expr("concat('[', array_join(lines, ','), ']')"), ArrayType(schema), options)
     if not separators:
         return from_json
@@ -135,6 +133,7 @@ def _parsed(schema: StructType, separators: Sequence[str], options: dict) -> Col
 
 def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry: Sequence[str], range_bytes: int):
     """Share each file's row groups among as many tasks as its size calls for."""
+    inputs = ["tree", "path", "share", "shares"]
 
     def work(batches, fields: pa.Schema):
         with Connections(trees) as connections:
@@ -148,7 +147,6 @@ def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry:
                             columns = [*owner.columns, *records.select(fields.names).cast(fields).columns]
                             yield pa.RecordBatch.from_arrays(columns, [*carry, *fields.names])
 
-    inputs = ["tree", "path", "share", "shares"]
     shared = files.withColumn("shares", F.ceil(F.col("size") / range_bytes))
     shared = shared.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
     shared = shared.selectExpr(*dict.fromkeys([*carry, *inputs]), "hash(path) + share AS lane")

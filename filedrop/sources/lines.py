@@ -58,11 +58,11 @@ def lines_of_contents(files: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Like :func:`read_lines`, for rows that hold a file's ``content``, ``codec`` and ``encoding``."""
 
     def read(_, content: bytes | None, codec: str, encoding: str):
-        return zip(checked_pages(TextFile.of_bytes(content or b"", codec, encoding)) or [_UNREADABLE_PAGE])
+        for page in checked_pages(TextFile.of_bytes(content or b"", codec, encoding)) or [_UNREADABLE_PAGE]:
+            yield [page]
 
-    return lines_of_pages(
-        expand_files(files, Trees({}), read, ["content", "codec", "encoding"], PAGE, carry, text_bytes)
-    )
+    pages = expand_files(files, Trees({}), read, ["content", "codec", "encoding"], PAGE, carry, text_bytes)
+    return lines_of_pages(pages)
 
 
 def lines_of_pages(pages: DataFrame) -> DataFrame:
@@ -79,12 +79,8 @@ def read_pages(
     files: DataFrame, trees: Trees, carry: Sequence[str], *, range_bytes: int | None = None, first_only: bool = False
 ) -> DataFrame:
     """:func:`read_lines` with one row per page. ``first_only`` checks whole files but gives one line each."""
-    no_character = F.expr("string(NULL)")
-    files = with_defaults(
-        files, tree=STORE, encoding="utf-8", quote=no_character, escape=no_character, splittable=F.expr(
-            "codec = 'none'"
-        )
-    )
+    none, is_plain = F.expr("string(NULL)"), F.expr("codec = 'none'")
+    files = with_defaults(files, tree=STORE, encoding="utf-8", quote=none, escape=none, splittable=is_plain)
     ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
     n_files, total, largest = files.selectExpr(
         "count(*)", f"zeroifnull(sum(size * {ratio}))", f"zeroifnull(max(size * {ratio}) FILTER (WHERE splittable))"
@@ -104,12 +100,12 @@ def read_pages(
     )
     if largest > range_bytes:
         ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees))
-    max_tasks = n_files + total // range_bytes
+    max_tasks, limit = n_files + total // range_bytes, 1 if first_only else None
     spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry, max_tasks)
 
     def read(connections: Connections, *arguments):
-        pages = _read_range(connections, *arguments)
-        return zip([(number, lines[:1]) for number, lines in islice(pages, 1)] if first_only else pages)
+        for line_no, lines in islice(_read_range(connections, *arguments), limit):
+            yield [(line_no, lines[:limit])]
 
     return expand_files(spread, trees, read, [*_RANGE, *_FILE], PAGE, carry, text_bytes)
 

@@ -40,8 +40,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Without ``keys``, the rows must be a plain scan: its order is the same on every retry, so its
     rows can be dealt out in turn without the sort that ``repartition`` would need.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if cores < 2 * partitions <= 8 * cores:
+        # A file with few row groups has splits without rows. Counting the others reads no column.
+        partitions = rows.select(F.spark_partition_id()).distinct().count()
+    if 2 * partitions > cores:
         return rows
     turn = f"xxhash64({', '.join(keys)})" if keys else "monotonically_increasing_id()"
     return rows.repartitionById(cores, F.expr(f"int(pmod({turn}, {cores}))"))

@@ -5,6 +5,8 @@ import statistics
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from filedrop.operators.chains import follow_chains
 from filedrop.operators.medians import middle_values
 from filedrop.operators.running import sorted_evenly, with_next_event, with_position, with_running
 from filedrop.session import session_settings
+from filedrop.sources.tables import read_table, spread
 from tests.support import assert_same_rows, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -100,3 +103,12 @@ def test_chains_of_any_length_end_and_rings_do_not(table):
     branch, ring, into_ring, dangling = [(2000, 700)], [(-1, -2), (-2, -3), (-3, -1), (-4, -4)], [(-5, -1)], [(-6, -99)]
     found = follow_chains(table("node BIGINT, next BIGINT", *chain, *branch, *ring, *into_ring, *dangling))
     assert_same_rows(tuples(found), [(node, 0, node) for node in range(1500)] + [(2000, 0, 701)])
+
+
+def test_a_table_of_one_row_group_is_spread_however_many_splits_it_has(spark, tmp_path):
+    pq.write_table(pa.table({"id": range(20_000)}), tmp_path / "t.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = (tmp_path / "t.parquet").stat().st_size // cores
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        shares = spread(read_table(spark, str(tmp_path), "t")).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == cores and sum(share["count"] for share in shares) == 20_000
