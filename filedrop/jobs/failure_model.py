@@ -21,7 +21,7 @@ TRAITS = {
     "size_digits": "string(length(string(size)))",
 }
 
-HASHED_FEATURES = 4096
+HASHED_FEATURES = 2**15
 REGULARISATION = 0.001
 MAX_ITERATIONS = 25
 

@@ -45,6 +45,7 @@ def export_feeds(feeds: DataFrame, rows: DataFrame, columns: Sequence[str], day:
     files = keep(
         named.where("fault IS NULL").select("feed_id", "header", "sep", "codec", in_feed_folder().alias("path"))
     )
+    # However many feeds there are, they use a handful of separators, and Spark needs each as a literal.
     separators = [row.sep for row in files.select("sep").distinct().collect()] or [","]
     records = rows.select("feed_id", F.struct(*columns).alias("record")).join(files, "feed_id")
     receipts = export_files(

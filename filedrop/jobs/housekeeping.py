@@ -39,19 +39,24 @@ def archive_files(
     return moved.unionByName(files.where(~is_due).selectExpr("path AS old_path", "path", "'recent' AS outcome"))
 
 
+def list_with_expiry(feeds: DataFrame, trees: Trees, now: datetime) -> DataFrame:
+    """The files in each feed's remote folder, and whether each ``has_expired``. Nothing changes."""
+    files = remote_entries(feed_settings(feeds), trees, "retention_days").where("NOT is_dir")
+    outlived = f"modified_time < {seconds_of(now)} - retention_days * {SECONDS_PER_DAY}L"
+    return files.withColumn("has_expired", F.expr(f"(retention_days >= 0 AND {outlived}) IS TRUE"))
+
+
 def purge_by_retention(feeds: DataFrame, trees: Trees, now: datetime, journal: Journal | None = None) -> DataFrame:
     """Delete the remote files that have outlived ``retention_days``, and report on each feed's folder.
 
     The report compares listings taken before and after, so it shows what has really gone.
     """
     journal = journal or Journal(feeds.sparkSession)
-    feeds = feed_settings(feeds)
-    before = journal.once("listing", lambda: remote_entries(feeds, trees, "retention_days").where("NOT is_dir"))
-    expired = before.where(
-        f"retention_days >= 0 AND modified_time < {seconds_of(now)} - retention_days * {SECONDS_PER_DAY}L"
-    )
-    remove_planned_files(expired.selectExpr("tree", "path", "size AS bytes").distinct(), trees, journal)
-    after = remote_entries(feeds, trees).where("NOT is_dir").selectExpr("feed_id", "name", "true AS is_left")
+    before = journal.once("listing", lambda: list_with_expiry(feeds, trees, now))
+    expired = before.where("has_expired").selectExpr("tree", "path", "size AS bytes").distinct()
+    remove_planned_files(expired, trees, journal)
+    left = remote_entries(feed_settings(feeds), trees).where("NOT is_dir")
+    after = left.selectExpr("feed_id", "name", "true AS is_left")
     report = before.join(after, ["feed_id", "name"], "left").groupBy("feed_id").agg(
         F.expr("count(*) AS n_before"),
         F.expr("count(is_left) AS n_left"),
@@ -62,22 +67,23 @@ def purge_by_retention(feeds: DataFrame, trees: Trees, now: datetime, journal: J
 
 
 def purge_and_prune(spark: SparkSession, trees: Trees, before: datetime, journal: Journal | None = None) -> DataFrame:
-    """Delete the store's files last changed ``before``, and every folder that is then left empty.
-
-    Returns the planned paths with their ``height``: 0 for a file, and for a folder one more than
-    the greatest height in it. All heights come from one aggregation, whatever the tree's depth.
-    """
+    """Delete the store's :func:`prunable_paths`, and return them."""
     journal = journal or Journal(spark)
-    plan = journal.once("plan", lambda: _prunable(walk_tree(spark, trees), seconds_of(before)))
+    plan = journal.once("plan", lambda: prunable_paths(walk_tree(spark, trees), before))
     remove_planned_files(plan.where("NOT is_dir"), trees, journal)
     remove_emptied_folders(plan.where("is_dir").withColumn("top", F.substring_index("path", "/", 1)), trees, journal)
     return plan
 
 
-def _prunable(entries: DataFrame, cutoff: int) -> DataFrame:
+def prunable_paths(entries: DataFrame, before: datetime) -> DataFrame:
+    """The files of a whole tree's listing last changed ``before``, and every folder that holds no others.
+
+    Each has a ``height``: 0 for a file, and for a folder one more than the greatest height in it.
+    All heights come from one aggregation, whatever the tree's depth.
+    """
     described = entries.select(
         "tree",
-        F.expr(f"is_dir OR (modified_time < {cutoff}) IS TRUE AS may_go"),
+        F.expr(f"is_dir OR (modified_time < {seconds_of(before)}) IS TRUE AS may_go"),
         (depth("path") + F.col("is_dir").cast("int")).alias("reach"),
         "size",
         F.explode(self_and_above("path")).alias("path"),
