@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.jobs.listing_history import SCAN
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up, look_up_summary
 from filedrop.state import VersionedTable
 
 _FILES = "files"
@@ -55,7 +55,7 @@ def read_catalog(catalog: VersionedTable) -> DataFrame:
     """Every file with its latest known size and time, and whether its feed's last scan showed it."""
     version = catalog.latest()
     last_scans = version.read(_SCANS).groupBy("feed_id").agg(F.max("listed_at").alias("last_scan"))
-    files = look_up(version.read(_FILES), last_scans, ["feed_id"])
+    files = look_up_summary(version.read(_FILES), last_scans, ["feed_id"])
     return (
         files.withColumn("present", F.col("last_seen") == F.col("last_scan"))
         .drop("size_seen", "time_seen", "last_scan")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filedrop.jobs.attempts import distinct_attempts
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up_summary
 
 MIN_ATTEMPTS_TO_FIT = 10
 
@@ -47,4 +47,4 @@ def fit_durations(log: DataFrame) -> DataFrame:
         F.expr(f"IF({can_fit}, regr_slope(seconds, gigabytes), NULL) AS seconds_per_gb"),
     )
     error = "sqrt(avg(pow(seconds - overhead_seconds - seconds_per_gb * gigabytes, 2))) AS rmse_seconds"
-    return look_up(attempts, lines, ["endpoint_id"]).groupBy(*lines.columns).agg(F.expr(error))
+    return look_up_summary(attempts, lines, ["endpoint_id"]).groupBy(*lines.columns).agg(F.expr(error))

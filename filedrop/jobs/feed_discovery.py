@@ -18,7 +18,7 @@ from filedrop.jobs.feeds import TEXT_FORMATS
 from filedrop.operators.skew import look_up
 from filedrop.operators.tasks import expand_files
 from filedrop.scratch import keep, keep_table
-from filedrop.sources.lines import PAGE, checked_pages, lines_of_pages, text_bytes
+from filedrop.sources.lines import PAGE, checked_pages, lines_of_pages, shared_out, text_bytes
 from filedrop.sources.text_ranges import TextFile
 from filedrop.storage.codecs import GZIP_MAGIC
 from filedrop.trees import Trees
@@ -47,7 +47,7 @@ def infer_layouts(files: DataFrame) -> DataFrame:
     have a value in it.
     """
     lines = keep_table(_decoded_lines(files))
-    senders = keep(_describe_senders(lines))
+    senders = keep_table(_describe_senders(lines))
     cells = keep(_count_cells(look_up(lines, senders.select(*_SENDER, "sep", "width"), _SENDER)))
     # A first line is a header if it is text where later lines are typed, or is the same in most files.
     mismatches = cells.where("body_type != 'string'").groupBy(*_SENDER).agg(
@@ -81,10 +81,9 @@ def _decoded_lines(files: DataFrame) -> DataFrame:
 
     named = files.withColumns({"folder": parent("path"), "format": file_format("path")})
     data = named.where(F.col("format").isin(*TEXT_FORMATS) & F.expr("NOT is_dir AND content IS NOT NULL"))
-    pages = expand_files(
-        data, Trees({}), decode, ["content"], f"encoding STRING, {PAGE}", [*_SENDER, "path"], text_bytes
-    )
-    return lines_of_pages(pages).where("line != ''")
+    file = [*_SENDER, "path"]
+    pages = expand_files(data, Trees({}), decode, ["content"], f"encoding STRING, {PAGE}", file, text_bytes)
+    return lines_of_pages(shared_out(pages, file)).where("line != ''")
 
 
 def _describe_senders(lines: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def usage_by_folder(entries: DataFrame) -> DataFrame:
     sums = [F.sum("n_files").alias("n_files"), F.sum("bytes").alias("bytes"), F.max("newest_time").alias("newest_time")]
     totals = handed_up.groupBy("folder").agg(F.expr("sum(IF(home = folder, n_files, 0)) AS n_entries"), *sums)
     # Each folder adds one entry to the folder that holds it.
-    as_entry = F.struct(parent("folder"), F.lit(1), F.lit(0), F.lit(0), F.lit(None)).cast(totals.schema.toNullable())
-    counted = totals.select(F.inline(F.array(F.struct("*"), as_entry))).where("folder != ''")
+    itself_and_its_entry = """stack(2, folder, n_entries, n_files, bytes, newest_time, holder, 1L, 0L, 0L, NULL)
+                              AS (folder, n_entries, n_files, bytes, newest_time)"""
+    counted = totals.withColumn("holder", parent("folder")).selectExpr(itself_and_its_entry).where("folder != ''")
     return counted.groupBy("folder", depth("folder").alias("depth")).agg(F.sum("n_entries").alias("n_entries"), *sums)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filedrop.operators.copying import run_copies
 from filedrop.operators.running import with_running
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up_summary
 from filedrop.scratch import keep
 from filedrop.state import Journal
 from filedrop.trees import STORE, Trees
@@ -31,7 +31,7 @@ def assign_lanes(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
     lined_up = with_running(costed, ["endpoint_id"], ["path"], cost_so_far=(F.sum, F.col("cost")))
     lane = "int(CAST(cost_so_far - cost AS DECIMAL(20)) * lanes DIV total) + 1 AS lane"
-    return look_up(lined_up, shares, ["endpoint_id"]).selectExpr("endpoint_id", "path", "size AS bytes", lane)
+    return look_up_summary(lined_up, shares, ["endpoint_id"]).selectExpr("endpoint_id", "path", "size AS bytes", lane)
 
 
 def back_up_files(entries: DataFrame, endpoints: DataFrame, trees: Trees, journal: Journal | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from filedrop.functions.paths import without_trailing_slashes
 from filedrop.functions.times import SECONDS_PER_DAY, wall_time
 from filedrop.jobs.feeds import INBOUND, feed_settings
 from filedrop.operators.medians import middle_values
-from filedrop.operators.skew import look_up
-from filedrop.scratch import keep
+from filedrop.operators.skew import look_up, look_up_summary
+from filedrop.scratch import keep, keep_table
 
 SCAN = ["feed_id", "listed_at"]
 
@@ -75,7 +75,7 @@ def changes_between_scans(listings: DataFrame) -> DataFrame:
     neighbours = {"before": F.lag("listed_at").over(in_order), "after": F.lead("listed_at").over(in_order)}
     scans = listings.select(*SCAN).distinct().withColumns(neighbours)
     sides = "stack(2, before, listed_at, true, listed_at, after, false) AS (previous_at, listed_at, is_new)"
-    entries = look_up(listings.where("NOT is_dir"), scans, SCAN).selectExpr(
+    entries = look_up_summary(listings.where("NOT is_dir"), scans, SCAN).selectExpr(
         "feed_id", "name", "size", "modified_time", sides
     )
     kind = """CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
@@ -93,7 +93,7 @@ def file_states(feeds: DataFrame, listings: DataFrame) -> DataFrame:
     scans = listings.select(*SCAN).distinct().join(feed_settings(feeds, INBOUND), "feed_id", "semi")
     age = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("listed_at")))
     last_two = scans.withColumn("age", age).where("age <= 2").selectExpr(*SCAN, "age = 1 AS is_new")
-    entries = look_up(listings.where("NOT is_dir"), last_two, SCAN)
+    entries = look_up_summary(listings.where("NOT is_dir"), last_two, SCAN)
     state = """CASE WHEN NOT in_old THEN 'new'
                     WHEN new_size IS NULL OR old_size IS NULL OR new_time IS NULL OR old_time IS NULL THEN 'unknown'
                     WHEN new_size = old_size AND new_time = old_time THEN 'settled'
@@ -129,7 +129,7 @@ def size_verdicts(listings: DataFrame, learn_before: datetime) -> DataFrame:
     known = files.where("known_size IS NOT NULL")
     # Doubling keeps a median that lies between two sizes, and the distances from it, whole numbers.
     centres = middle_values(known, ["feed_id"], "known_size").where(f"n_values >= {MIN_KNOWN_SIZES}")
-    centres = keep(centres.selectExpr("feed_id", "low + high AS twice_median"))
+    centres = keep_table(centres.selectExpr("feed_id", "low + high AS twice_median"))
     distances = look_up(known, centres, ["feed_id"]).withColumn(
         "twice_distance", F.expr("abs(2 * known_size - twice_median)")
     )
@@ -139,7 +139,7 @@ def size_verdicts(listings: DataFrame, learn_before: datetime) -> DataFrame:
     tolerance = f"greatest({UNUSUAL_DEVIATIONS} * mad, {UNUSUAL_SHARE_OF_MEDIAN} * median_size)"
     verdict = f"""CASE WHEN median_size IS NULL THEN 'unknown' WHEN abs(size - median_size) <= {tolerance} THEN 'usual'
                        WHEN size < median_size THEN 'too_small' ELSE 'too_large' END AS verdict"""
-    later = look_up(files.where("known_size IS NULL"), norms, ["feed_id"], "left")
+    later = look_up_summary(files.where("known_size IS NULL"), norms, ["feed_id"], "left")
     return later.selectExpr("feed_id", "name", "size", "median_size", "mad", verdict)
 
 

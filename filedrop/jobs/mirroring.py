@@ -11,6 +11,7 @@ from filedrop.operators.conflicts import contested_places
 from filedrop.operators.copying import run_copies
 from filedrop.operators.listing import list_folders
 from filedrop.operators.removal import remove_planned_files, require_working_trees
+from filedrop.operators.skew import look_up
 from filedrop.operators.tasks import Connections, in_lanes, map_files
 from filedrop.scratch import keep
 from filedrop.state import Journal
@@ -40,7 +41,7 @@ def compare_folders(feeds: DataFrame, trees: Trees) -> DataFrame:
         )
         .where("local_path IS NOT NULL OR remote_path IS NOT NULL")
     )
-    spread = in_lanes(pairs, trees, by=["feed_id", "name"], on=["remote_tree"])
+    spread = in_lanes(pairs, trees, on=["remote_tree"])
     inputs = ["remote_tree", "remote_path", "remote_bytes", "local_path", "local_bytes"]
     return map_files(spread, trees, _compare, inputs, "verdict STRING")
 
@@ -83,14 +84,14 @@ def mirror_inboxes(feeds: DataFrame, trees: Trees, journal: Journal | None = Non
 
 def _mirror_plan(feeds: DataFrame, trees: Trees) -> DataFrame:
     placed = feed_settings(feeds).withColumns({"tree": F.lit(STORE), "local_dir": clean_path("local_dir")})
-    overlapping = contested_places(placed, [("tree", "local_dir")]).withColumnRenamed("path", "local_dir")
+    overlapping = contested_places(placed, [("tree", "local_dir")]).selectExpr("path AS local_dir")
+    inbound = placed.where((F.col("direction") == INBOUND) & trees.knows("remote_tree"))
     candidates = (
-        placed.where((F.col("direction") == INBOUND) & trees.knows("remote_tree"))
-        .join(overlapping, "local_dir", "anti")
+        look_up(inbound, overlapping, ["local_dir"], "anti")
         .select("feed_id", "remote_tree", clean_path("remote_dir").alias("remote_dir"), "local_dir")
         .dropna()
     )
-    spread = in_lanes(candidates, trees, by=["feed_id"], on=["remote_tree"])
+    spread = in_lanes(candidates, trees, on=["remote_tree"])
     prepared = keep(
         map_files(spread, trees, _prepare_mirror, ["remote_tree", "remote_dir", "local_dir"], "ready BOOLEAN")
     )

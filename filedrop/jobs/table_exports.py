@@ -13,7 +13,7 @@ from filedrop.functions.times import wall_time
 from filedrop.operators.export import export
 from filedrop.operators.export_many import export_files
 from filedrop.operators.running import with_position
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up_summary
 from filedrop.state import VersionedTable
 from filedrop.state.versioned import Version
 from filedrop.trees import Trees
@@ -94,7 +94,7 @@ def refresh_daily_files(
     with progress.change() as run:
         seen, new = _not_yet_sent(rows, run, load_time)
         touched = new.select(path.alias("path")).distinct()
-        days = look_up(seen.select(path.alias("path"), *columns), touched, ["path"], "semi").distinct()
+        days = look_up_summary(seen.select(path.alias("path"), *columns), touched, ["path"], "semi").distinct()
         return export_files(days.select("path", F.lit(True).alias("header"), F.struct(*columns).alias("record")), trees)
 
 

@@ -2,6 +2,7 @@
 
 Inputs have a ``path`` and optionally a ``tree`` (default: the store); other columns are passed on.
 A listing is taken once, when it is asked for, so everything derived from it sees the same files.
+Look-ups of single paths are lazy, and see the files as they are whenever the result is computed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ LISTING = "path STRING, name STRING, is_dir BOOLEAN, size BIGINT, modified_time
 FILE = "file"
 FOLDER = "folder"
 
-# A walking task hands its unlisted folders back to Spark after this many entries, or on slow storage seconds.
+# A walking task hands its unlisted folders back to Spark after this many entries or seconds.
 ENTRIES_PER_PASS = 20_000
 SECONDS_PER_PASS = 10
 
@@ -57,7 +58,7 @@ def list_folders(paths: DataFrame, trees: Trees, *, files_list_themselves: bool
 
     folders = with_defaults(paths, tree=STORE).withColumn("listed_path", clean_path("path")).drop("path")
     folders = folders.where(F.col("listed_path").isNotNull() & trees.knows("tree"))
-    spread = in_lanes(folders, trees, by=["listed_path"])
+    spread = in_lanes(folders, trees)
     return keep_table(expand_files(spread, trees, list_one, ["tree", "listed_path"], LISTING, folders.columns))
 
 
@@ -127,13 +128,13 @@ def with_kind(
     error, not absence.
     """
 
-    def look_up(connections: Connections, tree_name: str, checked: str | None):
+    def kind_of(connections: Connections, tree_name: str, checked: str | None):
         entry = checked and connections[tree_name].stat(checked)
         return (entry and (FOLDER if entry.is_dir else FILE),)
 
     rows = with_defaults(rows, **{tree: STORE}).withColumn("_checked", F.when(trees.knows(tree), clean_path(path)))
     spread = in_lanes(rows, trees, on=[tree])
-    return map_files(spread, trees, look_up, [tree, "_checked"], f"{into} STRING").drop("_checked")
+    return map_files(spread, trees, kind_of, [tree, "_checked"], f"{into} STRING").drop("_checked")
 
 
 def with_exists(paths: DataFrame, trees: Trees) -> DataFrame:

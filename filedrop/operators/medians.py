@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up_summary
 
 # A bucket spans this many bits of a value, and so holds at most 65,536 distinct ones.
 _BUCKET_BITS = 16
@@ -31,7 +31,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
     return (
-        look_up(counts, middle_buckets, [*keys, "bucket"])
+        look_up_summary(counts, middle_buckets, [*keys, "bucket"])
         .withColumn("up_to", F.col("before") + F.sum("n").over(in_bucket))
         .groupBy(*keys, "n_values")
         .agg(

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filedrop.operators.skew import look_up
+from filedrop.operators.skew import look_up_summary
 from filedrop.scratch import keep
 
 STRETCH_ROWS = 2**16
@@ -59,7 +59,7 @@ def with_running(
     long_keys = placed.where(f"_place % {STRETCH_ROWS} = 0").select("_key").distinct()
     earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        look_up(placed, long_keys, ["_key"], "semi")
+        look_up_summary(placed, long_keys, ["_key"], "semi")
         .groupBy(*keys, "_stretch")
         .agg(*[value.alias(name) for name, value in combined.items()])
         .withColumns({name: value.over(earlier) for name, value in combined.items()})

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filedrop.scratch import keep_table
 from filedrop.session import task_count
 
 # A key with no more rows than this is never worth splitting.
@@ -25,6 +26,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
 
 
+def look_up_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`look_up` in a table that is usually far smaller than the data that it sums up.
+
+    Spark would guess its size from that data, and shuffle all the rows by their hot keys. Once it is
+    stored, its true size decides: it is broadcast if it is under the threshold, and joined if not.
+    """
+    return look_up(rows, keep_table(summary), keys, how)
+
+
 def with_heavy_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``heavy_count``: how many rows have the row's key if that is among the heaviest, else null.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,17 +97,14 @@ def export_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "outbound_rows")
     trees, progress, columns = sandbox(spark, data_dir), VersionedTable(spark), [*AMOUNT_COLUMNS, "event_time"]
     states = [*(_loaded_before(rows, moment) for moment in WEEKLY_RUNS), rows, rows]
-    paths = [
-        export_increment(state, columns, trees[STORE].locate("delta_{run_no}.json.gz"), progress) for state in states
-    ]
-    previous = [None, *WEEKLY_RUNS, None]
-    runs = small_table(
-        spark,
-        [(index + 1, path.rpartition("/")[2], previous[index]) for index, path in enumerate(paths)],
-        "run_no INT, name STRING, previous_run TIMESTAMP_NTZ",
-    )
+    written, pattern = [], trees[STORE].locate("delta_{run_no}.json.gz")
+    for run_no, (state, previous_run) in enumerate(zip(states, [None, *WEEKLY_RUNS, None]), 1):
+        path = export_increment(state, columns, pattern, progress)
+        written.append((run_no, posixpath.basename(path), previous_run))
+    runs = small_table(spark, written, "run_no INT, name STRING, previous_run TIMESTAMP_NTZ")
     files = keep(walk_tree(spark, trees).join(runs, "name"))
-    totals = read_exports(files, trees, rows.select(*columns).schema, ["run_no", "previous_run"]).groupBy("run_no").agg(
+    records = read_exports(files, trees, rows.select(*columns).schema, ["run_no", "previous_run"])
+    totals = records.groupBy("run_no").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(event_time < previous_run) AS n_late"),
         F.expr("sum(amount) AS amount_sum"),
@@ -118,10 +116,9 @@ def reexport_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily files, then take in the last week's loads; tell which files that rewrote."""
     rows = read_table(spark, data_dir, "outbound_rows")
     trees, progress, schema = sandbox(spark, data_dir), VersionedTable(spark), rows.select(*AMOUNT_COLUMNS).schema
-    first, second = (
-        refresh_daily_files(state, AMOUNT_COLUMNS, trees, "rows_{date}.csv.gz", progress)
-        for state in (_loaded_before(rows, WEEKLY_RUNS[-1]), rows)
-    )
+    job = (AMOUNT_COLUMNS, trees, "rows_{date}.csv.gz", progress)
+    first = refresh_daily_files(_loaded_before(rows, WEEKLY_RUNS[-1]), *job)
+    second = refresh_daily_files(rows, *job)
     totals = amount_totals(read_exports(walk_tree(spark, trees), trees, schema, ["path"], header=True), "path")
     state = "CASE WHEN rewritten IS NULL THEN 'kept' WHEN n_before IS NULL THEN 'new' ELSE 'replaced' END AS state"
     return (

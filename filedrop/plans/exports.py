@@ -70,7 +70,8 @@ def export_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = working_tree(spark, "output")
 
     def published(name: str) -> DataFrame:
-        records = read_export(spark, export(rows, folder.locate(name)), rows.schema)
+        path = export(rows, folder.locate(name))
+        records = spark.read.parquet(path) if ".parquet" in name else read_export(spark, path, rows.schema)
         with folder.connect() as storage, storage.open(name) as file:
             return records.withColumns({"file_name": F.lit(name), "magic": F.lit(file.read(2).hex().upper())})
 

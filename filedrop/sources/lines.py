@@ -49,7 +49,8 @@ def read_lines(files: DataFrame, trees: Trees, carry: Sequence[str], **options)
     unpacked and decoded gives a single row, with line number 0 and no text.
 
     A large file is read by many tasks, unless its ``splittable`` is false. That is the default for
-    compressed files, whose members need not end where lines do.
+    compressed files, whose members need not end where lines do. One task then unpacks the file,
+    and hands its pages on to all the others.
     """
     return lines_of_pages(read_pages(files, trees, carry, **options))
 
@@ -62,7 +63,12 @@ def lines_of_contents(files: DataFrame, carry: Sequence[str]) -> DataFrame:
             yield [page]
 
     pages = expand_files(files, Trees({}), read, ["content", "codec", "encoding"], PAGE, carry, text_bytes)
-    return lines_of_pages(pages)
+    return lines_of_pages(shared_out(pages, carry))
+
+
+def shared_out(pages: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Spread the pages of each file over all tasks, since parsing lines costs far more than unpacking them."""
+    return pages.repartition(task_count(pages.sparkSession), *carry, "first_line_no")
 
 
 def lines_of_pages(pages: DataFrame) -> DataFrame:
@@ -82,8 +88,11 @@ def read_pages(
     none, is_plain = F.expr("string(NULL)"), F.expr("codec = 'none'")
     files = with_defaults(files, tree=STORE, encoding="utf-8", quote=none, escape=none, splittable=is_plain)
     ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
-    n_files, total, largest = files.selectExpr(
-        "count(*)", f"zeroifnull(sum(size * {ratio}))", f"zeroifnull(max(size * {ratio}) FILTER (WHERE splittable))"
+    n_files, total, largest_split, largest_whole = files.selectExpr(
+        "count(*)",
+        f"zeroifnull(sum(size * {ratio}))",
+        f"zeroifnull(max(size * {ratio}) FILTER (WHERE splittable))",
+        f"zeroifnull(max(size * {ratio}) FILTER (WHERE NOT splittable))",
     ).first()
     range_bytes = range_bytes or fair_range_bytes(total, task_count(files.sparkSession))
     step = f"IF(splittable, least(size, {range_bytes} DIV {ratio}), size) AS step"
@@ -98,7 +107,7 @@ def read_pages(
         "0L AS lines_before",
         "boolean(NULL) AS readable",
     )
-    if largest > range_bytes:
+    if largest_split > range_bytes:
         ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees))
     max_tasks, limit = n_files + total // range_bytes, 1 if first_only else None
     spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry, max_tasks)
@@ -107,7 +116,8 @@ def read_pages(
         for line_no, lines in islice(_read_range(connections, *arguments), limit):
             yield [(line_no, lines[:limit])]
 
-    return expand_files(spread, trees, read, [*_RANGE, *_FILE], PAGE, carry, text_bytes)
+    pages = expand_files(spread, trees, read, [*_RANGE, *_FILE], PAGE, carry, text_bytes)
+    return shared_out(pages, carry) if largest_whole > range_bytes else pages
 
 
 def fair_range_bytes(total_bytes: int, tasks: int) -> int:

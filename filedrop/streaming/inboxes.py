@@ -35,10 +35,8 @@ def deliver_to_inboxes(requests: DataFrame, trees: Trees, tables: VersionedTable
 
     def deliver(changed: DataFrame, number: int) -> None:
         with tables.change(number) as version:
-            won = version.upsert(_CONTESTS, changed, _CONTEST).where(
-                "problem IS NULL AND winner.arrived_at = last_arrival"
-            )
-            plan = won.selectExpr(
+            stored = version.upsert(_CONTESTS, changed, _CONTEST)
+            plan = stored.where("problem IS NULL AND winner.arrived_at = last_arrival").selectExpr(
                 f"'{STORE}' AS src_tree", "rtrim('/', winner.src) AS src", "dest_tree", "name AS dest"
             )
             check(run_copies(plan, trees, Journal(changed.sparkSession), ["dest_tree"]), "raise", MISSING, FAILED)

@@ -1,6 +1,7 @@
 """Splitting files into numbered lines gives the same result wherever the cuts fall."""
 
 import gzip
+import hashlib
 
 import pytest
 from hypothesis import given, settings
@@ -60,3 +61,12 @@ def test_damage_anywhere_makes_a_split_file_unreadable(table, trees):
     found = read_lines(files.withColumn("splittable", F.lit(True)), trees, ["path"], range_bytes=30)
     numbers = dict(tuples(found.groupBy("path").agg(F.sort_array(F.collect_list("line_no")))))
     assert numbers == {"good": list(range(1, 51)), "bad": [0], "good.gz": list(range(1, 41)), "bad.gz": [0]}
+
+
+def test_lines_of_a_large_gzip_file_reach_many_tasks(table, trees):
+    texts = [hashlib.md5(str(index).encode()).hexdigest() for index in range(100_000)]
+    data = gzip.compress("\n".join(texts).encode())
+    fill(trees[STORE], {"x.gz": data})
+    found = read_lines(table(FILES, ("x.gz", len(data), "gzip")), trees, ["path"])
+    numbers, lines_found, tasks = zip(*sorted(tuples(found.select("line_no", "line", F.spark_partition_id()))))
+    assert (numbers[-1], list(lines_found)) == (len(texts), texts) and len(set(tasks)) > 1
