@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filedrop.operators.receipts import DONE, MISSING, OUTCOME, failure, with_open_outcomes
 from filedrop.operators.removal import remove_planned_files
 from filedrop.operators.tasks import Connections, beside, in_lanes, map_batches, values_of, with_defaults
-from filedrop.scratch import execute, first_row
+from filedrop.scratch import execute, first_row, literally
 from filedrop.state import Journal
 from filedrop.storage import Tree, read_chunks
 from filedrop.trees import Trees
@@ -73,7 +73,7 @@ def _with_confirmed(plan: DataFrame, progress: Tree) -> DataFrame:
     with progress.connect() as storage:
         if storage.stat("") is None:
             return plan
-    recorded = plan.sparkSession.read.schema(_CONFIRMED).parquet(progress.uri, recursiveFileLookup=True)
+    recorded = plan.sparkSession.read.schema(_CONFIRMED).parquet(literally(progress.uri), recursiveFileLookup=True)
     confirmed = recorded.groupBy("dest_tree", "dest").agg(F.max("confirmed_bytes").alias("confirmed_bytes"))
     arrived = "status IS NULL AND confirmed_bytes IS NOT NULL"
     outcome = {

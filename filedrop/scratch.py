@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import tempfile
 import threading
 import uuid
@@ -103,7 +104,12 @@ def keep_table(df: DataFrame) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(literally(folder))
+
+
+def literally(uri: str) -> str:
+    """The URI as Spark's readers need it, which would take some of its characters for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", uri)
 
 
 def first_row(df: DataFrame, by: str) -> Row | None:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filedrop.scratch import new_folder, qualify
+from filedrop.scratch import literally, new_folder, qualify
 from filedrop.storage import Tree
 
 _MARKERS = "markers"
@@ -32,7 +32,7 @@ class MarkedFolder:
 
     def read_rows(self, stored: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
-        return reader.parquet(*map(self.tree.locate, stored["folders"]))
+        return reader.parquet(*[literally(self.tree.locate(folder)) for folder in stored["folders"]])
 
     def marker_names(self) -> list[str]:
         with self.tree.connect() as storage:

@@ -13,8 +13,9 @@ PAIRS = "key INT, value STRING"
 
 
 def test_a_finished_step_is_never_computed_again(spark, table, tmp_path):
-    Journal(spark, str(tmp_path)).once("step", lambda: table(PAIRS, (1, "first")))
-    assert tuples(Journal(spark, str(tmp_path)).once("step", pytest.fail)) == [(1, "first")]
+    folder = str(tmp_path / "no wildcards [1] {a,b}*")
+    Journal(spark, folder).once("step", lambda: table(PAIRS, (1, "first")))
+    assert tuples(Journal(spark, folder).once("step", pytest.fail)) == [(1, "first")]
 
 
 def test_a_stopped_change_leaves_all_tables_as_they_were(spark, table):
