@@ -22,7 +22,7 @@ from filedrop.operators.transfers import copy_files, move_files
 from filedrop.plans import exchange, export_sets, exports, history, inbound, requests, streams, trees
 from filedrop.scratch import workspace
 from filedrop.session import build_session
-from filedrop.sources.tables import read_table, spread
+from filedrop.sources.tables import read_table
 from filedrop.state import Journal, VersionedTable
 from filedrop.storage import Tree
 from filedrop.trees import STORE, Trees
@@ -67,8 +67,8 @@ def _tables(spark: SparkSession, args: Arguments, *names: str) -> list[DataFrame
 
 
 def _live_trees(spark: SparkSession, args: Arguments) -> Trees:
-    store = Tree(args.store)
-    endpoints = Trees.of_endpoints(*_tables(spark, args, "endpoints"), args.stand_ins and Tree(args.stand_ins))
+    store, (known, feeds) = Tree(args.store), _tables(spark, args, "endpoints", "feeds")
+    endpoints = Trees.of_endpoints(known, args.stand_ins and Tree(args.stand_ins), used_by=feeds)
     down = unreachable_trees(spark, endpoints) if getattr(args, "skip_unreachable", False) else {}
     for endpoint_id, error in down.items():
         print(f"skipping endpoint {endpoint_id}: {error}", file=sys.stderr)
@@ -77,7 +77,7 @@ def _live_trees(spark: SparkSession, args: Arguments) -> Trees:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Publish a table as one exactly named CSV, JSON or Parquet file."""
-    print(export(spread(spark.read.parquet(args.table)), args.target, order_by=args.order_by, **_pairs(args.option)))
+    print(export(spark.read.parquet(args.table), args.target, order_by=args.order_by, **_pairs(args.option)))
 
 
 def _order_summary(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -9,44 +9,52 @@ Parquet needs only a new footer. A layout has one row per piece:
 * ``offset``: where they go in the file.
 
 Further columns describe the file and are passed on to its receipt.
+
+A large file is cut into *stripes*, which many tasks write at once: at offsets of a hidden file, or
+as the parts of an upload to a bucket. Each reports its bytes. One task then adds the last stripe,
+and names the file only if the reports account for every byte before it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from functools import partial
 from itertools import accumulate, chain
-from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from filedrop.operators.parquet_footer import joined_footer, read_footer
+from filedrop.operators.parquet_footer import joined_footer, moved_row_groups, read_footer
 from filedrop.operators.receipts import DONE, OUTCOME, failure
-from filedrop.operators.tasks import Connections, for_each_row, in_lanes, map_batches, reduce_runs, values_of
-from filedrop.scratch import first_row, keep
+from filedrop.operators.tasks import Connections, for_each_row, in_lanes, map_batches, map_files, reduce_runs
+from filedrop.scratch import keep, keep_table
 from filedrop.session import small_table
 from filedrop.storage import Storage, Tree, read_chunks
 from filedrop.trees import STORE, Trees
 
-# Larger files are filled by many tasks at once, where the storage can write at an offset.
+# The size of a stripe. Stripes are larger if a file would have more than an upload to S3 may have parts.
 PARALLEL_FILL_BYTES = 128 * 1024 * 1024
+MAX_STRIPES = 10_000
 
 _LAYOUT = """tree STRING, path STRING, file_bytes BIGINT, needs_footer BOOLEAN,
     piece STRING, start BIGINT, length BIGINT, offset BIGINT"""
 _SOURCE = "pieces"
 _PIECE = ["piece", "start", "length", "offset"]
 
+# What the rows for a file's last task stand for, in the order in which it gets them.
+_REPORT, _BYTES, _ROW_GROUPS = range(3)
+
 
 def assemble(layout: DataFrame, source: Tree, trees: Trees) -> DataFrame:
     """Publish the files of a stored layout, and return a stored receipt for each.
 
     A file appears under its name only when it is complete, and replaces any earlier one.
     """
-    trees = trees.with_tree(_SOURCE, source)
-    with _large_files_filled(layout, trees) as assembly:
-        return keep(_finished(in_lanes(layout, trees, by=["path"]), trees, assembly))
+    needs = layout.selectExpr(f"any(file_bytes > {PARALLEL_FILL_BYTES})", "any(needs_footer)").first()
+    with _receipts(layout, trees.with_tree(_SOURCE, source), *needs) as receipts:
+        return keep(receipts)
 
 
 def assemble_one(
@@ -54,119 +62,153 @@ def assemble_one(
 ) -> None:
     """Publish one file from whole files of ``source``, given in order as their paths and sizes."""
     offsets = list(accumulate((size for _, size in parts), initial=0))
-    file = (STORE, name, offsets[-1], is_parquet and len(parts) > 1)
+    needs_footer = is_parquet and len(parts) > 1
+    file = (STORE, name, offsets[-1], needs_footer)
     pieces = [(*file, part, 0, size, offset) for (part, size), offset in zip(parts, offsets)]
     layout, trees = small_table(spark, pieces, _LAYOUT), Trees({STORE: folder, _SOURCE: source})
-    with _large_files_filled(layout, trees) as assembly:
-        [receipt] = _finished(in_lanes(layout, trees, max_tasks=1), trees, assembly).collect()
+    with _receipts(layout, trees, offsets[-1] > PARALLEL_FILL_BYTES, needs_footer, max_tasks=1) as receipts:
+        [receipt] = receipts.collect()
     if receipt.error:
         raise OSError(f"cannot publish {folder.locate(name)}: {receipt.error}")
 
 
 @contextmanager
-def _large_files_filled(layout: DataFrame, trees: Trees) -> Iterator[_Assembly]:
-    """Have all tasks write the pieces of large files into place, so that only naming them is left."""
-    assembly = _Assembly(PARALLEL_FILL_BYTES)
-    large = layout.where(f"file_bytes > {PARALLEL_FILL_BYTES}").select("tree", "path", *_PIECE)
-    if first_row(large, "path") is None:
-        yield assembly
-        return
-
-    def for_each(rows: DataFrame, action) -> None:
-        for_each_row(in_lanes(rows, trees), trees, action)
+def _receipts(
+    layout: DataFrame, trees: Trees, has_large: bool, has_footers: bool, max_tasks: int | None = None
+) -> Iterator[DataFrame]:
+    """Write the stripes of large files, and give the job that finishes all files. If that fails, drop them."""
+    described = [name for name in layout.columns if name not in _PIECE]
 
-    large_files = large.select("tree", "path").distinct()
+    def finish(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
+        with Connections(trees) as connections:
+            yield from reduce_runs(batches, partial(_finish, connections), described, schema)
+
+    def finished(steps: DataFrame) -> DataFrame:
+        if has_footers:
+            steps = steps.unionByName(_row_groups(layout, trees), allowMissingColumns=True)
+        by_file = in_lanes(steps, trees, by=["path"], max_tasks=max_tasks)
+        ordered = by_file.sortWithinPartitions("tree", "path", "_step", "offset")
+        return map_batches(ordered, finish, described, OUTCOME).drop("file_bytes", "needs_footer")
+
+    pieces = layout.withColumn("_step", F.lit(_BYTES))
+    if not has_large:
+        yield finished(pieces)
+        return
+    size = f"greatest({PARALLEL_FILL_BYTES}, (file_bytes - 1) DIV {MAX_STRIPES} + 1)"
+    large = layout.where(f"file_bytes > {PARALLEL_FILL_BYTES}")
+    count = f"(file_bytes - 1) DIV {size} + 1"
+    large = large.selectExpr("tree", "path", f"{size} AS _stripe_bytes", f"{count} AS _n_stripes")
+    begun = map_files(in_lanes(large.distinct(), trees), trees, _begin, ["tree", "path"], "_upload STRING")
+    uploads = keep_table(begun.where("_upload IS NOT NULL"))
     try:
-        for_each(large_files, assembly.begin)
-        for_each(large, assembly.fill)
-        yield assembly
+        striped = _with_stripes_written(pieces.join(uploads, ["tree", "path"]), trees)
+        yield finished(striped.unionByName(pieces.join(uploads, ["tree", "path"], "anti"), allowMissingColumns=True))
     except Exception:
-        for_each(large_files, assembly.abandon)
+        for_each_row(in_lanes(uploads.select("tree", "path", "_upload", "_n_stripes"), trees), trees, _abandon)
         raise
 
 
-def _finished(layout: DataFrame, trees: Trees, assembly: _Assembly) -> DataFrame:
-    carry = [name for name in layout.columns if name not in _PIECE]
+def _begin(connections: Connections, tree: str, path: str) -> tuple[str | None]:
+    """Without an upload, the file's last task writes all of it, and reports whatever is in the way."""
+    with suppress(OSError):
+        return (connections[tree].begin_striped(path),)
+    return (None,)
+
+
+def _abandon(connections: Connections, tree: str, path: str, upload: str, n_stripes: int) -> None:
+    with suppress(OSError):
+        connections[tree].abandon_striped(path, upload, n_stripes)
+
+
+def _with_stripes_written(pieces: DataFrame, trees: Trees) -> DataFrame:
+    """Write all stripes but each file's last. Return their stored reports, and the pieces of the last."""
+    stripes = "sequence(offset DIV _stripe_bytes, (offset + length - 1) DIV _stripe_bytes)"
+    low, high = "greatest(offset, _stripe * _stripe_bytes)", "least(offset + length, (_stripe + 1) * _stripe_bytes)"
+    cut = pieces.where("length > 0").selectExpr("*", f"explode({stripes}) AS _stripe")
+    cut = cut.selectExpr(
+        "* EXCEPT (start, length, offset)", f"start + {low} - offset start", f"{high} - {low} length", f"{low} offset"
+    )
+    kept = [F.first(name).alias(name) for name in pieces.columns if name not in ("tree", "path", "_step", *_PIECE)]
+    early = cut.where("_stripe < _n_stripes - 1").groupBy("tree", "path", "_stripe").agg(
+        *kept,
+        F.min("offset").alias("offset"),
+        F.expr("sort_array(collect_list(struct(offset, piece, start, length))) AS cuts"),
+    )
+    spread = in_lanes(early.withColumn("lane", F.expr("hash(path) + _stripe")), trees).drop("lane")
+    inputs = ["tree", "path", "_upload", "_stripe", "offset", "cuts"]
+    report = "length BIGINT, _tag STRING, _refusal STRING"
+    reports = keep_table(map_files(spread, trees, _write_stripe, inputs, report).drop("cuts"))
+    last = cut.where("_stripe = _n_stripes - 1")
+    return reports.withColumn("_step", F.lit(_REPORT)).unionByName(last, allowMissingColumns=True)
+
+
+def _write_stripe(connections: Connections, tree: str, path: str, upload: str, number: int, offset: int, cuts: list):
+    try:
+        chunks = chain.from_iterable(_read_piece(connections[_SOURCE], cut) for cut in cuts)
+        tag = connections[tree].write_stripe(path, upload, number, offset, chunks)
+    except OSError as error:
+        return 0, None, failure(error)[-1]
+    return sum(cut["length"] for cut in cuts), tag, None
 
-    def work(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
-        with Connections(trees) as connections:
-            yield from reduce_runs(batches, lambda *file: assembly.finish(connections, *file), carry, schema)
-
-    ordered = layout.sortWithinPartitions("tree", "path", "offset")
-    return map_batches(ordered, work, carry, OUTCOME).drop("file_bytes", "needs_footer")
-
-
-class _Assembly:
-    """The steps that tasks take. Each can be repeated, since pieces outlive the whole assembly."""
-
-    def __init__(self, parallel_fill_bytes: int):
-        self._parallel_fill_bytes = parallel_fill_bytes
-        self._token = uuid.uuid4().hex
-
-    def begin(self, connections: Connections, tree: str, path: str):
-        """Make the empty file that tasks fill. If that is refused, ``finish`` reports why."""
-        with suppress(OSError):
-            target = connections[tree]
-            if target.writes_in_place:
-                target.create(target.partial_name(path, self._token)).close()
-
-    def fill(self, connections: Connections, tree: str, path: str, piece: str, start: int, length: int, offset: int):
-        target = connections[tree]
-        if target.stat(partial := target.partial_name(path, self._token)):
-            with target.open_in_place(partial) as out:
-                out.seek(offset)
-                _write_pieces(connections[_SOURCE], [(piece, start, length, offset)], out, with_footer=False)
-
-    def abandon(self, connections: Connections, tree: str, path: str):
-        connections[tree].abandon(path, self._token)
-
-    def finish(self, connections: Connections, file: dict, slices: Iterator[pa.RecordBatch]):
-        """Close and name a file that tasks have filled, or else write all of it now."""
-        pieces = chain.from_iterable(values_of(batch, _PIECE) for batch in slices)
-        path, size = file["path"], file["file_bytes"]
-        try:
-            source, target = connections[_SOURCE], connections[file["tree"]]
-            if size > self._parallel_fill_bytes and target.stat(target.partial_name(path, self._token)):
-                footer = _footer(source, pieces) if file["needs_footer"] else b""
-                return DONE, self._close_filled(target, path, size, footer), None
+
+def _row_groups(layout: DataFrame, trees: Trees) -> DataFrame:
+    """Each Parquet piece's share of the new footer, ready to be copied, with the totals of its file."""
+
+    def move(connections: Connections, piece: str, start: int, length: int, offset: int):
+        with connections[_SOURCE].open(piece) as stream:
+            return moved_row_groups(read_footer(stream, start + length), offset)
+
+    parts = layout.where("needs_footer").withColumn("_step", F.lit(_ROW_GROUPS))
+    spread = in_lanes(parts, Trees({}), by=["piece"])
+    moved = map_files(spread, trees, move, _PIECE, "_groups BINARY, _n_groups BIGINT, _n_rows BIGINT")
+    whole_file = Window.partitionBy("tree", "path")
+    return moved.withColumns({name: F.sum(name).over(whole_file) for name in ("_n_groups", "_n_rows")})
+
+
+def _finish(connections: Connections, file: dict, slices: Iterator[pa.RecordBatch]):
+    """Write what is left of a file, and give it its name. This can be repeated, since pieces outlive it."""
+    steps, reports = chain.from_iterable(batch.to_pylist() for batch in slices), []
+    while (first := next(steps))["_step"] == _REPORT:
+        reports.append(first)
+    path, upload, size = file["path"], first.get("_upload"), first["offset"]
+
+    def rest() -> Iterator[bytes]:
+        nonlocal size
+        for chunk in _read_steps(connections[_SOURCE], chain([first], steps)):
+            size += len(chunk)
+            yield chunk
+
+    try:
+        target = connections[file["tree"]]
+        if upload is None:
             with target.publish(path) as out:
-                size += _write_pieces(source, pieces, out, file["needs_footer"])
-        except OSError as error:
-            return failure(error)
-        return DONE, size, None
-
-    def _close_filled(self, target: Storage, path: str, size: int, footer: bytes) -> int:
-        partial = target.partial_name(path, self._token)
-        try:
-            with target.open_in_place(partial) as out:
-                out.seek(size)
-                out.write(footer)
-            target.complete(partial, path, size + len(footer))
-        except OSError:
-            target.abandon(path, self._token)
-            raise
-        return size + len(footer)
-
-
-def _write_pieces(source: Storage, pieces: Iterable[tuple], out: BinaryIO, with_footer: bool) -> int:
-    """Copy pieces to ``out`` one after another, and return the size of the footer added."""
-    copied = []
-    for piece, start, length, offset in pieces:
-        with source.open(piece) as stream:
-            stream.seek(start)
-            for chunk in read_chunks(stream, length):
-                out.write(chunk)
-        if with_footer:
-            copied.append((piece, start, length, offset))
-    footer = _footer(source, copied) if with_footer else b""
-    out.write(footer)
-    return len(footer)
-
-
-def _footer(source: Storage, pieces: Iterable[tuple]) -> bytes:
-    def placed():
-        for piece, start, length, offset in pieces:
-            with source.open(piece) as stream:
-                yield offset, read_footer(stream, start + length)
-
-    return joined_footer(placed())
+                for chunk in rest():
+                    out.write(chunk)
+        elif (written := sum(report["length"] for report in reports)) != size:
+            raise OSError(f"only {written} of the first {size} bytes of {path} were written")
+        else:
+            tag = target.write_stripe(path, upload, len(reports), size, rest())
+            target.complete_striped(path, upload, [*(report["_tag"] for report in reports), tag], size)
+    except OSError as error:
+        if upload is not None:
+            _abandon(connections, file["tree"], path, upload, first["_n_stripes"])
+        status, _, message = failure(error)
+        return status, None, next(filter(None, (report["_refusal"] for report in reports)), message)
+    return DONE, size, None
+
+
+def _read_steps(source: Storage, steps: Iterator[dict]) -> Iterator[bytes]:
+    for step in steps:
+        if step["_step"] == _BYTES:
+            yield from _read_piece(source, step)
+        else:
+            with source.open(step["piece"]) as stream:
+                template = read_footer(stream, step["start"] + step["length"])
+            groups = (share["_groups"] for share in chain([step], steps))
+            yield from joined_footer(template, groups, step["_n_groups"], step["_n_rows"])
+
+
+def _read_piece(source: Storage, piece: dict) -> Iterable[bytes]:
+    with source.open(piece["piece"]) as stream:
+        stream.seek(piece["start"])
+        yield from read_chunks(stream, piece["length"])

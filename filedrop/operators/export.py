@@ -13,6 +13,8 @@ from filedrop.operators.assembly import assemble_one
 from filedrop.operators.running import sorted_evenly
 from filedrop.scratch import qualify, staging_tree
 from filedrop.session import session_settings, small_table
+from filedrop.sources.tables import spread_in_order
+from filedrop.state import Journal
 from filedrop.storage import Tree, split_file_uri
 
 _PART_NAME = re.compile(r"part-(?P<task>\d+)-.*[-.]c(?P<count>\d+)\..*")
@@ -24,7 +26,14 @@ _EMPTY_BLOCK_BYTES = 4
 Part = tuple[str, int]
 
 
-def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Column | str = (), **options) -> str:
+def export(
+    df: DataFrame,
+    path: str,
+    *,
+    order_by: Sequence[Column | str] | Column | str = (),
+    journal: Journal | None = None,
+    **options,
+) -> str:
     """Publish all rows of ``df`` as the single file ``path``, and return ``path``.
 
     The name selects the format: ``.csv``, ``.json`` (JSON Lines) or ``.parquet``. A further
@@ -34,11 +43,13 @@ def export(df: DataFrame, path: str, *, order_by: Sequence[Column | str] | Colum
 
     Tasks encode and compress their partitions in parallel, and the parts are then joined as bytes.
     An earlier file is replaced only once the new one is complete, and staging is always removed.
+    If a run is killed outright, a rerun with the same ``journal`` takes over its hidden partial file.
     """
     file_format = format_of_name(path)
     options = _with_codec(path, file_format, {key.lower(): value for key, value in options.items()})
     spark = df.sparkSession
     folder, name = split_file_uri(qualify(spark, path))
+    folder = folder.for_run(*journal.begin_run()) if journal else folder
     with folder.connect() as storage:
         if obstacle := storage.obstacle_at(name):
             raise IsADirectoryError(f"{obstacle}: {path}")
@@ -65,7 +76,7 @@ def _with_codec(path: str, file_format: str, options: dict) -> dict:
 
 def _ordered(df: DataFrame, order_by: Sequence[Column | str] | Column | str) -> DataFrame:
     keys = [order_by] if isinstance(order_by, (Column, str)) else list(order_by)
-    return sorted_evenly(df, keys) if keys else df
+    return sorted_evenly(df, keys) if keys else spread_in_order(df)
 
 
 def _write_parts(df: DataFrame, staging: Tree, file_format: str, options: dict) -> list[Part]:

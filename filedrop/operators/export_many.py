@@ -22,6 +22,7 @@ from filedrop.operators.receipts import FAILED, check
 from filedrop.operators.tasks import map_batches, reduce_runs, with_defaults
 from filedrop.scratch import keep, staging_tree
 from filedrop.session import small_table, task_count
+from filedrop.state import Journal
 from filedrop.storage import Tree
 from filedrop.storage.codecs import pack
 from filedrop.trees import STORE, Trees
@@ -39,6 +40,7 @@ def export_files(
     ordered: bool = False,
     separators: Sequence[str] = (",",),
     on_error: str = "raise",
+    journal: Journal | None = None,
     **options,
 ) -> DataFrame:
     """Publish one file per distinct ``path``, and return a stored receipt for each.
@@ -53,8 +55,10 @@ def export_files(
     which must be one of ``separators``. ``options`` are those of ``to_csv`` and ``to_json``.
 
     Rows are shuffled by file, and a file too large for one task is shared among several. Each
-    task writes pieces, which are then joined as bytes, so no file has to fit in one task.
+    task writes pieces, which are then joined as bytes, so no file has to fit in one task. If a run
+    is killed outright, a rerun with the same ``journal`` takes over its hidden partial files.
     """
+    trees = trees.for_run(*journal.begin_run()) if journal else trees
     rows = with_defaults(rows, tree=STORE, codec=default_codec("path"), header=False, sep=separators[0])
     rows = rows.withColumn("format", file_format("path"))
     described = [name for name in rows.columns if name != "record"]

@@ -3,13 +3,15 @@
 Parquet readers find data only through the offsets in the final footer. Files of one schema can
 therefore be joined without decoding a row: copy their bytes, then append a footer that lists all
 their row groups at the new offsets. Footers use Thrift's compact encoding, of which this module
-knows just enough to change numbers and pass everything else on.
+knows just enough to change numbers and pass everything else on. Each part's row groups are moved
+and encoded by a task of its own, so the task that closes the file only copies bytes.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 from filedrop.storage.codecs import PARQUET_MAGIC
@@ -37,17 +39,26 @@ def read_footer(stream: BinaryIO, end: int) -> bytes:
     return stream.read(length)
 
 
-def joined_footer(placed: Iterable[tuple[int, bytes]]) -> bytes:
-    """The bytes that close a joined file, given each part's offset in it and that part's footer."""
-    groups = []
-    for offset, encoded in placed:
-        footer = _decode(io.BytesIO(encoded), _STRUCT)
-        _, (_, own_groups) = footer[_FILE_ROW_GROUPS]
-        groups += [_moved(group, offset) for group in own_groups if group[_GROUP_ROWS][1]]
-    footer[_FILE_ROW_GROUPS] = _LIST, (_STRUCT, groups)
-    footer[_FILE_ROWS] = _I64, sum(group[_GROUP_ROWS][1] for group in groups)
-    encoded = _encode(_STRUCT, footer)
-    return encoded + len(encoded).to_bytes(4, "little") + PARQUET_MAGIC
+def moved_row_groups(footer: bytes, distance: int) -> tuple[bytes, int, int]:
+    """A part's row groups, encoded for a place ``distance`` bytes further on, with their number and rows."""
+    _, (_, groups) = _decode(io.BytesIO(footer), _STRUCT)[_FILE_ROW_GROUPS]
+    groups = [_moved(group, distance) for group in groups if group[_GROUP_ROWS][1]]
+    encoded = b"".join(_encode(_STRUCT, group) for group in groups)
+    return encoded, len(groups), sum(group[_GROUP_ROWS][1] for group in groups)
+
+
+def joined_footer(template: bytes, groups: Iterable[bytes], n_groups: int, n_rows: int) -> Iterator[bytes]:
+    """The bytes that close a joined file: any one part's footer, around the moved row groups of all."""
+    fields = _decode(io.BytesIO(template), _STRUCT)
+    fields |= {_FILE_ROWS: (_I64, n_rows), _FILE_ROW_GROUPS: (_LIST, (_STRUCT, []))}
+    # Both halves hold an empty list of row groups. With its neighbouring mark, that takes two bytes of each.
+    head = _encode(_STRUCT, {field: fields[field] for field in fields if field <= _FILE_ROW_GROUPS})[:-2]
+    tail = _encode(_STRUCT, {field: fields[field] for field in fields if field >= _FILE_ROW_GROUPS})[2:]
+    size = 0
+    for chunk in chain([head, _list_header(_STRUCT, n_groups)], groups, [tail]):
+        size += len(chunk)
+        yield chunk
+    yield size.to_bytes(4, "little") + PARQUET_MAGIC
 
 
 def _moved(group: dict, distance: int) -> dict:
@@ -99,9 +110,7 @@ def _encode(kind: int, value) -> bytes:
         return _encode_length(len(value)) + value
     if kind in (_LIST, _SET):
         item_kind, items = value
-        header = bytes([min(len(items), 15) * 16 + item_kind])
-        count = _encode_length(len(items)) if len(items) >= 15 else b""
-        return b"".join([header, count, *(_encode(item_kind, item) for item in items)])
+        return b"".join([_list_header(item_kind, len(items)), *(_encode(item_kind, item) for item in items)])
     if kind == _STRUCT:
         parts, previous = [], 0
         for field, (field_kind, content) in sorted(value.items()):
@@ -112,6 +121,10 @@ def _encode(kind: int, value) -> bytes:
     return value
 
 
+def _list_header(item_kind: int, count: int) -> bytes:
+    return bytes([min(count, 15) * 16 + item_kind]) + (_encode_length(count) if count >= 15 else b"")
+
+
 def _decode_length(stream: BinaryIO) -> int:
     number = shift = 0
     while (byte := stream.read(1)[0]) & 0x80:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ SCHEMAS = {
         status STRING, bytes BIGINT, error STRING""",
 }
 
+# Smaller files are read and encoded by one task sooner than their rows could be shuffled.
+MIN_SPREAD_BYTES = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
@@ -48,3 +53,26 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     turn = f"xxhash64({', '.join(keys)})" if keys else "monotonically_increasing_id()"
     return rows.repartitionById(cores, F.expr(f"int(pmod({turn}, {cores}))"))
+
+
+def spread_in_order(rows: DataFrame) -> DataFrame:
+    """Like :func:`spread`, but safe for any DataFrame: the rows and their order stay as they are.
+
+    Only repeatable filters and projections of files are spread, since they are cheap to count first.
+    """
+    cores, plan = rows.sparkSession.sparkContext.defaultParallelism, rows._jdf.queryExecution().optimizedPlan()
+    while plan.deterministic() and plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().sizeInBytes() < MIN_SPREAD_BYTES:
+        return rows
+    if not 0 < len(rows.inputFiles()) <= cores or rows.rdd.getNumPartitions() > 4 * cores:
+        return rows
+    sizes = dict(rows.select(F.spark_partition_id().alias("split")).groupBy("split").count().collect())
+    if not 0 < 2 * len(sizes) <= cores:
+        return rows
+    *starts, total = accumulate((sizes.get(split, 0) for split in range(max(sizes) + 1)), initial=0)
+    # The increasing id has the split above 33 bits of row count.
+    position = f"array({', '.join(map(str, starts))})[int(shiftright(_place, 33))] + _place % {1 << 33}"
+    placed = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_place"))
+    dealt = placed.repartitionById(cores, F.expr(f"int(({position}) * {cores} DIV {total})"))
+    return dealt.sortWithinPartitions("_place").select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,13 @@ class Journal(MarkedFolder):
             self.write_marker(step, stored)
         return self.read_rows(stored)
 
+    def begin_run(self) -> tuple[str, bool]:
+        """The token that names this job's hidden files, and whether the job had begun before."""
+        if earlier := self.read_marker("run"):
+            return earlier["token"], True
+        self.write_marker("run", {"token": (token := uuid.uuid4().hex)})
+        return token, False
+
     def has_finished(self, step: str) -> bool:
         return self.read_marker(step) is not None
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from itertools import count
 from typing import TYPE_CHECKING, BinaryIO, NamedTuple, Self
 
+from pyspark import TaskContext
+
 if TYPE_CHECKING:
     from filedrop.storage.tree import Tree
 
@@ -102,9 +104,12 @@ class Storage(ABC):
         """Write a file that appears under its name only once it is complete.
 
         Each attempt takes the next free one of this run's hidden names for the path. So attempts
-        and namesakes never mix, and a retry finds and removes what a lost executor left behind.
+        and namesakes never mix, and a retry finds and removes what a lost executor left behind. A
+        resumed run starts at the first name again, and so finishes the file that it was killed over.
         """
-        attempt = next(number for number in count() if not self.stat(self.partial_name(path, number)))
+        task = TaskContext.get()
+        free = (number for number in count() if not self.stat(self.partial_name(path, number)))
+        attempt = 0 if self._tree.is_resumed and not (task and task.attemptNumber()) else next(free)
         partial = self.partial_name(path, attempt)
         try:
             with self.create(partial) as out:
@@ -119,6 +124,27 @@ class Storage(ABC):
             for lost in reversed(range(attempt)):
                 self.abandon(path, lost)
 
+    def begin_striped(self, path: str) -> str | None:
+        """Begin a file that many tasks write. Return the name of this upload, or None if they cannot."""
+        if not self.writes_in_place:
+            return None
+        self.create(self.partial_name(path, "striped")).close()
+        return "striped"
+
+    def write_stripe(self, path: str, upload: str, number: int, offset: int, chunks: Iterable[bytes]) -> str:
+        """Write the stripe with that number from 0, and return the tag that completing needs for it."""
+        with self.open_in_place(self.partial_name(path, upload)) as out:
+            out.seek(offset)
+            for chunk in chunks:
+                out.write(chunk)
+        return ""
+
+    def complete_striped(self, path: str, upload: str, tags: Sequence[str], size: int) -> None:
+        self.complete(self.partial_name(path, upload), path, size)
+
+    def abandon_striped(self, path: str, upload: str, n_stripes: int) -> None:
+        self.abandon(path, upload)
+
     def partial_name(self, path: str, attempt: int | str) -> str:
         """A hidden name beside ``path`` that no other path, attempt or run uses."""
         name = hashlib.sha256(f"{self._tree.run_token}/{attempt}/{path}".encode()).hexdigest()[:32]

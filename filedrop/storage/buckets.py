@@ -1,30 +1,30 @@
-"""S3, Google Cloud Storage and HDFS, through Arrow's file systems."""
+"""What buckets and HDFS have in common: they are reached through Arrow's file systems."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from typing import TYPE_CHECKING, BinaryIO
 
 from pyarrow import fs
 
 from filedrop.storage.base import Entry, Storage
-from filedrop.storage.credentials import secret
 
 if TYPE_CHECKING:
     from filedrop.storage.tree import Tree
 
 
-def _file_system(tree: Tree) -> fs.FileSystem:
-    """Without configured keys, the provider's default login applies."""
-    if tree.scheme == "hdfs":
-        return fs.HadoopFileSystem(f"hdfs://{tree.host}" if tree.host else "default", port=0)
-    if tree.scheme == "gs":
-        return fs.GcsFileSystem(project_id=secret(tree.credentials, "project_id"))
-    return fs.S3FileSystem(
-        access_key=secret(tree.credentials, "access_key"),
-        secret_key=secret(tree.credentials, "secret_key"),
-        region=secret(tree.credentials, "region"),
-    )
+@contextmanager
+def as_os_errors() -> Iterator[None]:
+    """The providers' clients have error classes of their own, but receipts are made from ``OSError``."""
+    try:
+        yield
+    except OSError:
+        raise
+    except Exception as error:
+        raise OSError(f"{type(error).__name__}: {error}") from error
 
 
 def _entry(info: fs.FileInfo) -> Entry | None:
@@ -42,7 +42,14 @@ class ArrowStorage(Storage):
     def __init__(self, tree: Tree):
         # Arrow takes a bucket as the first name of a path.
         super().__init__(tree, tree.root if tree.scheme == "hdfs" else f"{tree.host}{tree.root}".rstrip("/"))
-        self._system = _file_system(tree)
+
+    @property
+    @abstractmethod
+    def _system(self) -> fs.FileSystem: ...
+
+    def _key(self, path: str) -> str:
+        """The name of a path within its bucket."""
+        return self._full(path).partition("/")[2]
 
     def stat(self, path: str) -> Entry | None:
         return _entry(self._system.get_file_info(self._full(path)))
@@ -74,3 +81,9 @@ class ArrowStorage(Storage):
 
     def _remove_all(self, folder: str) -> None:
         self._system.delete_dir(self._full(folder))
+
+
+class HdfsStorage(ArrowStorage):
+    @cached_property
+    def _system(self) -> fs.FileSystem:
+        return fs.HadoopFileSystem(f"hdfs://{self._tree.host}" if self._tree.host else "default", port=0)

@@ -11,6 +11,9 @@ GZIP_MAGIC = b"\x1f\x8b"
 BZIP2_MAGIC = b"BZh"
 PARQUET_MAGIC = b"PAR1"
 
+# However well a sender's bytes compress, they come out in chunks of at most this size.
+UNPACKED_BYTES = 1024 * 1024
+
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _PACKERS = {"gzip": lambda: zlib.compressobj(wbits=_GZIP_FRAMING), "bzip2": bz2.BZ2Compressor}
 _UNPACKERS = {"gzip": lambda: zlib.decompressobj(_GZIP_FRAMING), "bzip2": bz2.BZ2Decompressor}
@@ -35,15 +38,18 @@ def unpack(chunks: Iterable[bytes], codec: str) -> Iterator[bytes]:
     if codec == "none":
         yield from chunks
         return
-    member = None
+    member, has_more = None, False
     for data in chunks:
-        while data:
+        while data or has_more:
             member = member or _UNPACKERS[codec]()
             try:
-                unpacked = member.decompress(data)
+                unpacked = member.decompress(data, UNPACKED_BYTES)
             except (zlib.error, OSError) as error:
                 raise DamagedFile(str(error)) from error
             yield unpacked
-            data, member = (member.unused_data, None) if member.eof else (b"", member)
+            has_more = len(unpacked) == UNPACKED_BYTES and not member.eof
+            # Gzip hands back the input that it has not got to yet; bzip2 keeps it.
+            data = member.unused_data if member.eof else getattr(member, "unconsumed_tail", b"")
+            member = None if member.eof else member
     if member:
         raise DamagedFile("the file ends inside a compressed member")

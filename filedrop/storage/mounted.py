@@ -6,6 +6,7 @@ import errno
 import os
 import shutil
 import stat
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -14,6 +15,10 @@ from filedrop.storage.base import Entry, Storage
 _NAMES_NOTHING = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _NOT_EMPTY = (errno.ENOTEMPTY, errno.EEXIST)
 
+# Hadoop's checksum files: this mark, the size of a block, and then the CRC-32 of each block.
+_CHECKSUM_MARK = b"crc\0"
+_CHECKSUM_BLOCK_BYTES = 512
+
 
 def _entry(name: str, info: os.stat_result) -> Entry:
     if stat.S_ISDIR(info.st_mode):
@@ -63,6 +68,19 @@ class MountedStorage(Storage):
 
     def _rename(self, src: str, dest: str) -> None:
         os.replace(self._full(src), self._full(dest))
+        folder, name = os.path.split(dest)
+        if os.path.isfile(self._full(checksums := os.path.join(folder, f".{name}.crc"))):
+            self._renew_checksums(dest, checksums)
+
+    def _renew_checksums(self, path: str, checksums: str) -> None:
+        """Spark would take a file for damaged if it found the checksums of the one that it has replaced."""
+        with self.open(checksums) as earlier:
+            if earlier.read(len(_CHECKSUM_MARK)) != _CHECKSUM_MARK:
+                return
+        with self.open(path) as content, self.publish(checksums) as out:
+            out.write(_CHECKSUM_MARK + _CHECKSUM_BLOCK_BYTES.to_bytes(4))
+            while block := content.read(_CHECKSUM_BLOCK_BYTES):
+                out.write(zlib.crc32(block).to_bytes(4))
 
     def _remove_file(self, path: str) -> None:
         os.remove(self._full(path))

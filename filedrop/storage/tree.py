@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 import os
 import posixpath
 import re
 import uuid
 
 from filedrop.storage.base import Storage
-from filedrop.storage.buckets import ArrowStorage
+from filedrop.storage.buckets import HdfsStorage
+from filedrop.storage.gcs import GcsStorage
 from filedrop.storage.mounted import MountedStorage
+from filedrop.storage.s3 import S3Storage
 from filedrop.storage.sftp import SftpStorage
 
 # URIs are literal, as in Hadoop: "%", "?" and "#" are ordinary characters of a name.
@@ -17,10 +20,10 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?=/)(?://(?P<host>[^/]*))?(?P
 _STORAGES = {
     "file": MountedStorage,
     "sftp": SftpStorage,
-    "s3": ArrowStorage,
-    "s3a": ArrowStorage,
-    "gs": ArrowStorage,
-    "hdfs": ArrowStorage,
+    "s3": S3Storage,
+    "s3a": S3Storage,
+    "gs": GcsStorage,
+    "hdfs": HdfsStorage,
 }
 
 
@@ -46,6 +49,7 @@ class Tree:
         self.max_connections = max_connections
         self.credentials = credentials or self.host.partition(":")[0]
         self.run_token = uuid.uuid4().hex
+        self.is_resumed = False
         self._is_working_tree = False
 
     def __repr__(self) -> str:
@@ -70,7 +74,13 @@ class Tree:
             raise ValueError(f"not a folder name: {name!r}")
         limit = self.max_connections if max_connections is None else max_connections
         tree = Tree(self.locate(name), limit, self.credentials)
-        tree.run_token, tree._is_working_tree = self.run_token, self._is_working_tree
+        tree._is_working_tree = self._is_working_tree
+        return tree.for_run(self.run_token, self.is_resumed)
+
+    def for_run(self, token: str, is_resumed: bool) -> Tree:
+        """This tree for the run whose hidden files are named by ``token``."""
+        tree = copy.copy(self)
+        tree.run_token, tree.is_resumed = token, is_resumed
         return tree
 
     def new_working_tree(self, purpose: str) -> Tree:

@@ -16,9 +16,6 @@ from filedrop.storage import Tree
 
 STORE = "store"
 
-# Endpoints are configuration that every task receives, so their number is checked.
-MAX_ENDPOINTS = 10_000
-
 
 def endpoint_tree(endpoint_id: str = "endpoint_id") -> Column:
     """The tree name for a column of endpoint ids."""
@@ -37,11 +34,14 @@ class Trees:
         self.others = others
 
     @classmethod
-    def of_endpoints(cls, endpoints: DataFrame, stand_ins: Tree | None = None) -> Trees:
-        """The trees of an endpoints table; ``stand_ins`` replaces each by a folder named by its id."""
-        rows = endpoints.limit(MAX_ENDPOINTS + 1).collect()
-        if len(rows) > MAX_ENDPOINTS:
-            raise ValueError(f"one job can address at most {MAX_ENDPOINTS} endpoints")
+    def of_endpoints(
+        cls, endpoints: DataFrame, stand_ins: Tree | None = None, used_by: DataFrame | None = None
+    ) -> Trees:
+        """The trees of an endpoints table; ``stand_ins`` replaces each by a folder named by its id.
+
+        Every task receives them, so ``used_by`` narrows them down to those with an ``endpoint_id`` in it.
+        """
+        rows = (endpoints if used_by is None else endpoints.join(used_by, "endpoint_id", "semi")).collect()
 
         def tree_of(row) -> Tree:
             if stand_ins:
@@ -59,6 +59,10 @@ class Trees:
     def with_tree(self, name: str, tree: Tree | str) -> Trees:
         return Trees({**self.named, name: tree}, self.others)
 
+    def for_run(self, token: str, is_resumed: bool) -> Trees:
+        named = {name: tree.for_run(token, is_resumed) for name, tree in self.named.items()}
+        return Trees(named, self.others and self.others.for_run(token, is_resumed))
+
     def without(self, names: Container[str]) -> Trees:
         return Trees({name: tree for name, tree in self.named.items() if name not in names}, self.others)
 

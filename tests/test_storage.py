@@ -1,16 +1,22 @@
 """Every kind of storage behaves alike, and credentials stay where the deployment put them."""
 
+import bz2
+import gzip
 import pickle
 import sys
+from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
 
 from filedrop import Tree, Trees, authorise_bucket
 from filedrop.operators.tasks import Connections
-from filedrop.storage import Entry, buckets, read_chunks, split_file_uri
+from filedrop.storage import Entry, read_chunks, s3, split_file_uri
+from filedrop.storage.codecs import UNPACKED_BYTES, unpack
 from filedrop.storage.credentials import secret
 from tests import fake_ssh
+from tests.fake_buckets import Bucket, S3Client
 from tests.support import files_in
 
 # All logins and keys in this module are made up for the tests.
@@ -26,9 +32,12 @@ def ssh(monkeypatch):
     return fake_ssh
 
 
-@pytest.fixture(params=["file://", f"sftp://{fake_ssh.KNOWN_HOST}", "s3a://"])
-def tree(request, tmp_path, ssh, monkeypatch):
-    monkeypatch.setattr(buckets.fs, "S3FileSystem", lambda **_: fs.LocalFileSystem())
+@pytest.fixture(params=["file://", f"sftp://{fake_ssh.KNOWN_HOST}", "s3a://", "gs://"])
+def tree(request, tmp_path, tmp_path_factory, ssh, monkeypatch):
+    for system in ("S3FileSystem", "GcsFileSystem"):
+        monkeypatch.setattr(fs, system, lambda **_: fs.LocalFileSystem())
+    client = S3Client(tmp_path_factory.mktemp("uploads"))
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda *_, **__: client))
     return Tree(f"{request.param}{tmp_path}").new_working_tree("test")
 
 
@@ -57,7 +66,8 @@ def test_an_unfinished_file_never_has_its_name(tree):
 
 def test_a_retry_removes_what_a_lost_attempt_left_but_not_another_runs_file(tree):
     with tree.connect() as storage, Tree(tree.uri).connect() as other_run:
-        for owner in (storage, other_run):
+        # On S3 an attempt has no partial file, but an upload that nobody sees.
+        for owner in (other_run,) if tree.scheme == "s3a" else (storage, other_run):
             owner.create(owner.partial_name("x", "0")).close()
         put(storage, "x", b"whole")
         assert files_in(tree) == {"x": b"whole", other_run.partial_name("x", "0"): b""}
@@ -155,3 +165,46 @@ def test_an_endpoints_table_gives_addresses_and_limits(table):
     columns = "endpoint_id BIGINT, scheme STRING, host STRING, port INT, max_connections INT"
     trees = Trees.of_endpoints(table(columns, (1, "sftp", "a.example", 2222, 3), (2, "gs", "b", 9, None)))
     assert (trees["1"].uri, trees["2"].uri, trees.connection_limits) == ("sftp://a.example:2222/", "gs://b/", {"1": 3})
+
+
+def test_only_the_endpoints_that_a_job_uses_are_loaded(spark, table):
+    endpoints = spark.range(20_000).selectExpr("id endpoint_id", "'gs' scheme", "'b' host", "int(NULL) max_connections")
+    assert list(Trees.of_endpoints(endpoints, used_by=table("endpoint_id BIGINT", (7,), (7,))).named) == ["7"]
+
+
+def test_s3_takes_and_moves_objects_of_any_size_and_a_failed_upload_changes_nothing(tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(s3, "PART_BYTES", 500)
+    folder, client = tmp_path_factory.mktemp("bucket"), S3Client(tmp_path_factory.mktemp("uploads"))
+    with Bucket(folder, client).connect() as storage:
+        with storage.publish("x") as out:
+            out.writelines([b"1" * 300] * 20)
+        with pytest.raises(KeyboardInterrupt), storage.publish("x") as out:
+            out.writelines([b"2" * 300] * 20)
+            raise KeyboardInterrupt
+        with pytest.raises(OSError, match="EntityTooLarge"):
+            put(storage, "x", b"3" * 2000)
+        storage.rename("x", "y")
+    assert files_in(folder) == {"y": b"1" * 6000} and not list(client.uploads.iterdir())
+
+
+def test_a_configured_service_account_is_used_and_its_token_renewed(tmp_path, monkeypatch):
+    account, logins = SimpleNamespace(valid=False, token=0, expiry=datetime(2030, 1, 1)), []
+    account.refresh = lambda _: vars(account).update(valid=True, token=account.token + 1)
+    accounts = SimpleNamespace(from_service_account_info=lambda details, scopes: logins.append(details) or account)
+    monkeypatch.setitem(sys.modules, "google.oauth2.service_account", SimpleNamespace(Credentials=accounts))
+    monkeypatch.setitem(sys.modules, "google.auth.transport.requests", SimpleNamespace(Request=object))
+    monkeypatch.setattr(fs, "GcsFileSystem", lambda **login: logins.append(login) or fs.LocalFileSystem())
+    monkeypatch.setenv("FILEDROP_PARTNER_PRIVATE_KEY", KEY)
+    with Tree(f"gs://{tmp_path}", credentials="partner").connect() as storage:
+        put(storage, "x", b"1")
+        account.valid = False
+        assert storage.stat("x").size == 1
+    assert logins[0]["private_key"] == KEY.replace("\\n", "\n")
+    assert [login["access_token"] for login in logins[1:]] == [1, 2]
+
+
+@pytest.mark.parametrize(("codec", "pack"), [("gzip", gzip.compress), ("bzip2", bz2.compress)])
+def test_highly_compressed_bytes_unpack_in_bounded_chunks(codec, pack):
+    members = [bytes(3 * UNPACKED_BYTES), b"between", b"x" * (2 * UNPACKED_BYTES + 1)]
+    chunks = list(unpack([b"".join(map(pack, members))], codec))
+    assert b"".join(chunks) == b"".join(members) and max(map(len, chunks)) == UNPACKED_BYTES
