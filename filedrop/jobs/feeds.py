@@ -62,6 +62,7 @@ def copies_by_feed(files: DataFrame, dest_tree: Column, *carry: str) -> DataFram
         *carry,
         F.col("tree").alias("src_tree"),
         F.col("path").alias("src"),
+        F.col("modified_time").alias("src_time"),
         dest_tree.alias("dest_tree"),
         in_feed_folder().alias("dest"),
     )

@@ -53,8 +53,8 @@ def purge_by_retention(feeds: DataFrame, trees: Trees, now: datetime, journal: J
     """
     journal = journal or Journal(feeds.sparkSession)
     before = journal.once("listing", lambda: list_with_expiry(feeds, trees, now))
-    expired = before.where("has_expired").selectExpr("tree", "path", "size AS bytes").distinct()
-    remove_planned_files(expired, trees, journal)
+    expired = before.where("has_expired").selectExpr("tree", "path", "size AS bytes", "modified_time AS planned_time")
+    remove_planned_files(expired.distinct(), trees, journal)
     left = remote_entries(feed_settings(feeds), trees).where("NOT is_dir")
     after = left.selectExpr("feed_id", "name", "true AS is_left")
     report = before.join(after, ["feed_id", "name"], "left").groupBy("feed_id").agg(

@@ -45,7 +45,7 @@ def run_copies(
     ``hold``, such as those for an endpoint under maintenance, are left for a later run: the others
     are copied, and then :class:`RunPaused` is raised.
     """
-    progress = journal.tree.subtree("progress")
+    progress, trees = journal.tree.subtree("progress"), trees.for_run(*journal.begin_run())
 
     def copy_pending() -> DataFrame:
         rows = _with_confirmed(with_open_outcomes(plan), progress)
@@ -60,11 +60,18 @@ def run_copies(
 
 
 def consume_sources(receipts: DataFrame, trees: Trees, journal: Journal) -> DataFrame:
-    """Remove each source whose copies are all done, if any of them has ``remove_source``."""
+    """Remove each source whose copies are all done, if any of them has ``remove_source``.
+
+    A source stays if its size is not that of its copies, or its time not the planned ``src_time``.
+    """
     sources = (
-        with_defaults(receipts, remove_source=True)
+        with_defaults(receipts, remove_source=True, src_time=F.expr("bigint(NULL)"))
         .groupBy(F.col("src_tree").alias("tree"), F.col("src").alias("path"))
-        .agg(F.expr("min(bytes) AS bytes"), F.expr(f"every(status = '{DONE}') AND any(remove_source) AS spent"))
+        .agg(
+            F.expr("min(bytes) AS bytes"),
+            F.expr("min(src_time) AS planned_time"),
+            F.expr(f"every(status = '{DONE}') AND any(remove_source) AS spent"),
+        )
     )
     return remove_planned_files(sources.where("spent").drop("spent"), trees, journal)
 

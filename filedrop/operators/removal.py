@@ -39,35 +39,34 @@ def plan_deletions(requests: DataFrame, trees: Trees, *, folders: bool) -> DataF
 
     def assess(connections: Connections, tree: str, path: str, valid: bool, recurse: bool | None):
         if not valid:
-            return None, REJECTED, None, "ill-formed path or unknown tree"
+            return None, None, REJECTED, None, "ill-formed path or unknown tree"
         try:
             entry = connections[tree].stat(path)
             if entry is None:
-                return None, MISSING, None, "no such path"
+                return None, None, MISSING, None, "no such path"
             if entry.is_dir and not folders:
-                return True, FAILED, None, "the path is a folder"
+                return True, None, FAILED, None, "the path is a folder"
             if entry.is_dir and recurse is False and not connections[tree].is_empty(path):
-                return True, FAILED, None, "the folder is not empty"
+                return True, None, FAILED, None, "the folder is not empty"
         except OSError as error:
-            return None, *failure(error)
-        return entry.is_dir, None, entry.size, None
+            return None, None, *failure(error)
+        return entry.is_dir, entry.modified_time, None, entry.size, None
 
     cleaned = clean_path("path")
     rows = with_defaults(requests, tree=STORE, recurse=True).withColumns(
         {"valid": cleaned.isNotNull() & trees.knows("tree"), "path": F.coalesce(cleaned, "path")}
     )
-    spread = in_lanes(rows, trees)
-    assessed = map_files(spread, trees, assess, ["tree", "path", "valid", "recurse"], f"is_dir BOOLEAN, {OUTCOME}")
-    return assessed.drop("valid", "recurse")
+    inputs, outputs = ["tree", "path", "valid", "recurse"], f"is_dir BOOLEAN, planned_time BIGINT, {OUTCOME}"
+    return map_files(in_lanes(rows, trees), trees, assess, inputs, outputs).drop("valid", "recurse")
 
 
-def _remove_file(connections: Connections, tree: str, path: str, status: str | None, size: int, error: str):
+def _remove_file(connections: Connections, tree: str, path: str, time: int | None, status, size: int, error: str):
     """Remove a file unless it has changed since it was assessed. A retry finds it gone, and done."""
     if status is not None:
         return status, size, error
     try:
         entry = connections[tree].stat(path)
-        if entry and entry.size != size:
+        if entry and (entry.size != size or time not in (None, entry.modified_time)):
             return FAILED, None, "the file changed after it was chosen"
         connections[tree].remove_file(path)
     except OSError as refusal:
@@ -76,11 +75,15 @@ def _remove_file(connections: Connections, tree: str, path: str, status: str | N
 
 
 def remove_planned_files(plan: DataFrame, trees: Trees, journal: Journal) -> DataFrame:
-    """Remove the files ``(tree, path, bytes)`` that have no status yet, and store the receipts."""
-    plan = with_open_outcomes(plan)
+    """Remove the files ``(tree, path, bytes)`` that have no status yet, and store the receipts.
+
+    A file stays if its size is another, or its modification time is not the optional ``planned_time``.
+    """
+    plan = with_defaults(with_open_outcomes(plan), planned_time=F.expr("bigint(NULL)"))
     require_working_trees(plan.where("status IS NULL"), trees)
-    spread, inputs = in_lanes(plan, trees), ["tree", "path", "status", "bytes", "error"]
-    return journal.once("removed-files", lambda: map_files(spread, trees, _remove_file, inputs, OUTCOME))
+    spread, inputs = in_lanes(plan, trees), ["tree", "path", "planned_time", "status", "bytes", "error"]
+    removed = map_files(spread, trees, _remove_file, inputs, OUTCOME).drop("planned_time")
+    return journal.once("removed-files", lambda: removed)
 
 
 def _remove_folder(connections: Connections, tree: str, path: str, top: str):
@@ -148,12 +151,13 @@ def _with_contents(chosen: DataFrame, trees: Trees) -> DataFrame:
 
 
 def _totals_per_request(plan: DataFrame, removed: DataFrame) -> DataFrame:
-    totals = (
-        removed.withColumn("path", F.explode(self_and_above("path")))
-        .groupBy("tree", "path")
-        .agg(F.count("bytes").alias("n_files"), F.sum("bytes").alias("total"), F.min("error").alias("refusal"))
-    )
-    passed_on = [name for name in plan.columns if name not in ("is_dir", "status", "bytes", "error")]
+    sums = [F.sum("n_files").alias("n_files"), F.sum("total").alias("total"), F.min("refusal").alias("refusal")]
+    own = removed.selectExpr("tree", "path", "bigint(bytes IS NOT NULL) n_files", "bytes total", "error refusal")
+    # Only folders, not files, are multiplied by their depth.
+    by_parent = own.where("contains(path, '/')").groupBy("tree", parent("path").alias("path")).agg(*sums)
+    above = by_parent.withColumn("path", F.explode(self_and_above("path")))
+    totals = own.unionByName(above).groupBy("tree", "path").agg(*sums)
+    passed_on = [name for name in plan.columns if name not in ("is_dir", "planned_time", "status", "bytes", "error")]
     done = F.col("status").isNull() & F.col("refusal").isNull()
     return look_up(plan, totals, ["tree", "path"], "left").select(
         *passed_on,

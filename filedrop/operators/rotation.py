@@ -48,7 +48,7 @@ def _assessed(moves: DataFrame, trees: Trees) -> DataFrame:
     rows = rows.withColumn("error", rejection).drop("shares_source", "shares_target")
 
     def assess(connections: Connections, tree: str, source: str, target: str, error: str | None):
-        status, size, error = assess_transfer(connections, tree, source, tree, target, error)
+        status, size, error, _ = assess_transfer(connections, tree, source, tree, target, error)
         return status, size, error, None if status else connections[tree].stat(source).modified_time
 
     inputs, outputs = ["tree", "source", "target", "error"], f"{OUTCOME}, modified_time BIGINT"

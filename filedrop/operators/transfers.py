@@ -43,8 +43,8 @@ def move_files(
     moves = with_defaults(manifest, tree=STORE).withColumns(dict.fromkeys(BOTH_SIDES, F.col("tree")))
     plan = journal.once("plan", lambda: plan_transfers(moves, trees, ["tree"], exclusive_sources=True))
     spread = in_lanes(check(plan, on_error, REJECTED), trees, on=["tree"])
-    receipts = journal.once("receipts", lambda: map_files(spread, trees, _move, PLANNED, OUTCOME).drop(*BOTH_SIDES))
-    return check(receipts, on_error, MISSING, FAILED)
+    receipts = journal.once("receipts", lambda: map_files(spread, trees, _move, PLANNED, OUTCOME))
+    return check(receipts.drop(*BOTH_SIDES, "src_time"), on_error, MISSING, FAILED)
 
 
 def copy_files(
@@ -61,7 +61,7 @@ def copy_files(
     source may go to several targets. ``hold`` is described at :func:`.copying.run_copies`.
     """
     journal = journal or Journal(manifest.sparkSession)
-    return check(_plan_and_copy(manifest, trees, journal, on_error, hold), on_error, MISSING, FAILED)
+    return check(_plan_and_copy(manifest, trees, journal, on_error, hold).drop("src_time"), on_error, MISSING, FAILED)
 
 
 def deliver_files(
@@ -75,14 +75,15 @@ def deliver_files(
     """Copy files, then remove each source whose copies were all confirmed.
 
     A source stays if ``remove_source`` is false in every request for it; an absent or null
-    ``remove_source`` means true. Only sources in a working tree can be removed.
+    ``remove_source`` means true. It also stays if its size or time has changed since the job began.
+    Only sources in a working tree can be removed.
     """
     journal = journal or Journal(manifest.sparkSession)
     requests = with_defaults(manifest, remove_source=True).fillna({"remove_source": True})
     require_working_trees(with_defaults(requests, src_tree=STORE).where("remove_source"), trees, "src_tree")
     receipts = _plan_and_copy(requests, trees, journal, on_error, hold)
     check(consume_sources(receipts, trees, journal), on_error, FAILED)
-    return check(receipts, on_error, MISSING, FAILED)
+    return check(receipts.drop("src_time"), on_error, MISSING, FAILED)
 
 
 def _plan_and_copy(manifest: DataFrame, trees: Trees, journal: Journal, on_error: str, hold: Column | None):
@@ -112,23 +113,23 @@ def plan_transfers(
     rows = rows.withColumns({"error": rejection, "src": F.coalesce("_src", "src"), "dest": F.coalesce("_dest", "dest")})
     rows = rows.select(*dict.fromkeys([*requests.columns, "error"]))
     spread = in_lanes(rows, trees, on=sides)
-    return map_files(spread, trees, assess_transfer, [*ROUTE, "error"], OUTCOME)
+    return map_files(spread, trees, assess_transfer, [*ROUTE, "error"], f"{OUTCOME}, src_time BIGINT")
 
 
 def assess_transfer(
     connections: Connections, src_tree: str, src: str, dest_tree: str, dest: str, rejection: str | None
 ):
-    """The outcome of a request that cannot run, or a null status and the size of its source."""
+    """The outcome of a request that cannot run, or a null status and its source's size; then the source's time."""
     if rejection:
-        return REJECTED, None, rejection
+        return REJECTED, None, rejection, None
     try:
         source = connections[src_tree].stat(src)
         if source is None:
-            return MISSING, None, "no such source"
+            return MISSING, None, "no such source", None
         obstacle = "the source is a folder" if source.is_dir else connections[dest_tree].obstacle_at(dest)
     except OSError as error:
-        return failure(error)
-    return (FAILED, None, obstacle) if obstacle else (None, source.size, None)
+        return *failure(error), None
+    return (FAILED, None, obstacle, None) if obstacle else (None, source.size, None, source.modified_time)
 
 
 def _move(connections: Connections, tree: str, src: str, _: str, dest: str, status: str | None, size: int, error: str):
