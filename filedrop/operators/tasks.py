@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
@@ -76,7 +77,7 @@ def in_lanes(
     times is shared out.
 
     A task opens one connection per tree, so a tree that allows k connections gets rows in k
-    tasks only. Different trees start at different tasks, unless rows tie two trees together.
+    tasks only. Different trees start at different tasks, and so do pairs of trees, as far as they can.
     """
     tasks, limits = task_count(rows.sparkSession), trees.connection_limits
     tasks = tasks if max_tasks is None else max(min(tasks, max_tasks), 1)
@@ -87,9 +88,39 @@ def in_lanes(
         if len(on) == 1:
             first_lanes = dict(zip(limits, accumulate(limits.values(), initial=0)))
             lane += f" + zeroifnull({_look_up(first_lanes, on[0])})"
+        else:
+            limited = rows.where(" AND ".join(f"{_look_up(limits, column)} > 0" for column in on))
+            first_lanes = _first_lanes(limits, limited.select(*on).distinct().collect())
+            lane += f" + greatest(0, {', '.join(_look_up(first_lanes, column) for column in on)})"
     return rows.repartitionById(tasks, F.expr(f"int(pmod({lane}, {tasks}))"))
 
 
+def _first_lanes(limits: dict[str, int], pairs: Iterable[tuple[str, str]]) -> dict[str, int]:
+    """Where each tree's run of lanes begins, such that of two paired trees one run holds the other.
+
+    Trees that pairs connect begin at the same lane, and other such groups at lanes of their own. A
+    tree whose only partner allows more connections moves to the next free stretch of that partner's.
+    """
+    partners = defaultdict(set)
+    for one, other in pairs:
+        if one != other:
+            partners[one].add(other)
+            partners[other].add(one)
+    firsts, free, taken = {}, 0, defaultdict(int)
+    for name in limits:
+        group, reached = set(), {name} - firsts.keys()
+        while reached:
+            group |= reached
+            reached = set().union(*(partners[member] for member in reached)) - group
+        firsts |= dict.fromkeys(group, free)
+        free += max(map(limits.get, group), default=0)
+    for name in limits:
+        if len(partners[name]) == 1 and (slack := limits[hub := min(partners[name])] - limits[name]) > 0:
+            firsts[name] += taken[hub] % (slack + 1)
+            taken[hub] += limits[name]
+    return firsts
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"bigint(hash({', '.join(map(sql_name, columns))}))"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filedrop import STORE, Tree, Trees, list_folders, register_remote_files, walk, with_exists
 from filedrop.operators.listing import unreachable_trees
 from filedrop.operators.tasks import in_lanes
+from filedrop.session import TASKS_SETTING, session_settings
 from tests.support import fill, tuples
 
 AWKWARD = {
@@ -88,3 +89,13 @@ def test_no_tree_is_used_by_more_tasks_than_it_allows(spark, sides):
     placed = in_lanes(rows, trees, on=sides).withColumn("task", F.spark_partition_id()).collect()
     tasks = {name: len({row.task for row in placed if name in [row[side] for side in sides]}) for name in limits}
     assert tasks["3"] >= 8 and [tasks[name] for name in "012"] == [1, 2, 5]
+
+
+def test_relays_between_unrelated_endpoints_run_side_by_side(spark):
+    trees = Trees({name: Tree("/unused", 1) for name in range(110)} | {"hub": Tree("/unused", 4)})
+    partner = "IF(id % 60 < 50, string(id % 60 + 60), 'hub') AS b"
+    pairs = spark.range(6000).selectExpr("string(id) AS path", "string(id % 60) AS a", partner)
+    with session_settings(spark, {TASKS_SETTING: "200"}):
+        placed = in_lanes(pairs, trees, on=["a", "b"]).select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert len({(row.a, row.task) for row in placed}) == 60 and len({row.task for row in placed}) == 54
+    assert len({row.task for row in placed if row.b == "hub"}) == 4
