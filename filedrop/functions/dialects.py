@@ -13,8 +13,14 @@ MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Spark's CSV writer trims strings and escapes quotes with a backslash unless told otherwise.
-EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's CSV writer trims strings and escapes quotes with a backslash unless told otherwise. Its
+# reader would then take NUL for the character that escapes the escape, and drop it before a quote.
+EXACT_TEXT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Keeps every value, except that a string equal to the null marker comes back as null.
 LOSSLESS_CSV = {**EXACT_TEXT, **MICROSECONDS, "header": True, "nullValue": "\\N"}

@@ -38,7 +38,7 @@ def export_feeds(feeds: DataFrame, rows: DataFrame, columns: Sequence[str], day:
         F.when(kind.isNull(), "the name has no known format")
         .when(clean_path("name").isNull() | F.col("name").contains("/"), "ill-formed name")
         .when(~codec.isin("none", "gzip") & ((codec != "bzip2") | (kind == "parquet")), "unsupported codec")
-        .when((kind == "csv") & F.col("sep").rlike(r'["\r\n]'), "the separator holds a quote or a line break")
+        .when((kind == "csv") & F.col("sep").rlike(r'^"|[\r\n]'), "the separator opens a quote or breaks the line")
     )
     sep = F.when(kind == "csv", F.col("sep")).otherwise(",")
     named = named.withColumns({"fault": fault, "codec": F.coalesce(codec, default_codec("name")), "sep": sep})

@@ -5,7 +5,7 @@ from filedrop.plans.sandbox_sql import clean, covers, named_as
 
 FEED_FILE_TOTALS = rf"""
 WITH named AS (
-    SELECT feed_id, compression, replace(file_name, '{{date}}', '20250315') AS name,
+    SELECT feed_id, compression, sep, replace(file_name, '{{date}}', '20250315') AS name,
            regexp_extract(name, '\.(csv|json|parquet)(\.gz)?$', 1) AS format
     FROM feeds WHERE direction = 'outbound'),
 written AS (
@@ -16,6 +16,7 @@ written AS (
     FROM named LEFT JOIN outbound_rows USING (feed_id)
     WHERE format != '' AND {clean("name")} IS NOT NULL AND NOT contains(name, '/')
       AND (compression IS NULL OR compression IN ('none', 'gzip') OR (compression = 'bzip2' AND format != 'parquet'))
+      AND (format = 'csv' AND regexp_matches(sep, '^"|[\r\n]')) IS NOT TRUE
     GROUP BY ALL)
 SELECT feed_id, name, CASE WHEN codec IS NULL THEN 'rejected' ELSE 'done' END AS status,
        written.format, codec, n_rows, amount_sum

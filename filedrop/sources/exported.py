@@ -2,10 +2,12 @@
 
 Spark reads a gzip file, or a CSV file with line breaks in its fields, in a single task. Exports
 consist of members that end where records do, so these readers can share one among many tasks.
+Parquet is left to Spark's own scan, except for the files that Spark cannot reach or name.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,13 +20,17 @@ from pyspark.sql.types import ArrayType, StructType
 from filedrop.functions.dialects import by_separator
 from filedrop.functions.names import default_codec, file_format, format_of_name
 from filedrop.operators.contents import stored_codec
+from filedrop.operators.skew import look_up
 from filedrop.operators.tasks import Connections, in_lanes, map_batches, values_of, with_defaults
-from filedrop.scratch import qualify
+from filedrop.scratch import keep_table, literally, qualify
 from filedrop.session import small_table, task_count
 from filedrop.sources.lines import UNREADABLE_LINE, fair_range_bytes, lines_of_pages, read_pages
 from filedrop.storage import split_file_uri
 from filedrop.trees import STORE, Trees
 
+# URIs that Spark's scan cannot open, takes for hidden, or would report under another name.
+_BEYOND_SPARK = re.compile(r"^(sftp|s3|hdfs(?=:///)):|/[_.][^/]*$|//[^/]*/.*(:|//|/\.\.?/)", re.DOTALL)
+
 
 def read_export(spark: SparkSession, path: str, schema: StructType, *, numbered: bool = False, **options) -> DataFrame:
     """The records of one exported file, given the options that it was written with.
@@ -63,9 +69,12 @@ def read_exports(
 
     ``files`` is a listing or the receipts of an export: ``path``, ``size`` or ``bytes``, and
     optionally ``tree``, ``codec``, ``header`` and ``sep``. Formats may be mixed. A damaged file
-    or a malformed record fails the read.
+    or a malformed record fails the read. Records must end with LF or CRLF. For Parquet in a bucket,
+    Spark needs the bucket's keys too (see ``authorise_bucket``).
     """
     options = {key.lower(): value for key, value in options.items()}
+    if options.get("linesep", "\n") not in ("\n", "\r\n"):
+        raise ValueError(f"records that end with {options['linesep']!r} can be read only with spark.read")
     files = with_defaults(
         files,
         tree=STORE,
@@ -83,7 +92,7 @@ def read_exports(
     parts = []
     if parquet_bytes:
         share_bytes = range_bytes or fair_range_bytes(parquet_bytes, task_count(files.sparkSession))
-        parts.append(_parquet_records(files.where("format = 'parquet'"), trees, schema, carry, share_bytes))
+        parts += _parquet_records(files.where("format = 'parquet'"), trees, schema, carry, share_bytes)
     if has_text or not parts:
         pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, options)
         records = pages.select(*carry, "first_record_no", F.posexplode(_parsed(schema, separators, options)))
@@ -132,6 +141,26 @@ def _parsed(schema: StructType, separators: Sequence[str], options: dict) -> Col
 
 
 def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry: Sequence[str], range_bytes: int):
+    """Yield the records that Spark scans and those that it cannot. As for any scan, its files are listed here."""
+    spark, scanned, others = files.sparkSession, [], []
+    for tree, path in files.select("tree", "path").distinct().collect():
+        uri = trees[tree].locate(path)
+        (others if _BEYOND_SPARK.search(uri) else scanned).append((tree, path, uri))
+
+    def described(chosen: list[tuple]) -> DataFrame:
+        return files.join(small_table(spark, chosen, "tree STRING, path STRING, _uri STRING"), ["tree", "path"])
+
+    if scanned:
+        owners = described(scanned).selectExpr(*carry, "regexp_replace(_uri, '^file://', 'file:') AS _uri")
+        records = spark.read.schema(schema).parquet(*{literally(uri) for _, _, uri in scanned})
+        decoded = "url_decode(replace(replace(_metadata.file_path, '+', '%2B'), 'file:///', 'file:/'))"
+        owned = look_up(records.selectExpr("struct(*) AS _record", f"{decoded} AS _uri"), keep_table(owners), ["_uri"])
+        yield owned.select(*carry, "_record.*")
+    if others:
+        yield _parquet_by_arrow(described(others), trees, schema, carry, range_bytes)
+
+
+def _parquet_by_arrow(files: DataFrame, trees: Trees, schema: StructType, carry: Sequence[str], range_bytes: int):
     """Share each file's row groups among as many tasks as its size calls for."""
     inputs = ["tree", "path", "share", "shares"]
 

@@ -35,7 +35,7 @@ UNREADABLE_LINE = 0
 PAGE = "first_line_no BIGINT, lines ARRAY<STRING>"
 Page = tuple[int, list[str | None]]
 
-_FILE = ["tree", "path", "size", "codec", "encoding", "quote", "escape"]
+_FILE = ["tree", "path", "size", "codec", "encoding", "quote", "escape", "sep"]
 _RANGE = ["start", "end", "starts_in_quotes", "ends_in_quotes", "lines_before", "readable"]
 _UNREADABLE = (DamagedFile, UnicodeError)
 _UNREADABLE_PAGE = (UNREADABLE_LINE, [None])
@@ -86,7 +86,7 @@ def read_pages(
 ) -> DataFrame:
     """:func:`read_lines` with one row per page. ``first_only`` checks whole files but gives one line each."""
     none, is_plain = F.expr("string(NULL)"), F.expr("codec = 'none'")
-    files = with_defaults(files, tree=STORE, encoding="utf-8", quote=none, escape=none, splittable=is_plain)
+    files = with_defaults(files, tree=STORE, encoding="utf-8", quote=none, escape=none, sep=none, splittable=is_plain)
     ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
     n_files, total, largest_split, largest_whole = files.selectExpr(
         "count(*)",

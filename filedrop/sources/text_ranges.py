@@ -30,6 +30,7 @@ class TextFile:
     encoding: str
     quote: str | None = None
     escape: str | None = None
+    sep: str | None = None
 
     @classmethod
     def of_bytes(cls, content: bytes, codec: str, encoding: str, **quoting: str) -> TextFile:
@@ -73,9 +74,11 @@ class TextFile:
         return self.size
 
     def flips_quoting(self, line: str) -> bool:
-        """Whether the line has an odd number of unescaped quotes."""
+        """Whether the line has an odd number of quotes that are neither escaped nor part of a separator."""
         if not self.quote or self.quote not in line:
             return False
+        if self.sep and self.quote in self.sep:
+            line = line.replace(self.quote + self.sep + self.quote, "")
         if self.escape and self.escape != self.quote and self.escape in line:
             line = re.sub(re.escape(self.escape) + ".", "", line)
         return line.count(self.quote) % 2 == 1

@@ -21,6 +21,7 @@ from filedrop.functions.text import for_shift_jis
 from filedrop.operators import assembly
 from filedrop.scratch import shared_folder
 from filedrop.session import small_table
+from filedrop.sources import tables
 from tests.support import files_in, tuples
 
 NUMBERS = list(range(1000))
@@ -155,7 +156,7 @@ def test_failed_export_keeps_the_earlier_file(spark, numbers, tmp_path):
     assert files_in(tmp_path) == {"x.csv": NUMBER_LINES.encode()}
 
 
-TEXTS = st.text(st.sampled_from(' ,"\\\r\n\tN#表🙂'), max_size=6).filter(lambda text: text != "\\N") | st.none()
+TEXTS = st.text(st.sampled_from(' ,"\\\r\n\t\0N#表🙂'), max_size=6).filter(lambda text: text != "\\N") | st.none()
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -166,3 +167,34 @@ def test_lossless_options_keep_any_text(spark, tmp_path_factory, pairs):
     _, *records = csv.reader(io.StringIO(Path(path).read_bytes().decode(), newline=""))
     assert [tuple(None if text == "\\N" else text for text in record) for record in records] == pairs
     assert tuples(read_export(spark, path, rows.schema, **LOSSLESS_CSV)) == pairs
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text(st.sampled_from(' ,"\\\r\n\0表'), min_size=1, max_size=6), min_size=60, max_size=100))
+def test_shift_jis_keeps_any_text_that_it_can_encode(spark, tmp_path_factory, texts):
+    expected, options = list(enumerate([*texts, 'a\0"b'])), {"encoding": "Shift_JIS", **EXACT_TEXT}
+    rows = small_table(spark, expected, "n INT, text STRING").withColumn("text", for_shift_jis("text"))
+    path = export(rows, str(tmp_path_factory.mktemp("text") / "x.csv"), **options)
+    assert tuples(read_export(spark, path, rows.schema, **options)) == expected
+
+
+def test_records_with_another_line_end_are_not_misread(spark, numbers, tmp_path):
+    path = export(numbers, str(tmp_path / "x.csv"), lineSep="\r")
+    with pytest.raises(ValueError, match="records that end with"):
+        read_export(spark, path, numbers.schema, lineSep="\r")
+
+
+def test_a_file_that_spark_wrote_stays_readable_when_replaced(spark, numbers, tmp_path):
+    spark.range(3, numPartitions=1).write.parquet(str(tmp_path / "table"))
+    [part] = (tmp_path / "table").glob("part-*.parquet")
+    assert tuples(spark.read.parquet(export(numbers, str(part)))) == list(zip(NUMBERS))
+
+
+def test_a_table_with_one_split_is_encoded_by_many_tasks_in_its_own_order(spark, numbers, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
+    spark.range(-100, 1000, numPartitions=1).write.parquet(str(tmp_path / "table"))
+    rows = spark.read.parquet(str(tmp_path / "table")).where("id >= 0")
+    written = pq.ParquetFile(export(rows, str(tmp_path / "x.parquet")))
+    assert written.num_row_groups == spark.sparkContext.defaultParallelism
+    assert written.read()["id"].to_pylist() == NUMBERS
+    assert all(tables.spread_in_order(other) is other for other in (rows.orderBy(-rows.id), rows.where("rand() < 0.5")))

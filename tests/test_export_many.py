@@ -38,7 +38,7 @@ def test_each_file_has_its_own_dialect_and_codec(table, trees):
 
 
 def test_any_separator_reads_back(table, trees):
-    separators, texts = [" ", "1", "ab", "\\t", "表", "'"], [" a b ", "1", "ba", "\\t", "表", 'it\'s "x"\n']
+    separators, texts = [" ", "1", "ab", "\\t", "表", "'", ';"'], [" a b ", "1", "ba", "\\t", "表", 'it\'s "x"\n']
     records = table("n INT, text STRING", *enumerate(texts, 10))
     files = [(f"{index}.csv", sep, record) for index, sep in enumerate(separators) for record in tuples(records)]
     rows = table("path STRING, sep STRING, record STRUCT<n INT, text STRING>", *files)
@@ -100,3 +100,12 @@ def test_a_blocked_file_stops_no_other(table, trees):
     receipts = export_files(rows, trees, on_error="report")
     assert dict(tuples(receipts.select("path", "status"))) == {"good.csv": "done", "folder.csv": "failed"}
     assert files_in(trees[STORE]) == {"good.csv": b"1\n", "folder.csv/inside": b"kept"}
+
+
+def test_parquet_is_read_by_spark_unless_its_name_hides_it(spark, table, trees):
+    names = ["plain.parquet", "a b+%20#?[1]{é}*,.parquet", "k=v/_in/x.parquet.gz", "_hidden.parquet", "a:b.parquet"]
+    rows = table("path STRING", *zip(names)).selectExpr("path", "struct(path AS name) AS record")
+    receipts = export_files(rows, trees)
+    found = read_exports(receipts, trees, table("name STRING").schema, ["path"])
+    assert sorted(tuples(found)) == sorted(zip(names, names))
+    assert len([uri for uri in found.inputFiles() if "/store/" in uri]) == 3
