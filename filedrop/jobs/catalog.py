@@ -5,58 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedrop.jobs.listing_history import SCAN
-from filedrop.operators.skew import look_up, look_up_summary
+from filedrop.operators.skew import look_up_summary
 from filedrop.state import VersionedTable
 
-_FILES = "files"
-_SCANS = "scans"
+FILES = "files"
+
+_FEEDS = "feeds"
+_FILE = ["feed_id", "name"]
 
 
 def merge_listings(listings: DataFrame, catalog: VersionedTable) -> None:
-    """Merge whole scans into the catalog, in any order and as often as they are delivered.
+    """Merge listing rows into the catalog, in any order, in any portions and as often as they are delivered.
 
-    The catalog remembers which scans it holds, so a repeated scan is not counted again. Each fact
-    is stored with the time of the scan that showed it, so a late scan cannot undo a newer one.
+    Each file remembers the scans that showed it, so a repeated row is not counted again. Each fact
+    is stored with the time of its scan, so a late row cannot undo a newer one. Only the files and
+    feeds that the rows mention are written.
     """
+    facts = listings.where("NOT is_dir").selectExpr(
+        *_FILE,
+        "listed_at",
+        "size",
+        "IF(size IS NULL, NULL, listed_at) AS size_seen",
+        "modified_time",
+        "IF(modified_time IS NULL, NULL, listed_at) AS time_seen",
+    )
+    scans = listings.select("feed_id", "listed_at")
     with catalog.change() as version:
-        if _SCANS in version:
-            listings = look_up(listings, version.read(_SCANS), SCAN, "anti")
-        new_scans = version.append(_SCANS, listings.select(*SCAN).distinct())
-        if _FILES in version and new_scans.isEmpty():
-            return
-        sightings = listings.where("NOT is_dir").select(*SCAN, "name", "size", "modified_time").distinct()
-        facts = sightings.selectExpr(
-            "feed_id",
-            "name",
-            "listed_at AS first_seen",
-            "listed_at AS last_seen",
-            "1L AS n_scans",
-            "size",
-            "IF(size IS NULL, NULL, listed_at) AS size_seen",
-            "modified_time",
-            "IF(modified_time IS NULL, NULL, listed_at) AS time_seen",
-        )
-        if _FILES in version:
-            facts = facts.unionByName(version.read(_FILES))
-        merged = facts.groupBy("feed_id", "name").agg(
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(n_scans) AS n_scans"),
+        if FILES in version:
+            touched = look_up_summary(version.read(FILES), facts.select(*_FILE).distinct(), _FILE, "semi")
+            facts = facts.unionByName(touched.withColumn("listed_at", F.explode("scans")).drop("scans"))
+            scans = scans.unionByName(version.read(_FEEDS).join(scans.select("feed_id").distinct(), "feed_id", "semi"))
+        merged = facts.groupBy(*_FILE).agg(
+            F.expr("collect_set(listed_at) AS scans"),
             F.expr("max_by(size, size_seen) AS size"),
             F.expr("max(size_seen) AS size_seen"),
             F.expr("max_by(modified_time, time_seen) AS modified_time"),
             F.expr("max(time_seen) AS time_seen"),
         )
-        version.replace(_FILES, merged)
+        version.upsert(FILES, merged, _FILE)
+        version.upsert(_FEEDS, scans.groupBy("feed_id").agg(F.max("listed_at").alias("listed_at")), ["feed_id"])
 
 
 def read_catalog(catalog: VersionedTable) -> DataFrame:
     """Every file with its latest known size and time, and whether its feed's last scan showed it."""
     version = catalog.latest()
-    last_scans = version.read(_SCANS).groupBy("feed_id").agg(F.max("listed_at").alias("last_scan"))
-    files = look_up_summary(version.read(_FILES), last_scans, ["feed_id"])
-    return (
-        files.withColumn("present", F.col("last_seen") == F.col("last_scan"))
-        .drop("size_seen", "time_seen", "last_scan")
+    return look_up_summary(version.read(FILES), version.read(_FEEDS), ["feed_id"]).selectExpr(
+        *_FILE,
+        "array_min(scans) AS first_seen",
+        "array_max(scans) AS last_seen",
+        "bigint(size(scans)) AS n_scans",
+        "size",
+        "modified_time",
+        "array_max(scans) = listed_at AS present",
     )

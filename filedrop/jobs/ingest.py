@@ -2,7 +2,8 @@
 
 A load adds to three tables in one atomic change: ``records`` (good records with their file and
 line), ``quarantine`` (bad lines with their text, and a row for each unreadable file) and ``files``
-(what has been loaded, so that no file is loaded twice).
+(what has been loaded, so that no file is loaded twice). A file that has changed is loaded again, and
+its earlier load is noted in ``replaced``. So read the first two tables with :func:`current_rows`.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from filedrop.jobs.feeds import TEXT_FORMATS, copies_by_feed, inbound_data_files
 from filedrop.operators.copying import run_copies
 from filedrop.operators.export_many import export_files, with_empty_files
 from filedrop.operators.receipts import FAILED, MISSING, check
+from filedrop.operators.skew import look_up
 from filedrop.scratch import keep_table
 from filedrop.sources.lines import UNREADABLE_LINE, read_lines
 from filedrop.state import Journal, VersionedTable
+from filedrop.state.folder import MarkedFolder
 from filedrop.state.versioned import Version
 from filedrop.trees import Trees
 
@@ -28,6 +31,8 @@ FILES = "files"
 
 LINE_SETTINGS = ["feed_id", "name", "format", "header", "sep"]
 
+_REPLACED = "replaced"
+_FILE = ["feed_id", "name"]
 _ORIGIN = ["feed_id", "name", "line_no"]
 _FILE_VERSION = ["feed_id", "name", "size", "modified_time"]
 
@@ -49,11 +54,28 @@ def parse_files(files: DataFrame, trees: Trees) -> DataFrame:
 
 
 def store_parsed(parsed: DataFrame, version: Version) -> None:
-    version.append(RECORDS, parsed.where("status = 'good'").select(*_ORIGIN, *FIELDS))
-    version.append(QUARANTINE, parsed.where("status != 'good'").select(*_ORIGIN, "status", "line"))
+    load = F.lit(version.number).alias("load_no")
+    version.append(RECORDS, parsed.where("status = 'good'").select(*_ORIGIN, *FIELDS, load))
+    version.append(QUARANTINE, parsed.where("status != 'good'").select(*_ORIGIN, "status", "line", load))
 
 
-def quarantine_unreadable(files: DataFrame, parsed: DataFrame, trees: Trees, tables: VersionedTable) -> None:
+def current_rows(version: Version, table: str) -> DataFrame:
+    """The rows of ``records`` or ``quarantine`` that come from the latest load of their file."""
+    rows = version.read(table)
+    if _REPLACED in version:
+        rows = look_up(rows, version.read(_REPLACED), [*_FILE, "load_no"], "anti")
+    return rows.drop("load_no")
+
+
+def download_files(files: DataFrame, trees: Trees, journal: Journal) -> DataFrame:
+    """Copy listed data files to the landing tree, and list the copies that arrived in the same way."""
+    settings = ["format", "header", "sep", "codec", "encoding", "modified_time"]
+    receipts = run_copies(copies_by_feed(files, F.lit(LANDING), *settings), trees, journal, ["src_tree"])
+    landed = receipts.where("status = 'done'")
+    return landed.selectExpr(*_FILE, *settings, "dest_tree AS tree", "dest AS path", "bytes AS size")
+
+
+def quarantine_unreadable(files: DataFrame, parsed: DataFrame, trees: Trees, tables: MarkedFolder) -> None:
     """Copy the unreadable files whole to ``unreadable/<feed_id>/<name>`` beside the tables."""
     damaged = files.join(parsed.where("status = 'unreadable'"), ["feed_id", "name"], "semi")
     trees = trees.with_tree(QUARANTINE, tables.tree.subtree("unreadable"))
@@ -66,31 +88,29 @@ def ingest_feeds(
 ) -> None:
     """Download the data files that ``tables`` has not seen to the landing tree, and load them.
 
-    A file counts as seen while its name, size and time stay the same. A file that could not be
-    downloaded is not recorded, so the next run tries it again.
+    A file counts as seen while its name, size and time stay the same. If they change, as when it was
+    still being uploaded, its new lines replace the old. A file that could not be downloaded is not
+    recorded, so the next run tries it again.
     """
     with tables.change() as version:
-        files = inbound_data_files(feeds, trees, formats)
-        if FILES in version:
-            seen = version.read(FILES).select(F.struct(*_FILE_VERSION).alias("seen"))
-            files = files.join(seen, F.struct(*_FILE_VERSION) == F.col("seen"), "anti")
-        settings = ["format", "header", "sep", "codec", "encoding", "modified_time"]
-        downloads = copies_by_feed(files, F.lit(LANDING), *settings)
-        receipts = run_copies(downloads, trees, Journal(feeds.sparkSession), ["src_tree"])
-        landed = receipts.where("status = 'done'").selectExpr(
-            "feed_id", "name", *settings, "dest_tree AS tree", "dest AS path", "bytes AS size"
-        )
+        files, seen = inbound_data_files(feeds, trees, formats), version.read(FILES) if FILES in version else None
+        if seen is not None:
+            versions = seen.select(F.struct(*_FILE_VERSION).alias("seen"))
+            files = files.join(versions, F.struct(*_FILE_VERSION) == F.col("seen"), "anti")
+        landed = download_files(files, trees, Journal(feeds.sparkSession))
         parsed = parse_files(landed, trees)
         quarantine_unreadable(landed, parsed, trees, tables)
         store_parsed(parsed, version)
-        version.append(FILES, landed.select(*_FILE_VERSION))
+        if seen is not None:
+            version.append(_REPLACED, seen.join(landed, _FILE, "semi").select(*_FILE, "load_no"))
+        version.upsert(FILES, landed.select(*_FILE_VERSION, F.lit(version.number).alias("load_no")), _FILE)
 
 
 def loaded_lines(tables: VersionedTable) -> DataFrame:
     """Everything loaded so far, good or not, with its origin and ``status``."""
     version = tables.latest()
-    good = version.read(RECORDS).select(*_ORIGIN, F.lit("good").alias("status"), *FIELDS)
-    return good.unionByName(version.read(QUARANTINE).drop("line"), allowMissingColumns=True)
+    good = current_rows(version, RECORDS).select(*_ORIGIN, F.lit("good").alias("status"), *FIELDS)
+    return good.unionByName(current_rows(version, QUARANTINE).drop("line"), allowMissingColumns=True)
 
 
 def compact_feeds(feeds: DataFrame, trees: Trees) -> DataFrame:

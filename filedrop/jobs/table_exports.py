@@ -19,6 +19,7 @@ from filedrop.state.versioned import Version
 from filedrop.trees import Trees
 
 _SENT_UP_TO = "sent_up_to"
+_SENT_LAST = "sent_last"
 
 
 def export_in_numbered_files(
@@ -41,16 +42,20 @@ def _not_yet_sent(rows: DataFrame, run: Version, load_time: str) -> tuple[DataFr
     """Fix how far this run goes; return the rows up to there, and those of them that are new.
 
     Progress is the greatest load time sent. Unlike the time of the event, it only grows, so late
-    rows lie beyond it like any others, and the comparison prunes the scan.
+    rows lie beyond it like any others, and the comparison prunes the scan. More rows with that very
+    time may still appear, so those that were sent are stored with it.
     """
-    sent_up_to = run.notes.get(_SENT_UP_TO)
-    is_new = F.col(load_time) > wall_time(datetime.fromisoformat(sent_up_to)) if sent_up_to else F.lit(True)
-    newest = rows.where(is_new).agg(F.max(load_time)).first()[0]
+    loaded, sent_up_to = F.col(load_time), run.notes.get(_SENT_UP_TO)
+    recent = rows.where(loaded >= wall_time(datetime.fromisoformat(sent_up_to))) if sent_up_to else rows
+    newest = recent.agg(F.max(load_time)).first()[0]
     if newest is None:
         return rows, rows.limit(0)
+    sent = run.read(_SENT_LAST) if _SENT_LAST in run else rows.limit(0)
     run.notes[_SENT_UP_TO] = newest.isoformat()
-    seen = rows.where(F.col(load_time) <= wall_time(newest))
-    return seen, seen.where(is_new)
+    last = run.replace(_SENT_LAST, recent.unionByName(sent).where(loaded == wall_time(newest)).distinct())
+    new = recent.where(loaded < wall_time(newest)).unionByName(last)
+    unsent = new.join(sent.select(F.struct("*").alias("sent")), F.struct(*rows.columns) == F.col("sent"), "anti")
+    return rows.where(loaded <= wall_time(newest)), unsent
 
 
 def export_increment(
@@ -69,7 +74,7 @@ def export_increment(
     under the same number.
     """
     with progress.change() as run:
-        _, new = _not_yet_sent(rows, run, load_time)
+        _, new = _not_yet_sent(rows.select(*dict.fromkeys([*columns, load_time])), run, load_time)
         path = path_pattern.replace("{run_no}", str(run.number + 1))
         return export(new.select(*columns).distinct(), path, **options)
 
@@ -92,7 +97,7 @@ def refresh_daily_files(
     day = F.coalesce(F.date_format(F.col(event_time).cast("date"), "yyyyMMdd"), F.lit("undated"))
     path = F.replace(F.lit(name_pattern), F.lit(DATE_PLACEHOLDER), day)
     with progress.change() as run:
-        seen, new = _not_yet_sent(rows, run, load_time)
+        seen, new = _not_yet_sent(rows.select(*dict.fromkeys([*columns, event_time, load_time])), run, load_time)
         touched = new.select(path.alias("path")).distinct()
         days = look_up_summary(seen.select(path.alias("path"), *columns), touched, ["path"], "semi").distinct()
         return export_files(days.select("path", F.lit(True).alias("header"), F.struct(*columns).alias("record")), trees)

@@ -3,14 +3,15 @@
 import gzip
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from filedrop import STORE, Journal, VersionedTable
+from filedrop import STORE, Journal, VersionedTable, deliver_files
 from filedrop.jobs import ingest, table_exports
-from filedrop.jobs.catalog import merge_listings, read_catalog
-from filedrop.jobs.deliveries import upload_with_control_files
+from filedrop.jobs.catalog import FILES, merge_listings, read_catalog
+from filedrop.jobs.deliveries import empty_outboxes, upload_with_control_files
 from filedrop.jobs.downloads import LANDING, collect_files, fetch_unseen_files
 from filedrop.jobs.housekeeping import archive_files, purge_by_retention
 from filedrop.jobs.mirroring import mirror_inboxes
@@ -41,10 +42,10 @@ def test_ingest_loads_each_file_once_and_quarantines_the_rest(spark, feeds, tree
     ingest.ingest_feeds(feeds, trees, tables)
     fill(trees["1"], {"out/c.csv": RECORD})
     ingest.ingest_feeds(feeds, trees, tables)
-    assert sorted(tuples(tables.read(ingest.RECORDS))) == [
+    assert sorted(tuples(ingest.current_rows(tables.latest(), ingest.RECORDS))) == [
         (7, name, 1, "m1", "gold", 5, DAY_2) for name in ("a.csv", "c.csv")
     ]
-    assert sorted(tuples(tables.read(ingest.QUARANTINE))) == [
+    assert sorted(tuples(ingest.current_rows(tables.latest(), ingest.QUARANTINE))) == [
         (7, "a.csv", 2, "bad", "bad line"),
         (7, "b.csv.gz", 0, "unreadable", None),
     ]
@@ -174,3 +175,46 @@ def test_a_late_scan_is_counted_but_does_not_undo_a_newer_one(spark, table):
             catalog,
         )
     assert tuples(read_catalog(catalog)) == [(7, "a", DAY_1, DAY_3, 3, 2, 3, True)]
+
+
+def test_a_scan_may_come_in_halves_and_each_writes_only_its_own_files(spark, table):
+    catalog = VersionedTable(spark)
+    for names in ("ab", "bc"):
+        rows = [(7, 1, DAY_1, f"d/{name}", name, 1, 2, False) for name in names]
+        merge_listings(table(SCHEMAS["remote_listings"], *rows), catalog)
+    assert sorted(tuples(read_catalog(catalog))) == [(7, name, DAY_1, DAY_1, 1, 1, 2, True) for name in "abc"]
+    newest = catalog.tree.locate(catalog.latest().tables[FILES]["folders"][-1])
+    assert sorted(row.name for row in spark.read.parquet(newest).collect()) == ["b", "c"]
+
+
+def test_a_row_that_appears_late_with_the_last_load_time_is_sent_once(spark, table, tmp_path):
+    progress, rows = VersionedTable(spark), [(1, None, DAY_2), (2, None, DAY_2), (3, None, DAY_2), (4, None, DAY_3)]
+    for n_visible, expected in ((1, [1]), (2, [2]), (2, []), (4, [3, 4])):
+        visible, pattern = table(ROWS, *rows[:n_visible]), f"{tmp_path}/{{run_no}}.json"
+        path = table_exports.export_increment(visible, ["row_id", "event_time"], pattern, progress)
+        assert sorted(json.loads(line)["row_id"] for line in Path(path).read_text().splitlines()) == expected
+
+
+def test_a_file_that_has_grown_replaces_its_earlier_lines(spark, feeds, trees):
+    tables = VersionedTable(spark)
+    # The first content is cut short on purpose, like a file that is still being uploaded.
+    for content, statuses in ((RECORD + RECORD[:9], ["good", "bad"]), (RECORD * 3, ["good"] * 3)):
+        fill(trees["1"], {"out/a.csv": content})
+        ingest.ingest_feeds(feeds, trees, tables)
+        assert sorted(tuples(ingest.loaded_lines(tables).select("line_no", "status"))) == list(enumerate(statuses, 1))
+
+
+@pytest.mark.parametrize("job", ["deliver", "empty outboxes", "collect"])
+def test_a_source_rewritten_at_the_same_length_is_not_removed(spark, table, feeds, trees, tmp_path, job):
+    manifest = table("src STRING, dest_tree STRING, dest STRING", ("outbox/a.csv", "2", "a.csv"))
+    source, path, run = {
+        "deliver": (STORE, "outbox/a.csv", partial(deliver_files, manifest, trees, on_error="report")),
+        "empty outboxes": (STORE, "outbox/a.csv", partial(empty_outboxes, feeds, trees)),
+        "collect": ("1", "out/a.csv", partial(collect_files, feeds, trees)),
+    }[job]
+    fill(trees[source], {path: b"old"})
+    with pytest.raises(Stopped):
+        run(journal=StopsBefore("receipts", spark, str(tmp_path)))
+    fill(trees[source], {path: b"new"}, modified_time=1_800_000_000)
+    run(journal=Journal(spark, str(tmp_path)))
+    assert files_in(trees[source]) == {path: b"new"}
