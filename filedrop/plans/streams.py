@@ -1,10 +1,7 @@
-"""Replay tables through the streaming jobs, with a restart drill in each run."""
+"""Replay tables through the streaming jobs, each of which stops once and resumes."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +26,10 @@ from filedrop.trees import STORE
 _OUTCOME = ["attempt_id", "endpoint_id", "status", "bytes"]
 
 
-def drain_with_restart(job: StreamJob, stop_at_batch: int = 0) -> None:
-    """Stop the job at the worst moment, then let it finish from its checkpoint.
-
-    That moment is after a batch has taken effect but before Spark has recorded it.
-    """
-    checkpoint, stopped = new_folder(job.rows.sparkSession, "stream"), []
-
-    def handle_then_stop(batch: DataFrame, number: int) -> None:
-        job.handle(batch, number)
-        if number == stop_at_batch:
-            stopped.append(number)
-            raise RuntimeError("stopped on purpose, for the restart drill")
-
-    try:
-        replace(job, handle=handle_then_stop).drain(checkpoint)
-    except StreamingQueryException:
-        if not stopped:
-            raise
+def drain_with_restart(job: StreamJob) -> None:
+    """Commit one batch and stop, then let a new query finish from the stored progress and state."""
+    checkpoint = new_folder(job.rows.sparkSession, "stream")
+    job.drain(checkpoint, max_batches=1)
     job.drain(checkpoint)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedrop.functions.times import wall_time
 from filedrop.operators.running import with_next_event
 from filedrop.operators.skew import look_up
 from filedrop.scratch import keep
@@ -30,7 +30,8 @@ def confirm_uploads(
     unverified if it is listed only with other sizes. Either side may come first or late.
 
     A stream-to-stream join would pair every upload of a busy path with every listing of it. Here
-    both are stored as events, and a batch settles again only the files and times that it touches.
+    both are stored as events, clustered by day, and a batch reads and settles again only the days
+    and files that it touches.
     """
     uploads = log.where("op = 'put' AND status = 'done' AND ended_at IS NOT NULL").selectExpr(
         "concat(coalesce(string(endpoint_id), 'nowhere'), ':', dest) AS file",
@@ -44,7 +45,8 @@ def confirm_uploads(
 
     def settle(batch: DataFrame, number: int) -> None:
         with tables.change(number) as version:
-            arrived = version.append(_EVENTS, batch)
+            by_day = batch.withColumn("day", F.expr("date(at)")).hint("rebalance", "day").sortWithinPartitions("day")
+            arrived = version.append(_EVENTS, by_day)
             touched = _touched(version.read(_EVENTS), arrived, period)
             version.upsert(VERDICTS, _verdicts(touched, period), ["attempt_id"])
 
@@ -53,16 +55,24 @@ def confirm_uploads(
 
 def _touched(events: DataFrame, arrived: DataFrame, period: timedelta) -> DataFrame:
     """The uploads whose verdict the arrivals could change, and every sighting that bears on them."""
-    earliest, latest = arrived.agg(F.min("at"), F.max("at")).first()
-    if earliest is None:
-        return arrived
-    nearby = events.where(F.col("at").between(wall_time(earliest - period), wall_time(latest + period)))
-    uploads = nearby.where(F.col("attempt_id").isNotNull() & (F.col("at") <= wall_time(latest)))
+    reach = range(math.ceil(period / timedelta(days=1)) + 1)
+    days = arrived.select("day").dropna().distinct().collect()
+    upload_days = {day - timedelta(back) for (day,) in days for back in reach}
+    sighting_days = {day + timedelta(ahead) for day in upload_days for ahead in reach}
+    uploads, nearby = _on_days(events.where("attempt_id IS NOT NULL"), upload_days), _on_days(events, sighting_days)
     uploads = look_up(uploads, arrived.select("file").distinct(), ["file"], "semi")
     sightings = look_up(nearby.where("attempt_id IS NULL"), uploads.select("file").distinct(), ["file"], "semi")
     return keep(uploads.unionByName(sightings))
 
 
+def _on_days(events: DataFrame, days: set[date]) -> DataFrame:
+    """Filter by runs of days. Parquet skips by those, whereas it reduces a long list to its extremes."""
+    firsts = sorted(day for day in days if day - timedelta(1) not in days)
+    lasts = sorted(day for day in days if day + timedelta(1) not in days)
+    runs = [f"day BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in zip(firsts, lasts)]
+    return events.where(" OR ".join(runs) or "false")
+
+
 def _verdicts(events: DataFrame, period: timedelta) -> DataFrame:
     """Each upload asks for its next sighting twice: of any size, and of its own size."""
     questions = "stack(2, false, bigint(NULL), true, size) AS (by_size, wanted_size)"

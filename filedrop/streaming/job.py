@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +43,19 @@ class StreamJob:
         with workspace(batch.sparkSession):
             self.handle(batch, number)
 
-    def drain(self, checkpoint: str) -> None:
-        """Work through everything that has arrived so far, then return."""
-        self.start(checkpoint, availableNow=True).awaitTermination()
+    def drain(self, checkpoint: str, max_batches: int | None = None) -> None:
+        """Work through everything that has arrived so far, or through ``max_batches`` of it, then return."""
+        begun = []
+
+        def handle(batch: DataFrame, number: int) -> None:
+            begun.append(number)
+            if max_batches is not None and len(begun) > max_batches:
+                # Spark has no other way to end a query between two batches.
+                raise InterruptedError(f"batch {number} is left for the next run")
+            self.handle(batch, number)
+
+        try:
+            replace(self, handle=handle).start(checkpoint, availableNow=True).awaitTermination()
+        except StreamingQueryException:
+            if max_batches is None or len(begun) <= max_batches:
+                raise

@@ -1,17 +1,23 @@
 """Streaming jobs under chosen arrival orders, with a restart between any two batches."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from filedrop import STORE, VersionedTable
+from filedrop.jobs.ingest import RECORDS
 from filedrop.session import parse_schema, small_table
+from filedrop.sources.replay import replay
 from filedrop.sources.tables import SCHEMAS
+from filedrop.streaming import confirmations
 from filedrop.streaming.confirmations import VERDICTS, confirm_uploads
 from filedrop.streaming.exports import export_batches
 from filedrop.streaming.inboxes import deliver_to_inboxes, inbox_winners, quarantined_requests
-from filedrop.streaming.monitoring import HEALTH, track_hourly_health
-from tests.support import files_in, fill, tuples
+from filedrop.streaming.ingest import ingest_arrivals
+from filedrop.streaming.monitoring import ANNOUNCEMENTS, HEALTH, announce_versions, track_hourly_health
+from tests.support import Stopped, files_in, fill, tuples
 
 NOON = datetime(2025, 3, 8, 12)
 
@@ -34,12 +40,33 @@ def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
 
 
+def drain_after_a_crash(job, checkpoint: str) -> None:
+    """Stop at the worst moment, after a batch has taken effect but before Spark has recorded it, and resume."""
+
+    def handle_then_stop(batch, number: int) -> None:
+        job.handle(batch, number)
+        raise Stopped
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        replace(job, handle=handle_then_stop).drain(checkpoint)
+    job.drain(checkpoint)
+
+
+def test_a_bounded_run_commits_its_batches_and_leaves_the_rest(spark, tmp_path, checkpoint):
+    handled, job = [], export_batches(replay(spark.range(9, numPartitions=1)), f"{tmp_path}/{{batch}}.csv")
+    job = replace(job, handle=lambda batch, number: handled.append(number))
+    job.drain(checkpoint, max_batches=1)
+    assert handled == [0]
+    job.drain(checkpoint)
+    assert handled == [0, 1, 2]
+
+
 def test_each_batch_becomes_one_numbered_file(spark, tmp_path, checkpoint):
     rows = Source(spark, tmp_path, "outbound_rows")
     job = export_batches(rows.stream.select("row_id"), f"{tmp_path}/out/b_{{batch}}.csv", header=True)
     for row_id in (5, 6):
         rows.add({"row_id": row_id})
-        job.drain(checkpoint)
+        drain_after_a_crash(job, checkpoint)
     assert files_in(tmp_path / "out") == {"b_0.csv": b"row_id\n5\n", "b_1.csv": b"row_id\n6\n"}
 
 
@@ -49,12 +76,12 @@ def test_an_older_request_that_comes_late_overwrites_nothing(spark, trees, tmp_p
     job = deliver_to_inboxes(requests.stream, trees, tables)
     newer = {"request_id": 1, "op": "put", "src": "new", "dest_endpoint_id": 1, "dest": "a/x", "requested_at": NOON}
     requests.add(newer)
-    job.drain(checkpoint)
+    drain_after_a_crash(job, checkpoint)
     requests.add(
         newer | {"request_id": 2, "src": "old", "requested_at": NOON - timedelta(1)},
         newer | {"request_id": 3, "src": "absent"},
     )
-    job.drain(checkpoint)
+    drain_after_a_crash(job, checkpoint)
     assert files_in(trees["1"]) == {"x": b"new"}
     assert tuples(inbox_winners(tables).select("request_id", "n_requests")) == [(1, 2)]
     assert tuples(quarantined_requests(tables).select("request_id", "problem")) == [(3, "the source is not a file")]
@@ -65,7 +92,7 @@ def test_late_and_repeated_attempts_count_once_in_their_own_hour(spark, tmp_path
     job, week_later = track_hourly_health(log.stream, tables), NOON + timedelta(7)
     for batch in ([(1, NOON), (2, week_later)], [(1, NOON), (3, NOON), (4, NOON + timedelta(minutes=59))]):
         log.add(*[{"attempt_id": attempt_id, "endpoint_id": 1, "started_at": at} for attempt_id, at in batch])
-        job.drain(checkpoint)
+        drain_after_a_crash(job, checkpoint)
     assert sorted(tuples(tables.read(HEALTH))) == [(1, NOON, 3, 3, 0, True), (1, week_later, 1, 1, 0, False)]
 
 
@@ -83,5 +110,31 @@ def test_a_verdict_improves_as_sightings_come_in(spark, tmp_path, checkpoint):
         (last_moment, 5, ("confirmed", last_moment)),
     ):
         listings.add({"endpoint_id": 1, "path": "x", "is_dir": False, "size": size, "listed_at": listed_at})
-        job.drain(checkpoint)
+        drain_after_a_crash(job, checkpoint)
         assert tuples(tables.read(VERDICTS)) == [(1, *expected)]
+
+
+def test_a_batch_with_one_late_row_leaves_the_days_in_between_alone(table):
+    times = [NOON + timedelta(days) for days in range(40)]
+    events = table("attempt_id INT, at TIMESTAMP_NTZ", *enumerate(times)).selectExpr("*", "'x' file", "date(at) day")
+    touched = confirmations._touched(events, events.where("attempt_id IN (3, 39)"), timedelta(hours=48))
+    assert sorted(row.attempt_id for row in touched.collect()) == [1, 2, 3, 37, 38, 39]
+
+
+def test_a_version_seen_before_a_restart_is_not_announced_again(spark, tmp_path, checkpoint):
+    listings, tables = Source(spark, tmp_path, "remote_listings"), VersionedTable(spark)
+    job = announce_versions(listings.stream, tables)
+    for sizes in ([1], [1, 2]):
+        file = {"endpoint_id": 1, "path": "x", "is_dir": False, "modified_time": 5}
+        listings.add(*[file | {"size": size} for size in sizes])
+        drain_after_a_crash(job, checkpoint)
+    assert sorted(row.size for row in tables.read(ANNOUNCEMENTS).collect()) == [1, 2]
+
+
+def test_a_file_loaded_before_a_restart_is_not_loaded_again(spark, table, tmp_path, checkpoint):
+    files, tables = Source(spark, tmp_path, "remote_files"), VersionedTable(spark)
+    job = ingest_arrivals(files.stream, table(SCHEMAS["feeds"], (7, 1, "inbound", "", "out", "", *[None] * 7)), tables)
+    for name in ("a.csv", "b.csv"):
+        files.add({"endpoint_id": 1, "path": f"out/{name}", "is_dir": False, "content": b"m1,,5,2025-03-02 00:00:00"})
+        drain_after_a_crash(job, checkpoint)
+    assert sorted(row.name for row in tables.read(RECORDS).collect()) == ["a.csv", "b.csv"]
