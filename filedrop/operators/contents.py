@@ -53,6 +53,11 @@ def with_first_bytes(files: DataFrame, trees: Trees, count: int) -> DataFrame:
     return _with_facts(files, trees, lambda stream, _: (stream.read(count),), "first_bytes BINARY", "tree", "path")
 
 
+def with_content(files: DataFrame, trees: Trees) -> DataFrame:
+    """Add ``content``, all bytes of each file. It is meant for small ones, such as control files."""
+    return _with_facts(files, trees, lambda stream, _: (stream.read(),), "content BINARY", "tree", "path")
+
+
 def with_content_kind(files: DataFrame, trees: Trees) -> DataFrame:
     """Add ``found``, what the bytes are whatever the name says, and gzip's ``unpacked_bytes``.
 

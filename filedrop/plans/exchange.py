@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedrop.functions.paths import MAX_NAME_BYTES
+from filedrop.functions.dialects import EXACT_TEXT
 from filedrop.jobs.deliveries import CONTROL_SUFFIX, empty_outboxes, plan_outbox_uploads, upload_with_control_files
 from filedrop.jobs.downloads import LANDING, collect_files, fetch_unseen_files
 from filedrop.jobs.feeds import INBOUND, feed_settings, remote_entries
 from filedrop.jobs.mirroring import mirror_inboxes, reconcile_outboxes
-from filedrop.operators.contents import with_checksum, with_first_bytes
+from filedrop.jobs.replies import REPLY, answer_files
+from filedrop.operators.contents import with_checksum, with_content
 from filedrop.operators.copying import RunPaused
 from filedrop.operators.listing import walk_tree
 from filedrop.operators.skew import look_up
 from filedrop.plans.sandbox import files_by_feed, sandbox, walk_endpoints, with_source_left
+from filedrop.scratch import working_tree
+from filedrop.session import parse_schema
+from filedrop.sources.exported import read_exports
 from filedrop.sources.tables import read_table
 from filedrop.state import Journal, VersionedTable
 
@@ -28,11 +33,17 @@ def deliver_with_control_files(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = sandbox(spark, data_dir, "store_files")
     sent = upload_with_control_files(read_table(spark, data_dir, "feeds"), trees).where("status = 'done'")
     controls = sent.withColumns({"tree": F.col("dest_tree"), "path": F.concat("dest", F.lit(CONTROL_SUFFIX))})
-    # A digest and a name always fit, so this is the whole control file.
-    read_back = with_first_bytes(controls, trees, 2 * MAX_NAME_BYTES)
-    return with_source_left(read_back, trees).selectExpr(
-        *_FILE, "bytes", "string(first_bytes) AS control_text", "src_left"
-    )
+    read_back = with_source_left(with_content(controls, trees), trees)
+    return read_back.selectExpr(*_FILE, "bytes", "string(content) AS control_text", "src_left")
+
+
+def answer_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each sender which members of its files are known; show the replies as they lie on its endpoint."""
+    feeds, profiles = (read_table(spark, data_dir, name) for name in ("feeds", "member_profiles"))
+    trees = sandbox(spark, data_dir, "endpoints", "remote_files").with_tree(LANDING, working_tree(spark, LANDING))
+    receipts = answer_files(feeds, profiles, trees, folder=f"replies-{uuid.uuid4().hex}")
+    replies = receipts.where("status = 'done'").selectExpr(*_FILE, "dest_tree AS tree", "dest AS path", "bytes")
+    return read_exports(replies, trees, parse_schema(REPLY), _FILE, numbered=True, header=True, **EXACT_TEXT)
 
 
 def collect_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:

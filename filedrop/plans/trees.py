@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import depth, parent
+from filedrop.jobs.feed_exports import BUCKET_SCHEMES
 from filedrop.jobs.housekeeping import archive_files, purge_and_prune, purge_by_retention
 from filedrop.jobs.inventory import colliding_names, describe_snapshot, duplicate_files, take_inventory, usage_by_folder
 from filedrop.jobs.lanes import assign_lanes, back_up_files
+from filedrop.jobs.migration import migrate_endpoints
 from filedrop.jobs.recovery import recover_staging_folders
 from filedrop.operators.contents import with_checksum
 from filedrop.operators.export import export
 from filedrop.operators.listing import with_exists
-from filedrop.plans.sandbox import SNAPSHOT_TIME, output_path, sandbox, walk_endpoints, with_target_checksum
+from filedrop.plans.sandbox import (
+    SNAPSHOT_TIME,
+    output_path,
+    sandbox,
+    walk_endpoints,
+    with_source_left,
+    with_target_checksum,
+)
 from filedrop.sources.exported import read_export
 from filedrop.sources.tables import read_table
 
@@ -106,3 +115,17 @@ def back_up_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoints, trees = read_table(spark, data_dir, "endpoints"), sandbox(spark, data_dir, "endpoints", "remote_files")
     receipts = back_up_files(walk_endpoints(endpoints, trees), endpoints, trees)
     return with_target_checksum(receipts.drop("lane"), trees).select("endpoint_id", "path", "status", "bytes", "sha256")
+
+
+def consolidate_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all objects of all other buckets into the S3 bucket with the greatest id; show where each now is."""
+    buckets = read_table(spark, data_dir, "endpoints").where(F.col("scheme").isin(*BUCKET_SCHEMES))
+    trees = sandbox(spark, data_dir, "endpoints", "remote_files")
+    on_s3 = buckets.where("scheme = 's3a'")
+    target_id, host = on_s3.selectExpr("max(endpoint_id)", "max_by(host, endpoint_id)").first()
+    retired = buckets.where(F.col("endpoint_id") != F.lit(target_id))
+    receipts = migrate_endpoints(retired, str(target_id), "migrated", trees)
+    uri = F.concat(F.lit(f"s3a://{host}/"), "dest").alias("uri")
+    return with_source_left(with_target_checksum(receipts, trees), trees).select(
+        "endpoint_id", F.col("src").alias("path"), uri, "status", "bytes", "sha256", "src_left"
+    )

@@ -89,3 +89,20 @@ COLLIDING_NAMES = """
 SELECT path, lower(nfc_normalize(path)) AS folded_path, count(*) OVER alike AS n_files,
        count(DISTINCT coalesce(content, ''::BLOB)) OVER alike = 1 AS same_bytes
 FROM store_files WHERE NOT is_dir WINDOW alike AS (PARTITION BY lower(nfc_normalize(path))) QUALIFY n_files > 1"""
+
+MIGRATED_OBJECTS = f"""
+WITH {TREES},
+target AS (
+    SELECT endpoint_id::VARCHAR AS target_tree, host AS target_host FROM endpoints WHERE scheme = 's3a'
+    ORDER BY endpoint_id DESC LIMIT 1),
+moves AS (
+    SELECT *, 'migrated/' || tree || '/' || path AS dest
+    FROM files JOIN endpoints ON tree = endpoint_id::VARCHAR JOIN target ON tree != target_tree
+    WHERE scheme IN ('s3a', 'gs')),
+judged AS (
+    SELECT *, EXISTS (FROM entries e WHERE e.tree = target_tree
+                      AND if(e.is_dir, e.path = dest, starts_with(dest, e.path || '/'))) AS blocked
+    FROM moves)
+SELECT endpoint_id, path, 's3a://' || target_host || '/' || dest AS uri, if(blocked, 'failed', 'done') AS status,
+       if(blocked, NULL, size) AS bytes, if(blocked, NULL, sha256) AS sha256, blocked AS src_left
+FROM judged"""

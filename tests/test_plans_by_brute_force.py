@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from filedrop.plans import exports, history, inbound, streams, trees
+from filedrop.plans import exchange, exports, history, inbound, streams, trees
 from tests import brute_force
 from tests.support import assert_same_rows, table_rows, tuples
 
@@ -52,6 +52,22 @@ def test_profiles_take_the_newest_record(result, data_dir):
     assert_same_rows(tuples(result), expected.values())
 
 
+@plan(run=exchange.answer_inbound_files)
+def test_replies_answer_every_record_in_order(result, data_dir):
+    members = table_rows(data_dir, "member_profiles")
+    profiles = {row["member_code"]: (row["segment"] or None, row["points"]) for row in members}
+    known = {row["endpoint_id"] for row in table_rows(data_dir, "endpoints")}
+    reachable = {row["feed_id"] for row in table_rows(data_dir, "feeds") if row["endpoint_id"] in known}
+    expected, counts = [], Counter()
+    for feed_id, name, line_no, status, code, *_ in brute_force.records(data_dir):
+        if status != "unreadable" and feed_id in reachable:
+            counts[feed_id, name] += 1
+            verdict = "bad" if status == "bad" else "known" if code in profiles else "unknown"
+            profile = profiles.get(code, (None, None))
+            expected.append((feed_id, name, counts[feed_id, name], line_no, verdict, code, *profile))
+    assert_same_rows(tuples(result), expected)
+
+
 @plan(run=inbound.compact_feed_files)
 def test_compaction_accounts_for_every_file_and_record(result, data_dir):
     records, expected = list(brute_force.records(data_dir)), []

@@ -65,6 +65,7 @@ PLANS_AND_SQL = [
     (trees.export_store_inventory, trees_sql.STORE_INVENTORY),
     (trees.walk_remote_trees, trees_sql.REMOTE_ENTRIES),
     (trees.back_up_endpoints, trees_sql.BACKUP_COPIES),
+    (trees.consolidate_buckets, trees_sql.MIGRATED_OBJECTS),
     (trees.folder_usage, trees_sql.FOLDER_USAGE),
     (trees.find_duplicate_files, trees_sql.DUPLICATE_FILES),
     (trees.find_colliding_names, trees_sql.COLLIDING_NAMES),
