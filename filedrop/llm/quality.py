@@ -1,8 +1,9 @@
 """Judge the quality of documents by weak supervision.
 
 Simple rules vote good or bad, or abstain. No labels are needed: expectation-maximisation learns from
-their agreement how each votes on good and on bad documents (Dawid and Skene, 1979). A document's
-quality is the posterior probability that it is good, so one unreliable rule cannot reject it.
+their agreement how accurate each is on good and on bad documents (Dawid and Skene, 1979). A
+document's quality is the posterior probability that it is good, so one unreliable rule cannot reject
+it. Abstaining is no evidence; otherwise a clean corpus would be split into classes by length or style.
 """
 
 from __future__ import annotations
@@ -63,15 +64,15 @@ RULES = (
     Rule("doubled_words", "n_doubled_words > 0.15 * n_words", "n_doubled_words < 0.05 * n_words"),
 )
 
-# Before any data: how a rule votes (bad, abstain, good) on bad and on good documents, and how many
-# documents that belief is worth. It tells the two classes apart, and steadies small corpora.
-_PRIOR_VOTES = np.array([[0.3, 0.2, 0.5], [0.002, 0.198, 0.8]])
+# Before any data: the chances that a rule votes bad and good, on bad and on good documents, and how
+# many documents that belief is worth. It tells the two classes apart, and steadies small corpora.
+_PRIOR_VOTES = np.array([[0.3, 0.7], [0.002, 0.998]])
 _PRIOR_DOCUMENTS = 20
 _EM_STEPS = 200
 
 
 class LabelModel(NamedTuple):
-    """The shares of bad and good documents, and the chance of each vote by class and rule."""
+    """The shares of bad and good documents, and by class and rule the chances that a vote is bad and good."""
 
     class_shares: np.ndarray
     vote_chances: np.ndarray
@@ -80,8 +81,7 @@ class LabelModel(NamedTuple):
     def accuracies(self) -> np.ndarray:
         """For each rule, the estimated chance that it is right when it votes."""
         bad, good = self.class_shares[:, None, None] * self.vote_chances
-        right, wrong = bad[:, 1 + BAD] + good[:, 1 + GOOD], bad[:, 1 + GOOD] + good[:, 1 + BAD]
-        return right / (right + wrong)
+        return bad[:, 0] + good[:, 1]
 
 
 def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -94,7 +94,7 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     voted = store(cast_votes(docs, rules))
     model = fit_label_model(voted, len(rules))
     weights = np.log(model.vote_chances[1] / model.vote_chances[0]).tolist()
-    evidence = [f"array({', '.join(f'{w!r}D' for w in row)})[votes[{rule}] + 1]" for rule, row in enumerate(weights)]
+    evidence = [f"array({bad!r}D, 0D, {good!r}D)[votes[{rule}] - {BAD}]" for rule, (bad, good) in enumerate(weights)]
     log_odds = F.expr(" + ".join(evidence)) + float(np.log(model.class_shares[1] / model.class_shares[0]))
     return voted.withColumn("quality", F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0))
 
@@ -106,8 +106,8 @@ def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     outputs = ", ".join(f"{name} BIGINT" for name in SIGNALS)
     measured = with_measures(docs.selectExpr("doc_id", "string(text) AS text"), _signals, outputs)
     votes = [
-        f"CASE WHEN n_words = 0 THEN {ABSTAIN} WHEN {rule.bad} THEN {BAD} WHEN {rule.good} THEN {GOOD} ELSE {ABSTAIN} END"
-        for rule in rules
+        f"CASE WHEN n_words = 0 THEN {ABSTAIN} WHEN {bad} THEN {BAD} WHEN {good} THEN {GOOD} ELSE {ABSTAIN} END"
+        for _, bad, good in rules
     ]
     return measured.selectExpr("doc_id", *SIGNALS, f"array({', '.join(votes)}) AS votes")
 
@@ -116,12 +116,12 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     """Run expectation-maximisation on how often each pattern of votes occurs, which one pass counts."""
     patterns = voted.where("n_words > 0").groupBy("votes").count().orderBy("votes").toArrow()
     votes = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, n_rules)
-    cast, counts = votes[:, :, None] == [BAD, ABSTAIN, GOOD], patterns["count"].to_numpy()
+    cast, counts = votes[:, :, None] == [BAD, GOOD], patterns["count"].to_numpy()
     members = np.zeros((len(counts), 2))
     for _ in range(_EM_STEPS):
         sizes = members.sum(axis=0) + _PRIOR_DOCUMENTS
         tallies = np.einsum("pc,prv->crv", members, cast) + _PRIOR_DOCUMENTS * _PRIOR_VOTES[:, None]
-        model = LabelModel(sizes / sizes.sum(), tallies / sizes[:, None, None])
+        model = LabelModel(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
         joint = model.class_shares * np.exp(np.einsum("prv,crv->pc", cast, np.log(model.vote_chances)))
         members = counts[:, None] * joint / joint.sum(axis=1, keepdims=True)
     return model

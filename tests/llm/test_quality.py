@@ -41,6 +41,17 @@ def test_accuracies_are_learnt_without_labels(table):
     assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.02)
 
 
+def test_a_clean_corpus_in_two_styles_loses_nothing(table):
+    chance = random.Random(0)
+
+    def prose(n_lines, ending):
+        lines = (" ".join(f"a w{chance.randrange(10**5)}" for _ in range(30)) for _ in range(n_lines))
+        return ".\n".join(lines) + ending
+
+    texts = [prose(1, ".") for _ in range(2000)] + [prose(2, " x! y! z! w! & & &") for _ in range(1000)]
+    assert score_quality(table(DOCS, *enumerate(texts))).where("quality < 0.9").count() == 0
+
+
 def test_empty_table(table):
     assert score_quality(table(DOCS)).collect() == []
 
