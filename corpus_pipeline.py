@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedrop.llm.decontamination import find_benchmark_items
-from filedrop.llm.frames import broadcast_if_small, columns_except, distinct_documents, store
+from filedrop.llm.frames import broadcast_if_small, columns_except, distinct_documents, store, store_result
 from filedrop.llm.jaccard import near_duplicate_classes
 from filedrop.llm.language import identify_languages, learn_languages
 from filedrop.llm.packing import pack_by_retrieval
@@ -86,10 +86,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def apply_stages() -> DataFrame:
+        docs, (*cleaning, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return store_result(spark, apply_stages)
 
 
 def main() -> None:
