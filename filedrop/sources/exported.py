@@ -94,14 +94,16 @@ def read_exports(
         share_bytes = range_bytes or fair_range_bytes(parquet_bytes, task_count(files.sparkSession))
         parts += _parquet_records(files.where("format = 'parquet'"), trees, schema, carry, share_bytes)
     if has_text or not parts:
-        pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, options)
+        pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, numbered, options)
         records = pages.select(*carry, "first_record_no", F.posexplode(_parsed(schema, separators, options)))
         position = ["first_record_no + pos AS record_no"] if numbered else []
         parts.append(records.selectExpr(*carry, *position, "col.*"))
     return reduce(DataFrame.union, parts)
 
 
-def _text_pages(files: DataFrame, trees: Trees, carry: Sequence[str], range_bytes: int | None, options: dict):
+def _text_pages(
+    files: DataFrame, trees: Trees, carry: Sequence[str], range_bytes: int | None, numbered: bool, options: dict
+) -> DataFrame:
     """Pages of records, without headers. A CSV record goes on for as long as a quoted field does."""
     is_csv, encoding = F.col("format") == "csv", options.get("encoding", "utf-8")
     described = files.withColumns(
@@ -114,7 +116,7 @@ def _text_pages(files: DataFrame, trees: Trees, carry: Sequence[str], range_byte
         }
     )
     needed = list(dict.fromkeys([*carry, "path", "format", "sep", "n_headers"]))
-    return _readable(read_pages(described, trees, needed, range_bytes=range_bytes)).selectExpr(
+    return _readable(read_pages(described, trees, needed, range_bytes=range_bytes, numbered=numbered)).selectExpr(
         *needed,
         "greatest(first_line_no - n_headers, 1) AS first_record_no",
         "IF(first_line_no = n_headers, slice(lines, 2, size(lines)), lines) AS lines",

@@ -82,9 +82,19 @@ def text_bytes(rows: Sequence[tuple]) -> int:
 
 
 def read_pages(
-    files: DataFrame, trees: Trees, carry: Sequence[str], *, range_bytes: int | None = None, first_only: bool = False
+    files: DataFrame,
+    trees: Trees,
+    carry: Sequence[str],
+    *,
+    range_bytes: int | None = None,
+    first_only: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
-    """:func:`read_lines` with one row per page. ``first_only`` checks whole files but gives one line each."""
+    """:func:`read_lines` with one row per page. ``first_only`` checks whole files but gives one line each.
+
+    Unless ``numbered``, a large file without quoting is read just once: its line numbers then mean
+    nothing, and damage raises.
+    """
     none, is_plain = F.expr("string(NULL)"), F.expr("codec = 'none'")
     files = with_defaults(files, tree=STORE, encoding="utf-8", quote=none, escape=none, sep=none, splittable=is_plain)
     ratio = f"IF(codec = 'none', 1, {PACKING_RATIO})"
@@ -108,7 +118,7 @@ def read_pages(
         "boolean(NULL) AS readable",
     )
     if largest_split > range_bytes:
-        ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees))
+        ranges = ranges.unionByName(_measured_ranges(files.where("size > step"), trees, numbered))
     max_tasks, limit = n_files + total // range_bytes, 1 if first_only else None
     spread = _dealt_out(ranges.where("start = 0") if first_only else ranges, trees, carry, max_tasks)
 
@@ -137,13 +147,13 @@ def _opened(connections: Connections, tree: str, path: str, size: int | None, *d
         yield TextFile(stream, stream.seek(0, io.SEEK_END) if size is None else size, *description)
 
 
-def _measured_ranges(files: DataFrame, trees: Trees) -> DataFrame:
+def _measured_ranges(files: DataFrame, trees: Trees, numbered: bool) -> DataFrame:
     """Cut files into ranges, and find out what each range must know about those before it."""
 
     def measure(connections: Connections, start: int, end: int, *described):
         with _opened(connections, *described) as file:
             try:
-                return file.count(*file.cuts(start, end))
+                return file.count(*file.cuts(start, end)) if numbered or file.quote else (1, 0, False)
             except _UNREADABLE:
                 return None, None, None
 

@@ -89,7 +89,9 @@ class Storage(ABC):
         raise NotImplementedError("this storage sets modification times by itself")
 
     def create(self, path: str) -> BinaryIO:
-        """Open a new file for writing, making the folders above it."""
+        """Open a new file for writing, making the folders above it. They mostly exist, so it does not ask first."""
+        with suppress(FileNotFoundError):
+            return self._create(path)
         self.make_folders(posixpath.dirname(path))
         return self._create(path)
 

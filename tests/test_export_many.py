@@ -109,3 +109,11 @@ def test_parquet_is_read_by_spark_unless_its_name_hides_it(spark, table, trees):
     found = read_exports(receipts, trees, table("name STRING").schema, ["path"])
     assert sorted(tuples(found)) == sorted(zip(names, names))
     assert len([uri for uri in found.inputFiles() if "/store/" in uri]) == 3
+
+
+@pytest.mark.parametrize("name", ["x.json", "x.json.gz"])
+def test_json_without_numbers_is_split_without_losing_a_record(spark, trees, name):
+    rows = spark.range(20_000, numPartitions=8).selectExpr(f"'{name}' AS path", "struct(id) AS record")
+    receipts = export_files(rows, trees, ordered=True)
+    found = read_exports(receipts, trees, spark.range(0).schema, ["path"], range_bytes=9000)
+    assert sorted(row_id for _, row_id in tuples(found)) == list(range(20_000))
