@@ -37,7 +37,7 @@ def _of_nodes(nodes: str, depth: int) -> str:
         "minItems": f"array_size({items}) < {rule('minItems', 'BIGINT')}",
         "maxItems": f"array_size({items}) > {rule('maxItems', 'BIGINT')}",
     }
-    own = ", ".join(f"if({condition}, concat('{keyword}:', {node}.path), NULL)" for keyword, condition in broken.items())
+    own = ", ".join(f"if({holds}, concat('{keyword}:', {node}.path), NULL)" for keyword, holds in broken.items())
     missing = f"""transform(
         filter({rule("required", "ARRAY<STRING>")}, wanted -> NOT map_contains_key({fields}, wanted)),
         wanted -> concat('required:', {node}.path, '.', wanted))"""
@@ -49,8 +49,9 @@ def _of_nodes(nodes: str, depth: int) -> str:
             transform({items}, (item, i) -> named_struct(
                 'path', concat({node}.path, '[', i, ']'), 'value', item, 'schema', {rule("items", "VARIANT")}))),
         child -> child.schema IS NOT NULL)"""
-    below = _of_nodes(children, depth - 1) if depth else f"transform({children}, child -> concat('too_deep:', child.path))"
-    typed = f"struct({raw}.path AS path, {raw}.value AS value, {raw}.schema AS schema, {_type_of(f'{raw}.value')} AS type)"
+    unseen = f"transform({children}, child -> concat('too_deep:', child.path))"
+    below = _of_nodes(children, depth - 1) if depth else unseen
+    typed = f"struct({raw}.path path, {raw}.value value, {raw}.schema schema, {_type_of(f'{raw}.value')} type)"
     found = f"concat(array_compact(array({own})), coalesce({missing}, array()), coalesce({below}, array()))"
     return f"flatten(transform(transform({nodes}, {raw} -> {typed}), {node} -> {found}))"
 

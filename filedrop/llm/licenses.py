@@ -69,8 +69,9 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
     blocks = f"regexp_extract_all(text, {sql_text(_BLOCK)}, 0)"
     cued_lines = f"array_join(transform(split(text, '\n'), line -> if({has_cue('line')}, line, '')), '\n')"
+    parts = f"concat({blocks}, split({cued_lines}, '\n\n+'))"
     notices = f"""concat(
-        if({has_cue("text")}, filter(concat({blocks}, split({cued_lines}, '\n\n+')), part -> {has_cue("part")}), array()),
+        if({has_cue("text")}, filter({parts}, part -> {has_cue("part")}), array()),
         if(is_license_file, array_prepend(split(text, {sql_text(r"\n[ \t\r]*+\n")}), text), array()))"""
     named = files.select(
         F.struct(*columns_except(files, "text", *_RESULTS)).alias("row"),
@@ -88,9 +89,10 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The words and pairs of words of each ``text`` as ``term``, with their damped count ``tf``."""
-    words = texts.selectExpr(*keys, f"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), {sql_text(_WORD)}, 0) w")
-    pairs = "transform(slice(w, 2, size(w)), (word, i) -> concat(w[i], ' ', word))"
-    terms = words.selectExpr(*keys, f"explode(concat(w, {pairs})) AS term")
+    plain = "replace(lower(text), 'licenc', 'licens')"
+    words = texts.selectExpr(*keys, f"regexp_extract_all({plain}, {sql_text(_WORD)}, 0) AS words")
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
@@ -117,7 +119,7 @@ def _judge(scanned: DataFrame, weights: DataFrame, min_similarity: float) -> Dat
         .groupBy("notices_id", "notice", "template", "license")
         .agg(F.expr("sum(tf_idf * weight) AS product"))
     )
-    cosines = products.join(norms, ["notices_id", "notice"]).withColumn("similarity", F.expr("round(product / norm, 6)"))
+    cosines = products.join(norms, ["notices_id", "notice"]).selectExpr("*", "round(product / norm, 6) AS similarity")
     best = F.expr(f"min(struct(license = '{PROPRIETARY}', -similarity, license, similarity)) AS best")
     matched = cosines.where(F.col("similarity") >= min_similarity).groupBy("notices_id").agg(best)
     return matched.select("notices_id", "best.license", "best.similarity")
@@ -130,6 +132,7 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     declared = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
     declared = store(declared.agg(F.expr(f"min_by({verdict}, {rank}) AS above")))
     folders = files.select("folder").distinct()
-    lineage = folders.selectExpr("folder", "explode(transform(folder, (name, i) -> slice(folder, 1, i + 1))) AS ancestor")
+    ancestors = "transform(folder, (name, i) -> slice(folder, 1, i + 1))"
+    lineage = folders.selectExpr("folder", f"explode({ancestors}) AS ancestor")
     reached = look_up(lineage, broadcast_if_small(declared), ["ancestor"])
     return reached.groupBy("folder").agg(F.expr("max_by(above, size(ancestor)) AS above"))

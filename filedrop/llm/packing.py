@@ -156,7 +156,8 @@ class InvertedIndex:
 
     def scores(self, seed: int) -> np.ndarray:
         """How well each passage answers a query of the seed's weightiest terms."""
-        terms, counts = np.unique(self._ids[self._offsets[seed] : self._offsets[seed + 1]].astype(np.int32), return_counts=True)
+        ids = self._ids[self._offsets[seed] : self._offsets[seed + 1]]
+        terms, counts = np.unique(ids.astype(np.int32), return_counts=True)
         query = terms[np.argsort(-self._worth[terms] * counts / (counts + K1), kind="stable")[: self._query_terms]]
         postings = ranges(self._firsts[query], self._n_holders[query])
         return np.bincount(self._holders[postings], self._weights[postings], len(self._offsets) - 1)

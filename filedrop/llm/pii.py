@@ -113,7 +113,8 @@ def redact(marked: DataFrame) -> DataFrame:
     pieces = f"""transform(ordered, (s, i) ->
         if(s.start < {reached}, '', concat({stretch(reached, "s.start")}, '<', upper(s.kind), '>')))"""
     rest = stretch("array_max(it.reached)", "int(length(it.points) / 4)")
-    inputs = f"struct(encode(string(text), 'UTF-32') AS points, {_running('ordered.end', 'greatest({}, {})')} AS reached)"
+    furthest = _running("ordered.end", "greatest({}, {})")
+    inputs = f"struct(encode(string(text), 'UTF-32') AS points, {furthest} AS reached)"
     redacted = _let("ordered", in_order, _let("it", inputs, f"concat(array_join({pieces}, ''), {rest})"))
     return marked.withColumn("text", F.expr(f"if(size(spans) > 0, {redacted}, text)")).drop("spans")
 
@@ -183,7 +184,8 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, least: float, doubt
         # Summed as decimals, so that a pattern at the threshold does not depend on the order of rows.
         support = F.sum(F.col("confidence").cast("DECIMAL(12, 9)")).cast("double")
         scored = look_up(edges, known, ["value"], "left").groupBy("pattern")
-        reliable = scored.agg((support / (F.count("*") + doubt)).alias("confidence")).where(F.col("confidence") >= least)
+        scored = scored.agg((support / (F.count("*") + doubt)).alias("confidence"))
+        reliable = scored.where(F.col("confidence") >= least)
         vouched = look_up(edges, broadcast_if_small(store(reliable)), ["pattern"]).select("value", "confidence")
         known = store(known.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence")))
         n_before, n_known = n_known, known.count()

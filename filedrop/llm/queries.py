@@ -26,7 +26,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A fifth is held out of training, to measure accuracy on."""
     docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "lang", f"{_HELD_OUT} AS held_out")
     predicted = identify_languages(docs.drop("lang"), learn_languages(docs.where("NOT held_out")))
-    return predicted.selectExpr("doc_id", "held_out", "lang_pred", "score", "array_join(languages.lang, ',') AS mixture")
+    return predicted.selectExpr("doc_id", "held_out", "lang_pred", "score", "array_join(languages.lang, ',') mixture")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and list the pieces with a checksum of their ids."""
     pieces = pack_by_retrieval(read_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_DOCUMENT)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def tokenizer_path() -> str:

@@ -114,6 +114,7 @@ def with_canonical_url(rows: DataFrame) -> DataFrame:
         CASE WHEN name IN ('', '.') THEN names
         WHEN name = '..' THEN slice(names, 1, greatest(size(names) - 1, 0))
         ELSE array_append(names, name) END)"""
-    parameters = f"filter(split({unescaped(part(4))}, '&'), p -> p <> '' AND NOT p RLIKE {sql_text(TRACKING_PARAMETERS)})"
+    matters = f"parameter <> '' AND NOT parameter RLIKE {sql_text(TRACKING_PARAMETERS)}"
+    parameters = f"filter(split({unescaped(part(4))}, '&'), parameter -> {matters})"
     query = f"nvl(concat('?', nullif(array_join(sort_array({parameters}), '&'), '')), '')"
     return rows.withColumn("canonical_url", F.expr(f"concat({scheme}, {host}, '/', array_join({names}, '/'), {query})"))

@@ -56,9 +56,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
         linked = outline.drop("tool_calls").join(checked, "message", "left").join(answers, "message", "left")
         place = "coalesce(answers, named_struct('at', at, 'step', -1)) AS place"
         problems = "concat(array(if(role IS NULL, 'missing_role', NULL)), nvl(faults, array()), nvl(problems, array()))"
-        placed = linked.selectExpr(
-            "message", "conv_id", "at", "calls", place, f"sort_array(array_distinct(array_compact({problems}))) AS problems"
-        )
+        listed = f"sort_array(array_distinct(array_compact({problems}))) AS problems"
+        placed = linked.selectExpr("message", "conv_id", "at", "calls", place, listed)
         counted = with_running(store(placed), ["conv_id"], ["place", "at"], position=(F.sum, F.lit(1)))
         return counted.select("message", "calls", "problems", "position")
 
@@ -68,7 +67,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
     # The calls are JSON already, and their key sorts last.
     fields = "nullif(substr(plain, 2, length(plain) - 2), ''), concat('\"tool_calls\":[', array_join(calls, ','), ']')"
     json = f"concat('{{', concat_ws(',', {fields}), '}}') AS json"
-    return plain.join(arranged, "message").selectExpr("conv_id", "position - 1 position", "turn", "role", json, "problems")
+    whole = plain.join(arranged, "message")
+    return whole.selectExpr("conv_id", "position - 1 AS position", "turn", "role", json, "problems")
 
 
 def _identified(messages: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _in_dependency_order(outline: DataFrame) -> DataFrame:
     references = f"""transform(
         regexp_extract_all(to_json(try_parse_json(call.arguments)), {sql_text(_REFERENCE)}, 0),
         found -> get_json_object(found, "$['$ref']"))"""
-    nodes = f"transform(tool_calls, (call, i) -> struct(i AS logged, call.id AS id, nvl({references}, array()) AS needs))"
+    nodes = f"transform(tool_calls, (call, i) -> struct(i logged, call.id id, nvl({references}, array()) needs))"
     is_ready = "NOT arrays_overlap(node.needs, array_compact(state.waiting.id))"
     order = f"""aggregate(
         nodes,
@@ -146,7 +146,7 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame, schema_depth:
     judged = known.selectExpr("*", "try_parse_json(arguments) AS parsed", "try_parse_json(schema) AS rules").selectExpr(
         "message",
         f"struct(step, {serialised} AS json) AS call",
-        f"concat(array({flags}), if(parsed IS NULL, array(), {violations('parsed', 'rules', schema_depth)})) AS problems",
+        f"concat(array({flags}), if(parsed IS NULL, array(), {violations('parsed', 'rules', schema_depth)})) problems",
     )
     needs = calls.selectExpr("message", "at", f"explode(transform(needs, need -> {_link('need')})) AS link")
     unresolved = look_up(needs, links, ["link"], "left").where("(called.at <= at) IS NOT TRUE")
@@ -155,6 +155,7 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame, schema_depth:
         judged.unionByName(unresolved, allowMissingColumns=True)
         .groupBy("message")
         .agg(
-            F.expr("sort_array(collect_list(call)).json AS calls"), F.expr("flatten(collect_list(problems)) AS problems")
+            F.expr("sort_array(collect_list(call)).json AS calls"),
+            F.expr("flatten(collect_list(problems)) AS problems"),
         )
     )

@@ -75,7 +75,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     def fields_of(head: str) -> str:
         lines = f"split(regexp_replace({head}, '\r\n[ \t]+', ' '), '\r\n')"
         return f"""transform(filter({lines}, (line, i) -> i > 0 AND contains(line, ':')), line -> struct(
-            lower(trim(substring_index(line, ':', 1))) AS name, btrim(substr(line, instr(line, ':') + 1), ' \t') AS value))"""
+            lower(trim(substring_index(line, ':', 1))) AS name,
+            btrim(substr(line, instr(line, ':') + 1), ' \t') AS value))"""
 
     declared = f"try_cast({header('fields', 'content-length')} AS INT)"
     status = f"try_cast(regexp_extract(http, {sql_text(r'^HTTP/[0-9.]+ +([0-9]{3})')}) AS INT)"

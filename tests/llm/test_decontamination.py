@@ -52,14 +52,16 @@ def test_recall_at_the_greatest_distance_and_nothing_beyond_it(table, monkeypatc
 def test_odd_rows(table):
     item = "Which of these five words is longest?"
     items = table(ITEMS, (1, item), (1, item), (2, None), (3, "of these"), (None, "la la la la la la"))
-    texts = [*ODD_TEXTS, "x " * 600_000 + "WHICH of... these\nfive words, is longest", "which of these five", "words is longest"]
+    texts = [*ODD_TEXTS, "x " * 600_000 + "WHICH of... these\nfive words, is longest"]
+    texts += ["which of these five", "words is longest"]
     docs = with_clashes(table(DOCS, *enumerate(texts, 100), (7, item), (7, item), (None, "la " * 5000)).coalesce(1))
     assert sorted(tuples(find_benchmark_items(docs, items)), key=str) == [
         (100 + len(ODD_TEXTS), 1, 600_000, 600_007, 0, 7),
         *[(7, 1, 0, 7, 0, 7)] * 2,
         (None, None, 0, 6, 0, 6),
     ]
-    assert find_benchmark_items(docs, table(ITEMS)).collect() == find_benchmark_items(table(DOCS), items).collect() == []
+    assert find_benchmark_items(docs, table(ITEMS)).collect() == []
+    assert find_benchmark_items(table(DOCS), items).collect() == []
 
 
 def test_query_finds_every_verbatim_item_and_only_close_ones(spark):

@@ -27,7 +27,8 @@ def model(table):
 
 def test_mixtures_get_their_languages_and_proportions(table, model):
     chance = random.Random(1)
-    recipes = [{"aa": 200}, {"bb": 140, "aa": 60}, {"cc": 100, "aa": 60, "bb": 40}, {"bb": 200_000, "cc": 20_000}, {"cc": 1}]
+    recipes = [{"aa": 200}, {"cc": 1}, {"bb": 140, "aa": 60}, {"cc": 100, "aa": 60, "bb": 40}]
+    recipes += [{"bb": 200_000, "cc": 20_000}]
     texts = [" ".join(prose(chance, *part) for part in recipe.items()).upper() for recipe in recipes]
     found = identify_languages(table(DOCS, *enumerate(texts)), model).drop("text").orderBy("doc_id").collect()
     for row, recipe in zip(found, recipes, strict=True):
@@ -46,7 +47,8 @@ def test_texts_without_letters_are_undetermined(table, model):
     assert model.languages == ["aa", "bb", "cc"]
     rows = [(None, None), (1, ""), (1, ""), (2, "12 + 3"), (3, "😀 … ½")]
     found = identify_languages(with_clashes(table(DOCS, *rows)), model).collect()
-    assert [(row.lang_pred, row.score, row.languages, row["odd.name"]) for row in found] == [("und", 0, [], "extra")] * 5
+    assert [(row.lang_pred, row.score, row.languages) for row in found] == [("und", 0, [])] * 5
+    assert {row["odd.name"] for row in found} == {"extra"}
 
 
 def test_empty_tables(table, model):

@@ -33,7 +33,8 @@ def test_each_stage_removes_or_changes_just_what_it_should(spark, table, tmp_pat
     clean = list(range(20))
     assert survivors == [[-1, 0, *clean, 21, 23, 25], [*clean, 25], clean, clean]
     texts[5] = texts[5].replace("kata@mail.example", "<EMAIL>")
-    assert all((row.text, row.n_chars, row.spans) == (texts[row.doc_id], len(row.text), "extra") for row in docs.collect())
+    for row in docs.collect():
+        assert (row.text, row.n_chars, row.spans) == (texts[row.doc_id], len(row.text), "extra")
 
     pieces, tokenizer = corpus_pipeline.run(spark, str(tmp_path)).collect(), Tokenizer.from_file(tokenizer_path())
     packed = np.frombuffer(b"".join(piece.ids for piece in sorted(pieces)), "<u4").tolist()

@@ -81,8 +81,10 @@ def test_validators_decide_and_only_permitted_headers_are_merged(table):
 def test_each_revisit_gets_the_latest_earlier_response(table, monkeypatch):
     monkeypatch.setattr(running, "STRETCH_ROWS", 16)
     chance = random.Random(0)
-    visits = [(f"{n:03}", max(chance.randrange(-9, 9), 0), chance.randrange(40), chance.choice([200, 304])) for n in range(600)]
-    found = resolved(table, [record(name, f"http://a.example/{page}", *rest, body=name.encode()) for name, page, *rest in visits])
+    pages = [max(chance.randrange(-9, 9), 0) for _ in range(600)]
+    visits = [(f"{n:03}", page, chance.randrange(40), chance.choice([200, 304])) for n, page in enumerate(pages)]
+    records = [record(name, f"http://a.example/{page}", *rest, body=name.encode()) for name, page, *rest in visits]
+    found = resolved(table, records)
     for name, page, hour, status in visits:
         earlier = [(-then, other) for other, same, then, kind in visits if (same, kind) == (page, 200) and then < hour]
         if status == 304:
@@ -93,14 +95,15 @@ def test_each_revisit_gets_the_latest_earlier_response(table, monkeypatch):
 def test_archives_are_read_up_to_their_damage(table, trees):
     records = [record(str(n), "http://example.org/", n, 200, body=b"WARC/1.1\r\n\r\n" * n) for n in range(3)]
     plain, packed = (b"".join(pack(one + b"\r\n\r\n") for one in records) for pack in (bytes, gzip.compress))
-    files = {"a.warc": plain, "b.warc.gz": packed, "cut.warc": plain[:-9], "cut.warc.gz": packed[:-30], "empty.warc": b""}
+    files = {"a.warc": plain, "b.warc.gz": packed, "cut.warc": plain[:-9], "cut.warc.gz": packed[:-30], "empty": b""}
     fill(trees[STORE], files | {"text.warc": b"plain text"})
     found = read_warc(table("path STRING", *zip([*files, "text.warc", "absent", None])), trees)
     whole = {"a.warc": 3, "b.warc.gz": 3, "cut.warc": 2, "cut.warc.gz": 2}
     assert sorted(tuples(found.where("error IS NULL").select("path", "record"))) == sorted(
         (path, one) for path, count in whole.items() for one in records[:count]
     )
-    assert {row.path for row in found.where("record IS NULL").collect()} == {"cut.warc", "cut.warc.gz", "text.warc", "absent"}
+    damaged = {row.path for row in found.where("record IS NULL").collect()}
+    assert damaged == {"cut.warc", "cut.warc.gz", "text.warc", "absent"}
 
 
 def test_empty_table(table):

@@ -34,7 +34,8 @@ def test_every_repeat_is_cut_at_every_alignment(table, monkeypatch, window, broa
     chance, texts = random.Random(window), []
     for shift in range(120):
         passage = random_words(chance, window + shift % 3 - 1)
-        texts += [random_words(chance, lead) + passage + random_words(chance, shift % 2) for lead in (shift // 7, shift)]
+        for lead in (shift // 7, shift):
+            texts.append(random_words(chance, lead) + passage + random_words(chance, shift % 2))
     long = random_words(chance, 120_000)
     texts += [["again"] * 90, ["one", "two", "three"] * 40, long, edited(chance, long, 500), *[texts[4]] * 50]
     chance.shuffle(texts)
@@ -50,4 +51,5 @@ def test_empty_table(table):
 
 
 def test_query_matches_its_sql(spark):
-    assert_matches_sql(queries.repeated_passages(spark, sample_dir()), queries_sql.WORDS_LEFT_AFTER_REPEATS, sample_dir())
+    found = queries.repeated_passages(spark, sample_dir())
+    assert_matches_sql(found, queries_sql.WORDS_LEFT_AFTER_REPEATS, sample_dir())

@@ -28,7 +28,8 @@ SCHEMA = {
 
 @pytest.fixture
 def tools(table):
-    return table("name STRING, parameters STRING", ("find", json.dumps(SCHEMA)), ("any", None), ("bad", "{"), (None, "{}"))
+    rows = [("find", json.dumps(SCHEMA)), ("any", None), ("bad", "{"), (None, "{}")]
+    return table("name STRING, parameters STRING", *rows)
 
 
 def call(call_id, arguments="{}", name="any"):
@@ -64,7 +65,8 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(table, tools
         needs = {name: chance.sample(ids[:n], chance.randint(0, n)) for n, name in enumerate(ids)}
         arguments = {name: {"z": 1, "in": [{"$ref": other} for other in needs[name]]} for name in ids}
         chance.shuffle(ids)
-        rows.append((conv_id, turn, "assistant", "a\n😀", [call(name, json.dumps(arguments[name])) for name in ids], None))
+        logged = [call(name, json.dumps(arguments[name])) for name in ids]
+        rows.append((conv_id, turn, "assistant", "a\n😀", logged, None))
         rows += [(conv_id, chance.randrange(99), "tool", f"{turn}", None, name) for name in ids]
         sorter, order = TopologicalSorter(needs), []
         sorter.prepare()
@@ -82,20 +84,21 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(table, tools
 
 def test_broken_logs_are_kept_and_flagged(table, tools):
     ring = [call("x", '{"$ref": "y"}'), call("y", '{"$ref": "x"}')]
+    unusable, nameless = ["malformed_arguments", "unknown_tool"], ["call_without_id", "unanswered_call"]
     cases = [
         ((0, "assistant", None, [call("a", '{"n": 9, "q": "a"}', "find")], None), ["maximum:$.n"]),
         ((1, "tool", "first", None, "a"), []),
         ((9, "tool", "second", None, "a"), ["duplicate_result"]),
-        ((2, "assistant", "", [call("a", "{oops", "lost")], None), ["duplicate_call", "malformed_arguments", "unknown_tool"]),
+        ((2, "assistant", "", [call("a", "{oops", "lost")], None), ["duplicate_call", *unusable]),
         ((3, "tool", "x" * 2_000_000, [], "never"), ["orphan_result"]),
         ((4, "assistant", None, [call("b", '{"$ref": "x"}')], None), ["unanswered_call", "unresolved_reference"]),
         ((5, "assistant", None, ring, None), ["cyclic_reference", "unanswered_call"]),
-        ((6, "assistant", None, [call(None, name="bad")], None), ["call_without_id", "malformed_schema", "unanswered_call"]),
-        ((7, "assistant", None, [None], None), ["call_without_id", "malformed_arguments", "unanswered_call", "unknown_tool"]),
+        ((6, "assistant", None, [call(None, name="bad")], None), [*nameless, "malformed_schema"]),
+        ((7, "assistant", None, [None], None), [*nameless, *unusable]),
         ((None, None, None, None, None), ["missing_role"]),
     ]
     found = link_tool_calls(table(MESSAGES, *((None, *row) for row, _ in cases)), tools).orderBy("position").collect()
-    assert [(row.turn, row.problems) for row in found] == [(row[0], problems) for row, problems in cases]
+    assert [(row.turn, row.problems) for row in found] == [(row[0], sorted(problems)) for row, problems in cases]
     assert json.loads(found[3].json)["tool_calls"] == [call("a", "{oops", "lost")] and found[-1].json == "{}"
 
 
