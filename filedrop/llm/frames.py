@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from filedrop.functions.sql import sql_name
 from filedrop.scratch import literally, new_folder, ship_package, workspace
-from filedrop.session import parse_schema, session_settings
+from filedrop.session import parse_schema, session_settings, task_count
 
 # Texts reach numpy in chunks of about this size, so that its temporary arrays stay small.
 CHUNK_BYTES = 1 << 20
@@ -21,15 +21,25 @@ CHUNK_BYTES = 1 << 20
 # A table is broadcast only if all its rows, written as JSON, are measured to be smaller than this.
 BROADCAST_BYTES = 32 << 20
 
+# A stored table gets a file per core, or one for this many bytes of its inputs if that makes more.
+INPUT_BYTES_PER_FILE = 32 << 20
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write the rows to the shared folder, where they outlive any executor, and free their shuffle files."""
-    spark = rows.sparkSession
+    """Write the rows to the shared folder, where they outlive any executor, and free their shuffle files.
+
+    Most stored steps are far smaller than the corpus that the number of shuffle partitions was
+    chosen for, and a tiny file for each of those would cost more than computing them.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(number) for number in range(leaves.size()))
+    input_bytes = sum(leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    n_files = max(task_count(spark), input_bytes // INPUT_BYTES_PER_FILE)
     folder = folder or new_folder(spark, "table")
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(folder)
+        (rows.coalesce(n_files) if input_bytes else rows).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literally(folder))
 
 
