@@ -80,7 +80,7 @@ def _shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     share = min(2.5 * float(1 - threshold) + 0.01, 1)
     n_probes = share * text_bytes(docs) / BYTES_PER_WORD
     unique = find_occurrences(docs, partial(_probes, size=size, share=share), "unique", n_probes)
-    counts = store(unique.groupBy("doc_id").agg(F.sum(F.size("positions")).alias("n_unique")))
+    counts = store(unique.selectExpr("doc_id", "size(positions) AS n_unique"))
     counted = docs.join(broadcast_if_small(counts), "doc_id", "left").fillna({"n_unique": 0})
     outputs = "n_shingles BIGINT, fingerprint BINARY, shingles ARRAY<BIGINT>"
     sets = with_measures(counted, partial(_describe_sets, size=size, threshold=threshold), outputs, ["text", "n_unique"])
@@ -137,7 +137,7 @@ def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
         .selectExpr("*", f"slice(shared, 1, int(greatest(size(shared) - {least_overlap} + 1, 0))) AS prefix")
         .where("size(prefix) > 0")
-        .selectExpr("*", "xxhash64(size, prefix) AS group")
+        .selectExpr("*", "xxhash64(size, prefix) AS group", "size(shared) AS n_shared")
     )
 
 
@@ -154,7 +154,7 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "coalesce(root, set_id) = coalesce(hub_root, family) AS at_hub",
     )
     # Sets that missed their hub get blocks of their own, so that the others' blocks need not meet again.
-    placed = _in_blocks(labelled, ["family", "at_hub"]).join(sets.select("set_id", "size", "prefix", "shared"), "set_id")
+    placed = _in_blocks(labelled, ["family", "at_hub"]).join(sets.drop("shared"), "set_id")
     second = _compare(_open_tiles(placed, threshold), sets, threshold)
     return roots.toDF("node", "other").union(second)
 
@@ -162,7 +162,7 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _families(sets: DataFrame) -> DataFrame:
     """Each set's ``family``: of all sets whose prefix meets its own, the one with the least of its own."""
     groups = sets.groupBy("group").agg(
-        F.first("prefix").alias("prefix"), F.expr("min(struct(1 - size(shared) / size, set_id)) AS hub")
+        F.first("prefix").alias("prefix"), F.expr("min(struct(1 - n_shared / size, set_id)) AS hub")
     )
     postings = store(groups.selectExpr("group", "hub", "explode(prefix) AS shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("hub").alias("hub"))
@@ -186,7 +186,7 @@ def _open_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
     too few shingles follow it (``room``) for the overlap that their sizes call for.
     """
     postings = store(
-        placed.selectExpr("*", "size(shared) AS n_shared", "posexplode(prefix) AS (place, shingle)").selectExpr(
+        placed.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
             "shingle", "block", "first_block", "set_id", "label", "size", "bigint(n_shared - place) AS room"
         )
     )
@@ -229,7 +229,7 @@ def _compare(visits: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 def _similar_pairs(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
     """Which sets of a tile are similar: filter the pairs of groups, expand them, and verify the members."""
     _, firsts, groups = np.unique(tile["group"].to_numpy(), return_index=True, return_inverse=True)
-    sizes, rooms = tile["size"].to_numpy()[firsts], pc.list_value_length(tile["shared"]).to_numpy()[firsts]
+    sizes, rooms = tile["size"].to_numpy()[firsts], tile["n_shared"].to_numpy()[firsts]
     divisor = threshold.numerator + threshold.denominator
     needed = ((np.add.outer(sizes, sizes) * threshold.numerator + divisor - 1) // divisor).astype(np.int32)
     promising = (np.minimum.outer(rooms, rooms) >= needed) & (_overlaps(tile["prefix"].take(firsts)) > 0)

@@ -3,7 +3,8 @@
 There is about one such key per word, far too many to make a Spark row of each. So keys cross the
 shuffle as arrays, one row per block of documents and bucket of keys, and the number of buckets
 grows with the corpus. A block sends at most two occurrences of a key to the key's bucket, which
-keeps a passage that is in every document from loading one task.
+keeps a passage that is in every document from loading one task. The findings travel back to their
+documents in the same way.
 """
 
 from __future__ import annotations
@@ -48,37 +49,46 @@ class Occurrences(NamedTuple):
 def find_occurrences(
     docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Occurrences], wanted: Wanted, expected_keys: float
 ) -> DataFrame:
-    """Rows ``(doc_id, positions)``, several per document, of the wanted occurrences.
+    """The ``doc_id`` and the ascending ``positions`` of the wanted occurrences, for each document with any.
 
     ``unique`` ones have a key that occurs nowhere else, ``repeated`` ones are all others, and
     ``later`` ones are those that follow their key's first in the order of ``doc_id`` and position.
     """
     n_buckets = max(task_count(docs.sparkSession), math.ceil(expected_keys / BLOCK_KEYS))
-    findings = arrow_schema(_FINDINGS)
+    parcels, findings = arrow_schema(_PARCELS), arrow_schema(_FINDINGS)
+
+    def homewards(doc_ids: np.ndarray, positions: np.ndarray) -> list:
+        return _parcels(mix(doc_ids.view(np.uint64)) % n_buckets, None, doc_ids, positions)
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in _in_blocks(map(keys_of, chunks)):
             ranks = _ranks(block.keys, block.doc_ids, block.positions)
-            open_cases = block.take(ranks <= 2)
-            yield _parcels(open_cases, open_cases.routes % n_buckets, with_keys=True)
+            keys, routes, doc_ids, positions = block.take(ranks <= 2)
+            yield _parcels(routes % n_buckets, keys.view(np.int64), doc_ids, positions)
             if wanted != "unique":
-                settled = block.take(ranks > 2)
-                yield _parcels(settled, mix(settled.doc_ids.view(np.uint64)) % n_buckets, with_keys=False)
+                yield homewards(block.doc_ids[ranks > 2], block.positions[ranks > 2])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_cases = []
         for batch in batches:
-            settled = batch.filter(batch["keys"].is_null())
-            yield as_batch(_by_document(_flat(settled, "doc_ids"), _flat(settled, "positions")), findings)
-            keyed = batch.filter(batch["keys"].is_valid())
-            open_cases.append([_flat(keyed, name) for name in ("keys", "doc_ids", "positions")])
+            yield batch.filter(batch["keys"].is_null()).cast(parcels)
+            open_cases.append(batch.filter(batch["keys"].is_valid()))
         if open_cases:
-            keys, doc_ids, positions = map(np.concatenate, zip(*open_cases))
+            keys, doc_ids, positions = _unpacked(open_cases, "keys", "doc_ids", "positions")
             ranks = _ranks(keys, doc_ids, positions)
             chosen = {"unique": ranks == 0, "repeated": ranks > 0, "later": ranks > 1}[wanted]
-            yield as_batch(_by_document(doc_ids[chosen], positions[chosen]), findings)
+            yield as_batch(homewards(doc_ids[chosen], positions[chosen]), parcels)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            doc_ids, positions = _unpacked(arrived, "doc_ids", "positions")
+            order = np.lexsort((positions, doc_ids))
+            offsets = run_offsets(doc_ids[order])
+            yield as_batch([doc_ids[order[offsets[:-1]]], pa.ListArray.from_arrays(offsets, positions[order])], findings)
 
-    return map_chunks(docs, send, _PARCELS).repartitionById(n_buckets, F.col("bucket")).mapInArrow(compare, _FINDINGS)
+    sent = map_chunks(docs, send, _PARCELS).repartitionById(n_buckets, F.col("bucket"))
+    returned = sent.mapInArrow(compare, _PARCELS).repartitionById(n_buckets, F.col("bucket"))
+    return returned.mapInArrow(gather, _FINDINGS)
 
 
 def _in_blocks(parts: Iterable[Occurrences]) -> Iterator[Occurrences]:
@@ -120,20 +130,13 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def _parcels(found: Occurrences, buckets: np.ndarray, *, with_keys: bool) -> list:
+def _parcels(buckets: np.ndarray, *columns: np.ndarray | None) -> list:
+    """One row for each bucket, with its share of each column as an array. Settled cases have no keys."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = run_offsets(buckets[order])
-    keys, doc_ids, positions = (
-        pa.ListArray.from_arrays(offsets, column[order])
-        for column in (found.keys.view(np.int64), found.doc_ids, found.positions)
-    )
-    return [buckets[order[offsets[:-1]]], keys if with_keys else pa.nulls(len(keys), keys.type), doc_ids, positions]
-
-
-def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch[name].flatten().to_numpy()
+    lists = (pa.nulls(len(offsets) - 1) if column is None else pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
+    return [buckets[order[offsets[:-1]]], *lists]
 
 
-def _by_document(doc_ids: np.ndarray, positions: np.ndarray) -> list:
-    offsets = run_offsets(doc_ids)
-    return [doc_ids[offsets[:-1]], pa.ListArray.from_arrays(offsets, positions)]
+def _unpacked(parcels: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    return [np.concatenate([batch[name].flatten().to_numpy() for batch in parcels]) for name in names]

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filedrop.llm.frames import broadcast_if_small, distinct_documents, store, store_result, text_bytes, with_measures
 from filedrop.llm.repeats import BYTES_PER_WORD, Occurrences, find_occurrences
@@ -72,12 +71,11 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 def _merged_spans(found: DataFrame, before: int, after: int) -> DataFrame:
     """Per document, the union of the spans from ``position - before`` up to ``position + after``."""
     reach = before + after
-    ordered = found.groupBy("doc_id").agg(F.expr("sort_array(flatten(collect_list(positions))) AS places"))
-    return ordered.selectExpr(
+    return found.selectExpr(
         "doc_id",
         f"""zip_with(
-            filter(places, (place, i) -> coalesce(place - get(places, i - 1) > {reach}, true)),
-            filter(places, (place, i) -> coalesce(get(places, i + 1) - place > {reach}, true)),
+            filter(positions, (place, i) -> coalesce(place - get(positions, i - 1) > {reach}, true)),
+            filter(positions, (place, i) -> coalesce(get(positions, i + 1) - place > {reach}, true)),
             (first, last) -> named_struct('start', greatest(first - {before}, 0), 'end', last + {after})
         ) AS spans""",
     )
