@@ -35,6 +35,9 @@ from filedrop.operators.skew import look_up
 BLOCK_SHINGLES = 1 << 19
 BLOCK_SETS = 1 << 10
 
+# The part of the hashes whose shingles are counted is this much larger than a prefix's part of a set.
+_PROBE_MARGIN = 0.3
+
 # Overlaps are counted over this many distinct shingles at a time.
 _SLAB_SHINGLES = 2048
 
@@ -77,7 +80,7 @@ def _shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     prove that, it is enough to count the shingles in a part of the range of hashes. A document for
     which that proves nothing simply goes on to the join.
     """
-    share = min(2.5 * float(1 - threshold) + 0.01, 1)
+    share = min(float(1 - threshold) + _PROBE_MARGIN, 1)
     n_probes = share * text_bytes(docs) / BYTES_PER_WORD
     unique = find_occurrences(docs, partial(_probes, size=size, share=share), "unique", n_probes)
     counts = store(unique.selectExpr("doc_id", "size(positions) AS n_unique"))
