@@ -35,6 +35,7 @@ _SMOOTHING = 0.01
 # However foreign a word looks, it is this likely in comparison with its best language.
 _LEAST_LIKELIHOOD = 1e-6
 _EM_STEPS = 24
+_WORDS_AT_ONCE = 8192
 
 _OUTPUTS = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
@@ -103,11 +104,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
     words, features = _features(texts)
     shares, scores = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     if len(words) and model.languages:
-        firsts = offsets_of(words.ends - words.starts)[:-1]
-        # Every byte is in four 4-grams, so their sum would count its evidence four times.
-        logs = np.add.reduceat(model.log_probabilities.take(features, axis=0), firsts).T.copy() / _GRAM_BYTES
-        logs = np.maximum(logs - logs.max(axis=0), np.float32(np.log(_LEAST_LIKELIHOOD)))
-        judged = words.counts > 0
+        logs, judged = _word_log_likelihoods(words, features, model), words.counts > 0
         shares[judged], scores[judged] = _select_mixtures(logs, words.counts[judged], penalty)
     order = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, order, axis=1)
@@ -117,6 +114,18 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
     return [names.take(best), scores, pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), listed)]
 
 
+def _word_log_likelihoods(words: Words, features: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """By language and word, relative to the word's best language."""
+    offsets, logs = offsets_of(words.ends - words.starts), np.empty((len(model.languages), len(words)), np.float32)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        bounds = offsets[first : first + _WORDS_AT_ONCE + 1]
+        grams = model.log_probabilities.take(features[bounds[0] : bounds[-1]], axis=0)
+        # Every byte is in four 4-grams, so their sum would count its evidence four times.
+        logs[:, first : first + _WORDS_AT_ONCE] = np.add.reduceat(grams, bounds[:-1] - bounds[0]).T / _GRAM_BYTES
+    logs -= logs.max(axis=0)
+    return np.maximum(logs, np.float32(np.log(_LEAST_LIKELIHOOD)), out=logs)
+
+
 def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum the last axis over the words of each text, and put the texts first."""
     return np.add.reduceat(values, offsets_of(counts)[:-1], axis=-1).T.astype(np.float64)
