@@ -84,9 +84,11 @@ def find_occurrences(
             doc_ids, positions = _unpacked(arrived, "doc_ids", "positions")
             order = np.lexsort((positions, doc_ids))
             offsets = run_offsets(doc_ids[order])
-            yield as_batch([doc_ids[order[offsets[:-1]]], pa.ListArray.from_arrays(offsets, positions[order])], findings)
+            by_document = pa.ListArray.from_arrays(offsets, positions[order])
+            yield as_batch([doc_ids[order[offsets[:-1]]], by_document], findings)
 
-    sent = map_chunks(docs, send, _PARCELS).repartitionById(n_buckets, F.col("bucket"))
+    # Where an occurrence goes depends on its block, so a task that is run again must form the same blocks.
+    sent = map_chunks(docs.sortWithinPartitions("doc_id"), send, _PARCELS).repartitionById(n_buckets, F.col("bucket"))
     returned = sent.mapInArrow(compare, _PARCELS).repartitionById(n_buckets, F.col("bucket"))
     return returned.mapInArrow(gather, _FINDINGS)
 
@@ -134,7 +136,8 @@ def _parcels(buckets: np.ndarray, *columns: np.ndarray | None) -> list:
     """One row for each bucket, with its share of each column as an array. Settled cases have no keys."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = run_offsets(buckets[order])
-    lists = (pa.nulls(len(offsets) - 1) if column is None else pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
+    absent = pa.nulls(len(offsets) - 1)
+    lists = (absent if column is None else pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
     return [buckets[order[offsets[:-1]]], *lists]
 
 
