@@ -31,12 +31,12 @@ def by_separator(separators: Sequence[str], options: Mapping, build: Callable[[d
 
     Spark's CSV functions take only literal options, so there is one branch per separator.
     """
-    chosen = F.raise_error(F.format_string("undeclared separator %s", "sep"))
+    chosen = F.when(F.lit(False), None)
     for sep in separators:
         # In an option, a backslash would begin an escape sequence.
         dialect = {**options, "sep": sep.replace("\\", "\\\\")}
         if len(sep) > 1:
             # Spark would leave a value that ends in part of the separator unquoted, and so ambiguous.
             dialect["quoteAll"] = True
-        chosen = F.when(F.col("sep") == sep, build(dialect)).otherwise(chosen)
-    return chosen
+        chosen = chosen.when(F.col("sep") == sep, build(dialect))
+    return chosen.otherwise(F.raise_error(F.format_string("undeclared separator %s", "sep")))

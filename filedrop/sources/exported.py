@@ -153,11 +153,12 @@ def _parquet_records(files: DataFrame, trees: Trees, schema: StructType, carry:
         return files.join(small_table(spark, chosen, "tree STRING, path STRING, _uri STRING"), ["tree", "path"])
 
     if scanned:
-        owners = described(scanned).selectExpr(*carry, "regexp_replace(_uri, '^file://', 'file:') AS _uri")
+        owners = described(scanned).selectExpr(*carry, "regexp_replace(_uri, '^file://', 'file:') _uri", "true _known")
         records = spark.read.schema(schema).parquet(*{literally(uri) for _, _, uri in scanned})
         decoded = "url_decode(replace(replace(_metadata.file_path, '+', '%2B'), 'file:///', 'file:/'))"
-        owned = look_up(records.selectExpr("struct(*) AS _record", f"{decoded} AS _uri"), keep_table(owners), ["_uri"])
-        yield owned.select(*carry, "_record.*")
+        records = records.selectExpr("struct(*) AS _record", f"{decoded} AS _uri")
+        owned = look_up(records, keep_table(owners), ["_uri"], "left")
+        yield owned.where("nvl(_known, raise_error(concat('unexpected file ', _uri)))").select(*carry, "_record.*")
     if others:
         yield _parquet_by_arrow(described(others), trees, schema, carry, range_bytes)
 
