@@ -17,6 +17,7 @@ from filedrop.functions.sql import sql_text
 from filedrop.llm.frames import broadcast_if_small, columns_except, store, store_result
 from filedrop.llm.license_texts import PROPRIETARY, TEMPLATES
 from filedrop.operators.skew import look_up
+from filedrop.session import task_count
 
 # What SPDX calls a licence that could not be determined.
 UNRECOGNISED = "NOASSERTION"
@@ -109,20 +110,28 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 def _judge(scanned: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` for each distinct list of notices that matches a template."""
-    notices = scanned.where("size(notices) > 0").select("notices_id", "notices").distinct()
-    notices = notices.selectExpr("notices_id", "posexplode(array_distinct(notices)) AS (notice, text)")
-    terms = look_up(_term_counts(notices, "notices_id", "notice"), broadcast_if_small(weights), ["term"], "left")
-    terms = terms.withColumn("tf_idf", F.expr("tf * coalesce(idf, 1)"))
-    norms = terms.groupBy("notices_id", "notice").agg(F.expr("sqrt(sum(tf_idf * tf_idf)) AS norm"))
-    products = (
-        terms.selectExpr("notices_id", "notice", "tf_idf", "inline(postings)")
-        .groupBy("notices_id", "notice", "template", "license")
-        .agg(F.expr("sum(tf_idf * weight) AS product"))
-    )
-    cosines = products.join(norms, ["notices_id", "notice"]).selectExpr("*", "round(product / norm, 6) AS similarity")
-    best = F.expr(f"min(struct(license = '{PROPRIETARY}', -similarity, license, similarity)) AS best")
-    matched = cosines.where(F.col("similarity") >= min_similarity).groupBy("notices_id").agg(best)
-    return matched.select("notices_id", "best.license", "best.similarity")
+    notices = scanned.selectExpr("notices_id", "explode(notices) AS text").withColumn("notice", F.md5("text"))
+    cosines = _cosines(notices.select("notice", "text").distinct(), weights)
+    close = cosines.where(F.col("similarity") >= min_similarity)
+    rank = f"struct(license = '{PROPRIETARY}' AS is_bare, -similarity AS distance, license, similarity)"
+    verdicts = store(close.groupBy("notice").agg(F.expr(f"min({rank}) AS best")))
+    matched = look_up(notices.drop("text"), broadcast_if_small(verdicts), ["notice"])
+    best = matched.groupBy("notices_id").agg(F.min("best").alias("best"))
+    return best.select("notices_id", "best.license", "best.similarity")
+
+
+def _cosines(notices: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``notice`` to each template with which it shares a term.
+
+    The texts are dealt out once. Their terms, which are many times larger, then never leave their task.
+    """
+    spark = notices.sparkSession
+    dealt = notices.repartition(max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), "notice")
+    terms = look_up(_term_counts(dealt, "notice"), broadcast_if_small(weights), ["term"], "left")
+    unit = "tf * nvl(idf, 1) / sqrt(sum(pow(tf * nvl(idf, 1), 2)) OVER (PARTITION BY notice))"
+    products = terms.selectExpr("notice", f"{unit} AS own_weight", "postings").selectExpr("*", "inline(postings)")
+    similarity = F.expr("round(sum(own_weight * weight), 6) AS similarity")
+    return products.groupBy("notice", "template", "license").agg(similarity)
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
