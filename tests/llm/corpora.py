@@ -11,7 +11,7 @@ DOCS = "doc_id BIGINT, text STRING"
 # Columns that are named like results or working columns of the operators.
 CLASHING = ("row", "key", "count", "spans", "score", "n_words", "size", "start", "shard", "`odd.name`")
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "Word", "a\x00b c\x00", "猫 😀 é x   \x1c\x85", "﻿1 2"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "word", "Word", "a\x00b c\x00", "猫 😀 e\u0301\u00a0x \u2028 \x1c\x85", "\ufeff1 2"]
 
 
 def sample_dir() -> str:

@@ -78,7 +78,7 @@ def test_given_seeds_start_a_kind_that_has_no_form(table):
 
 def test_redaction_merges_overlaps_and_keeps_all_else(table):
     expected = {
-        "﻿😀 a@b.example﻿ and 10.0.0.1": "﻿😀 <EMAIL>﻿ and <IP>",
+        "\ufeff😀 a@b.example\ufeff and 10.0.0.1": "\ufeff😀 <EMAIL>\ufeff and <IP>",
         "+1 555.010.0.12 x@10.0.0.1.example!": "<PHONE> <EMAIL>!",
         "é x@y.example" * 20_000: "é <EMAIL>" * 20_000,
         **{text: text for text in ODD_TEXTS},
