@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ _SLOT_BITS = 22
 _POOL_IDS = 1 << 24
 _LONGEST_ENTRY = 255
 
-_WORDS_PER_CALL = 2048
-_SPACING_PROBE = "The cat's  12 toys,\tnaïve\r\n\n(Über) 猫 \x0b\x0c- the end. "
+_MARKS = ".,;:!?"
+_IRREGULAR = "\0"
+_PROBE = "The cat's  12 toys,\tnaïve\r\n\n(Über) 猫 \x0b\x0c- McAdam; QUICK: jumps! Why? Unpredictably the end. "
 
 
 def read_tokenizer(path: str) -> bytes:
@@ -36,11 +37,26 @@ def encoder_for(packed: bytes) -> Encoder:
     return Encoder(Tokenizer.from_buffer(zlib.decompress(packed)))
 
 
+class _Spelling(dict):
+    """How the tokenizer's model sees each letter in the middle of a word. Letters are tried as they come."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code_point: int) -> str:
+        word = f"a{chr(code_point)}a"
+        word = self._normalizer.normalize_str(word) if self._normalizer else word
+        pieces = [piece for piece, _ in self._splitter.pre_tokenize_str(word)] if self._splitter else [word]
+        is_regular = len(pieces) == 1 and pieces[0][0] == pieces[0][-1] == "a"
+        return self.setdefault(code_point, pieces[0][1:-1] if is_regular else _IRREGULAR)
+
+
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Most words have
-    been seen before and are looked up by hash, which is several times faster than encoding them.
+    A tokenizer that drops white space is used word by word, if a probe confirms that this
+    changes nothing. Most words have been seen before and are looked up by hash, which is several
+    times faster than encoding them. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -49,35 +65,56 @@ class Encoder:
         self._tokenizer = tokenizer
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._id_type = np.min_scalar_type(self.vocabulary_size)
-        self._by_words = np.array_equal(self._encode([_SPACING_PROBE])[0], self._encode(_SPACING_PROBE.split())[0])
+        self._spelling = _Spelling(tokenizer)
+        self._mark_ids = {mark: self._encode(mark) for mark in _MARKS}
+        added = [token.content.rstrip(_MARKS) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._by_words = self._encode_words(_PROBE.split())[0].tolist() == self._encode(_PROBE) and not any(
+            token.isalpha() or len(token.split()) != 1 for token in added
+        )
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each has. A null text has none."""
-        return self._look_up(Words(texts)) if self._by_words else self._encode(texts.fill_null("").to_pylist())
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
-        ids = [found.ids for call in calls for found in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self._id_type), np.fromiter(map(len, ids), np.int64)
+        if self._by_words:
+            return self._look_up(Words(texts))
+        ids = [np.array(self._encode(text), self._id_type) for text in texts.fill_null("").to_pylist()]
+        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64)
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters go straight to the model. Normalising and splitting them would take thrice as long."""
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            mark = self._mark_ids.get(word[-1], ())
+            stem = word[:-1] if mark else word
+            spelled = stem.translate(self._spelling) if stem.isalpha() and is_normalized("NFKC", stem) else _IRREGULAR
+            if _IRREGULAR in spelled:
+                ids += self._encode(word)
+            else:
+                ids += [token.id for token in tokenize(spelled)]
+                ids += mark
+            ends.append(len(ids))
+        return np.array(ids, self._id_type), np.diff(ends)
 
     def _forget(self) -> None:
-        self._entries = np.zeros(1 << _SLOT_BITS, [("hash", np.uint64), ("start", np.uint32), ("count", np.uint8)])
+        # A slot has a word's hash, and the start of its ids in the pool above one byte for their number.
+        self._slots = np.zeros((1 << _SLOT_BITS, 2), np.int64)
         self._pool, self._used = np.zeros(_POOL_IDS, self._id_type), 0
 
     def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _POOL_IDS:
             self._forget()
-        slots = (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
-        entries = self._entries.take(slots)
-        starts, counts = entries["start"].astype(np.int64), entries["count"].astype(np.int64)
-        missing = np.flatnonzero(entries["hash"] != words.hashes)
-        _, firsts, which = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
+        hashes, numbers = words.hashes.view(np.int64), (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        known, places = self._slots.take(numbers, axis=0).T
+        starts, counts, missing = places >> 8, places & _LONGEST_ENTRY, np.flatnonzero(known != hashes)
+        _, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
-        new_ids, new_counts = self._encode(words.strings(new).to_pylist())
+        new_ids, new_counts = self._encode_words(words.strings(new).to_numpy(zero_copy_only=False).tolist())
         starts[missing], counts[missing] = self._append(new_ids) + offsets_of(new_counts)[which], new_counts[which]
         new = new[new_counts <= _LONGEST_ENTRY]
-        self._entries[slots[new]] = np.rec.fromarrays([words.hashes[new], starts[new], counts[new]], entries.dtype)
+        self._slots[numbers[new]] = np.column_stack([hashes[new], starts[new] << 8 | counts[new]])
         return self._pool.take(ranges(starts, counts)), sum_runs(counts, words.offsets)
 
     def _append(self, ids: np.ndarray) -> int:

@@ -17,7 +17,8 @@ from tests.support import table_rows
 
 
 def token_ids(documents, path):
-    encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in documents.values()], add_special_tokens=False)
+    texts = [text or "" for text in documents.values()]
+    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return {doc_id: [*found.ids, 2] for doc_id, found in zip(documents, encoded)}
 
 
@@ -33,7 +34,7 @@ def sequence_lengths(pieces):
 def test_round_trip(table, name):
     chance, path = random.Random(0), os.path.join(os.environ["TOKENIZER_DIR"], name)
     texts = [" ".join(random_words(chance, length)) for length in [*range(60), 20_000]]
-    rows, documents = with_odd_rows([*texts, "a " * 63, "it's <|endoftext|>ΟΔΟΣ İ ́x", "9" * 600])
+    rows, documents = with_odd_rows([*texts, "a " * 63, "it's <|endoftext|>ΟΔΟΣ İ \u0301x", "9" * 600])
     pieces = pack_by_retrieval(with_clashes(table(DOCS, *rows)), path, 2, window=64, shard_tokens=60_000).collect()
     expected, found = token_ids(documents, path), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -55,6 +56,13 @@ def test_a_full_memory_of_words_changes_no_id(monkeypatch):
         assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_words_with_any_letter_get_the_tokenizers_own_ids():
+    plain, letters = Tokenizer.from_file(queries.tokenizer_path()), filter(str.isalpha, map(chr, range(0x3400)))
+    text = " ".join(f"{letter}x{letter}{letter}{'.' * (ord(letter) % 2)}" for letter in letters)
+    text += " \u1100\u1161 J\u030c"
+    assert tokens.Encoder(plain)(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_scores_are_bm25():
     passages, idf = [[0, 1, 1], [1, 2], [0, 0, 1, 3], [3]], np.array([0.5, 0.2, 2.0, 1.0], np.float32)
     lengths = np.array(list(map(len, passages)))
@@ -71,7 +79,8 @@ def test_windows_hold_one_topic_however_the_input_is_split(table):
     topics = ["cat dog horse sheep goat", "red blue green pink brown", "one two three four five"]
     docs = table(DOCS, *((n, " ".join(["the", *chance.choices(topics[n % 3].split(), k=30)])) for n in range(48)))
     once, again = (
-        sorted(pack_by_retrieval(docs.repartition(n), queries.tokenizer_path(), 2, window=128).collect()) for n in (1, 5)
+        sorted(pack_by_retrieval(split, queries.tokenizer_path(), 2, window=128).collect())
+        for split in (docs.repartition(1), docs.repartition(5))
     )
     assert once == again and len({(piece.sequence_id, piece.doc_id % 3) for piece in once}) == 12
 
