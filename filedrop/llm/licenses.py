@@ -100,7 +100,9 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Per ``term``: its ``idf``, scaled so that the rarest is 1, and its weight in each template's unit vector."""
     rows = (f"({number}, {sql_text(name)}, {sql_text(text)})" for number, (name, text) in enumerate(templates))
-    terms = _term_counts(spark.sql(f"VALUES {', '.join(rows)} AS t(template, license, text)"), "template", "license")
+    texts = spark.sql(f"VALUES {', '.join(rows)} AS t(template, license, text)")
+    # The templates are a parameter, not data, and in one partition they need no shuffle.
+    terms = _term_counts(texts.coalesce(1), "template", "license")
     holders = F.count("*").over(Window.partitionBy("term"))
     weighted = terms.withColumn("idf", F.log1p(len(templates) / holders) / F.log1p(F.lit(len(templates))))
     weight = F.expr("tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))")
