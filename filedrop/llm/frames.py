@@ -34,12 +34,11 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     chosen for, and a tiny file for each of those would cost more than computing them.
     """
     spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    inputs = (leaves.apply(number) for number in range(leaves.size()))
-    input_bytes = sum(leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
-    n_files = max(task_count(spark), input_bytes // INPUT_BYTES_PER_FILE)
+    input_bytes = sum(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    n_files = min(max(task_count(spark), input_bytes // INPUT_BYTES_PER_FILE), 2**31 - 1)
     folder = folder or new_folder(spark, "table")
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        (rows.coalesce(n_files) if input_bytes else rows).write.parquet(folder)
+        rows.coalesce(n_files).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literally(folder))
 
 

@@ -8,13 +8,13 @@ in one row or task, so one of any length is fine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.functions.sql import sql_text
 from filedrop.llm.frames import broadcast_if_small, store, store_result
 from filedrop.llm.json_schema import violations
-from filedrop.operators.running import with_running
+from filedrop.operators import running
 from filedrop.operators.skew import look_up
 
 CALLS = "ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING>>"
@@ -58,8 +58,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
         problems = "concat(array(if(role IS NULL, 'missing_role', NULL)), nvl(faults, array()), nvl(problems, array()))"
         listed = f"sort_array(array_distinct(array_compact({problems}))) AS problems"
         placed = linked.selectExpr("message", "conv_id", "at", "calls", place, listed)
-        counted = with_running(store(placed), ["conv_id"], ["place", "at"], position=(F.sum, F.lit(1)))
-        return counted.select("message", "calls", "problems", "position")
+        return _with_position(store(placed)).select("message", "calls", "problems", "position")
 
     arranged = store_result(messages.sparkSession, arrange)
     texts = messages.drop("tool_calls", "at").dropDuplicates(["message"])
@@ -71,6 +70,18 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
     return whole.selectExpr("conv_id", "position - 1 AS position", "turn", "role", json, "problems")
 
 
+def _with_position(placed: DataFrame) -> DataFrame:
+    """Number each conversation's messages from 1. Only those too long for one task are sorted across tasks."""
+    placed, order = placed.withColumn("chat", F.xxhash64("conv_id")), ["place", "at"]
+    long = broadcast_if_small(store(placed.groupBy("chat").count().where(f"count > {running.STRETCH_ROWS}")))
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    short = placed.join(long, "chat", "anti").withColumn("position", number)
+    if long.isEmpty():
+        return short
+    rest = placed.join(long, "chat", "semi")
+    return short.unionByName(running.with_running(rest, ["conv_id"], order, position=(F.sum, F.lit(1))))
+
+
 def _identified(messages: DataFrame) -> DataFrame:
     """The known columns, with a digest of them as ``message``, and ``at`` to order a conversation by."""
     present = {name.lower() for name in messages.columns}
@@ -83,7 +94,7 @@ def _identified(messages: DataFrame) -> DataFrame:
         f"CAST({calls if 'tool_calls' in present else 'NULL'} AS {CALLS}) AS tool_calls",
         f"string({'tool_call_id' if 'tool_call_id' in present else 'NULL'}) AS tool_call_id",
     )
-    named = known.selectExpr("*", "md5(to_json(struct(*))) AS message")
+    named = known.selectExpr("*", "unhex(md5(to_json(struct(*)))) AS message")
     return named.selectExpr("*", "struct(turn IS NULL AS untimed, turn, message) AS at")
 
 

@@ -58,7 +58,7 @@ def test_arguments_are_checked_against_their_schema(table):
 
 
 def test_calls_follow_what_they_need_and_results_follow_their_calls(table, tools, monkeypatch):
-    monkeypatch.setattr(running, "STRETCH_ROWS", 16)
+    monkeypatch.setattr(running, "STRETCH_ROWS", 64)
     chance, rows, expected = random.Random(0), [], {1: [], 2: []}
     for turn in range(60):
         conv_id, ids = 1 + (turn > 50), [f'c"{turn % 51}é{n}' for n in range(chance.randint(1, 6))]
