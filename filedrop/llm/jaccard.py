@@ -86,7 +86,8 @@ def _shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     counts = store(unique.selectExpr("doc_id", "size(positions) AS n_unique"))
     counted = docs.join(broadcast_if_small(counts), "doc_id", "left").fillna({"n_unique": 0})
     outputs = "n_shingles BIGINT, fingerprint BINARY, shingles ARRAY<BIGINT>"
-    sets = with_measures(counted, partial(_describe_sets, size=size, threshold=threshold), outputs, ["text", "n_unique"])
+    describe = partial(_describe_sets, size=size, threshold=threshold)
+    sets = with_measures(counted, describe, outputs, ["text", "n_unique"])
     return sets.drop("text", "n_unique")
 
 
@@ -137,7 +138,7 @@ def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         look_up(shingles, frequencies, ["shingle"])
         .groupBy("set_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
+        .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle shared"), F.expr("min(count) rarest"))
         .selectExpr("*", f"slice(shared, 1, int(greatest(size(shared) - {least_overlap} + 1, 0))) AS prefix")
         .where("size(prefix) > 0")
         .selectExpr("*", "xxhash64(size, prefix) AS group", "size(shared) AS n_shared")
@@ -153,19 +154,21 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     labels = broadcast_if_small(roots)
     labelled = look_up(members, labels.toDF("set_id", "root"), ["set_id"], "left")
     labelled = look_up(labelled, labels.toDF("family", "hub_root"), ["family"], "left").selectExpr(
-        "set_id", "family", "weight", "block AS first_block", "coalesce(root, set_id) AS label",
+        "set_id",
+        "family",
+        "weight",
+        "block AS first_block",
+        "coalesce(root, set_id) AS label",
         "coalesce(root, set_id) = coalesce(hub_root, family) AS at_hub",
     )
-    # Sets that missed their hub get blocks of their own, so that the others' blocks need not meet again.
-    placed = _in_blocks(labelled, ["family", "at_hub"]).join(sets.drop("shared"), "set_id")
-    second = _compare(_open_tiles(placed, threshold), sets, threshold)
+    second = _compare(_open_tiles(labelled.join(sets.drop("shared"), "set_id"), threshold), sets, threshold)
     return roots.toDF("node", "other").union(second)
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """Each set's ``family``: of all sets whose prefix meets its own, the one with the least of its own."""
+    """Each set's ``family``: of all sets whose prefix meets its own, the one with the fewest rare shingles."""
     groups = sets.groupBy("group").agg(
-        F.first("prefix").alias("prefix"), F.expr("min(struct(1 - n_shared / size, set_id)) AS hub")
+        F.first("prefix").alias("prefix"), F.expr("min(struct(1 - n_shared / size, -rarest, set_id)) AS hub")
     )
     postings = store(groups.selectExpr("group", "hub", "explode(prefix) AS shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("hub").alias("hub"))
@@ -182,17 +185,36 @@ def _in_blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return look_up(members, broadcast_if_small(heavy), keys, "left").withColumn("block", block).drop("n_blocks")
 
 
-def _open_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
+def _has_room(room: str, sizes: str, threshold: Fraction) -> str:
+    """SQL for whether ``room`` shingles are enough overlap for two sets whose sizes add up to ``sizes``."""
+    return f"{room} * {threshold.numerator + threshold.denominator} >= ({sizes}) * {threshold.numerator}"
+
+
+def _open_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows ``(tile, set_id)`` that bring together all sets which may be similar and are not yet joined.
 
-    Blocks meet at a prefix shingle unless all their sets with it have met or are joined already, or
-    too few shingles follow it (``room``) for the overlap that their sizes call for.
+    A set is listed under each shingle of its prefix that enough others follow (``room``) for a link.
+    A list is settled if all its sets have met or are joined already. Any other short list is one
+    tile, which equal lists share.
     """
-    postings = store(
-        placed.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
-            "shingle", "block", "first_block", "set_id", "label", "size", "bigint(n_shared - place) AS room"
-        )
+    postings = sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
+    postings = store(postings.selectExpr("* EXCEPT (n_shared, place)", "bigint(n_shared - place) AS room"))
+    smallest = postings.groupBy("shingle").agg(F.min("size").alias("smallest"))
+    postings = store(look_up(postings, smallest, ["shingle"]).where(_has_room("room", "size + smallest", threshold)))
+    lists = postings.groupBy("shingle").agg(
+        F.expr("min(label) < max(label) AND min(first_block) < max(first_block) AS is_open"),
+        F.expr("if(sum(weight) <= 2, bit_xor(xxhash64(set_id)), NULL) AS tile"),
     )
+    listed = store(look_up(postings, lists.where("is_open"), ["shingle"]))
+    tiles, crowded = listed.where("tile IS NOT NULL").select("tile", "set_id"), listed.where("tile IS NULL")
+    return tiles if crowded.count() == 0 else tiles.union(_tiles_of_blocks(crowded.drop("tile"), threshold))
+
+
+def _tiles_of_blocks(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tiles for long lists: pairs of blocks, unless what they have on a list has met, is joined or lacks room."""
+    # Sets that missed their hub get blocks of their own, so that the others' blocks need not meet again.
+    blocks = _in_blocks(postings.select("set_id", "family", "at_hub", "weight").distinct(), ["family", "at_hub"])
+    postings = store(postings.join(blocks.select("set_id", "block"), "set_id"))
     sides = store(
         postings.groupBy("shingle", "block").agg(
             F.expr("""struct(
@@ -205,10 +227,10 @@ def _open_tiles(placed: DataFrame, threshold: Fraction) -> DataFrame:
     # Of two blocks that must meet, one is not wholly in the class that leads at the shingle.
     leaders = sides.groupBy("shingle").agg(F.expr("max(side).label AS leader"))
     outsiders = look_up(sides, leaders, ["shingle"]).where("(side.label = leader) IS NOT TRUE")
-    meetings = look_up(outsiders, sides.toDF("shingle", "other_block", "other"), ["shingle"]).where(
-        f"""(side.label = other.label OR side.first_block = other.first_block) IS NOT TRUE
-        AND least(side.room, other.room) * {threshold.numerator + threshold.denominator}
-            >= (side.size + other.size) * {threshold.numerator}"""
+    meetings = (
+        look_up(outsiders, sides.toDF("shingle", "other_block", "other"), ["shingle"])
+        .where("(side.label = other.label OR side.first_block = other.first_block) IS NOT TRUE")
+        .where(_has_room("least(side.room, other.room)", "side.size + other.size", threshold))
     )
     tiles = meetings.selectExpr(
         "shingle",
