@@ -24,7 +24,11 @@ BROADCAST_BYTES = 32 << 20
 # A stored table gets a file per core, or one for this many bytes of its inputs if that makes more.
 INPUT_BYTES_PER_FILE = 32 << 20
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+}
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -37,7 +41,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     input_bytes = sum(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
     n_files = min(max(task_count(spark), input_bytes // INPUT_BYTES_PER_FILE), 2**31 - 1)
     folder = folder or new_folder(spark, "table")
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _WHILE_STORING):
         rows.coalesce(n_files).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literally(folder))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filedrop.llm.frames import arrow_schema, as_batch, chunks, distinct_documents, map_chunks, store
 from filedrop.llm.repeats import run_offsets
-from filedrop.llm.tokens import encoder_for, read_tokenizer
+from filedrop.llm.tokens import lent_encoder, read_tokenizer
 from filedrop.llm.words import offsets_of, ranges
 from filedrop.session import task_count
 
@@ -65,7 +65,8 @@ def pack_by_retrieval(
     if min(window, shard_tokens, query_terms) < 1 or end_id < 0:
         raise ValueError("sizes must be positive, and end_id must not be negative")
     spark, tokenizer = docs.sparkSession, read_tokenizer(tokenizer_path)
-    n_ids = max(encoder_for(tokenizer).vocabulary_size, end_id + 1)
+    with lent_encoder(tokenizer) as encoder:
+        n_ids = max(encoder.vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(n_ids)
     texts = distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     passages = store(_passages(texts, tokenizer, end_id, window, id_type))
@@ -89,15 +90,16 @@ def pack_by_retrieval(
 
 
 def _passages(docs: DataFrame, tokenizer: bytes, end_id: int, window: int, id_type: np.dtype) -> DataFrame:
+    def cut(doc_ids: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> list:
+        ids, n_passages = np.insert(ids.astype(id_type), counts.cumsum(), end_id), counts // window + 1
+        starts, totals = ranges(0, n_passages) * window, np.repeat(counts + 1, n_passages)
+        lengths = np.minimum(totals - starts, window)
+        return [np.repeat(doc_ids, n_passages), starts, lengths, totals, _as_binary(ids, lengths)]
+
     def tokenise(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in parts:
-            ids, counts = encoder_for(tokenizer)(chunk["text"])
-            ids, totals = np.insert(ids.astype(id_type), counts.cumsum(), end_id), counts + 1
-            n_passages = (totals + window - 1) // window
-            doc_ids, totals = np.repeat(chunk["doc_id"].to_numpy(), n_passages), np.repeat(totals, n_passages)
-            starts = ranges(0, n_passages) * window
-            lengths = np.minimum(totals - starts, window)
-            yield [doc_ids, starts, lengths, totals, _as_binary(ids, lengths)]
+        with lent_encoder(tokenizer) as encoder:
+            for chunk in parts:
+                yield cut(chunk["doc_id"].to_numpy(), *encoder(chunk["text"]))
 
     return map_chunks(docs, tokenise, _PASSAGES)
 

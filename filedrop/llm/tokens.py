@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
+from threading import Timer
 from unicodedata import is_normalized
 
 import numpy as np
@@ -19,6 +21,10 @@ _SLOT_BITS = 22
 _POOL_IDS = 1 << 24
 _LONGEST_ENTRY = 255
 
+# An encoder that no task asks for within this time gives its memory back.
+_IDLE_SECONDS = 3
+_releases: list[Timer] = []
+
 _MARKS = ".,;:!?"
 _IRREGULAR = "\0"
 _PROBE = "The cat's  12 toys,\tnaïve\r\n\n(Über) 猫 \x0b\x0c- McAdam; QUICK: jumps! Why? Unpredictably the end. "
@@ -29,11 +35,21 @@ def read_tokenizer(path: str) -> bytes:
     return zlib.compress(Path(path).read_bytes(), 1)
 
 
+@contextmanager
+def lent_encoder(packed: bytes) -> Iterator[Encoder]:
+    """The worker's encoder. It keeps what it has learnt for the next task, but not for unrelated jobs."""
+    while _releases:
+        _releases.pop().cancel()
+    try:
+        yield _encoder_for(packed)
+    finally:
+        _releases.append(release := Timer(_IDLE_SECONDS, _encoder_for.cache_clear))
+        release.daemon = True
+        release.start()
+
+
 @lru_cache(maxsize=1)
-def encoder_for(packed: bytes) -> Encoder:
-    """The worker's encoder, which keeps what it has learnt from task to task."""
-    # Spark gives every core a task already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _encoder_for(packed: bytes) -> Encoder:
     return Encoder(Tokenizer.from_buffer(zlib.decompress(packed)))
 
 
