@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -131,6 +132,13 @@ def with_measures(
     return docs.select(*columns_except(docs, *schema.names), F.inline(F.array(measured)))
 
 
+def release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_chunks(
     docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], outputs: str
 ) -> DataFrame:
@@ -139,7 +147,9 @@ def map_chunks(
     schema = arrow_schema(outputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for columns in work(batch[part] for batch in batches for part in chunks(batch["text"])):
             yield as_batch(columns, schema)
+        release_freed_memory()
 
     return docs.mapInArrow(run, parse_schema(outputs))

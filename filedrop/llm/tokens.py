@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from filedrop.llm.words import Words, offsets_of, ranges, sum_runs
 
 # A worker remembers the ids of about 2 ** _SLOT_BITS words, and starts afresh at _POOL_IDS ids.
-_SLOT_BITS = 22
-_POOL_IDS = 1 << 24
+_SLOT_BITS = 21
+_POOL_IDS = 1 << 23
 _LONGEST_ENTRY = 255
 
 # An encoder that no task asks for within this time gives its memory back.
