@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from filedrop.functions.sql import sql_name
-from filedrop.scratch import literally, new_folder, ship_package, workspace
+from filedrop.scratch import execute, literally, new_folder, ship_package, workspace
 from filedrop.session import parse_schema, session_settings, task_count
 
 # Texts reach numpy in chunks of about this size, so that its temporary arrays stay small.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 # A table is broadcast only if all its rows, written as JSON, are measured to be smaller than this.
 BROADCAST_BYTES = 32 << 20
@@ -51,7 +51,16 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     """Store what ``compute`` returns, and remove the steps that it stored on the way."""
     folder = new_folder(spark, "table")
     with workspace(spark):
-        return store(compute(), folder)
+        result = store(compute(), folder)
+    _shrink_executor_heaps(spark)
+    return result
+
+
+def _shrink_executor_heaps(spark: SparkSession) -> None:
+    """A JVM keeps the heap that joins have grown until a full collection, but Python workers need the room next."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        cores = spark.sparkContext.defaultParallelism
+        execute(spark.range(cores, numPartitions=cores).selectExpr("java_method('java.lang.System', 'gc')"))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
