@@ -73,8 +73,8 @@ def in_lanes(
     """Spread rows evenly over tasks, within the connection limits of the trees in the columns ``on``.
 
     Rows that are equal in the columns ``by`` stay together. Without ``by``, rows go by their number
-    in a column ``lane``, or else by all their plain values, so even one path asked for a million
-    times is shared out.
+    in a column ``lane``. Those without one go by all their plain values, so even one path asked
+    for a million times is shared out.
 
     A task opens one connection per tree, so a tree that allows k connections gets rows in k
     tasks only. Different trees start at different tasks, and so do pairs of trees, as far as they can.
@@ -82,7 +82,9 @@ def in_lanes(
     tasks, limits = task_count(rows.sparkSession), trees.connection_limits
     tasks = tasks if max_tasks is None else max(min(tasks, max_tasks), 1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, NumericType))]
-    lane = f"{_hash(on)} + lane" if by is None and "lane" in plain else _hash([*on, *(by or plain)])
+    lane = _hash([*on, *(by or plain)])
+    if by is None and "lane" in plain:
+        lane = f"coalesce({_hash(on)} + lane, {lane})"
     if limits:
         lane = f"pmod({lane}, least({tasks}, {', '.join(_look_up(limits, column) for column in on)}))"
         if len(on) == 1:

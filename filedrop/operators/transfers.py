@@ -18,18 +18,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedrop.functions.paths import clean_path
+from filedrop.functions.sql import sql_name
 from filedrop.operators.conflicts import contested_places, flag_places
 from filedrop.operators.copying import BOTH_SIDES, PLANNED, ROUTE, consume_sources, run_copies
 from filedrop.operators.receipts import DONE, FAILED, MISSING, OUTCOME, REJECTED, check, failure
 from filedrop.operators.removal import require_working_trees
 from filedrop.operators.tasks import Connections, in_lanes, map_files, with_defaults
+from filedrop.session import task_count
 from filedrop.state import Journal
 from filedrop.trees import STORE, Trees
 
+# For each task, this many of a manifest's largest files are placed by size, which bounds their broadcast.
+DEALT_FILES_PER_TASK = 16
+
 
 def move_files(
     manifest: DataFrame, trees: Trees, *, journal: Journal | None = None, on_error: str = "raise"
@@ -91,7 +96,23 @@ def _plan_and_copy(manifest: DataFrame, trees: Trees, journal: Journal, on_error
     limited_sides = named if named and STORE not in trees.connection_limits else BOTH_SIDES
     copies = with_defaults(manifest, src_tree=STORE, dest_tree=STORE)
     plan = journal.once("plan", lambda: plan_transfers(copies, trees, limited_sides))
-    return run_copies(check(plan, on_error, REJECTED), trees, journal, limited_sides, hold)
+    dealt = _with_lanes_by_size(check(plan, on_error, REJECTED), limited_sides)
+    receipts = run_copies(dealt, trees, journal, limited_sides, hold)
+    return receipts if dealt is plan else receipts.drop("lane")
+
+
+def _with_lanes_by_size(plan: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Deal the largest files of a stored plan to lanes in turn, unless it has lanes already.
+
+    A hash evens out the many small files, but would leave one connection with several of the largest.
+    """
+    if "lane" in map(str.lower, plan.columns):
+        return plan
+    order, n_dealt = [F.desc("bytes"), *ROUTE], DEALT_FILES_PER_TASK * task_count(plan.sparkSession)
+    largest = plan.where("status IS NULL").select(*ROUTE, "bytes").orderBy(*order).limit(n_dealt)
+    lane = F.row_number().over(Window.partitionBy(*sides).orderBy(*order))
+    lanes = largest.dropDuplicates(list(ROUTE)).select(*ROUTE, lane.alias("lane"))
+    return plan.join(F.broadcast(lanes), list(ROUTE), "left").select(*map(sql_name, plan.columns), "lane")
 
 
 def plan_transfers(

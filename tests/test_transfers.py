@@ -4,12 +4,14 @@ import os
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filedrop import STORE, Journal, RunPaused, Tree, copy_files, deliver_files, move_files, rotate_files
 from filedrop.operators import copying
+from filedrop.session import TASKS_SETTING, session_settings
 from tests.support import StopsBefore, Stopped, files_in, fill, tuples
 
 MOVES = "src STRING, dest STRING"
@@ -164,3 +166,16 @@ def test_a_stopped_rotation_resumes_where_it_was(spark, table, trees, tmp_path,
         Path(trees[STORE].root, f"log.{n + 1}").rename(Path(trees[STORE].root, f"log.{n}"))
     assert set(statuses(rotate_files(manifest, trees, journal=Journal(spark, str(tmp_path)))).values()) == {"done"}
     assert files_in(trees[STORE]) == {f"log.{n + 1}": str(n).encode() for n in range(4)}
+
+
+def test_the_largest_files_are_shared_evenly_among_connections(spark, table, trees):
+    files = {f"large{n}": bytes(50_000 + n) for n in range(12)} | {f"small{n}": b"x" for n in range(200)}
+    fill(trees["1"], files)
+    trees, journal = trees.with_tree("1", Tree(trees["1"].uri, 4)), Journal(spark)
+    manifest = table("src_tree STRING, src STRING, dest STRING", *(("1", name, name) for name in files))
+    with session_settings(spark, {TASKS_SETTING: "8"}):
+        receipts = copy_files(manifest, trees, journal=journal)
+    assert files_in(trees[STORE]) == files and receipts.count() == len(files) and "lane" not in receipts.columns
+    tasks = Path(journal.tree.root, "progress").iterdir()
+    sizes = [pq.read_table(task)["confirmed_bytes"].to_numpy() for task in tasks]
+    assert [(copied > 1).sum() for copied in sizes] == [3, 3, 3, 3] and max(map(len, sizes)) < 75
