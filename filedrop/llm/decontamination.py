@@ -2,7 +2,8 @@
 
 Windows of the corpus that are as long as an item are embedded by random walks and hashed, as are
 the items (see ``edit_hashing``). Where a window and an item share a bucket, the exact edit distance
-decides. The benchmark travels to the corpus in blocks of bounded size, so no text is shuffled.
+decides. The benchmark travels to the corpus in blocks of bounded size, so no text is shuffled. Each
+block is released before the next is sent, so memory does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -57,7 +58,11 @@ def find_benchmark_items(
     def search_block(number: int) -> DataFrame:
         block = items.where(f"text <> '' AND pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, edit_rate, recall, min_words))
-        return map_chunks(texts, partial(_search, index), _MATCHES)
+        matches = map_chunks(texts, partial(_search, index), _MATCHES)
+        if number < n_blocks - 1:
+            matches = store(matches)
+            index.destroy()
+        return matches
 
     return reduce(DataFrame.union, map(search_block, range(n_blocks)))
 

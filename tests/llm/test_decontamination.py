@@ -77,3 +77,19 @@ def test_query_finds_every_verbatim_item_and_only_close_ones(spark):
             assert row.distance == distance <= 0.15 * len(items[row.item_id])
         else:
             assert not any(f" {' '.join(item)} " in f" {' '.join(documents[row.doc_id])} " for item in items.values())
+
+
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, table, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def send_alone(index):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(index))
+        return sent[-1]
+
+    chance = random.Random(0)
+    rows = [(number, " ".join(random_words(chance, 20))) for number in range(9)]
+    monkeypatch.setattr(spark.sparkContext, "broadcast", send_alone)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1200)
+    found = find_benchmark_items(table(DOCS, *rows), table("item_id BIGINT, text STRING", *rows)).collect()
+    assert len(sent) > 2 and sorted((row.doc_id, row.item_id) for row in found) == [(n, n) for n, _ in rows]
