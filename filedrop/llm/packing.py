@@ -1,17 +1,16 @@
 """Pack tokenised documents into training sequences, so that related ones share a context window.
 
-Documents are tokenised once and cut into *passages* of at most one window. Spark counts the
-passages that hold each token, and deals them out to shards of bounded size. Each shard builds a
-BM25 inverted index with these corpus-wide statistics. A seed passage queries it, and its best unused
-neighbours fill its window. The neighbour that overflows is cut, and its rest seeds the next
-window, so only the last sequence of a shard needs padding.
+Documents are tokenised once and cut into *passages* of at most one window. Seeds travel in blocks
+to every shard of the unused passages. Each shard scores them in a BM25 inverted index with
+corpus-wide statistics, and the shards' rankings are merged. A seed's best unused neighbours in the
+whole corpus then fill its window. If earlier seeds took too much of its ranking, it asks again with
+the next block. The neighbour that overflows is cut and its rest stays unused, so only the last
+sequence needs padding. The search is exact, so its time grows with the square of the corpus.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +18,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedrop.llm.frames import arrow_schema, as_batch, chunks, distinct_documents, map_chunks, store
+from filedrop.llm.frames import (
+    arrow_schema,
+    as_batch,
+    broadcast_if_small,
+    chunks,
+    distinct_documents,
+    map_chunks,
+    release_freed_memory,
+    store,
+)
 from filedrop.llm.repeats import run_offsets
 from filedrop.llm.tokens import lent_encoder, read_tokenizer
 from filedrop.llm.words import offsets_of, ranges
+from filedrop.scratch import literally, new_folder, workspace
 from filedrop.session import task_count
 
 # The usual BM25 constants: how fast a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
 
-_SHARDS_PER_TASK = 4
+# The rankings of one block of seeds have this many places in all. They deepen when seeds compete.
+BLOCK_PLACES = 1 << 21
+LEAST_DEPTH = 512
+
+_SEEDS_AT_ONCE = 128
+_SHARD_PASSAGES = 1 << 13
+# A place in a ranking is a score's 32 bits above this less the passage's number. An empty place is 0.
+_NUMBERS = (1 << 32) - 1
+
 _PASSAGES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _PIECES = f"{_PASSAGES}, sequence_id BIGINT, offset BIGINT"
+# A piece is the first ``taken`` of the last ``rest`` tokens of a passage.
+_PLACED = "number BIGINT, rest BIGINT, taken BIGINT, sequence_id BIGINT, offset BIGINT"
+_KEY = ["doc_id", "start"]
 
 
 class Statistics(NamedTuple):
@@ -52,8 +72,9 @@ def pack_by_retrieval(
     """Pack every token of every document into sequences of at most ``window`` tokens.
 
     A document's tokens are its ids by the ``tokenizers`` file, without special tokens, and then
-    ``end_id``. Tokens are also the terms of retrieval; a query is the seed's ``query_terms``
-    weightiest. Neighbours are sought in shards of about ``shard_tokens`` tokens.
+    ``end_id``. Tokens are also the terms of retrieval; a query is the seed's ``query_terms`` weightiest.
+    The rest of a cut passage asks and answers as the whole passage does. A task indexes about
+    ``shard_tokens`` tokens at a time, which does not change the result.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within the document, ``doc_tokens``,
     ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and the ``offset`` there. Ties go to the
@@ -64,29 +85,15 @@ def pack_by_retrieval(
     """
     if min(window, shard_tokens, query_terms) < 1 or end_id < 0:
         raise ValueError("sizes must be positive, and end_id must not be negative")
-    spark, tokenizer = docs.sparkSession, read_tokenizer(tokenizer_path)
+    tokenizer = read_tokenizer(tokenizer_path)
     with lent_encoder(tokenizer) as encoder:
         n_ids = max(encoder.vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(n_ids)
     texts = distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     passages = store(_passages(texts, tokenizer, end_id, window, id_type))
-    statistics, schema = _statistics(passages, n_ids, id_type), arrow_schema(_PIECES)
-    n_shards = max(math.ceil(statistics.n_tokens / shard_tokens), 1)
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        doc_ids, starts, lengths, totals = (shard[name].to_numpy() for name in schema.names[:4])
-        ids = _ids_of(shard["ids"].combine_chunks(), id_type)
-        index = InvertedIndex(ids, lengths, lengths < window, statistics, query_terms)
-        sequences, offsets, rows, skipped, taken = np.array(list(_fill_windows(index, lengths, window))).T
-        packed = _as_binary(ids[ranges(offsets_of(lengths)[rows] + skipped, taken)].astype("<u4"), taken)
-        sequence_ids = sequences * n_shards + shard["shard"][0].as_py()
-        pieces = [doc_ids[rows], starts[rows] + skipped, taken, totals[rows], packed, sequence_ids, offsets]
-        return pa.Table.from_batches([as_batch(pieces, schema)])
-
-    sharded = passages.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards)))
-    n_tasks = max(min(task_count(spark), n_shards), n_shards // _SHARDS_PER_TASK)
-    return sharded.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    search = _Search(passages, _statistics(passages, n_ids, id_type), id_type, shard_tokens, query_terms)
+    numbered = _numbered(passages)
+    return _pieces(passages, _place(numbered, search, window).join(numbered, "number"), id_type)
 
 
 def _passages(docs: DataFrame, tokenizer: bytes, end_id: int, window: int, id_type: np.dtype) -> DataFrame:
@@ -140,48 +147,188 @@ def _statistics(passages: DataFrame, n_ids: int, id_type: np.dtype) -> Statistic
     return Statistics(idf.astype(np.float32), n_tokens / max(n_passages, 1), n_tokens)
 
 
+def _numbered(passages: DataFrame) -> DataFrame:
+    """Each passage's key and ``length``, with its ``number`` in the order of keys."""
+    rows = passages.select(*_KEY, "length").orderBy(*_KEY).rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    numbered = rows.toDF("doc_id BIGINT, start BIGINT, length BIGINT, number BIGINT")
+    return store(numbered.coalesce(task_count(passages.sparkSession)))
+
+
 class InvertedIndex:
-    """BM25 postings of the ``indexed`` passages of one shard."""
-
-    def __init__(
-        self, ids: np.ndarray, lengths: np.ndarray, indexed: np.ndarray, statistics: Statistics, query_terms: int
-    ):
-        self._ids, self._offsets, self._query_terms = ids, offsets_of(lengths), query_terms
-        terms, self._holders, counts = _postings(ids[np.repeat(indexed, lengths)], lengths * indexed)
-        damping = (K1 * (1 - B + B * lengths / statistics.mean_length)).astype(np.float32)
-        counts = counts.astype(np.float32)
-        self._weights = statistics.idf[terms] * counts * (K1 + 1) / (counts + damping[self._holders])
-        self._firsts = np.searchsorted(terms, np.arange(len(statistics.idf) + 1, dtype=terms.dtype))
-        self._n_holders = np.diff(self._firsts)
-        # A term that only the seed holds would find nothing.
-        self._worth = statistics.idf * (self._n_holders > 1)
-
-    def scores(self, seed: int) -> np.ndarray:
-        """How well each passage answers a query of the seed's weightiest terms."""
-        ids = self._ids[self._offsets[seed] : self._offsets[seed + 1]]
-        terms, counts = np.unique(ids.astype(np.int32), return_counts=True)
-        query = terms[np.argsort(-self._worth[terms] * counts / (counts + K1), kind="stable")[: self._query_terms]]
-        postings = ranges(self._firsts[query], self._n_holders[query])
-        return np.bincount(self._holders[postings], self._weights[postings], len(self._offsets) - 1)
-
-
-def _fill_windows(index: InvertedIndex, lengths: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield for each piece its sequence, its offset there, its passage, its start in that, and its length."""
-    unused, sizes = np.ones(len(lengths), np.bool_), lengths.tolist()
-    passage, start = 0, 0
-    for sequence in count():
-        if not start and not unused[passage := unused.argmax()]:
-            return
-        offset, scores = 0, None
-        while True:
-            length = min(sizes[passage] - start, window - offset)
-            yield sequence, offset, passage, start, length
-            unused[passage] = False
-            offset, start = offset + length, (start + length) % sizes[passage]
-            if offset == window:
-                break
-            if scores is None:
-                scores = np.where(unused, index.scores(passage), -1)
-            scores[passage] = -1
-            if not unused[passage := scores.argmax()]:
-                return
+    """BM25 postings of the passages of one shard. Those of common terms are the rows of a matrix."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, statistics: Statistics):
+        terms, holders, counts = _postings(ids, lengths)
+        damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+        weights = statistics.idf[terms] * counts * (K1 + 1) / (counts + damping[holders])
+        # On this grid sums are exact, so a score does not depend on which terms are common in the shard.
+        weights = np.rint(weights * 2.0**32) / 2.0**32
+        n_holders = np.bincount(terms, minlength=len(statistics.idf))
+        self._is_common = 10 * n_holders > len(lengths)
+        self._rows, common = self._is_common.cumsum() - 1, self._is_common[terms]
+        self._matrix = np.zeros((self._is_common.sum(), len(lengths)))
+        self._matrix[self._rows[terms[common]], holders[common]] = weights[common]
+        self._holders, self._weights = holders[~common].astype(np.intp), weights[~common]
+        self._n_holders = n_holders * ~self._is_common
+        self._firsts = offsets_of(self._n_holders)
+
+    def scores(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """For each query of distinct terms, how well each passage answers it."""
+        terms, askers = np.concatenate(queries), np.repeat(np.arange(len(queries)), list(map(len, queries)))
+        asked, common = np.zeros((len(queries), len(self._matrix))), self._is_common[terms]
+        asked[askers[common], self._rows[terms[common]]] = 1
+        scores = asked @ self._matrix
+        for row, query in zip(scores, queries):
+            postings = ranges(self._firsts.take(query), self._n_holders.take(query))
+            row += np.bincount(self._holders.take(postings), self._weights.take(postings), len(row))
+        return scores
+
+
+class _Search(NamedTuple):
+    """Exact BM25 retrieval from stored passages."""
+
+    passages: DataFrame
+    statistics: Statistics
+    id_type: np.dtype
+    shard_tokens: int
+    query_terms: int
+
+    def queries(self, seeds: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The numbers and the terms of a block of seeds, the rests of cut passages first."""
+        found = self.passages.join(F.broadcast(seeds), _KEY).select("is_whole", "number", "ids").toArrow()
+        found = found.sort_by([("is_whole", "ascending"), ("number", "ascending")])
+        passages = (np.frombuffer(ids, self.id_type) for ids in found["ids"].to_pylist())
+        return found["number"].to_numpy(), list(map(self._weightiest, passages))
+
+    def _weightiest(self, ids: np.ndarray) -> np.ndarray:
+        terms, counts = np.unique(ids, return_counts=True)
+        worth = self.statistics.idf[terms] * counts / (counts + K1)
+        return terms[np.argsort(-worth, kind="stable")[: self.query_terms]]
+
+    def rankings(self, queries: list[np.ndarray], unused: DataFrame, depth: int) -> np.ndarray:
+        """For each query, the numbers of the ``depth`` best of all unused passages, the best first."""
+        passages, statistics, id_type, shard_tokens = self[:4]
+        spark, firsts = passages.sparkSession, range(0, len(queries), _SEEDS_AT_ONCE)
+        sent = spark.sparkContext.broadcast([queries[first : first + _SEEDS_AT_ONCE] for first in firsts])
+
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = [np.zeros((len(group), depth), np.uint64) for group in sent.value]
+            for shard in _shards(batches, shard_tokens):
+                index = InvertedIndex(_ids_of(shard["ids"], id_type), shard["length"].to_numpy(), statistics)
+                numbers = (_NUMBERS - shard["number"].to_numpy()).astype(np.uint64)
+                for kept, group in zip(best, sent.value):
+                    scores = index.scores(group).astype(np.float32).view(np.uint32).astype(np.uint64)
+                    kept[:] = _best_places([kept, scores << 32 | numbers], depth)
+            for number, kept in enumerate(best):
+                yield pa.record_batch({"seeds": [number], "places": [kept.tobytes()]})
+            release_freed_memory()
+
+        def merge(found: pa.Table) -> pa.Table:
+            parts = [np.frombuffer(part, np.uint64).reshape(-1, depth) for part in found["places"].to_pylist()]
+            return pa.table({"seeds": found["seeds"][:1], "places": [np.sort(_best_places(parts, depth)).tobytes()]})
+
+        pool = passages.join(broadcast_if_small(unused.select(*_KEY, "number")), _KEY)
+        schema = "seeds BIGINT, places BINARY"
+        ranked = pool.select("number", "length", "ids").coalesce(task_count(spark)).mapInArrow(rank, schema)
+        merged = store(ranked.groupBy("seeds").applyInArrow(merge, schema)).toArrow().sort_by("seeds")
+        sent.destroy()
+        places = _ids_of(merged["places"], np.uint64).reshape(-1, depth)[:, ::-1]
+        return _NUMBERS - (places & _NUMBERS).astype(np.int64)
+
+
+def _best_places(parts: Sequence[np.ndarray], depth: int) -> np.ndarray:
+    return np.partition(np.hstack(parts), -depth)[:, -depth:]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
+    """All of a task's passages, in runs that are small enough to index."""
+    held, size = [], 0
+    for batch in batches:
+        # Tiny passages count for more, since each takes a column of scores.
+        sizes = np.maximum(batch["length"].to_numpy(), shard_tokens // _SHARD_PASSAGES)
+        while len(batch):
+            n_rows = int(np.searchsorted(sizes.cumsum(), shard_tokens - size)) + 1
+            held.append(batch[:n_rows])
+            size, batch, sizes = size + sizes[:n_rows].sum(), batch[n_rows:], sizes[n_rows:]
+            if size >= shard_tokens:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _place(numbered: DataFrame, search: _Search, window: int) -> DataFrame:
+    """Where each piece goes. Only one block of seeds and their rankings are in memory at a time."""
+    spark, sequence, depth = numbered.sparkSession, numbered.count(), LEAST_DEPTH
+    if sequence > _NUMBERS:
+        raise ValueError(f"cannot rank more than {_NUMBERS} passages")
+    folder, schema = new_folder(spark, "table"), arrow_schema(_PLACED)
+    alone = ["number", "length AS rest", "length AS taken", "number AS sequence_id", "0L AS offset"]
+    store(numbered.where(F.col("length") == window).selectExpr(*alone), folder)
+    n_unused = numbered.where(F.col("length") < window).count()
+
+    def placed() -> DataFrame:
+        return spark.read.schema(_PLACED).parquet(literally(folder))
+
+    while n_unused:
+        with workspace(spark):
+            used = numbered.join(placed().groupBy("number").agg(F.sum("taken").alias("taken")), "number", "left")
+            rests = used.selectExpr(*_KEY, "number", "taken IS NULL AS is_whole", "length - zeroifnull(taken) AS rest")
+            unused, depth = store(rests.where("rest > 0")), min(depth, n_unused)
+            seeds, queries = search.queries(unused.orderBy("is_whole", "number").limit(max(BLOCK_PLACES // depth, 1)))
+            rankings = search.rankings(queries, unused, depth)
+            named = spark.createDataFrame(pa.table({"number": np.union1d(seeds, rankings)}))
+            found = unused.join(F.broadcast(named), "number").select("number", "rest").toArrow().sort_by("number")
+            numbers, sizes = found["number"].to_numpy(), found["rest"].to_numpy().copy()
+            windows = list(_fill_windows(seeds, rankings, numbers, sizes, window, ranks_all=depth == n_unused))
+            filled = list(filter(None, windows))
+            pieces = [(*piece[:3], number, piece[3]) for number, held in enumerate(filled, sequence) for piece in held]
+            if pieces:
+                rows = pa.Table.from_batches([as_batch(list(zip(*pieces)), schema)])
+                spark.createDataFrame(rows).coalesce(1).write.parquet(folder, mode="append")
+        sequence, n_unused = sequence + len(filled), n_unused - int((sizes == 0).sum())
+        if 2 * len(filled) < len(windows):
+            depth *= 2
+        elif len(filled) == len(windows):
+            depth = max(depth // 2, LEAST_DEPTH)
+    return placed()
+
+
+def _fill_windows(
+    seeds: np.ndarray, rankings: np.ndarray, numbers: np.ndarray, rests: np.ndarray, window: int, ranks_all: bool
+) -> Iterator[list[tuple[int, int, int, int]]]:
+    """Yield each unused seed's pieces as passage, rest, length and offset, or none if it has to ask again.
+
+    ``rests`` has the unused tokens of the passages with these ascending ``numbers``, and is updated.
+    """
+    for seed, ranking in zip(np.searchsorted(numbers, seeds), rankings):
+        if not rests[seed]:
+            continue
+        ranked = np.searchsorted(numbers, ranking)
+        chosen = np.append(seed, ranked[(rests[ranked] > 0) & (ranked != seed)])
+        offsets = offsets_of(rests[chosen])
+        if offsets[-1] < window and not ranks_all:
+            yield []
+            continue
+        offsets = offsets[:-1][offsets[:-1] < window]
+        chosen = chosen[: len(offsets)]
+        sizes = rests[chosen]
+        rests[chosen] -= (taken := np.minimum(sizes, window - offsets))
+        yield list(zip(numbers[chosen].tolist(), sizes.tolist(), taken.tolist(), offsets.tolist()))
+
+
+def _pieces(passages: DataFrame, placed: DataFrame, id_type: np.dtype) -> DataFrame:
+    """Cut the placed pieces out of their passages."""
+    schema, width = arrow_schema(_PIECES), id_type.itemsize
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[part] for batch in batches for part in chunks(batch["ids"])):
+            ids = _as_binary(_ids_of(chunk["ids"], id_type).astype("<u4"), chunk["length"].to_numpy())
+            yield as_batch([ids if name == "ids" else chunk[name] for name in schema.names], schema)
+
+    cuts = store(placed.selectExpr(*_KEY, "length - rest AS skipped", "taken", "sequence_id", "offset"))
+    ids = f"substring(ids, int({width} * skipped + 1), int({width} * taken)) AS ids"
+    pieces = passages.join(broadcast_if_small(cuts), _KEY).selectExpr(
+        "doc_id", "start + skipped AS start", "taken AS length", "doc_tokens", ids, "sequence_id", "offset"
+    )
+    return pieces.mapInArrow(widen, _PIECES)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from filedrop.llm import queries, tokens
+from filedrop.llm import packing, queries, tokens
 from filedrop.llm.packing import K1, B, InvertedIndex, Statistics, pack_by_retrieval
 from tests.llm.corpora import DOCS, ODD_TEXTS, random_words, sample_dir, with_clashes, with_odd_rows
 from tests.support import table_rows
@@ -66,12 +66,12 @@ def test_words_with_any_letter_get_the_tokenizers_own_ids():
 def test_scores_are_bm25():
     passages, idf = [[0, 1, 1], [1, 2], [0, 0, 1, 3], [3]], np.array([0.5, 0.2, 2.0, 1.0], np.float32)
     lengths = np.array(list(map(len, passages)))
-    index = InvertedIndex(np.concatenate(passages).astype(np.uint16), lengths, lengths > 0, Statistics(idf, 2.5, 10), 8)
+    index = InvertedIndex(np.concatenate(passages).astype(np.uint16), lengths, Statistics(idf, 2.5, 10))
     expected = [
         sum(idf[term] * (n := ids.count(term)) * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / 2.5)) for term in (0, 1))
         for ids in passages
     ]
-    assert index.scores(0) == pytest.approx(expected)
+    assert index.scores([np.array([0, 1])])[0] == pytest.approx(expected)
 
 
 def test_windows_hold_one_topic_however_the_input_is_split(table):
@@ -85,6 +85,39 @@ def test_windows_hold_one_topic_however_the_input_is_split(table):
     assert once == again and len({(piece.sequence_id, piece.doc_id % 3) for piece in once}) == 12
 
 
+def neighbour_recall(texts, pieces):
+    """The share of neighbours that were their seed's best unused one, by plain BM25 over all texts."""
+    counts = {n: Counter(ids) for n, ids in token_ids(dict(enumerate(texts)), queries.tokenizer_path()).items()}
+    holders = Counter(term for terms in counts.values() for term in terms)
+    unused = Counter({n: terms.total() for n, terms in counts.items()})
+    idf = {term: np.log1p((len(texts) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+    damping = {n: K1 * (1 - B + B * length * len(texts) / unused.total()) for n, length in unused.items()}
+
+    def score(query, other):
+        return sum(idf[term] * n * (K1 + 1) / (n + damping[other]) for term, n in counts[other].items() if term in query)
+
+    hits = []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = {other: score(counts[piece.doc_id], other) for other in +unused}
+        else:
+            hits.append(scores[piece.doc_id] == pytest.approx(max(map(scores.get, +unused))))
+        unused[piece.doc_id] -= piece.length
+    return sum(hits) / len(hits)
+
+
+def test_neighbours_are_the_best_of_all_shards(table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 256, raising=False)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 4, raising=False)
+    chance, words = random.Random(0), "cat dog horse sheep goat red blue green pink brown one two three four".split()
+    texts = [" ".join(chance.choices(chance.sample(words, 4), k=chance.randrange(5, 25))) for _ in range(70)]
+    texts += texts[:1] * 10
+    docs = table(DOCS, *enumerate(texts)).repartition(3)
+    pieces = pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64, shard_tokens=100).collect()
+    assert neighbour_recall(texts, pieces) == 1
+    assert sum(length < 64 for length in sequence_lengths(pieces)) <= 1
+
+
 def test_empty_table(table):
     assert pack_by_retrieval(table(DOCS), queries.tokenizer_path(), 2).collect() == []
 
