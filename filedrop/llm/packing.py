@@ -67,12 +67,11 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 4096,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Pack every token of every document into sequences of at most ``window`` tokens.
 
     A document's tokens are its ids by the ``tokenizers`` file, without special tokens, and then
-    ``end_id``. Tokens are also the terms of retrieval; a query is the seed's ``query_terms`` weightiest.
+    ``end_id``. Tokens are also the terms of retrieval; a query is all of the seed's distinct tokens.
     The rest of a cut passage asks and answers as the whole passage does. A task indexes about
     ``shard_tokens`` tokens at a time, which does not change the result.
 
@@ -83,7 +82,7 @@ def pack_by_retrieval(
     A null text is empty, and so has just ``end_id``. Rows that share a ``doc_id`` are one document,
     with the greatest of their texts; rows without one are left out. Other columns are ignored.
     """
-    if min(window, shard_tokens, query_terms) < 1 or end_id < 0:
+    if min(window, shard_tokens) < 1 or end_id < 0:
         raise ValueError("sizes must be positive, and end_id must not be negative")
     tokenizer = read_tokenizer(tokenizer_path)
     with lent_encoder(tokenizer) as encoder:
@@ -91,7 +90,7 @@ def pack_by_retrieval(
     id_type = np.min_scalar_type(n_ids)
     texts = distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     passages = store(_passages(texts, tokenizer, end_id, window, id_type))
-    search = _Search(passages, _statistics(passages, n_ids, id_type), id_type, shard_tokens, query_terms)
+    search = _Search(passages, _statistics(passages, n_ids, id_type), id_type, shard_tokens)
     numbered = _numbered(passages)
     return _pieces(passages, _place(numbered, search, window).join(numbered, "number"), id_type)
 
@@ -164,7 +163,7 @@ class InvertedIndex:
         # On this grid sums are exact, so a score does not depend on which terms are common in the shard.
         weights = np.rint(weights * 2.0**32) / 2.0**32
         n_holders = np.bincount(terms, minlength=len(statistics.idf))
-        self._is_common = 10 * n_holders > len(lengths)
+        self._is_common = 20 * n_holders > len(lengths)
         self._rows, common = self._is_common.cumsum() - 1, self._is_common[terms]
         self._matrix = np.zeros((self._is_common.sum(), len(lengths)))
         self._matrix[self._rows[terms[common]], holders[common]] = weights[common]
@@ -191,23 +190,17 @@ class _Search(NamedTuple):
     statistics: Statistics
     id_type: np.dtype
     shard_tokens: int
-    query_terms: int
 
     def queries(self, seeds: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
         """The numbers and the terms of a block of seeds, the rests of cut passages first."""
         found = self.passages.join(F.broadcast(seeds), _KEY).select("is_whole", "number", "ids").toArrow()
         found = found.sort_by([("is_whole", "ascending"), ("number", "ascending")])
         passages = (np.frombuffer(ids, self.id_type) for ids in found["ids"].to_pylist())
-        return found["number"].to_numpy(), list(map(self._weightiest, passages))
-
-    def _weightiest(self, ids: np.ndarray) -> np.ndarray:
-        terms, counts = np.unique(ids, return_counts=True)
-        worth = self.statistics.idf[terms] * counts / (counts + K1)
-        return terms[np.argsort(-worth, kind="stable")[: self.query_terms]]
+        return found["number"].to_numpy(), list(map(np.unique, passages))
 
     def rankings(self, queries: list[np.ndarray], unused: DataFrame, depth: int) -> np.ndarray:
         """For each query, the numbers of the ``depth`` best of all unused passages, the best first."""
-        passages, statistics, id_type, shard_tokens = self[:4]
+        passages, statistics, id_type, shard_tokens = self
         spark, firsts = passages.sparkSession, range(0, len(queries), _SEEDS_AT_ONCE)
         sent = spark.sparkContext.broadcast([queries[first : first + _SEEDS_AT_ONCE] for first in firsts])
 

@@ -94,7 +94,7 @@ def neighbour_recall(texts, pieces):
     damping = {n: K1 * (1 - B + B * length * len(texts) / unused.total()) for n, length in unused.items()}
 
     def score(query, other):
-        return sum(idf[term] * n * (K1 + 1) / (n + damping[other]) for term, n in counts[other].items() if term in query)
+        return sum(idf[t] * n * (K1 + 1) / (n + damping[other]) for t, n in counts[other].items() if t in query)
 
     hits = []
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
@@ -118,6 +118,13 @@ def test_neighbours_are_the_best_of_all_shards(table, monkeypatch):
     assert sum(length < 64 for length in sequence_lengths(pieces)) <= 1
 
 
+def test_every_term_of_a_long_seed_counts(table):
+    chance = random.Random(0)
+    texts = [" ".join(random_words(chance, 60)) for _ in range(60)]
+    pieces = pack_by_retrieval(table(DOCS, *enumerate(texts)), queries.tokenizer_path(), 2).collect()
+    assert neighbour_recall(texts, pieces) == 1
+
+
 def test_empty_table(table):
     assert pack_by_retrieval(table(DOCS), queries.tokenizer_path(), 2).collect() == []
 
