@@ -8,6 +8,7 @@ inherits from the licence file in the nearest folder above it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from filedrop.session import task_count
 # What SPDX calls a licence that could not be determined.
 UNRECOGNISED = "NOASSERTION"
 
-# A notice holds at least one of these, in any case.
+# Neighbouring lines that each hold one of these, in any case, are also read as one notice.
 CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser))?\z"
@@ -52,8 +53,9 @@ def scan_licenses(
         raise ValueError("give at least one template")
 
     def scan() -> DataFrame:
-        scanned = store(_with_notices(files))
-        verdicts = store(_judge(scanned, _template_weights(files.sparkSession, templates), min_similarity))
+        weights = _template_weights(files.sparkSession, templates)
+        scanned = store(_with_notices(files, _word_shares(weights), min_similarity))
+        verdicts = store(_judge(scanned, weights, min_similarity))
         own = look_up(scanned.drop("notices"), broadcast_if_small(verdicts), ["notices_id"], "left")
         own = own.withColumn("license", F.expr(f"coalesce(license, if(is_license_file, '{UNRECOGNISED}', NULL))"))
         covered = look_up(own, broadcast_if_small(store(_nearest_license_files(own))), ["folder"], "left")
@@ -63,16 +65,41 @@ def scan_licenses(
     return store_result(files.sparkSession, scan)
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
+def _word_shares(weights: DataFrame) -> dict[str, float]:
+    """The most that each word holds of any template's squared length. A pair counts for its rarer word.
+
+    By the Cauchy-Schwarz inequality, no squared cosine of a text exceeds the sum over its distinct words.
+    """
+    terms, shares = {row.term: row for row in weights.collect()}, Counter()
+    for term, row in terms.items():
+        word = max(term.split(" "), key=lambda word: (terms[word].idf, word))
+        for posting in row.postings:
+            shares[word, posting.template] += posting.weight**2
+    return {word: share for (word, _), share in reversed(shares.most_common())}
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), {sql_text(_WORD)}, 0)"
+
+
+def _with_notices(files: DataFrame, shares: dict[str, float], min_similarity: float) -> DataFrame:
+    def may_match(text: str) -> str:
+        known = f"CAST(array({', '.join(map(sql_text, shares))}) AS ARRAY<STRING>)"
+        share = f"map_from_arrays({known}, array({', '.join(f'{share}D' for share in shares.values())}))[word]"
+        total = f"aggregate(array_intersect({known}, {_words(text)}), 0D, (total, word) -> total + {share})"
+        # Cosines are rounded to six places.
+        return f"sqrt({total}) + 1e-6 >= {min_similarity}"
+
     def has_cue(text: str) -> str:
         cued = " OR ".join(f"contains(lowered, '{cue}')" for cue in CUES)
         return f"exists(array(lower({text})), lowered -> {cued})"
 
     blocks = f"regexp_extract_all(text, {sql_text(_BLOCK)}, 0)"
     cued_lines = f"array_join(transform(split(text, '\n'), line -> if({has_cue('line')}, line, '')), '\n')"
-    parts = f"concat({blocks}, split({cued_lines}, '\n\n+'))"
+    runs = f"split({cued_lines}, '\n\n+')"
     notices = f"""concat(
-        if({has_cue("text")}, filter({parts}, part -> {has_cue("part")}), array()),
+        filter({blocks}, part -> {may_match("part")}),
+        if({has_cue("text")}, filter({runs}, part -> {has_cue("part")}), array()),
         if(is_license_file, array_prepend(split(text, {sql_text(r"\n[ \t\r]*+\n")}), text), array()))"""
     named = files.select(
         F.struct(*columns_except(files, "text", *_RESULTS)).alias("row"),
@@ -90,8 +117,7 @@ def _with_notices(files: DataFrame) -> DataFrame:
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The words and pairs of words of each ``text`` as ``term``, with their damped count ``tf``."""
-    plain = "replace(lower(text), 'licenc', 'licens')"
-    words = texts.selectExpr(*keys, f"regexp_extract_all({plain}, {sql_text(_WORD)}, 0) AS words")
+    words = texts.selectExpr(*keys, f"{_words('text')} AS words")
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))

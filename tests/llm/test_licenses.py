@@ -54,6 +54,15 @@ def test_notices_are_recognised_wherever_they_stand(table):
     assert [row.similarity for row in found[:5]] == pytest.approx(list(map(best_cosine, lines))[:5], abs=1e-6)
 
 
+def test_every_header_that_is_close_to_a_template_is_recognised(table):
+    headers = [" ".join(text.split()) for _, text in TEMPLATES]
+    headers += ["Attribution-NonCommercial 4.0", " ".join(TEXTS["Unlicense"].split()[11:]), "Walk by the commons."]
+    rows = [("r", f"{number:03}", f"# {header}\nx = 1") for number, header in enumerate(headers)]
+    found = scan_licenses(table(FILES, *rows)).orderBy("path").collect()
+    assert [row.license for row in found] == [*(name for name, _ in TEMPLATES), "CC-BY-NC-4.0", "Unlicense", None]
+    assert [row.similarity for row in found[:-1]] == pytest.approx(list(map(best_cosine, headers[:-1])), abs=1e-6)
+
+
 def test_files_inherit_from_the_nearest_licence_file(table):
     cases = [
         ("a", "LICENSE", f"MIT License\n\nCopyright (c) Example\n{TEXTS['MIT']}", "MIT", "LICENSE", False),
