@@ -9,6 +9,7 @@ block is released before the next is sent, so memory does not grow with the benc
 from __future__ import annotations
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -31,40 +32,58 @@ BLOCK_BYTES = 4 << 20
 # A longer item is hashed in even segments. If the item is close, then so is one of them.
 SEGMENT_WORDS = 63
 
+# Scripts that put no spaces between words, and the punctuation and spaces beyond ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_SEPARATOR = r"[^\P{P}\x00-\x7f]|[^\P{Z} ]"
+
 _WINDOWS_AT_ONCE = 1 << 13
 _MATCHES = "doc_id BIGINT, item_id BIGINT, start BIGINT, end BIGINT, distance BIGINT, item_words BIGINT"
 
 
 def find_benchmark_items(
-    docs: DataFrame, items: DataFrame, edit_rate: float = 0.15, recall: float = 0.99, min_words: int = 5
+    docs: DataFrame,
+    items: DataFrame,
+    edit_rate: float = 0.15,
+    recall: float = 0.99,
+    min_words: int = 5,
+    min_letters: int = 30,
 ) -> DataFrame:
     """One row for each document and item such that a passage is within ``edit_rate`` edits per word of the item.
 
     Words are runs of letters and digits in lower case, and an edit inserts, deletes or replaces one.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
     Unchanged copies are always found, and copies at the greatest distance with about the chance
     ``recall``. Nothing is reported unverified. Columns: ``doc_id``, ``item_id``, ``start`` and ``end`` of the
     closest passage in words (the first, if several are as close), ``distance`` and ``item_words``.
 
-    Null texts match nothing, nor do items under ``min_words`` words, which clean text holds by
-    chance. Repeated items count once. Each row of ``docs`` is searched on its own, null ids are passed
-    on, and other columns are ignored.
+    Clean text holds short items by chance. So an item is skipped if it has both under ``min_words``
+    separated words and under ``min_letters`` letters and digits, where a character of a script without
+    spaces counts as three. A warning tells how many were skipped.
+
+    Null texts match nothing, and repeated items count once. Each row of ``docs`` is searched on its
+    own, null ids are passed on, and other columns are ignored.
     """
-    if not 0 <= edit_rate < 0.5 or not 0 < recall <= 1 or min_words < 1:
-        raise ValueError("edit_rate must be in [0, 0.5), recall in (0, 1] and min_words positive")
+    if not 0 <= edit_rate < 0.5 or not 0 < recall <= 1 or min(min_words, min_letters) < 1:
+        raise ValueError("edit_rate must be in [0, 0.5), recall in (0, 1], and min_words and min_letters positive")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     items = store(items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct())
-    n_blocks = max(math.ceil(text_bytes(items) / BLOCK_BYTES), 1)
+    n_blocks, skipped = max(math.ceil(text_bytes(items) / BLOCK_BYTES), 1), []
 
     def search_block(number: int) -> DataFrame:
         block = items.where(f"text <> '' AND pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, edit_rate, recall, min_words))
+        built = ItemIndex(block, edit_rate, recall, min_words, min_letters)
+        skipped.append(built.n_skipped)
+        index = docs.sparkSession.sparkContext.broadcast(built)
         matches = map_chunks(texts, partial(_search, index), _MATCHES)
         if number < n_blocks - 1:
             matches = store(matches)
             index.destroy()
         return matches
 
-    return reduce(DataFrame.union, map(search_block, range(n_blocks)))
+    found = reduce(DataFrame.union, map(search_block, range(n_blocks)))
+    if any(skipped):
+        warnings.warn(f"benchmark items too short to look for: {sum(skipped)}", stacklevel=2)
+    return found
 
 
 def _search(index: Broadcast[ItemIndex], chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -75,7 +94,16 @@ def _search(index: Broadcast[ItemIndex], chunks: Iterator[pa.RecordBatch]) -> It
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+    return _separated_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def _separated_words(texts: pa.Array) -> Words:
+    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR, " "), LETTERS_AND_DIGITS)
+
+
+def _are_long(texts: pa.Array, min_words: int, min_letters: int) -> np.ndarray:
+    letters, unspaced = (pc.count_substring_regex(texts, kind).to_numpy() for kind in (r"[\pL\pM\pN]", _UNSPACED))
+    return (_separated_words(texts).counts >= min_words) | (letters + 2 * unspaced >= min_letters)
 
 
 def _pair_slots(symbols: np.ndarray, bits: int) -> np.ndarray:
@@ -107,13 +135,15 @@ class _HashTables:
 class ItemIndex:
     """One block of benchmark items, ready to be looked for in chunks of texts."""
 
-    def __init__(self, items: pa.Table, edit_rate: float, recall: float, min_words: int):
-        words = _words(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, edit_rate: float, recall: float, min_words: int, min_letters: int):
+        texts = items["text"].combine_chunks()
+        words, are_long = _words(texts), _are_long(texts, min_words, min_letters)
+        self.n_skipped = int((~are_long).sum())
         self.item_ids = items["item_id"].combine_chunks()
         self._symbols, self._offsets, self._edit_rate = words.hashes, words.offsets, edit_rate
         firsts_by_size = defaultdict(list)
-        for start, end in pairwise(words.offsets.tolist()):
-            if end - start >= min_words:
+        for (start, end), is_long in zip(pairwise(words.offsets.tolist()), are_long):
+            if is_long:
                 n_segments = math.ceil((end - start) / SEGMENT_WORDS)
                 for first, last in pairwise(start + (end - start) * i // n_segments for i in range(n_segments + 1)):
                     firsts_by_size[last - first].append(first)

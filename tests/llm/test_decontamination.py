@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -64,6 +65,16 @@ def test_odd_rows(table):
     assert find_benchmark_items(table(DOCS), items).collect() == []
 
 
+def test_long_items_of_few_words_are_found_and_short_ones_counted(table):
+    # The questions, and the copy with a changed character, are made up for the test.
+    question, compound = "次の五つの都市のうち人口が最も多いのはどれですか", "Donaudampfschifffahrtsgesellschaft"
+    items = table(ITEMS, (1, f"{question}？"), (2, compound), (3, "of these"), (4, "どれですか"))
+    texts = [f"問題は「{question}？」です。", f"では{question.replace('五', '六')}と聞く", f"Die „{compound}“", "of these"]
+    with pytest.warns(UserWarning, match="too short to look for: 2"):
+        found = find_benchmark_items(table(DOCS, *enumerate(texts)), items)
+    assert sorted(tuples(found.select("doc_id", "item_id", "distance"))) == [(0, 1, 0), (1, 1, 1), (2, 2, 0)]
+
+
 def test_query_finds_every_verbatim_item_and_only_close_ones(spark):
     def plain(name, key):
         return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in table_rows(sample_dir(), name)}
