@@ -8,6 +8,7 @@ reliable pattern vouches for the other values that it surrounds (Agichtein and G
 
 from __future__ import annotations
 
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -47,7 +48,7 @@ FORMS = {
     ),
     "card": Form(r"[0-9](?:[ -]?[0-9])++", "", f"if(length({_DIGITS}) BETWEEN 16 AND 19, {_LUHN_SUM} % 10 = 0, false)"),
     "phone": Form(r"\+[0-9][ ().0-9-]+[0-9]", "+", f"length({_DIGITS}) BETWEEN 8 AND 15"),
-    # What a pattern may vouch for: letters and digits, perhaps with joiners between them.
+    # Likely identifiers, which are gathered at once: letters and digits, perhaps with joiners between them.
     DISCOVERED: Form(
         r"[A-Za-z0-9](?<![A-Za-z0-9].)(?<![A-Za-z0-9][_./-].)"
         r"(?:(?<=[0-9])|(?=(?:[_./-]?+[A-Za-z])*+[_./-]?+[0-9]))(?:[_./-]?+[A-Za-z0-9])*+",
@@ -56,6 +57,16 @@ FORMS = {
     ),
 }
 
+# What a pattern may vouch for, and which of those could just as well be everyday words or numbers.
+_TOKEN = "token"
+_ANY_TOKEN = r"[\p{L}\p{N}](?:(?:_++|[./-])?+[\p{L}\p{M}\p{N}])*+"
+_NO_TOKEN = r"[^\p{L}\p{N}]"
+_ORDINARY = r"^(?:[\p{L}\p{M}/-]++|[^_]{1,5})$"
+_IS_VALIDATED = f"kind NOT IN ('{DISCOVERED}', '{_TOKEN}')"
+
+# Up to this many values and patterns, only texts that hold one are cut into tokens. Beyond it, all are.
+_FEW_LEADS = 256
+
 _CONTEXT_CHARACTERS = 64
 _KINDS = f"array({', '.join(map(sql_text, FORMS))})"
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -68,7 +79,7 @@ def find_personal_data(
     seeds: DataFrame | None = None,
     min_confidence: float = 0.8,
     doubt: float = 2.0,
-    passes: int = 3,
+    passes: int | None = None,
 ) -> DataFrame:
     """Add to each row the ``spans`` ``(kind, start, end)`` of personal data in its whole ``text``.
 
@@ -79,17 +90,20 @@ def find_personal_data(
     Validated matches are the seeds, along with the column ``value`` of ``seeds``. A pattern's confidence
     is the sum of its distinct values' confidences, over their number plus ``doubt``. From
     ``min_confidence`` on, its values get that confidence and are reported wherever they stand, with
-    the kind ``identifier``. This is repeated until nothing new is found, at most ``passes`` times.
+    the kind ``identifier``. This is repeated until no new value is found, or ``passes`` times if given.
+
+    Any token in a pattern's slot is one of its values. One that could be an everyday word or number,
+    like "home" in "reach me at home", is reported in such slots only and lends no confidence, unless
+    it is a seed. Those are words of letters, and tokens under six characters without an underscore.
 
     A null text has no spans. Repeated rows get the same spans and add no evidence, ``doc_id`` may be
     null or repeat, and a column named ``spans`` is replaced.
     """
 
     def spans_by_row() -> DataFrame:
-        mentions = store(_mentions(docs))
-        known = broadcast_if_small(_bootstrap(mentions, seeds, min_confidence, doubt, passes).select("value"))
-        validated, unsure = mentions.where(f"kind <> '{DISCOVERED}'"), mentions.where(f"kind = '{DISCOVERED}'")
-        found = validated.unionByName(look_up(unsure, known, ["value"], "semi"))
+        graph = _Graph(docs)
+        discovered = _bootstrap(graph, seeds, min_confidence, doubt, passes)
+        found = graph.mentions.where(_IS_VALIDATED).select(discovered.columns).union(discovered)
         ordered = f"sort_array(collect_list(struct(array_position({_KINDS}, kind), struct(kind, start, end) AS span)))"
         return found.groupBy("key").agg(F.expr(f"{ordered}.span AS spans"))
 
@@ -147,48 +161,123 @@ def _matches(kind: str, form: Form) -> str:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Every valid match, and every possible identifier that overlaps none, with its lexical patterns."""
+    """Every valid match, and every likely identifier that overlaps none, with its lexical patterns."""
     texts = docs.where("string(text) RLIKE '[0-9@]'").selectExpr(f"{_ROW_KEY} AS key", "string(text) AS text")
     matches = texts.selectExpr("key", f"inline(concat({', '.join(_matches(*entry) for entry in FORMS.items())}))")
     checks = " ".join(f"WHEN '{kind}' THEN {form.check}" for kind, form in FORMS.items())
+    return _without_overlapping(_with_patterns(matches.where(f"CASE kind {checks} END")), DISCOVERED)
+
+
+def _plain(text: str) -> str:
+    return f"regexp_replace(translate(lower({text}), '123456789', '000000000'), {sql_text(r'\s+')}, ' ')"
 
+
+def _with_patterns(matches: DataFrame) -> DataFrame:
     def near(column: str, words: str) -> str:
-        plain = f"regexp_replace(translate(lower({column}), '123456789', '000000000'), {sql_text(r'\s+')}, ' ')"
-        return f"regexp_extract({plain}, {sql_text(words)}, 0)"
+        return f"regexp_extract({_plain(column)}, {sql_text(words)}, 0)"
 
     patterns = f"""filter(
         array(
-            concat({near("before", r"[^ ]++ [^ ]++ ?$")}, '\t'),
-            concat({near("before", r"[^ ]++ ?$")}, '\t', {near("after", r"^ ?[^ ]++")})
+            concat({near("before", r"(?<![^ ])[^ ]++ [^ ]++ ?$")}, '\t'),
+            concat({near("before", r"(?<![^ ])[^ ]++ ?$")}, '\t', {near("after", r"^ ?[^ ]++")})
         ),
         pattern -> pattern RLIKE {sql_text(r"\p{L}")})"""
-    valid = matches.where(f"CASE kind {checks} END").selectExpr(
-        "key", "kind", "value", "end - length(value) AS start", "end", f"{patterns} AS patterns"
-    )
-    validated, in_text = F.col("kind") != DISCOVERED, Window.partitionBy("key")
-    reached = F.max(F.when(validated, F.col("end"))).over(in_text.orderBy("start"))
-    upcoming = F.min(F.when(validated, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    overlaps = ~validated & ((reached > F.col("start")) | (upcoming < F.col("end")))
-    return valid.distinct().withColumn("overlaps", overlaps).where("`overlaps` IS NOT TRUE").drop("overlaps")
+    return matches.selectExpr("key", "kind", "value", "end - length(value) AS start", "end", f"{patterns} AS patterns")
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, least: float, doubt: float, passes: int) -> DataFrame:
-    """The known values with their ``confidence``, after scoring the graph of patterns and values in turns."""
-    edges = store(mentions.selectExpr("value", "explode(patterns) AS pattern").distinct())
-    certain = mentions.where(f"kind <> '{DISCOVERED}'").select("value")
-    if seeds is not None:
-        certain = certain.union(seeds.selectExpr("string(value)").dropna())
-    known = store(certain.distinct().withColumn("confidence", F.lit(1.0)))
-    n_known = known.count()
-    for _ in range(passes):
+def _without_overlapping(mentions: DataFrame, kind: str) -> DataFrame:
+    """The distinct mentions, less those of that ``kind`` that overlap one of another kind."""
+    other, in_text = F.col("kind") != kind, Window.partitionBy("key")
+    reached = F.max(F.when(other, F.col("end"))).over(in_text.orderBy("start"))
+    upcoming = F.min(F.when(other, F.col("start"))).over(in_text.orderBy(F.desc("start")))
+    overlaps = ~other & ((reached > F.col("start")) | (upcoming < F.col("end")))
+    return mentions.distinct().withColumn("overlaps", overlaps).where("`overlaps` IS NOT TRUE").drop("overlaps")
+
+
+def _may_hold(leads: DataFrame, text: str) -> str:
+    """SQL that is true at least if the text holds one of these values or patterns."""
+    if len(few := leads.take(_FEW_LEADS + 1)) > _FEW_LEADS:
+        return "true"
+    # A final sigma depends on what follows it, which differs between a context and its whole text.
+    patterns = (row.lead.replace("ς", "σ").split("\t") for row in few if "\t" in row.lead)
+    tests = [" AND ".join(f"contains(plain, {sql_text(side)})" for side in sides) for sides in patterns]
+    tests += [f"contains({text}, {sql_text(row.lead)})" for row in few if "\t" not in row.lead]
+    return _let("plain", f"replace({_plain(text)}, 'ς', 'σ')", " OR ".join(tests))
+
+
+def _tokens(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every token of any text whose value, or one of whose patterns, is a stored ``lead``.
+
+    Texts are cut into stretches of whole tokens that are at least as long as a context. Most hold no lead.
+    """
+    reach, may_hold = _CONTEXT_CHARACTERS, _may_hold(leads, "whole")
+    texts = docs.selectExpr(f"{_ROW_KEY} AS key", "string(text) AS whole").where(may_hold)
+    stretch = sql_text(f"(?:{_NO_TOKEN}*+{_ANY_TOKEN}){{1,{reach // 2}}}+|{_NO_TOKEN}++")
+    placed = f"""transform({_running("transform(parts, part -> length(part))", "{} + {}")}, (stop, i) -> struct(
+        parts[i] AS text, stop - length(parts[i]) AS offset, right(nvl(get(parts, i - 1), ''), {reach}) AS head,
+        left(concat_ws('', get(parts, i + 1), get(parts, i + 2)), {reach}) AS tail))"""
+    stretches = texts.selectExpr("key", f"inline({_let('parts', f'regexp_extract_all(whole, {stretch}, 0)', placed)})")
+    hopeful = stretches.withColumn("whole", F.concat("head", "text", "tail")).where(may_hold)
+    matches = hopeful.selectExpr("*", f"inline({_matches(_TOKEN, Form(_ANY_TOKEN, '', 'true'))})")
+    before = f"right(left(whole, length(head) + end - length(value)), {reach}) AS before"
+    after = f"substring(whole, length(head) + end + 1, {reach}) AS after"
+    tokens = _with_patterns(matches.selectExpr("key", "kind", "value", "offset + end AS end", before, after))
+    by_lead = tokens.selectExpr("*", "explode_outer(array_append(patterns, value)) AS lead")
+    return look_up(by_lead, broadcast_if_small(leads), ["lead"], "semi").drop("lead")
+
+
+class _Graph:
+    """The mentions and their ``edges`` between values and patterns. Other tokens join when they matter."""
+
+    def __init__(self, docs: DataFrame):
+        self._docs, self._followed = docs, None
+        self._keep(_mentions(docs))
+
+    def _keep(self, mentions: DataFrame) -> None:
+        self.mentions = store(mentions)
+        self.edges = store(self.mentions.selectExpr("value", "explode(patterns) AS pattern").distinct())
+
+    def follow(self, leads: DataFrame) -> bool:
+        """Add all tokens with these values or patterns, and tell whether any of those was new."""
+        leads = leads.toDF("lead").distinct()
+        leads = store(leads if self._followed is None else leads.join(self._followed, "lead", "anti"))
+        if leads.isEmpty():
+            return False
+        self._followed = leads if self._followed is None else self._followed.union(leads)
+        self._keep(_without_overlapping(self.mentions.unionByName(_tokens(self._docs, leads)), _TOKEN))
+        return True
+
+    def reliable(self, known: DataFrame, least: float, doubt: float) -> DataFrame:
         # Summed as decimals, so that a pattern at the threshold does not depend on the order of rows.
         support = F.sum(F.col("confidence").cast("DECIMAL(12, 9)")).cast("double")
-        scored = look_up(edges, known, ["value"], "left").groupBy("pattern")
+        scored = look_up(self.edges, known, ["value"], "left").groupBy("pattern")
         scored = scored.agg((support / (F.count("*") + doubt)).alias("confidence"))
-        reliable = scored.where(F.col("confidence") >= least)
-        vouched = look_up(edges, broadcast_if_small(store(reliable)), ["pattern"]).select("value", "confidence")
-        known = store(known.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence")))
+        return store(scored.where(F.col("confidence") >= least))
+
+
+def _bootstrap(graph: _Graph, seeds: DataFrame | None, least: float, doubt: float, passes: int | None) -> DataFrame:
+    """The mentions of identifiers, after scoring the graph of patterns and values in turns."""
+    certain = graph.mentions.where(_IS_VALIDATED).select("value")
+    if seeds is not None:
+        graph.follow(given := seeds.selectExpr("string(value)").dropna())
+        certain = certain.union(given)
+    known = store(certain.distinct().withColumn("confidence", F.lit(1.0)))
+    n_known, reliable = known.count(), graph.edges.limit(0)
+    for _ in islice(count(), passes):
+        # Tokens outside the graph are unknown, so they can only lower a pattern's confidence.
+        reliable = graph.reliable(known, least, doubt)
+        if graph.follow(reliable.select("pattern")):
+            reliable = graph.reliable(known, least, doubt)
+        reliable = broadcast_if_small(reliable)
+        vouched = look_up(graph.edges.where(~F.col("value").rlike(_ORDINARY)), reliable, ["pattern"])
+        known = known.union(vouched.select("value", "confidence"))
+        known = store(known.groupBy("value").agg(F.max("confidence").alias("confidence")))
         n_before, n_known = n_known, known.count()
         if n_known == n_before:
             break
-    return known
+        graph.follow(look_up(graph.mentions.where(f"kind = '{_TOKEN}'").select("value"), known, ["value"], "semi"))
+    unsure = graph.mentions.where(f"NOT {_IS_VALIDATED}")
+    by_value = look_up(unsure, broadcast_if_small(known.select("value")), ["value"], "semi")
+    in_slots = look_up(unsure.withColumn("pattern", F.explode("patterns")), reliable, ["pattern"], "semi")
+    found = by_value.unionByName(in_slots.drop("pattern"))
+    return found.selectExpr("key", f"'{DISCOVERED}' AS kind", "start", "end").distinct()

@@ -76,6 +76,27 @@ def test_given_seeds_start_a_kind_that_has_no_form(table):
     assert [row.spans for row in found.collect()] == [[(DISCOVERED, 13, 20)]] * 20
 
 
+def test_any_token_can_fill_a_reliable_slot_or_be_a_seed(table):
+    expected = {
+        **{f"Reach me at user{n}@mail.example": "Reach me at <EMAIL>" for n in range(20)},
+        **{f"Out of the user{n}@mail.example": "Out of the <EMAIL>" for n in range(20)},
+        **{text: text for text in (f"Out of the {word}" for word in "blue way box woods loop".split())},
+        "Reach me at john_doe": "Reach me at <IDENTIFIER>",
+        "é and reach me at john_doe now. " * 2000: "é and reach me at <IDENTIFIER> now. " * 2000,
+        "Reach me at home": "Reach me at <IDENTIFIER>",
+        "😀 john_doe and janedoe went home.": "😀 <IDENTIFIER> and <IDENTIFIER> went home.",
+    }
+    marked = find_personal_data(table(DOCS, *enumerate(expected)), table("value STRING", ("janedoe",)))
+    assert [row.text for row in redact(marked).orderBy("doc_id").collect()] == list(expected.values())
+
+
+def test_the_bootstrap_goes_on_while_it_finds_values(table):
+    texts = [f"badge {name} ZX{n:05}" for first, name in enumerate("abcd") for n in range(first, first + 2)]
+    seeds = table("value STRING", ("ZX00000",))
+    found = find_personal_data(table(DOCS, *enumerate(texts)), seeds, min_confidence=0.05, doubt=0)
+    assert [row.spans for row in found.collect()] == [[(DISCOVERED, 8, 15)]] * 8
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(table):
     expected = {
         "\ufeff😀 a@b.example\ufeff and 10.0.0.1": "\ufeff😀 <EMAIL>\ufeff and <IP>",
