@@ -67,6 +67,13 @@ _IS_VALIDATED = f"kind NOT IN ('{DISCOVERED}', '{_TOKEN}')"
 # Up to this many values and patterns, only texts that hold one are cut into tokens. Beyond it, all are.
 _FEW_LEADS = 256
 
+# Clues are hashes of this many bits, so that those of any number of leads can be broadcast.
+_CLUE_BITS = 21
+_ANY_CLUE = -1
+
+# New patterns are tried on one of this many parts of the texts first, and on all unless that refutes them.
+_TRIAL_PARTS = 64
+
 _CONTEXT_CHARACTERS = 64
 _KINDS = f"array({', '.join(map(sql_text, FORMS))})"
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -205,23 +212,80 @@ def _may_hold(leads: DataFrame, text: str) -> str:
     return _let("plain", f"replace({_plain(text)}, 'ς', 'σ')", " OR ".join(tests))
 
 
-def _tokens(docs: DataFrame, leads: DataFrame) -> DataFrame:
-    """Every token of any text whose value, or one of whose patterns, is a stored ``lead``.
+def _folded_tokens(text: str) -> str:
+    """SQL for an array of a text's tokens, spelt as in patterns."""
+    joined = f"nullif(array_join(regexp_extract_all({text}, {sql_text(_ANY_TOKEN)}, 0), ' '), '')"
+    # A final sigma depends on what follows it, which differs between a context and its whole text.
+    return f"split(regexp_replace(replace(lower({joined}), 'ς', 'σ'), '[1-9]', '0'), ' ')"
+
+
+def _clue(place: str, *tokens: str) -> str:
+    """SQL for a hash of folded tokens and their place beside a slot. Null tokens are left out."""
+    return f"xxhash64('{place}', {', '.join(tokens)}) & {(1 << _CLUE_BITS) - 1}"
+
 
-    Texts are cut into stretches of whole tokens that are at least as long as a context. Most hold no lead.
+def _clues(leads: DataFrame) -> DataFrame:
+    """For each lead, a ``clue`` that every token with that value or pattern has too."""
+    sides = leads.selectExpr(
+        "contains(lead, '\t') AS is_pattern",
+        f"""reverse({_folded_tokens("substring_index(lead, '\t', 1)")}) AS earlier""",
+        f"""{_folded_tokens("substring_index(lead, '\t', -1)")} AS later""",
+    )
+    clue = f"""CASE
+        WHEN NOT is_pattern THEN {_clue("inside", "get(later, 0)")}
+        WHEN later IS NULL THEN {_clue("before", "get(earlier, 1)", "get(earlier, 0)")}
+        ELSE {_clue("around", "get(earlier, 0)", "get(later, 0)")} END"""
+    return sides.selectExpr(f"explode(array({clue}, {_ANY_CLUE})) AS clue").distinct()
+
+
+def _candidates(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """The tokens that share a clue with a lead, each with its end and the text on either side.
+
+    A clue takes one hash of neighbouring tokens, which is far cheaper than spelling out a pattern.
+    A *unit* is a token with the gap before it, so a context is shorter than a ``run`` of them.
     """
-    reach, may_hold = _CONTEXT_CHARACTERS, _may_hold(leads, "whole")
-    texts = docs.selectExpr(f"{_ROW_KEY} AS key", "string(text) AS whole").where(may_hold)
-    stretch = sql_text(f"(?:{_NO_TOKEN}*+{_ANY_TOKEN}){{1,{reach // 2}}}+|{_NO_TOKEN}++")
-    placed = f"""transform({_running("transform(parts, part -> length(part))", "{} + {}")}, (stop, i) -> struct(
-        parts[i] AS text, stop - length(parts[i]) AS offset, right(nvl(get(parts, i - 1), ''), {reach}) AS head,
-        left(concat_ws('', get(parts, i + 1), get(parts, i + 2)), {reach}) AS tail))"""
-    stretches = texts.selectExpr("key", f"inline({_let('parts', f'regexp_extract_all(whole, {stretch}, 0)', placed)})")
-    hopeful = stretches.withColumn("whole", F.concat("head", "text", "tail")).where(may_hold)
-    matches = hopeful.selectExpr("*", f"inline({_matches(_TOKEN, Form(_ANY_TOKEN, '', 'true'))})")
-    before = f"right(left(whole, length(head) + end - length(value)), {reach}) AS before"
-    after = f"substring(whole, length(head) + end + 1, {reach}) AS after"
-    tokens = _with_patterns(matches.selectExpr("key", "kind", "value", "offset + end AS end", before, after))
+    reach, run = _CONTEXT_CHARACTERS, _CONTEXT_CHARACTERS // 2
+
+    def joined(first: str, n_units: str | int) -> str:
+        return f"array_join(slice(units, {first} + 1, {n_units}), '')"
+
+    texts = docs.where(_may_hold(leads, "string(text)")).selectExpr(
+        f"{_ROW_KEY} AS key",
+        f"regexp_extract_all(string(text), {sql_text(f'{_NO_TOKEN}*+{_ANY_TOKEN}|{_NO_TOKEN}++')}, 0) AS units",
+        f"{_folded_tokens('string(text)')} AS folded",
+    )
+    run_lengths = f"transform(sequence(0, size(units), {run}), first -> length({joined('first', run)}))"
+    texts = texts.selectExpr("*", f"{_running(run_lengths, '{} + {}')} AS run_ends")
+    tokens = texts.selectExpr("*", "posexplode_outer(folded) AS (i, token)")
+    second_last, last, following = (f"get(folded, i + {step})" for step in (-2, -1, 1))
+    clues = [
+        _clue("inside", "token"),
+        _clue("before", second_last, last),
+        _clue("before", last),
+        _clue("around", last, following),
+        _clue("around", following),
+    ]
+    # A pattern may hold just a part of a neighbour that reaches beyond the context.
+    behind = " + ".join(f"length(coalesce(get(units, i - {step}), ''))" for step in range(3))
+    is_cut = f"{behind} > {reach} OR length(get(units, i + 1)) > {reach}"
+    own_clues = f"if({is_cut}, array({_ANY_CLUE}), array({', '.join(clues)}))"
+    clued = tokens.selectExpr("*", f"explode_outer({own_clues}) AS clue")
+    hopeful = clued.join(F.broadcast(_clues(leads)), "clue", "semi").where("i IS NOT NULL")
+    in_run = joined(f"i - i % {run}", f"i % {run} + 1")
+    hopeful = hopeful.selectExpr(
+        "key",
+        f"regexp_extract(units[i], {sql_text(_ANY_TOKEN)}, 0) AS value",
+        f"zeroifnull(get(run_ends, int(i DIV {run}) - 1)) + length({in_run}) AS end",
+        f"{joined(f'greatest(i - {run}, 0)', f'least(i, {run}) + 1')} AS so_far",
+        f"left({joined('i + 1', run)}, {reach}) AS after",
+    )
+    before = f"right(left(so_far, length(so_far) - length(value)), {reach}) AS before"
+    return hopeful.selectExpr("key", f"'{_TOKEN}' AS kind", "value", "end", before, "after")
+
+
+def _tokens(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every token of any text whose value, or one of whose patterns, is a stored ``lead``."""
+    tokens = _with_patterns(_candidates(docs, leads))
     by_lead = tokens.selectExpr("*", "explode_outer(array_append(patterns, value)) AS lead")
     return look_up(by_lead, broadcast_if_small(leads), ["lead"], "semi").drop("lead")
 
@@ -237,14 +301,28 @@ class _Graph:
         self.mentions = store(mentions)
         self.edges = store(self.mentions.selectExpr("value", "explode(patterns) AS pattern").distinct())
 
-    def follow(self, leads: DataFrame) -> bool:
-        """Add all tokens with these values or patterns, and tell whether any of those was new."""
+    def _add_tokens(self, docs: DataFrame, leads: DataFrame) -> DataFrame | None:
+        """Add the tokens of these texts for the leads not yet followed, and return those leads if there are any."""
         leads = leads.toDF("lead").distinct()
         leads = store(leads if self._followed is None else leads.join(self._followed, "lead", "anti"))
         if leads.isEmpty():
+            return None
+        self._keep(_without_overlapping(self.mentions.unionByName(_tokens(docs, leads)), _TOKEN))
+        return leads
+
+    def try_out(self, patterns: DataFrame) -> bool:
+        """Add some of the tokens with these patterns, and tell whether any pattern was new.
+
+        That proves one like "of the" unreliable without gathering its countless other tokens.
+        """
+        part = self._docs.where(f"pmod(xxhash64({_ROW_KEY}), {_TRIAL_PARTS}) = 0")
+        return self._add_tokens(part, patterns) is not None
+
+    def follow(self, leads: DataFrame) -> bool:
+        """Add all tokens with these values or patterns, and tell whether any of those was new."""
+        if (leads := self._add_tokens(self._docs, leads)) is None:
             return False
         self._followed = leads if self._followed is None else self._followed.union(leads)
-        self._keep(_without_overlapping(self.mentions.unionByName(_tokens(self._docs, leads)), _TOKEN))
         return True
 
     def reliable(self, known: DataFrame, least: float, doubt: float) -> DataFrame:
@@ -266,7 +344,9 @@ def _bootstrap(graph: _Graph, seeds: DataFrame | None, least: float, doubt: floa
     for _ in islice(count(), passes):
         # Tokens outside the graph are unknown, so they can only lower a pattern's confidence.
         reliable = graph.reliable(known, least, doubt)
-        if graph.follow(reliable.select("pattern")):
+        for add_tokens in (graph.try_out, graph.follow):
+            if not add_tokens(reliable.select("pattern")):
+                break
             reliable = graph.reliable(known, least, doubt)
         reliable = broadcast_if_small(reliable)
         vouched = look_up(graph.edges.where(~F.col("value").rlike(_ORDINARY)), reliable, ["pattern"])

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from filedrop.llm import queries
+from filedrop.llm import pii, queries
 from filedrop.llm.pii import DISCOVERED, find_personal_data, redact
 from tests.llm.corpora import DOCS, ODD_TEXTS, sample_dir, with_clashes
 from tests.support import table_rows
@@ -97,6 +97,38 @@ def test_the_bootstrap_goes_on_while_it_finds_values(table):
     assert [row.spans for row in found.collect()] == [[(DISCOVERED, 8, 15)]] * 8
 
 
+def test_an_everyday_pattern_is_refuted_without_gathering_its_tokens(table):
+    texts = [f"out of the user{n}@mail.example" for n in range(10)]
+    texts += [f"out of the {'x' * (n // 40)}o{'y' * (n % 40)}" for n in range(1600)]
+    graph = pii._Graph(table(DOCS, *enumerate(texts)))
+    assert pii._bootstrap(graph, None, 0.8, 2.0, None).isEmpty()
+    assert graph.mentions.count() < 100
+
+
+def test_many_leads_do_not_make_every_token_a_candidate(table):
+    docs = table(DOCS, (1, "plain words " * 500 + "Badge 7 holder"))
+    leads = table("lead STRING", ("badge 0 \t",), *((f"name {'x' * n} \t",) for n in range(1, 1000)))
+    assert [(row.value, row.end) for row in pii._candidates(docs, leads).collect()] == [("holder", 6014)]
+
+
+def test_clues_lose_no_token_of_a_lead(table):
+    chance = random.Random(0)
+    parts = [*"   ,.:(-_\n\t😀", "ab", "Cd", "é", "İ", "ΟΣ", "猫", "7", "42", "x" * 40, " " * 30, "=" * 30]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(300))) for _ in range(60)]
+    tokens = [
+        (n, "token", found[0], found.end(), text[: found.start()][-64:], text[found.end() :][:64])
+        for n, text in enumerate(texts)
+        for found in re.finditer(r"[^\W_](?:(?:_+|[./-])?[^\W_])*", text)
+    ]
+    matches = table("key INT, kind STRING, value STRING, end INT, before STRING, after STRING", *tokens)
+    tokens = pii._with_patterns(matches).collect()
+    possible = sorted({lead for token in tokens for lead in (token.value, *token.patterns)})
+    for leads in (set(chance.sample(possible, size)) for size in (20, 300)):
+        found = pii._tokens(table(DOCS, *enumerate([*texts, None])), table("lead STRING", *zip(leads))).collect()
+        expected = [token for token in tokens if leads & {token.value, *token.patterns}]
+        assert {str(token[1:]) for token in found} == {str(token[1:]) for token in expected}
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(table):
     expected = {
         "\ufeff😀 a@b.example\ufeff and 10.0.0.1": "\ufeff😀 <EMAIL>\ufeff and <IP>",
