@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from filedrop.llm import packing, queries, tokens
+from filedrop.llm import frames, packing, queries, tokens
 from filedrop.llm.packing import K1, B, InvertedIndex, Statistics, pack_by_retrieval
 from tests.llm.corpora import DOCS, ODD_TEXTS, random_words, sample_dir, with_clashes, with_odd_rows
 from tests.support import table_rows
@@ -125,6 +125,40 @@ def test_every_term_of_a_long_seed_counts(table):
     assert neighbour_recall(texts, pieces) == 1
 
 
+def test_bounds_spare_most_scores_and_change_no_ranking(monkeypatch):
+    chance, statistics = np.random.default_rng(0), Statistics(np.ones(400, np.float32), 22.0, 0)
+    kinds = [(first, length) for length in (40, 4) for first in range(0, 400, 100)]
+    shards = [chance.integers(first, first + 30, (50, length), np.uint16) for first, length in kinds]
+    shards.append(shards[0])
+    indexes = [InvertedIndex(shard.ravel(), np.full(50, shard.shape[1]), statistics) for shard in shards]
+    seeds, numbers = [np.unique(ids) for shard in shards for ids in shard[:5]], np.arange(450)[::-1]
+    scores = np.hstack([index.scores(seeds) for index in indexes]).astype(np.float32)
+    expected = [numbers[np.lexsort([numbers, -row])[:5]].tolist() for row in scores]
+    computed, reaching, leaders = [], InvertedIndex.scores_reaching, packing._Leaders(seeds, 5)
+
+    def counting(*arguments):
+        hopeful, found = reaching(*arguments)
+        computed.append(found.size)
+        return hopeful, found
+
+    monkeypatch.setattr(InvertedIndex, "scores_reaching", counting)
+    for index, own in zip(indexes, numbers.reshape(-1, 50)):
+        leaders.admit(index, own)
+    assert (~np.sort(leaders.places)[:, ::-1].astype(np.uint32)).tolist() == expected
+    assert sum(computed) < scores.size / 2
+
+
+def test_thinning_the_pool_changes_no_piece(table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 32)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 8)
+    chance, words = random.Random(0), "cat dog horse sheep goat red blue green pink brown".split()
+    docs = table(DOCS, *((n, " ".join(chance.choices(words, k=chance.randrange(5, 40)))) for n in range(25)))
+    expected = sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect())
+    monkeypatch.setattr(packing, "_RECENT_PIECES", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    assert sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect()) == expected
+
+
 def test_empty_table(table):
     assert pack_by_retrieval(table(DOCS), queries.tokenizer_path(), 2).collect() == []
 
