@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -159,6 +160,17 @@ def test_thinning_the_pool_changes_no_piece(table, monkeypatch):
     assert sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect()) == expected
 
 
+def test_the_calling_process_needs_few_bytes_per_ranked_passage(table):
+    docs = table(DOCS, *((n, f"cat {n}") for n in range(2048)))
+    tracemalloc.start()
+    try:
+        pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=8192)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * packing.BLOCK_PLACES
+
+
 def test_empty_table(table):
     assert pack_by_retrieval(table(DOCS), queries.tokenizer_path(), 2).collect() == []
 
