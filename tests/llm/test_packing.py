@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from filedrop.llm import frames, packing, queries, tokens
 from filedrop.llm.packing import K1, B, InvertedIndex, Statistics, pack_by_retrieval
+from filedrop.session import TASKS_SETTING, session_settings
 from tests.llm.corpora import DOCS, ODD_TEXTS, random_words, sample_dir, with_clashes, with_odd_rows
-from tests.support import table_rows
+from tests.support import count_joined_rows, table_rows
 
 
 def token_ids(documents, path):
@@ -160,6 +161,46 @@ def test_thinning_the_pool_changes_no_piece(table, monkeypatch):
     assert sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect()) == expected
 
 
+def short_texts(count):
+    chance, words = random.Random(0), "cat dog horse sheep goat red blue green pink brown one two three four".split()
+    return [" ".join(chance.choices(chance.sample(words, 4), k=chance.randrange(15, 40))) for _ in range(count)]
+
+
+def test_many_blocks_join_each_passage_only_a_few_times(table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 16)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 8)
+    texts, joined = short_texts(36), count_joined_rows(monkeypatch)
+    pieces = pack_by_retrieval(table(DOCS, *enumerate(texts)), queries.tokenizer_path(), 2, window=64).collect()
+    assert neighbour_recall(texts, pieces) == 1
+    assert sum(joined) < 7 * len(texts)
+
+
+def test_scant_shares_and_short_spans_change_no_piece(table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 12)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 6)
+    docs = table(DOCS, *enumerate(short_texts(20)))
+    with session_settings(docs.sparkSession, {TASKS_SETTING: "2"}):
+        expected = sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=100).collect())
+        monkeypatch.setattr(packing, "_ample_share", lambda depth, n_tasks: min(2, depth))
+        monkeypatch.setattr(packing, "_SPAN_NUMBERS", 3)
+        assert sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=100).collect()) == expected
+
+
+def test_tasks_keep_a_part_of_each_ranking_and_lose_no_neighbour(table, monkeypatch):
+    searches, rankings, texts = [], packing._Search.rankings, short_texts(300)
+
+    def watched(*arguments, **named):
+        searches.append((*arguments, *named.values())[-2:])
+        return rankings(*arguments, **named)
+
+    monkeypatch.setattr(packing._Search, "rankings", watched)
+    docs = table(DOCS, *enumerate(texts))
+    with session_settings(docs.sparkSession, {TASKS_SETTING: "8"}):
+        pieces = pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=10_000).collect()
+    [(depth, share)] = searches
+    assert share < 100 and depth == 300 and neighbour_recall(texts, pieces) == 1
+
+
 def test_the_calling_process_needs_few_bytes_per_ranked_passage(table):
     docs = table(DOCS, *((n, f"cat {n}") for n in range(2048)))
     tracemalloc.start()

@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from filedrop import Journal, Tree
 
@@ -54,6 +55,20 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def count_joined_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that gains the number of rows of each join made from now on."""
+    frames = type(SparkSession.active().range(0))
+    counts, join = [], frames.join
+
+    def counting(*arguments, **named) -> DataFrame:
+        joined = join(*arguments, **named)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(frames, "join", counting)
+    return counts
+
+
 def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets. Floats may differ in their last digits."""
 
