@@ -6,10 +6,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from filedrop.llm import packing
 from filedrop.llm.frames import store
 from filedrop.llm.queries import tokenizer_path
 from tests.llm.corpora import with_clashes
 from tests.llm.test_language import prose
+from tests.support import count_joined_rows
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -50,3 +52,14 @@ def test_empty_tables(spark, table, tmp_path):
 def test_without_labels_every_text_with_a_letter_stays(spark, table):
     docs = table(DOCUMENTS, (1, "words", None, None, None), (2, "12", None, None, None))
     assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
+
+
+def test_packing_in_many_blocks_joins_each_document_only_a_few_times(spark, table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 8)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 8)
+    chance, joined = random.Random(0), count_joined_rows(monkeypatch)
+    texts = [" ".join(chance.choices("cat dog red blue one two".split(), k=1100)) for _ in range(28)]
+    docs = table(DOCUMENTS, *((n, text, None, None, None) for n, text in enumerate(texts)))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sum(piece.length for piece in pieces) == 1101 * len(texts)
+    assert sum(joined) < 6 * len(texts)
