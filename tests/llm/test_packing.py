@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -65,6 +66,27 @@ def test_words_with_any_letter_get_the_tokenizers_own_ids():
     assert tokens.Encoder(plain)(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_any_marks_after_a_word_spare_it_the_whole_tokenizer(monkeypatch):
+    plain, slow = Tokenizer.from_file(queries.tokenizer_path()), []
+    encoder, endings = tokens.Encoder(plain), [a + b for a in ["", *string.punctuation] for b in string.punctuation]
+    encode, odd = encoder._encode, ["it's)", "a<|endoftext|>", "1).", "end" + "-" * 40]
+    monkeypatch.setattr(encoder, "_encode", lambda word: slow.append(word) or encode(word))
+    text = " ".join([stem + ending for stem in ("cat", "Über", "猫", "ΟΔΟΣ") for ending in endings] + odd)
+    assert encoder(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sorted(slow) == sorted(odd)
+
+
+def test_a_half_empty_memory_forgets_few_words(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 11)
+    encoder, again = tokens.Encoder(Tokenizer.from_file(queries.tokenizer_path())), []
+    encode, words = encoder._encode_words, [f"cat{n}" for n in range(1000)]
+    for first in range(0, len(words), 10):
+        encoder(pa.array(words[first : first + 10]))
+    monkeypatch.setattr(encoder, "_encode_words", lambda new: again.extend(new) or encode(new))
+    encoder(pa.array(words))
+    assert len(again) < 80
+
+
 def test_scores_are_bm25():
     passages, idf = [[0, 1, 1], [1, 2], [0, 0, 1, 3], [3]], np.array([0.5, 0.2, 2.0, 1.0], np.float32)
     lengths = np.array(list(map(len, passages)))
@@ -150,6 +172,42 @@ def test_bounds_spare_most_scores_and_change_no_ranking(monkeypatch):
     assert sum(computed) < scores.size / 2
 
 
+def test_few_of_many_like_passages_get_a_precise_score(monkeypatch):
+    chance, numbers = np.random.default_rng(0), np.arange(1500)[::-1]
+    statistics = Statistics(chance.uniform(0.1, 6, 2000).astype(np.float32), 80.0, 0)
+    passages = (2000 * chance.random((1500, 80)) ** 4).astype(np.uint16)
+    passages[:600:7] = passages[0]
+    indexes = [InvertedIndex(ids, np.full(500, 80), statistics) for ids in passages.reshape(3, -1)]
+    seeds = [np.unique(ids[:length]) for ids in passages[:30] for length in (3, 80)]
+    counts = np.array([np.bincount(ids, minlength=2000) for ids in passages])
+    weights = statistics.idf * counts * (K1 + 1) / (counts + K1)
+    scores = np.array([weights[:, seed].sum(1) for seed in seeds], np.float32)
+    expected = [numbers[np.lexsort([numbers, -row])[:5]].tolist() for row in scores]
+    computed, reaching, leaders = [], InvertedIndex.scores_reaching, packing._Leaders(seeds, 5)
+
+    def counting(*arguments):
+        cells, found = reaching(*arguments)
+        computed.append(found.size)
+        return cells, found
+
+    monkeypatch.setattr(InvertedIndex, "scores_reaching", counting)
+    for index, own in zip(indexes, numbers.reshape(3, -1)):
+        leaders.admit(index, own)
+    assert (~np.sort(leaders.places)[:, ::-1].astype(np.uint32)).tolist() == expected
+    assert sum(computed) < scores.size / 20
+
+
+@pytest.mark.parametrize("longest", [50, 30_000, 40_000])
+def test_a_passage_of_very_many_terms_disturbs_no_ranking(longest):
+    chance, lengths = np.random.default_rng(0), np.array([longest, *range(1, 100)])
+    passages = [chance.permutation(max(length, 200))[:length].astype(np.uint16) for length in lengths]
+    statistics = Statistics(chance.uniform(0.1, 6, 40_000).astype(np.float32), 20_000.0, 0)
+    index, leaders = InvertedIndex(np.concatenate(passages), lengths, statistics), packing._Leaders(passages, 3)
+    leaders.admit(index, np.arange(100))
+    expected = np.argsort(-index.scores(passages).astype(np.float32), kind="stable")[:, :3]
+    assert (~np.sort(leaders.places)[:, ::-1].astype(np.uint32)).tolist() == expected.tolist()
+
+
 def test_thinning_the_pool_changes_no_piece(table, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK_PLACES", 32)
     monkeypatch.setattr(packing, "LEAST_DEPTH", 8)
@@ -201,6 +259,27 @@ def test_tasks_keep_a_part_of_each_ranking_and_lose_no_neighbour(table, monkeypa
     assert share < 100 and depth == 300 and neighbour_recall(texts, pieces) == 1
 
 
+def test_later_blocks_rank_less_deeply_and_change_no_piece(table, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PLACES", 64)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 16)
+    monkeypatch.setattr(packing, "_LEAST_AIM", 1, raising=False)
+    searches, rankings = [], packing._Search.rankings
+
+    def watched(search, asked, pool, spent, depth, share):
+        searches.append((len(asked), depth, share))
+        return rankings(search, asked, pool, spent, depth, share)
+
+    monkeypatch.setattr(packing._Search, "rankings", watched)
+    halves = [f"{word} " * 31 for word in "cat dog horse sheep goat red blue".split()]
+    texts = [*halves, *["one two three"] * 16, *halves]
+    docs = table(DOCS, *enumerate(texts))
+    with session_settings(docs.sparkSession, {TASKS_SETTING: "2"}):
+        pieces = sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect())
+        assert searches == [(4, 16, 16), (4, 16, 4), (1, 16, 16)] and neighbour_recall(texts, pieces) == 1
+        monkeypatch.setattr(packing, "_ample_share", lambda depth, n_tasks: 16)
+        assert sorted(pack_by_retrieval(docs, queries.tokenizer_path(), 2, window=64).collect()) == pieces
+
+
 def test_the_calling_process_needs_few_bytes_per_ranked_passage(table):
     docs = table(DOCS, *((n, f"cat {n}") for n in range(2048)))
     tracemalloc.start()
