export_and_deliver: read many small Parquet files back in tasks

Symptom: Reading an export back cost far more than its records called for when it held thousands of small Parquet files.
Evidence: For 4,254 such files, Spark's scan collected every name and ran 4,254 listing tasks, then a read stage of 1,070 tasks that took 12 of the query's 33 JVM CPU seconds.
Fix: When there are more than 32 Parquet files of up to 1 MiB, read_exports reads those with its Arrow reader in the usual lanes, matching columns as the scan does. Larger files stay with Spark's scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 641 s, shuffle 1.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3970 -> 2713 s, shuffle 7.55 -> 7.15 GB, spill 0.01 -> 0.00 GB, read 3.04 -> 2.61 GB, longest task 167 -> 140 s, peak JVM execution memory of a task 684 -> 537 MB; with hot keys, at 1 GB of input CPU 1046 -> 630 s, shuffle 1.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.43 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,14 +2,16 @@
 
 Spark reads a gzip file, or a CSV file with line breaks in its fields, in a single task. Exports
 consist of members that end where records do, so these readers can share one among many tasks.
-Parquet is left to Spark's own scan, except for the files that Spark cannot reach or name.
+Parquet is left to Spark's own scan, except for the files that Spark cannot reach or name, and for
+small files when there are many.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,6 +33,11 @@ from filedrop.trees import STORE, Trees
 # URIs that Spark's scan cannot open, takes for hidden, or would report under another name.
 _BEYOND_SPARK = re.compile(r"^(sftp|s3|hdfs(?=:///)):|/[_.][^/]*$|//[^/]*/.*(:|//|/\.\.?/)", re.DOTALL)
 
+# Given more than a few files, Spark's scan starts a task just to look each one up. For a small file,
+# that and setting up its reader cost far more than its records.
+FEW_FILES = 32
+SMALL_PARQUET_BYTES = 1024 * 1024
+
 
 def read_export(spark: SparkSession, path: str, schema: StructType, *, numbered: bool = False, **options) -> DataFrame:
     """The records of one exported file, given the options that it was written with.
@@ -84,15 +91,21 @@ def read_exports(
         header=str(options.pop("header", False)).lower() == "true",
         sep=options.pop("sep", options.pop("delimiter", ",")),
     )
-    separators, parquet_bytes, has_text = files.selectExpr(
+    is_small = f"(size BETWEEN 1 AND {SMALL_PARQUET_BYTES}) IS TRUE"
+    separators, parquet_bytes, n_small, has_text = files.selectExpr(
         "collect_set(sep) FILTER (WHERE format = 'csv')",
         "sum(size) FILTER (WHERE format = 'parquet')",
+        f"count_if(format = 'parquet' AND {is_small})",
         "any(format != 'parquet')",
     ).first()
     parts = []
     if parquet_bytes:
         share_bytes = range_bytes or fair_range_bytes(parquet_bytes, task_count(files.sparkSession))
-        parts += _parquet_records(files.where("format = 'parquet'"), trees, schema, carry, share_bytes)
+        parquet = files.where("format = 'parquet'")
+        if n_small > FEW_FILES:
+            parts.append(_parquet_by_arrow(parquet.where(is_small), trees, schema, carry, share_bytes))
+            parquet = parquet.where(f"NOT ({is_small})")
+        parts += _parquet_records(parquet, trees, schema, carry, share_bytes)
     if has_text or not parts:
         pages = _text_pages(files.where("format != 'parquet'"), trees, carry, range_bytes, numbered, options)
         records = pages.select(*carry, "first_record_no", F.posexplode(_parsed(schema, separators, options)))
@@ -172,14 +185,24 @@ def _parquet_by_arrow(files: DataFrame, trees: Trees, schema: StructType, carry:
             for batch in batches:
                 for index, (tree, path, share, shares) in enumerate(values_of(batch, inputs)):
                     with connections[tree].open(path) as stream:
-                        file = pq.ParquetFile(stream)
-                        groups = range(share, file.num_row_groups, shares)
-                        for records in file.iter_batches(row_groups=groups, columns=fields.names, use_threads=False):
+                        for records in _read_share(stream, share, shares, fields):
                             owner = batch.select(carry).take(pa.repeat(index, len(records)))
-                            columns = [*owner.columns, *records.select(fields.names).cast(fields).columns]
+                            columns = [*owner.columns, *records.columns]
                             yield pa.RecordBatch.from_arrays(columns, [*carry, *fields.names])
 
     shared = files.withColumn("shares", F.ceil(F.col("size") / range_bytes))
     shared = shared.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
     shared = shared.selectExpr(*dict.fromkeys([*carry, *inputs]), "hash(path) + share AS lane")
     return map_batches(in_lanes(shared, trees), work, carry, schema.toNullable().toDDL())
+
+
+def _read_share(stream: BinaryIO, share: int, shares: int, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One share of a file's records. As in Spark's scan, names match in any case and absent columns are null."""
+    file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us", pre_buffer=False)
+    stored = file.schema_arrow.names
+    spellings = {name.lower(): name for name in stored}
+    names = [name if name in stored else spellings.get(name.lower()) for name in fields.names]
+    groups = range(share, file.num_row_groups, shares)
+    for records in file.iter_batches(row_groups=groups, columns=list(filter(None, names)), use_threads=False):
+        columns = [records[name] if name else pa.nulls(len(records)) for name in names]
+        yield pa.RecordBatch.from_arrays(columns, schema=fields)

@@ -2,8 +2,11 @@
 
 import bz2
 import gzip
+from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from filedrop.functions.dialects import EXACT_TEXT
 from filedrop.operators import assembly, skew
 from filedrop.operators.export_many import with_empty_files
 from filedrop.session import session_settings
-from tests.support import files_in, fill, tuples
+from filedrop.sources import exported
+from tests.support import assert_same_rows, files_in, fill, tuples
 
 TINY_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -111,6 +115,47 @@ def test_parquet_is_read_by_spark_unless_its_name_hides_it(spark, table, trees):
     assert len([uri for uri in found.inputFiles() if "/store/" in uri]) == 3
 
 
+def test_many_small_parquet_files_stay_out_of_the_scan(spark, trees, monkeypatch):
+    monkeypatch.setattr(exported, "SMALL_PARQUET_BYTES", 5000)
+    path = "IF(id < 100, concat(id % 50, '.parquet'), 'large.parquet') AS path"
+    rows = spark.range(10_000).selectExpr(path, "struct(id) AS record")
+    found = read_exports(export_files(rows, trees), trees, spark.range(0).schema, ["path"])
+    assert_same_rows(tuples(found), tuples(rows.select("path", "record.id")))
+    assert [Path(uri).name for uri in found.inputFiles() if "/store/" in uri] == ["large.parquet"]
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [
+        "text STRING, n BIGINT, amount DECIMAL(12,2), at TIMESTAMP, tags ARRAY<STRING>, absent STRUCT<a INT>",
+        "device STRUCT<version INT, kind STRING, absent INT>",
+        "absent INT",
+    ],
+)
+def test_small_parquet_files_read_as_they_would_in_the_scan(table, trees, monkeypatch, columns):
+    record = {
+        "N": 1,
+        "text": "",
+        "amount": Decimal("-1.50"),
+        "at": datetime(9000, 1, 1, tzinfo=UTC),
+        "tags": ["a", None],
+        "device": {"kind": None, "version": 2},
+    }
+    device = pa.struct({"kind": pa.string(), "version": pa.int32()})
+    types = [pa.int32(), pa.string(), pa.decimal128(12, 2), pa.timestamp("us", "UTC"), pa.list_(pa.string()), device]
+    records = pa.Table.from_pylist([record, record, {}], pa.schema(zip(record, types)))
+    root = Path(fill(trees[STORE], {"blank.parquet": b""}).root)
+    for name, content in {"odd.parquet": records, "no_rows.parquet": records[:0]}.items():
+        pq.write_table(content, root / name, use_deprecated_int96_timestamps=True)
+    listed = [(None, path.name, path.stat().st_size) for path in root.iterdir()] * 2 + [(1, "odd.parquet", None)]
+    files = table("owner INT, path STRING, size BIGINT", *listed)
+    scanned = read_exports(files, trees, table(columns).schema, ["owner", "path"])
+    monkeypatch.setattr(exported, "FEW_FILES", 0)
+    found = read_exports(files, trees, table(columns).schema, ["owner", "path"])
+    assert found.dtypes == scanned.dtypes and len(expected := tuples(scanned)) == 9
+    assert_same_rows(tuples(found), expected)
+
+
 @pytest.mark.parametrize("name", ["x.json", "x.json.gz"])
 def test_json_without_numbers_is_split_without_losing_a_record(spark, trees, name):
     rows = spark.range(20_000, numPartitions=8).selectExpr(f"'{name}' AS path", "struct(id) AS record")
