export_and_deliver: find heavy files from the daily row counts

Symptom: Every outbound row was scanned, shuffled and joined to its target twice, once only to learn which files are large.
Evidence: The query read 6.44 million rows for a table of 2.02 million, and the extra join had the highest peak memory of any task, 68 MB.
Fix: The pass that finds each feed's days now counts their rows too. export_files takes such counts as row_counts and picks the files to split from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 641 s, shuffle 1.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3970 -> 2713 s, shuffle 7.55 -> 7.15 GB, spill 0.01 -> 0.00 GB, read 3.04 -> 2.61 GB, longest task 167 -> 140 s, peak JVM execution memory of a task 684 -> 537 MB; with hot keys, at 1 GB of input CPU 1046 -> 630 s, shuffle 1.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.43 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -91,25 +91,27 @@ def export_and_upload(
     journal = journal or Journal(rows.sparkSession)
     sftp_feeds = feed_settings(feeds, OUTBOUND).join(endpoints.where("scheme = 'sftp'"), "endpoint_id", "semi")
     records = rows.select("feed_id", F.col("loaded_at").cast("date").alias("day"), F.struct(*columns).alias("record"))
-    days = journal.once("targets", lambda: _daily_targets(sftp_feeds, records.select("feed_id", "day").distinct()))
-    accepted = days.where("status IS NULL").selectExpr("feed_id", "day", "src_tree AS tree", "src AS path")
+    days = journal.once("targets", lambda: _daily_targets(sftp_feeds, records.groupBy("feed_id", "day").count()))
+    accepted = days.where("status IS NULL").withColumnsRenamed({"src_tree": "tree", "src": "path"})
     trees = trees.with_tree(_OUTBOX, journal.tree.new_working_tree(_OUTBOX))
     if not journal.has_finished("receipts"):
-        export_files(records.join(accepted, ["feed_id", "day"]).drop("feed_id", "day"), trees)
-    receipts = run_copies(days.drop("day").distinct(), trees, journal, ["dest_tree"])
+        placed = records.join(accepted, ["feed_id", "day"]).select("tree", "path", "record")
+        # A journal that an earlier release began has targets without counts.
+        export_files(placed, trees, row_counts=accepted if "n_rows" in accepted.columns else None)
+    receipts = run_copies(days.drop("day", "n_rows").distinct(), trees, journal, ["dest_tree"])
     consume_sources(receipts, trees, journal)
     return receipts
 
 
 def _daily_targets(feeds: DataFrame, days: DataFrame) -> DataFrame:
-    """Each feed's and day's remote path, its local stand-in, and a status if it is rejected."""
+    """Each feed's and day's remote path, its local stand-in, its row count, and a status if it is rejected."""
     dest = F.concat(without_trailing_slashes("remote_dir"), F.lit("/"), dated_name("file_name", "day"))
     targets = days.join(feeds, "feed_id").select(
-        "feed_id", "day", F.col("remote_tree").alias("dest_tree"), dest.alias("dest")
+        "feed_id", "day", F.col("count").alias("n_rows"), F.col("remote_tree").alias("dest_tree"), dest.alias("dest")
     )
     targets = keep(targets.withColumn("place", clean_path("dest")))
-    place = ("dest_tree", "place")
-    targets = flag_places(targets, contested_places(targets.drop("day").distinct(), [place]), place, "contested")
+    place, files = ("dest_tree", "place"), targets.drop("day", "n_rows").distinct()
+    targets = flag_places(targets, contested_places(files, [place]), place, "contested")
     error = (
         F.when(F.col("place").isNull(), "ill-formed path")
         .when(file_format("dest").isNull(), "the name has no known format")
@@ -119,6 +121,7 @@ def _daily_targets(feeds: DataFrame, days: DataFrame) -> DataFrame:
     return targets.select(
         "feed_id",
         "day",
+        "n_rows",
         F.lit(_OUTBOX).alias("src_tree"),
         F.concat("feed_id", F.lit("/"), F.sha2("dest", 256), suffix).alias("src"),
         "dest_tree",

@@ -38,6 +38,7 @@ def export_files(
     trees: Trees,
     *,
     ordered: bool = False,
+    row_counts: DataFrame | None = None,
     separators: Sequence[str] = (",",),
     on_error: str = "raise",
     journal: Journal | None = None,
@@ -57,6 +58,9 @@ def export_files(
     Rows are shuffled by file, and a file too large for one task is shared among several. Each
     task writes pieces, which are then joined as bytes, so no file has to fit in one task. If a run
     is killed outright, a rerun with the same ``journal`` takes over its hidden partial files.
+
+    Finding the large files takes a pass of its own, unless ``row_counts`` gives ``path``, ``n_rows``
+    and optionally ``tree``. The counts of one file are summed. They steer the work, not the result.
     """
     trees = trees.for_run(*journal.begin_run()) if journal else trees
     rows = with_defaults(rows, tree=STORE, codec=default_codec("path"), header=False, sep=separators[0])
@@ -64,7 +68,7 @@ def export_files(
     described = [name for name in rows.columns if name != "record"]
     headers = _header_lines(rows, separators, options)
     rendered = _rendered(rows, separators, options)
-    grouped = (rendered if ordered else _grouped_by_file(rendered)).select(*described, "line", "record")
+    grouped = (rendered if ordered else _grouped_by_file(rendered, row_counts)).select(*described, "line", "record")
     with staging_tree(rows.sparkSession) as staging:
         layout = keep(_layout(_written_pieces(grouped, described, headers, staging), trees))
         return check(assemble(layout, staging, trees), on_error, FAILED)
@@ -92,14 +96,16 @@ def _rendered(rows: DataFrame, separators: Sequence[str], options: dict) -> Data
     return rows.withColumns({"line": F.concat(line, F.lit("\n")), "record": F.when(kind == "parquet", record)})
 
 
-def _grouped_by_file(rows: DataFrame) -> DataFrame:
+def _grouped_by_file(rows: DataFrame, row_counts: DataFrame | None) -> DataFrame:
     """Bring each file's rows together, in several runs if they would be too many for one task.
 
     The heaviest files are salted. Should a run still be too large, Spark splits it while rebalancing.
     """
     shares = f"least(ceil(heavy_count / {skew.MAX_LIGHT_ROWS}), {4 * task_count(rows.sparkSession)})"
     salt = f"pmod(xxhash64(coalesce(line, string(record)), spark_partition_id()), {shares})"
-    salted = skew.with_heavy_count(rows, ["tree", "path"]).selectExpr(
+    if row_counts is not None:
+        row_counts = with_defaults(row_counts, tree=STORE)
+    salted = skew.with_heavy_count(rows, ["tree", "path"], row_counts).selectExpr(
         "*", f"IF(heavy_count IS NULL, 0, {salt}) AS _salt"
     )
     # Leading with a hash spares the sort from comparing long paths that begin alike.

@@ -35,13 +35,18 @@ def look_up_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], ho
     return look_up(rows, keep_table(summary), keys, how)
 
 
-def with_heavy_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_heavy_count(rows: DataFrame, keys: Sequence[str], row_counts: DataFrame | None = None) -> DataFrame:
     """Add ``heavy_count``: how many rows have the row's key if that is among the heaviest, else null.
 
     Four keys per task are picked, which bounds the broadcast. Any other key holds at most a
     quarter of a task's fair share, and so can be left whole.
+
+    Counting computes ``rows`` a second time. ``row_counts`` spares that: it has the keys and
+    ``n_rows``, which is summed per key.
     """
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key")
-    counts = hashed.groupBy("_key").agg(F.expr("count(*) AS heavy_count")).where(f"heavy_count > {MAX_LIGHT_ROWS}")
+    key = f"xxhash64({', '.join(keys)}) AS _key"
+    hashed = rows.selectExpr("*", key)
+    tallies = rows.selectExpr(key, "1 AS n_rows") if row_counts is None else row_counts.selectExpr(key, "n_rows")
+    counts = tallies.groupBy("_key").agg(F.expr("sum(n_rows) AS heavy_count")).where(f"heavy_count > {MAX_LIGHT_ROWS}")
     heaviest = counts.orderBy(F.desc("heavy_count"), "_key").limit(4 * task_count(rows.sparkSession))
     return hashed.join(F.broadcast(heaviest), "_key", "left").drop("_key")
