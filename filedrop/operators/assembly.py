@@ -81,7 +81,7 @@ def _receipts(
 
     def finish(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
         with Connections(trees) as connections:
-            yield from reduce_runs(batches, partial(_finish, connections), described, schema)
+            yield from reduce_runs(batches, partial(_finish, connections), described, schema, as_dicts=True)
 
     def finished(steps: DataFrame) -> DataFrame:
         if has_footers:
@@ -165,9 +165,9 @@ def _row_groups(layout: DataFrame, trees: Trees) -> DataFrame:
     return moved.withColumns({name: F.sum(name).over(whole_file) for name in ("_n_groups", "_n_rows")})
 
 
-def _finish(connections: Connections, file: dict, slices: Iterator[pa.RecordBatch]):
+def _finish(connections: Connections, file: dict, slices: Iterator[list[dict]]):
     """Write what is left of a file, and give it its name. This can be repeated, since pieces outlive it."""
-    steps, reports = chain.from_iterable(batch.to_pylist() for batch in slices), []
+    steps, reports = chain.from_iterable(slices), []
     while (first := next(steps))["_step"] == _REPORT:
         reports.append(first)
     path, upload, size = file["path"], first.get("_upload"), first["offset"]

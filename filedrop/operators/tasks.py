@@ -26,6 +26,8 @@ from filedrop.trees import Trees
 PAGE_ROWS = 8192
 BATCH_BYTES = 2 * 1024 * 1024
 
+Slice = pa.RecordBatch | list[dict]
+
 
 class Connections:
     """The open trees of one task: at most one connection each, made on first use."""
@@ -212,21 +214,24 @@ def for_each_row(rows: DataFrame, trees: Trees, action: Callable[..., None]) ->
 
 def reduce_runs(
     batches: Iterable[pa.RecordBatch],
-    action: Callable[[dict, Iterator[pa.RecordBatch]], tuple],
+    action: Callable[[dict, Iterator[Slice]], tuple],
     carry: Sequence[str],
     schema: pa.Schema,
+    *,
+    as_dicts: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """One row per file of batches that are sorted by ``tree`` and ``path``.
 
     It has the columns ``carry`` of the file's first row, then ``action(those values, slices)``.
-    The slices of the file's rows stream past the action, however many there are.
+    The slices of the file's rows stream past the action, however many there are. With ``as_dicts``
+    they are lists of dicts: converting a batch once costs far less than converting each small slice.
     """
     batches = filter(len, batches)
     if (first := next(batches, None)) is None:
         return
 
     def reduced():
-        slices = chain.from_iterable(_slices_by_file(batch, carry) for batch in chain([first], batches))
+        slices = chain.from_iterable(_slices_by_file(batch, carry, as_dicts) for batch in chain([first], batches))
         for _, run in groupby(slices, key=lambda found: (found[0]["tree"], found[0]["path"])):
             file, rows = next(run)
             yield file, action(file, chain([rows], map(itemgetter(1), run)))
@@ -236,9 +241,10 @@ def reduce_runs(
         yield beside(pa.RecordBatch.from_pylist(files, first.select(carry).schema), results, schema)
 
 
-def _slices_by_file(batch: pa.RecordBatch, carry: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+def _slices_by_file(batch: pa.RecordBatch, carry: Sequence[str], as_dicts: bool) -> Iterator[tuple[dict, Slice]]:
     tree, path = batch["tree"], batch["path"]
     changes = pc.or_(pc.not_equal(tree[1:], tree[:-1]), pc.not_equal(path[1:], path[:-1])).fill_null(True)
     starts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist())]
     files, rows = batch.select(carry).take(starts).to_pylist(), batch.drop_columns(carry)
+    rows = rows.to_pylist() if as_dicts else rows
     return ((file, rows[start:end]) for file, (start, end) in zip(files, pairwise([*starts, len(batch)])))

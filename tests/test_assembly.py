@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from filedrop import STORE, Journal, Tree, Trees, copy_files, export, export_files
 from filedrop.operators import assembly
+from filedrop.operators.tasks import reduce_runs
 from filedrop.storage.mounted import MountedStorage
 from tests.fake_buckets import Bucket, S3Client
 from tests.support import files_in, fill, tuples
@@ -30,6 +32,19 @@ def test_many_tasks_write_one_object_that_no_single_request_could_hold(rows, tmp
     assert not list(client.uploads.glob("upload-*")) and (scheme == "gs" or len(list(client.uploads.iterdir())) > 2)
 
 
+def test_pieces_come_as_dicts_file_by_file_however_the_batches_are_cut():
+    paths, offsets = [None, None, "a", "b", "b", "b", "c"], [0, 1, None, 3, 3, 4, 5]
+    pieces = pa.record_batch({"tree": [STORE] * len(paths), "path": paths, "offset": offsets})
+    batches, schema = [pieces[:0], pieces[:4], pieces[:0], pieces[4:]], pa.schema({"offsets": pa.list_(pa.int64())})
+
+    def gather(_, slices):
+        return ([piece["offset"] for part in slices for piece in part],)
+
+    [found] = reduce_runs(batches, gather, ["tree", "path"], schema, as_dicts=True)
+    assert tuples(found.drop_columns("tree")) == [(None, [0, 1]), ("a", [None]), ("b", [3, 3, 4]), ("c", [5])]
+    assert not list(reduce_runs([pieces[:0]], gather, ["tree", "path"], schema, as_dicts=True))
+
+
 class StaleMount(Tree):
     """A mount on which one task cannot see the partial file yet."""
 
