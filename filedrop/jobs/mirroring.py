@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedrop.functions.paths import clean_path
+from filedrop.functions.paths import base_name, clean_path
 from filedrop.jobs.feeds import INBOUND, OUTBOUND, feed_settings
 from filedrop.operators.conflicts import contested_places
 from filedrop.operators.copying import run_copies
@@ -19,6 +19,7 @@ from filedrop.storage import read_chunks
 from filedrop.trees import STORE, Trees
 
 _OUTCOME = ["feed_id", "name", "path", "outcome"]
+_PAIR = ["feed_id", "remote_tree", "local_dir", "name"]
 
 
 def compare_folders(feeds: DataFrame, trees: Trees) -> DataFrame:
@@ -29,21 +30,41 @@ def compare_folders(feeds: DataFrame, trees: Trees) -> DataFrame:
     """
     sides = f"stack(2, '{STORE}', local_dir, remote_tree, remote_dir) AS (tree, path)"
     entries = list_folders(feeds.selectExpr("feed_id", "remote_tree", "local_dir", sides), trees)
-    local, remote = f"tree = '{STORE}' AND NOT is_dir", f"tree != '{STORE}' AND NOT is_dir"
-    pairs = (
-        entries.groupBy("feed_id", "remote_tree", "local_dir", "name")
+    spread = in_lanes(_paired(entries), trees, on=["remote_tree"]).selectExpr(
+        *_PAIR,
+        "IF(local_is_file, concat(rtrim('/', local_dir), '/', name), NULL) AS local_path",
+        "local_bytes",
+        "concat(remote_dir, '/', name) AS remote_path",
+        "remote_bytes",
+        "local_is_folder",
+    )
+    inputs = ["remote_tree", "remote_path", "remote_bytes", "local_path", "local_bytes"]
+    return map_files(spread, trees, _compare, inputs, "verdict STRING")
+
+
+def _paired(entries: DataFrame) -> DataFrame:
+    """Both sides of each name that is a file on either, without the paths, which only repeat folder and name.
+
+    The two sides are mostly listed by different tasks. So the entries are shuffled before they are
+    grouped: Spark would otherwise sort them all once more, and find hardly any to combine.
+    """
+    remote_dir = f"IF(tree = '{STORE}', NULL, listed_path) AS remote_dir"
+    local, remote = "remote_dir IS NULL AND NOT is_dir", "remote_dir IS NOT NULL AND NOT is_dir"
+    # Left to itself, Spark would merge partitions of rows that compress this well into larger sorts.
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        entries.selectExpr(*_PAIR, remote_dir, "is_dir", "size")
+        .repartition(partitions, "feed_id", "name")
+        .groupBy(*_PAIR)
         .agg(
-            F.expr(f"max(path) FILTER (WHERE {local}) AS local_path"),
+            F.expr(f"any({local}) AS local_is_file"),
             F.expr(f"max(size) FILTER (WHERE {local}) AS local_bytes"),
-            F.expr(f"max(path) FILTER (WHERE {remote}) AS remote_path"),
+            F.expr(f"max_by(remote_dir, concat(remote_dir, '/', name)) FILTER (WHERE {remote}) AS remote_dir"),
             F.expr(f"max(size) FILTER (WHERE {remote}) AS remote_bytes"),
-            F.expr(f"any(tree = '{STORE}' AND is_dir) AS local_is_folder"),
+            F.expr("any(remote_dir IS NULL AND is_dir) AS local_is_folder"),
         )
-        .where("local_path IS NOT NULL OR remote_path IS NOT NULL")
+        .where("local_is_file OR remote_dir IS NOT NULL")
     )
-    spread = in_lanes(pairs, trees, on=["remote_tree"])
-    inputs = ["remote_tree", "remote_path", "remote_bytes", "local_path", "local_bytes"]
-    return map_files(spread, trees, _compare, inputs, "verdict STRING")
 
 
 def _compare(connections: Connections, tree: str, remote_path, remote_bytes, local_path, local_bytes) -> tuple[str]:
@@ -74,9 +95,10 @@ def mirror_inboxes(feeds: DataFrame, trees: Trees, journal: Journal | None = Non
     surplus = plan.where("outcome = 'removed'").selectExpr(*_OUTCOME, f"'{STORE}' AS tree", "local_bytes AS bytes")
     require_working_trees(surplus, trees)
     wanted = plan.where("outcome IN ('added', 'replaced')").selectExpr(
-        *_OUTCOME, "remote_tree AS src_tree", "remote_path AS src", f"'{STORE}' AS dest_tree", "path AS dest"
+        "feed_id", "outcome", "remote_tree AS src_tree", "remote_path AS src", f"'{STORE}' AS dest_tree", "path AS dest"
     )
-    copied = run_copies(wanted, trees, journal, ["src_tree"])
+    receipts = run_copies(wanted, trees, journal, ["src_tree"])
+    copied = receipts.withColumns({"name": base_name("dest"), "path": F.col("dest")})
     acted = copied.unionByName(remove_planned_files(surplus, trees, journal), allowMissingColumns=True)
     outcomes = acted.withColumn("outcome", F.expr("IF(status = 'done', outcome, 'failed')")).select(*_OUTCOME)
     return outcomes.unionByName(plan.where("outcome IN ('kept', 'failed')").select(*_OUTCOME))
